@@ -40,6 +40,19 @@ def split_fields(c: ColumnLike, delimiter: str = ":") -> Column:
     return F.split(F.rtrim(_col(c), F.lit(delimiter)), re.escape(delimiter))
 
 
+def strip_trailing(c: ColumnLike, delimiter: str = ":") -> Column:
+    """The value without its trailing delimiters."""
+    return F.rtrim(_col(c), F.lit(delimiter))
+
+
+def leading_field(c: ColumnLike, index: int, delimiter: str = ":") -> Column:
+    """Zero-based field ``index`` of a value already stripped of trailing
+    delimiters, found by plain substring search (no regular expression and
+    no array).  Callers check first that the value has that many fields."""
+    head = F.substring_index(_col(c), delimiter, index + 1)
+    return head if index == 0 else F.substring_index(head, delimiter, -1)
+
+
 def field_count(fields: Column) -> Column:
     return F.size(fields)
 

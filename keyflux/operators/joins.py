@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from keyflux.operators.ordering import _SLICE, slice_of, slice_width
+from keyflux.operators.ordering import SLICE, slice_of, slice_width
 
 _SIDE_CARRY, _SIDE_TABLE, _SIDE_STREAM = 0, 1, 2
 
@@ -33,34 +33,34 @@ def lookup_as_of(stream: DataFrame, updates: DataFrame, key: str = "key", order:
     version = F.struct(F.col(value).alias("v"))
     table = (updates.filter(F.col(key).isNotNull())
                     .select(F.col(key), F.col(order), version.alias("_ver"))
-                    .withColumn(_SLICE, slice_of(order, w)))
-    rows = stream.withColumn(_SLICE, slice_of(order, w))
+                    .withColumn(SLICE, slice_of(order, w)))
+    rows = stream.withColumn(SLICE, slice_of(order, w))
 
     # Version in force at the start of each stream slice: the last update of
     # the latest earlier slice that has one.  Tables and stream slices are
     # interleaved by slice with the stream's entry first, so a slice never
     # carries its own updates.
-    table_last = table.groupBy(key, _SLICE).agg(F.max_by("_ver", F.col(order)).alias("_ver"))
-    stream_slices = rows.filter(F.col(key).isNotNull()).select(key, _SLICE).distinct()
+    table_last = table.groupBy(key, SLICE).agg(F.max_by("_ver", F.col(order)).alias("_ver"))
+    stream_slices = rows.filter(F.col(key).isNotNull()).select(key, SLICE).distinct()
     marks = (table_last.withColumn("_side", F.lit(1))
              .unionByName(stream_slices.withColumn("_ver", F.lit(None).cast(table_last.schema["_ver"].dataType))
                                        .withColumn("_side", F.lit(0))))
-    upto = Window.partitionBy(key).orderBy(_SLICE, "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.partitionBy(key).orderBy(SLICE, "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carry = (marks.withColumn("_carry", F.last("_ver", ignorenulls=True).over(upto))
                   .filter((F.col("_side") == 0) & F.col("_carry").isNotNull())
-                  .select(key, _SLICE, F.col("_carry").alias("_ver")))
+                  .select(key, SLICE, F.col("_carry").alias("_ver")))
 
     everything = (rows.withColumn("_side", F.lit(_SIDE_STREAM))
                   .unionByName(table.withColumn("_side", F.lit(_SIDE_TABLE)), allowMissingColumns=True)
                   .unionByName(carry.withColumn("_side", F.lit(_SIDE_CARRY)), allowMissingColumns=True))
-    in_slice = (Window.partitionBy(key, _SLICE)
+    in_slice = (Window.partitionBy(key, SLICE)
                 .orderBy(F.col("_side") != _SIDE_CARRY, F.col(order), F.col("_side"))
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     seen = F.last("_ver", ignorenulls=True).over(in_slice)
     return (everything.withColumn("_seen", seen)
                       .filter(F.col("_side") == _SIDE_STREAM)
                       .withColumn(out, F.when(F.col(key).isNotNull(), F.col("_seen")["v"]))
-                      .drop("_seen", "_ver", "_side", _SLICE))
+                      .drop("_seen", "_ver", "_side", SLICE))
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:

@@ -5,18 +5,19 @@ partitioned by key.  When one key holds a large share of the log, that window
 puts the share into a single task.  These operators cut the order column into
 contiguous ranges ("slices") and partition by ``(key, slice)`` instead:
 
-1. each ``(key, slice)`` is processed by one task, in order;
-2. a small per-``(key, slice)`` aggregate says what each slice hands on to the
-   next one (a subtotal, or the last value);
-3. a window over that aggregate, partitioned by key alone, carries the hand-on
-   across slices.  It holds one row per non-empty slice, so even the hottest
-   key's row count is bounded by the number of slices;
-4. the carried value is joined back on ``(key, slice)``, which is the
-   partitioning the rows already have.
-
-Slice boundaries come from the data: ``slice_width`` is a lazily evaluated
-scalar subquery over the order column that aims at ``rows_per_slice`` rows
-per slice over all keys together.
+1. a small aggregate per ``(key, slice)`` says what each slice hands on to
+   the next one (a subtotal, or the last value); it combines partially before
+   its shuffle, so a hot key costs one row per task and slice;
+2. a window over that aggregate, partitioned by key alone, carries the
+   hand-on across slices.  It holds one row per non-empty slice, so even the
+   hottest key's partition is bounded by the number of slices;
+3. the carried value enters each ``(key, slice)`` as one extra row that sorts
+   before the slice's own rows, and a single window over ``(key, slice)``
+   finishes the job.  The big rows are shuffled once and never joined.
+
+Slice boundaries come from the data: ``slice_width`` reads the order
+column's range and count and aims at ``rows_per_slice`` rows per slice over
+all keys together.
 
 Key columns must not be null (callers filter or replace null keys first); the
 order column must not be null either.
@@ -33,23 +34,24 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 # rows_per_slice x (hot key's share of the log).
 DEFAULT_ROWS_PER_SLICE = 4_000_000
 
-_SLICE = "_slice"
+SLICE = "_slice"
+_CARRY = "_is_carry"
 
 
 def slice_width(df: DataFrame, order: str = "seq",
-                rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> Column:
-    """Width of the order ranges, as a scalar subquery over ``df``.
+                rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> int:
+    """Width of the order ranges so that a slice holds about
+    ``rows_per_slice`` rows: ``ceil((max - min + 1) / ceil(count / rows_per_slice))``.
 
-    ``width = ceil((max - min + 1) / ceil(count / rows_per_slice))``.  The
-    subquery reads only the order column and is evaluated once per query.
+    Runs one small job over the order column and brings back three numbers.
     """
     if rows_per_slice < 1:
         raise ValueError("rows_per_slice must be positive")
-    lo, hi, n = F.min(order), F.max(order), F.count(order)
-    slices = F.greatest(F.lit(1.0), F.ceil(n / F.lit(float(rows_per_slice))))
-    span = hi.cast("double") - lo.cast("double") + F.lit(1.0)
-    width = F.greatest(F.lit(1), F.ceil(span / slices)).cast("long")
-    return df.agg(F.coalesce(width, F.lit(1).cast("long")).alias("width")).scalar()
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    if not n:
+        return 1
+    slices = -(-n // rows_per_slice)
+    return max(1, -(-(int(hi) - int(lo) + 1) // slices))
 
 
 def slice_of(order: str, width: Column | int) -> Column:
@@ -58,63 +60,115 @@ def slice_of(order: str, width: Column | int) -> Column:
     return F.floor(F.col(order) / w)
 
 
-def _width(df: DataFrame, order: str, width: Column | int | None) -> Column | int:
-    return slice_width(df, order) if width is None else width
+def add_slice(df: DataFrame, order: str, width: Column | int | None) -> DataFrame:
+    """``df`` with its slice number in column ``SLICE``."""
+    w = slice_width(df, order) if width is None else width
+    return df.withColumn(SLICE, slice_of(order, w))
+
+
+def _with_carry_rows(rows: DataFrame, carry: DataFrame) -> DataFrame:
+    return (rows.withColumn(_CARRY, F.lit(False))
+                .unionByName(carry.withColumn(_CARRY, F.lit(True)), allowMissingColumns=True))
+
+
+def _in_slice(keys: list[str], order: str):
+    """Rows of one (key, slice), the carry row first, then by order."""
+    return Window.partitionBy(*keys, SLICE).orderBy(F.col(_CARRY).desc(), F.col(order))
+
+
+def offsets(subtotals: DataFrame, keys: Sequence[str], needs: DataFrame | None = None,
+            sub: str = "_sub", out: str = "_offset") -> DataFrame:
+    """For every ``(keys, slice)`` in ``subtotals`` (and in ``needs``, when
+    given), the sum of ``sub`` over the same keys' earlier slices.
+
+    ``needs`` lists ``(keys, slice)`` pairs that have rows but may have no
+    subtotal entry of their own.
+    """
+    keys = list(keys)
+    marks = subtotals.select(*keys, SLICE, F.col(sub).cast("long").alias("_d"), F.lit(1).alias("_k"))
+    if needs is not None:
+        marks = marks.unionByName(needs.select(*keys, SLICE, F.lit(0).cast("long").alias("_d"),
+                                               F.lit(0).alias("_k")))
+    # A need sorts before its own slice's subtotal, so it sees earlier slices only.
+    earlier = Window.partitionBy(*keys).orderBy(SLICE, "_k").rowsBetween(Window.unboundedPreceding, -1)
+    return (marks.select(*keys, SLICE, F.coalesce(F.sum("_d").over(earlier), F.lit(0)).alias(out))
+                 .dropDuplicates(keys + [SLICE]))
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str = "seq",
                   amount: str | None = None, out: str = "n",
                   width: Column | int | None = None,
-                  distinct_order: bool = False) -> DataFrame:
+                  distinct_order: bool = False,
+                  carried: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the sum of ``amount`` (1 per row when None) over the rows
     with the same ``keys`` and an order at most this row's.
 
     With ``distinct_order`` rows that share ``keys`` and ``order`` are copies
-    of one record: one of them is kept and counted once.  Copies always fall
-    in the same ``(key, slice)``, so this costs no extra shuffle.
+    of one record and count once.  ``carried`` may supply the per-slice
+    offsets (see ``offsets``) when ``df`` already has ``SLICE`` and the
+    offsets are cheaper to derive elsewhere than by a second pass over
+    ``df``.
     """
     keys = list(keys)
-    part = keys + [_SLICE]
-    d = df.withColumn(_SLICE, slice_of(order, _width(df, order, width)))
-    w = Window.partitionBy(*part).orderBy(order)
     if distinct_order:
-        prev = F.lag(order).over(w)
-        d = d.withColumn("_prev_order", prev).filter(
-            F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order))).drop("_prev_order")
+        df = df.dropDuplicates(keys + [order])
+    rows = df if SLICE in df.columns else add_slice(df, order, width)
     amt = F.lit(1).cast("long") if amount is None else F.col(amount).cast("long")
-    d = d.withColumn("_local", F.sum(amt).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    subtotals = d.groupBy(*part).agg(F.sum(amt).alias("_sub"))
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = subtotals.select(*part, F.coalesce(F.sum("_sub").over(earlier), F.lit(0)).alias("_offset"))
-    return (d.join(offsets, part, "inner")
-             .withColumn(out, (F.col("_local") + F.col("_offset")).cast("long"))
-             .drop("_local", "_offset", _SLICE))
+    rows = rows.withColumn("_amt", amt)
+    if carried is None:
+        carried = offsets(rows.groupBy(*keys, SLICE).agg(F.sum("_amt").alias("_sub")), keys)
+    carry = carried.select(*keys, SLICE, F.col("_offset").alias("_amt"))
+    upto = _in_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (_with_carry_rows(rows, carry)
+            .withColumn(out, F.sum("_amt").over(upto).cast("long"))
+            .filter(~F.col(_CARRY))
+            .drop("_amt", _CARRY, SLICE))
+
+
+def last_per_slice(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """``(keys, slice, _last)``: the boxed value of each slice's last row."""
+    boxed = F.struct(F.col(value).alias("v"))
+    return df.groupBy(*keys, SLICE).agg(F.max_by(boxed, F.col(order)).alias("_last"))
+
+
+def carry_previous(last: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys, slice, _carry)``: the last boxed value of the latest earlier
+    slice, null for a key's first slice."""
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    return last.select(*keys, SLICE, F.lag("_last").over(by_slice).alias("_carry"))
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
                    out: str, width: Column | int | None = None,
-                   distinct_order: bool = False, found: str | None = None) -> DataFrame:
+                   distinct_order: bool = False, found: str | None = None,
+                   carried: DataFrame | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the row with the same ``keys`` that comes
     just before this one in ``order`` (null for the first row).
 
     ``found`` names an optional boolean column that tells a first row (no
-    previous row) apart from a previous row whose value is null.  See
-    ``running_total`` for ``distinct_order``.
+    previous row) apart from a previous row whose value is null.  With
+    ``distinct_order`` rows sharing keys and order are copies: one is kept.
+    Copies always fall in the same ``(key, slice)`` and sort next to each
+    other, so they are dropped inside the same window at no extra shuffle.
+    ``carried`` may supply ``carry_previous`` output computed elsewhere.
+    A ``SLICE`` column present on input is kept on output.
     """
     keys = list(keys)
-    part = keys + [_SLICE]
-    d = df.withColumn(_SLICE, slice_of(order, _width(df, order, width)))
-    w = Window.partitionBy(*part).orderBy(order)
-    if distinct_order:
-        d = d.withColumn("_prev_order", F.lag(order).over(w)).filter(
-            F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order))).drop("_prev_order")
+    sliced = SLICE in df.columns
+    rows = df if sliced else add_slice(df, order, width)
+    if carried is None:
+        carried = carry_previous(last_per_slice(rows, keys, order, value), keys)
     boxed = F.struct(F.col(value).alias("v"))
-    d = d.withColumn("_local_prev", F.lag(boxed).over(w))
-    last_in_slice = d.groupBy(*part).agg(F.max_by(boxed, F.col(order)).alias("_last"))
-    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
-    carry = last_in_slice.select(*part, F.lag("_last").over(by_slice).alias("_carry"))
-    prev = F.coalesce(F.col("_local_prev"), F.col("_carry"))
-    res = d.join(carry, part, "inner").withColumn(out, prev["v"])
+    carry = carried.select(*keys, SLICE, F.col("_carry").alias("_box"))
+    w = _in_slice(keys, order)
+    res = (_with_carry_rows(rows.withColumn("_box", boxed), carry)
+           .withColumn("_prev", F.lag("_box").over(w))
+           .withColumn("_prev_order", F.lag(order).over(w))
+           .filter(~F.col(_CARRY)))
+    if distinct_order:
+        res = res.filter(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order)))
+    res = res.withColumn(out, F.col("_prev")["v"])
     if found:
-        res = res.withColumn(found, prev.isNotNull())
-    return res.drop("_local_prev", "_carry", _SLICE)
+        res = res.withColumn(found, F.col("_prev").isNotNull())
+    res = res.drop("_box", "_prev", "_prev_order", _CARRY)
+    return res if sliced else res.drop(SLICE)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from keyflux.functions.text import field, field_count, fold_case, has_delimiter, split_fields
+from keyflux.functions.text import fold_case, has_delimiter, leading_field, strip_trailing
 
 # Parse outcomes of a delimited payload.
 VALID = "valid"            # two or more fields
@@ -56,14 +56,16 @@ def parse_pairs(df: DataFrame, value: str = "value", first: str = "user",
 
     ``first`` and ``second`` are null unless the record is valid.
     """
-    fields = split_fields(value, delimiter)
+    # After trailing delimiters are stripped, a second field exists exactly
+    # when a delimiter is left; the fields are then found by substring search.
+    stripped = strip_trailing(value, delimiter)
     state = (F.when(F.col(value).isNull(), F.lit(MALFORMED))
              .when(~has_delimiter(value, delimiter), F.lit(NO_DELIMITER))
-             .when(field_count(fields) < 2, F.lit(MALFORMED))
+             .when(~has_delimiter(stripped, delimiter), F.lit(MALFORMED))
              .otherwise(F.lit(VALID)))
     return (df.withColumn(status, state)
-              .withColumn(first, F.when(F.col(status) == VALID, field(fields, 0)))
-              .withColumn(second, F.when(F.col(status) == VALID, field(fields, 1))))
+              .withColumn(first, F.when(F.col(status) == VALID, leading_field(stripped, 0, delimiter)))
+              .withColumn(second, F.when(F.col(status) == VALID, leading_field(stripped, 1, delimiter))))
 
 
 def valid_pairs(parsed: DataFrame, status: str = "status") -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from keyflux.operators.ordering import previous_value
+from keyflux.operators.ordering import SLICE, previous_value
 
 
 def count_by_key(df: DataFrame, key: str = "key", out: str = "n") -> DataFrame:
@@ -57,18 +57,23 @@ def current_members(df: DataFrame, member: str, group: str, order: str = "seq",
     shows 0 rather than vanishing.  Both inputs of the final sum are combined
     partially before the shuffle.
     """
-    latest = latest_by_key(df.filter(F.col(member).isNotNull()), member, order, [group])
-    named = (df.filter(F.col(member).isNotNull() & F.col(group).isNotNull())
-               .select(F.col(group).alias(key_out), F.lit(0).cast("long").alias(out)))
-    held = (latest.filter(F.col(group).isNotNull())
-                  .select(F.col(group).alias(key_out), F.lit(1).cast("long").alias(out)))
+    # One pass over the log: the last position per (member, group) shrinks a
+    # prolific member to one row per group it ever named.  Both the current
+    # group of each member and the set of named groups come from that result.
+    last = (df.filter(F.col(member).isNotNull())
+              .groupBy(member, group).agg(F.max(order).alias("_last")))
+    current = last.groupBy(member).agg(F.max_by(F.col(group), F.col("_last")).alias("_now"))
+    named = (last.filter(F.col(group).isNotNull())
+                 .select(F.col(group).alias(key_out), F.lit(0).cast("long").alias(out)))
+    held = (current.filter(F.col("_now").isNotNull())
+                   .select(F.col("_now").alias(key_out), F.lit(1).cast("long").alias(out)))
     return named.unionByName(held).groupBy(key_out).agg(F.sum(out).cast("long").alias(out))
 
 
 def membership_deltas(df: DataFrame, member: str, group: str, order: str = "seq",
                       key_out: str = "key", delta: str = "delta",
                       width=None, distinct_order: bool = False,
-                      net: bool = False) -> DataFrame:
+                      net: bool = False, carried: DataFrame | None = None) -> DataFrame:
     """Regroup a member-to-group table by group as signed changes.
 
     Each row enters its group (+1) and, when the member had an earlier row,
@@ -77,22 +82,26 @@ def membership_deltas(df: DataFrame, member: str, group: str, order: str = "seq"
     re-choice of the same group yields a single row with delta 0 instead of
     a +1/-1 pair, which is the shape a changelog of counts needs.
 
-    Returns ``order``, ``key_out`` (the group) and ``delta``.  The previous
-    group comes from ``previous_value``, which stays parallel when one member
-    owns a large part of the log.
+    Returns ``order``, ``key_out`` (the group) and ``delta``, plus ``SLICE``
+    when ``df`` came with it.  The previous group comes from
+    ``previous_value``, which stays parallel when one member owns a large part
+    of the log; ``carried`` is passed through to it.
     """
+    keep_slice = SLICE in df.columns
     prev = previous_value(df, [member], order, group, "_prev_group", width=width,
-                          distinct_order=distinct_order, found="_had_prev")
+                          distinct_order=distinct_order, found="_had_prev", carried=carried)
     new_g, old_g = F.col(group), F.col("_prev_group")
     had = F.col("_had_prev")
+
+    def entry(g, d):
+        return F.struct(g.alias("g"), F.lit(d).alias("d"))
+
     if net:
-        entries = F.when(~had, F.array(F.struct(new_g.alias("g"), F.lit(1).alias("d")))) \
-            .when(new_g == old_g, F.array(F.struct(new_g.alias("g"), F.lit(0).alias("d")))) \
-            .otherwise(F.array(F.struct(new_g.alias("g"), F.lit(1).alias("d")),
-                               F.struct(old_g.alias("g"), F.lit(-1).alias("d"))))
+        entries = (F.when(~had, F.array(entry(new_g, 1)))
+                    .when(new_g == old_g, F.array(entry(new_g, 0)))
+                    .otherwise(F.array(entry(new_g, 1), entry(old_g, -1))))
     else:
-        entries = F.when(~had, F.array(F.struct(new_g.alias("g"), F.lit(1).alias("d")))) \
-            .otherwise(F.array(F.struct(new_g.alias("g"), F.lit(1).alias("d")),
-                               F.struct(old_g.alias("g"), F.lit(-1).alias("d"))))
-    return (prev.select(F.col(order), F.explode(entries).alias("_e"))
-                .select(F.col(order), F.col("_e.g").alias(key_out), F.col("_e.d").cast("long").alias(delta)))
+        entries = F.when(~had, F.array(entry(new_g, 1))).otherwise(F.array(entry(new_g, 1), entry(old_g, -1)))
+    extra = [SLICE] if keep_slice else []
+    return (prev.select(F.col(order), *extra, F.explode(entries).alias("_e"))
+                .select(F.col(order), F.col("_e.g").alias(key_out), F.col("_e.d").cast("long").alias(delta), *extra))

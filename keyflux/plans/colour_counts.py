@@ -29,9 +29,9 @@ def changelog(log: DataFrame, width=None) -> DataFrame:
     ``keyflux.operators.ordering``), so a value with a large share of the log
     does not end up in one task.
     """
-    recs = _readable(log).select("seq", fold_case("value").alias("key"))
-    return running_total(recs, ["key"], "seq", out="n", width=width, distinct_order=True) \
-        .select("seq", "key", "n")
+    recs = drop_copies(_readable(log).select("seq", "value"))
+    keyed = recs.select("seq", fold_case("value").alias("key"))
+    return running_total(keyed, ["key"], "seq", out="n", width=width).select("seq", "key", "n")
 
 
 def totals(log: DataFrame) -> DataFrame:

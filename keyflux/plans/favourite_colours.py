@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from keyflux.functions import encode_long, occurrence_line, utc_date
 from keyflux.operators import (
     current_members, drop_copies, latest_by_key, malformed_pairs, membership_deltas,
-    parse_pairs, running_total, slice_width, valid_pairs,
+    parse_pairs, running_total, valid_pairs,
 )
+from keyflux.operators.ordering import SLICE, add_slice, offsets
 from keyflux.sources import read_log, table_path, write_lines, write_table
 
 LOG = "choice_events"
@@ -50,12 +51,34 @@ def latest(log: DataFrame) -> DataFrame:
         .select("user", "colour", "seq")
 
 
+def _sliced(log: DataFrame, width):
+    valid = choices(log).select("seq", "user", "colour")
+    return add_slice(valid, "seq", width)
+
+
+def _per_user_slice(sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Small aggregates that carry state across slices.
+
+    ``seen``: the last position per (user, colour, slice), which shrinks
+    copies and prolific users to one row per colour they named in a slice.
+    ``held``: per (user, slice), the colour held at the end of the slice
+    (``_last``) and at the end of the user's previous active slice
+    (``_carry``, boxed; null before the user's first slice).
+    """
+    seen = sliced.groupBy("user", "colour", SLICE).agg(F.max("seq").alias("_at"))
+    last = seen.groupBy("user", SLICE).agg(
+        F.max_by(F.struct(F.col("colour").alias("v")), F.col("_at")).alias("_last"))
+    by_slice = Window.partitionBy("user").orderBy(SLICE)
+    return seen, last.withColumn("_carry", F.lag("_last").over(by_slice))
+
+
 def deltas(log: DataFrame, width=None) -> DataFrame:
     """Signed membership changes ``(seq, key, delta)``: +1 into the chosen
     colour and, after the user's first choice, -1 out of the previous one."""
-    valid = choices(log)
-    w = slice_width(valid, "seq") if width is None else width
-    return membership_deltas(valid, "user", "colour", "seq", width=w, distinct_order=True)
+    sliced = _sliced(log, width)
+    _, held = _per_user_slice(sliced)
+    return membership_deltas(sliced, "user", "colour", "seq", distinct_order=True,
+                             carried=held.select("user", SLICE, "_carry")).drop(SLICE)
 
 
 def totals(log: DataFrame) -> DataFrame:
@@ -66,11 +89,31 @@ def totals(log: DataFrame) -> DataFrame:
 def changelog(log: DataFrame, width=None) -> DataFrame:
     """The count changelog ``(seq, key, n)``: after each record, the new count
     of its colour and, when the user moved, of the colour left behind.  A
-    re-choice of the same colour gives one row with the unchanged count."""
-    valid = choices(log)
-    w = slice_width(valid, "seq") if width is None else width
-    net = membership_deltas(valid, "user", "colour", "seq", width=w, distinct_order=True, net=True)
-    return running_total(net, ["key"], "seq", amount="delta", out="n", width=w) \
+    re-choice of the same colour gives one row with the unchanged count.
+
+    Two big shuffles, as the problem needs: by (user, slice) to find each
+    record's previous colour, and by (colour, slice) for the running counts.
+    What each slice hands on comes from the small per-(user, slice)
+    aggregate: within a slice a user's net changes telescope to "+1 for the
+    colour held at its end, -1 for the colour held before it", so a colour's
+    count at the start of a slice is the sum of those changes over earlier
+    slices, and the windowed rows are read only once.
+    """
+    sliced = _sliced(log, width)
+    seen, held = _per_user_slice(sliced)
+    net = membership_deltas(sliced, "user", "colour", "seq", distinct_order=True, net=True,
+                            carried=held.select("user", SLICE, "_carry"))
+    now, before = F.col("_last.v"), F.col("_carry.v")
+    moved = held.filter(F.col("_carry").isNull() | (before != now))
+    change = (moved.select(now.alias("key"), SLICE, F.lit(1).alias("_sub"))
+              .unionByName(moved.filter(F.col("_carry").isNotNull())
+                                .select(before.alias("key"), SLICE, F.lit(-1).alias("_sub")))
+              .groupBy("key", SLICE).agg(F.sum("_sub").alias("_sub")))
+    needs = (seen.select(F.col("colour").alias("key"), SLICE)
+             .unionByName(held.filter(F.col("_carry").isNotNull()).select(before.alias("key"), SLICE))
+             .distinct())
+    carried = offsets(change, ["key"], needs)
+    return running_total(net, ["key"], "seq", amount="delta", out="n", carried=carried) \
         .select("seq", "key", "n")
 
 

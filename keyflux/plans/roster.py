@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from keyflux.functions import field, field_count, split_fields
+from keyflux.functions import has_delimiter, leading_field, strip_trailing
 from keyflux.sources import append_log, read_lines, table_path, write_table
 
 LINES = "hero_lines"
@@ -22,12 +22,12 @@ LINES = "hero_lines"
 def parsed(lines: DataFrame, line: str = "line", delimiter: str = ":") -> DataFrame:
     """``(line, key, value, ok)`` for every line; key and value are null
     unless ``ok``."""
-    fields = split_fields(line, delimiter)
-    ok = F.coalesce(field_count(fields) >= 2, F.lit(False))
+    stripped = strip_trailing(line, delimiter)
+    ok = F.coalesce(has_delimiter(stripped, delimiter), F.lit(False))
     return lines.select(
         F.col(line).alias("line"),
-        F.when(ok, field(fields, 0)).alias("key"),
-        F.when(ok, field(fields, 1)).alias("value"),
+        F.when(ok, leading_field(stripped, 0, delimiter)).alias("key"),
+        F.when(ok, leading_field(stripped, 1, delimiter)).alias("value"),
         ok.alias("ok"))
 
 

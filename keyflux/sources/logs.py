@@ -13,14 +13,32 @@ from keyflux.sources.schemas import COUNT_TOPIC_SCHEMA, LINES_SCHEMA, LOG_SCHEMA
 from pyspark.sql.types import StructType
 
 
+def spread(df: DataFrame, column: str = "seq") -> DataFrame:
+    """Hash-partition a scan by ``column`` when it yields fewer partitions
+    than the cluster can run at once.
+
+    A log landed as one unsplittable file (one Parquet row group, say) would
+    otherwise be parsed by a single task, and every branch of a plan would
+    read it again.  After the spread, all branches share one shuffle and the
+    work runs on every core; removing copies by position then needs no
+    further shuffle.  A large log already has enough partitions and is left
+    as it is.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), column)
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
     """Read a landed log and check it against its declared schema.
 
     The columns are taken from the files and compared with ``schema`` (see
     ``check_schema``) so a producer that changes a type fails the job instead
-    of being cast silently.
+    of being cast silently.  See ``spread`` for small, unsplittable inputs.
     """
-    return check_schema(spark.read.parquet(path), schema)
+    return spread(check_schema(spark.read.parquet(path), schema))
 
 
 def land_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA,
