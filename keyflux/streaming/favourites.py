@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,11 +37,12 @@ def _moves(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
     best_colour, best_seq = held_colour, held_seq
     named: set = set()
     for chunk in chunks:
-        top = chunk["seq"].idxmax()
-        seq = int(chunk.at[top, "seq"])
-        if best_seq is None or seq > best_seq:
-            best_seq, best_colour = seq, chunk.at[top, "colour"]
-        named.update(chunk["colour"].tolist())
+        seqs = chunk["seq"].to_numpy()
+        colours = chunk["colour"].to_numpy()
+        top = int(seqs.argmax())
+        if best_seq is None or int(seqs[top]) > best_seq:
+            best_seq, best_colour = int(seqs[top]), colours[top]
+        named.update(colours)
     keys, deltas = list(named), [0] * len(named)
     if best_seq != held_seq:
         keys.append(best_colour)
@@ -49,7 +51,7 @@ def _moves(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
             keys.append(held_colour)
             deltas.append(-1)
         state.update((best_colour, best_seq))
-    yield pd.DataFrame({"key": keys, "delta": pd.Series(deltas, dtype="int64")})
+    yield pd.DataFrame({"key": keys, "delta": np.asarray(deltas, dtype="int64")})
 
 
 def member_counts(choices: DataFrame) -> DataFrame:
