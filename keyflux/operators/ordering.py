@@ -91,8 +91,9 @@ def offsets(subtotals: DataFrame, keys: Sequence[str], needs: DataFrame | None =
                                                F.lit(0).alias("_k")))
     # A need sorts before its own slice's subtotal, so it sees earlier slices only.
     earlier = Window.partitionBy(*keys).orderBy(SLICE, "_k").rowsBetween(Window.unboundedPreceding, -1)
+    # A need and a subtotal of the same slice see the same earlier slices.
     return (marks.select(*keys, SLICE, F.coalesce(F.sum("_d").over(earlier), F.lit(0)).alias(out))
-                 .dropDuplicates(keys + [SLICE]))
+                 .distinct())
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str = "seq",

@@ -19,10 +19,15 @@ def drop_copies(df: DataFrame, order: str = "seq") -> DataFrame:
     """Keep one row per log position.
 
     A record delivered twice repeats in full, position included, so rows with
-    equal ``order`` are copies and any one of them stands for the record.
-    This shuffles by position, which spreads evenly whatever the key skew.
+    equal ``order`` are equal in every column and ``distinct`` over the
+    projected columns keeps exactly one of them.  That plans as hash
+    aggregation throughout, with no sort, and shuffles by the whole row, which
+    spreads evenly whatever the key skew.  ``order`` must be among the
+    columns so distinct records are never merged.
     """
-    return df.dropDuplicates([order])
+    if order not in df.columns:
+        raise ValueError(f"the position column {order!r} must be kept")
+    return df.distinct()
 
 
 def fold_values(df: DataFrame, value: str = "value") -> DataFrame:

@@ -50,7 +50,8 @@ def rejects(lines: DataFrame) -> DataFrame:
     malformed = rows.filter(~F.col("ok")).select("line", F.lit("malformed").alias("reason"))
     conflict = rows.filter("ok").join(conflicted, "key", "left_semi") \
         .select("line", F.lit("conflict").alias("reason"))
-    return malformed.unionByName(conflict).dropDuplicates(["line"])
+    # A line is either malformed or parses; the two sets never share a line.
+    return malformed.unionByName(conflict).distinct()
 
 
 # -- jobs over a data folder -------------------------------------------------

@@ -41,15 +41,14 @@ def read_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) ->
     return spread(check_schema(spark.read.parquet(path), schema))
 
 
-def land_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA,
-             order: str = "seq") -> DataFrame:
+def land_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
     """The raw log as a table: one row per record, every column as stored.
 
-    A record delivered twice appears twice in the files with the same
-    position; it is kept once.  Nothing else is changed: nulls, case, padding
+    A record delivered twice appears twice in the files, equal in every
+    column; it is kept once.  Nothing else is changed: nulls, case, padding
     and junk values stay.
     """
-    return read_log(spark, path, schema).dropDuplicates([order])
+    return read_log(spark, path, schema).distinct()
 
 
 def read_count_topic(spark: SparkSession, path: str) -> DataFrame:
