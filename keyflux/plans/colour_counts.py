@@ -67,6 +67,17 @@ def report(log: DataFrame) -> DataFrame:
     return totals(log).select(occurrence_line("key", "n").alias("line"))
 
 
+def palette_check(log: DataFrame, palette: DataFrame) -> DataFrame:
+    """Current totals flagged by whether the colour is on the colour list:
+    ``(key, n, on_palette)``.  Values off the list are typos, padding and
+    junk worth a look; ``palette`` is the output of
+    ``keyflux.plans.ingest.colours``.  Both sides are aggregates, so the join
+    moves one row per distinct colour."""
+    listed = palette.select(F.col("colour").alias("key"), F.lit(True).alias("on_palette"))
+    return (totals(log).join(listed, "key", "left")
+                       .select("key", "n", F.coalesce("on_palette", F.lit(False)).alias("on_palette")))
+
+
 def changelog_topic(log: DataFrame, width=None) -> DataFrame:
     """The changelog in the counts topic's format: ``(seq, key, value)`` with
     ``value`` the 8-byte big-endian count."""
@@ -103,6 +114,11 @@ def colour_changelog_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog_topic(_log(spark, data_dir))
 
 
+def colour_palette_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from keyflux.plans.ingest import palette_colours
+    return palette_check(_log(spark, data_dir), palette_colours(spark, data_dir))
+
+
 def run_colour_counter(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Replay the whole log: write the counts topic and the quarantine."""
     log = _log(spark, data_dir)
@@ -159,3 +175,17 @@ FROM (SELECT seq, {fold} AS key,
              row_number() OVER (PARTITION BY {fold} ORDER BY seq) AS n
       FROM (SELECT DISTINCT seq, value FROM colour_events WHERE value IS NOT NULL))
 """.replace("{fold}", _FOLD)
+
+COLOUR_PALETTE_CHECK_SQL = """
+WITH totals AS (
+  SELECT {fold} AS key, count(*) AS n
+  FROM (SELECT DISTINCT seq, value FROM colour_events WHERE value IS NOT NULL) GROUP BY 1
+),
+listed AS (
+  SELECT DISTINCT lower(w) AS colour
+  FROM (SELECT trim(regexp_replace(line, '^\ufeff', '')) AS w FROM palette)
+  WHERE w <> '' AND NOT starts_with(w, '#')
+)
+SELECT t.key, t.n, l.colour IS NOT NULL AS on_palette
+FROM totals t LEFT JOIN listed l ON t.key = l.colour
+""".replace("{fold}", _FOLD)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from keyflux.functions import encode_long, occurrence_line, utc_date
 from keyflux.operators import (
     current_members, drop_copies, latest_by_key, malformed_pairs, membership_deltas,
-    parse_pairs, running_total, valid_pairs,
+    parse_pairs, previous_value, running_total, valid_pairs,
 )
 from keyflux.operators.ordering import SLICE, add_slice, offsets
 from keyflux.sources import read_log, table_path, write_lines, write_table
@@ -117,6 +117,20 @@ def changelog(log: DataFrame, width=None) -> DataFrame:
         .select("seq", "key", "n")
 
 
+def switches(log: DataFrame, width=None) -> DataFrame:
+    """How restless each user is: ``(user, choices, switches)``.
+
+    ``choices`` counts the user's distinct valid records and ``switches``
+    those that moved them to a different colour than the one they held.  The
+    previous colour comes from the sliced ``previous_value``, so a user with a
+    large share of the log is still spread over many tasks.
+    """
+    sliced = _sliced(log, width)
+    prev = previous_value(sliced, ["user"], "seq", "colour", "_before", distinct_order=True, found="_had")
+    moved = (F.col("_had") & (F.col("_before") != F.col("colour"))).cast("long")
+    return prev.groupBy("user").agg(F.count(F.lit(1)).alias("choices"), F.sum(moved).alias("switches"))
+
+
 def changelog_topic(log: DataFrame, width=None) -> DataFrame:
     """The changelog in the counts topic's format ``(seq, key, value)``."""
     return changelog(log, width).select("seq", "key", encode_long("n").alias("value"))
@@ -201,6 +215,10 @@ def favourite_coalesced_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return coalesced(_log(spark, data_dir))
 
 
+def favourite_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return switches(_log(spark, data_dir))
+
+
 def run_favourite_colour_counter(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Replay the whole log: write the counts topic and the quarantine."""
     log = _log(spark, data_dir)
@@ -285,3 +303,10 @@ FAVOURITE_COLOUR_COUNTER_SQL = _CHANGELOG + "SELECT seq, key, n FROM changelog"
 
 FAVOURITE_CHANGELOG_TOPIC_SQL = _CHANGELOG + \
     "SELECT seq, key, unhex(lpad(hex(n), 16, '0')) AS value FROM changelog"
+
+FAVOURITE_SWITCHES_SQL = _PARSED + """
+SELECT "user", count(*) AS choices,
+       CAST(sum(CASE WHEN prev IS NOT NULL AND prev <> colour THEN 1 ELSE 0 END) AS BIGINT) AS switches
+FROM (SELECT "user", colour, lag(colour) OVER (PARTITION BY "user" ORDER BY seq) AS prev FROM pairs)
+GROUP BY "user"
+"""

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from keyflux.functions import fold_case
 from keyflux.sources import land_log, read_lines, table_path, write_table
 
+# A byte-order mark that an editor may leave at the start of a text file.
+BYTE_ORDER_MARK = "\ufeff"
+# Lines starting with this mark are comments in the colour list.
+COMMENT = "#"
+
 
 def colour_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour log, one row per record, every column as stored."""
@@ -22,6 +28,24 @@ def palette_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, table_path(data_dir, "palette"), text=False)
 
 
+def colours(lines: DataFrame) -> DataFrame:
+    """The colour list as colours: ``(colour, lines)``.
+
+    A byte-order mark and surrounding spaces are removed, blank lines and
+    comment lines are skipped, and a colour is its lower-cased word, so
+    ``Azure`` and ``azure`` are one colour; ``lines`` counts the lines that
+    name it.
+    """
+    word = F.trim(F.regexp_replace(F.col("line"), "^" + BYTE_ORDER_MARK, ""))
+    words = lines.select(word.alias("w")).filter((F.col("w") != "") & ~F.col("w").startswith(COMMENT))
+    return words.groupBy(fold_case("w").alias("colour")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def palette_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The colour list, cleaned: one row per colour."""
+    return colours(palette_lines(spark, data_dir))
+
+
 def run_log_ingest(spark: SparkSession, log_path: str, out_path: str) -> None:
     """Check a raw log against its schema and write the landed table."""
     write_table(land_log(spark, log_path), out_path)
@@ -31,3 +55,9 @@ def run_log_ingest(spark: SparkSession, log_path: str, out_path: str) -> None:
 COLOUR_LOG_INGEST_SQL = "SELECT DISTINCT seq, ts, key, value FROM colour_events"
 CHOICE_LOG_INGEST_SQL = "SELECT DISTINCT seq, ts, key, value FROM choice_events"
 PALETTE_LINES_SQL = "SELECT line FROM palette"
+PALETTE_COLOURS_SQL = """
+SELECT lower(w) AS colour, count(*) AS lines
+FROM (SELECT trim(regexp_replace(line, '^\ufeff', '')) AS w FROM palette)
+WHERE w <> '' AND NOT starts_with(w, '#')
+GROUP BY 1
+"""

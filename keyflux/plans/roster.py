@@ -54,6 +54,24 @@ def rejects(lines: DataFrame) -> DataFrame:
     return malformed.unionByName(conflict).distinct()
 
 
+def drift(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """Where the roster file and the current hero table disagree:
+    ``(key, roster_name, table_name, status)`` with status
+    ``missing_in_table``, ``missing_in_roster`` or ``renamed`` (names differ
+    exactly, so case and padding count).  Aliases that agree get no row.
+    Both sides can grow with the data, so this is a shuffled full outer join
+    with no broadcast."""
+    from keyflux.operators import current_table
+    roster = entries(lines).withColumnRenamed("value", "roster_name")
+    table = current_table(updates).select("key", F.col("value").alias("table_name"))
+    status = (F.when(F.col("table_name").isNull(), F.lit("missing_in_table"))
+               .when(F.col("roster_name").isNull(), F.lit("missing_in_roster"))
+               .when(F.col("roster_name") != F.col("table_name"), F.lit("renamed")))
+    return (roster.join(table, "key", "full_outer")
+                  .select("key", "roster_name", "table_name", status.alias("status"))
+                  .filter(F.col("status").isNotNull()))
+
+
 # -- jobs over a data folder -------------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +86,11 @@ def hero_roster_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(_lines(spark, data_dir))
 
 
+def hero_roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from keyflux.sources import read_log
+    return drift(_lines(spark, data_dir), read_log(spark, table_path(data_dir, "hero_updates")))
+
+
 def run_roster_load(spark: SparkSession, lines_path: str, log_path: str, quarantine_path: str,
                     text: bool = True) -> None:
     """Load a roster text file: append its entries to the table log under
@@ -96,3 +119,19 @@ SELECT DISTINCT line, 'malformed' AS reason FROM r WHERE NOT ok
 UNION
 SELECT DISTINCT r.line, 'conflict' FROM r JOIN k ON r.key = k.key WHERE r.ok AND k.names > 1
 """
+
+HERO_ROSTER_DRIFT_SQL = _PARSED + """,
+roster AS (SELECT DISTINCT r.key, r.value FROM r JOIN k ON r.key = k.key WHERE r.ok AND k.names = 1),
+heroes AS (
+  SELECT key, value FROM (
+    SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+    FROM hero_updates WHERE key IS NOT NULL)
+  WHERE rn = 1 AND value IS NOT NULL
+)
+SELECT coalesce(ro.key, h.key) AS key, ro.value AS roster_name, h.value AS table_name,
+       CASE WHEN h.key IS NULL THEN 'missing_in_table'
+            WHEN ro.key IS NULL THEN 'missing_in_roster'
+            ELSE 'renamed' END AS status
+FROM roster ro FULL OUTER JOIN heroes h ON ro.key = h.key
+WHERE h.key IS NULL OR ro.key IS NULL OR ro.value <> h.value
+"""

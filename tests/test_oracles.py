@@ -42,6 +42,10 @@ JOBS = {
     "colour_log_ingest": (ig.colour_log_ingest, ig.COLOUR_LOG_INGEST_SQL),
     "choice_log_ingest": (ig.choice_log_ingest, ig.CHOICE_LOG_INGEST_SQL),
     "palette_lines": (ig.palette_lines, ig.PALETTE_LINES_SQL),
+    "palette_colours": (ig.palette_colours, ig.PALETTE_COLOURS_SQL),
+    "colour_palette_check": (cc.colour_palette_check, cc.COLOUR_PALETTE_CHECK_SQL),
+    "hero_roster_drift": (ro.hero_roster_drift, ro.HERO_ROSTER_DRIFT_SQL),
+    "favourite_switches": (fc.favourite_switches, fc.FAVOURITE_SWITCHES_SQL),
 }
 
 
