@@ -60,9 +60,10 @@ def read_lines(spark: SparkSession, path: str, text: bool = True) -> DataFrame:
     """One row per line of a UTF-8 text source, as ``line``.
 
     With ``text=True`` the path is a text file and only ``\\n`` ends a line,
-    so a carriage return before it stays part of the line, as does a
-    byte-order mark.  With ``text=False`` the lines were already landed as a
-    Parquet table with a ``line`` column.
+    so a carriage return before it stays part of the line; the reader drops
+    a UTF-8 byte-order mark at the very start of a file.  With
+    ``text=False`` the lines were already landed as a Parquet table with a
+    ``line`` column and are returned exactly as stored.
     """
     if text:
         return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflux.sources.schemas import LOG_SCHEMA
@@ -23,8 +24,8 @@ def next_seq(spark: SparkSession, log_path: str | None) -> int:
         return 1
     try:
         top = spark.read.parquet(log_path).agg(F.max("seq")).first()[0]
-    except Exception as exc:  # a log that does not exist yet starts at 1
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:  # a log that does not exist yet starts at 1
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return 1
         raise
     return 1 if top is None else int(top) + 1
