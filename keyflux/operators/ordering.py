@@ -78,22 +78,24 @@ def _in_slice(keys: list[str], order: str):
 
 def offsets(subtotals: DataFrame, keys: Sequence[str], needs: DataFrame | None = None,
             sub: str = "_sub", out: str = "_offset") -> DataFrame:
-    """For every ``(keys, slice)`` in ``subtotals`` (and in ``needs``, when
-    given), the sum of ``sub`` over the same keys' earlier slices.
+    """The sum of ``sub`` over the same keys' earlier slices, for every
+    ``(keys, slice)`` that needs it.
 
-    ``needs`` lists ``(keys, slice)`` pairs that have rows but may have no
-    subtotal entry of their own.
+    Without ``needs`` those are the pairs in ``subtotals``.  ``needs`` lists
+    distinct ``(keys, slice)`` pairs that have rows, including pairs that
+    have no subtotal entry of their own; it must cover every pair that has
+    rows.
     """
     keys = list(keys)
-    marks = subtotals.select(*keys, SLICE, F.col(sub).cast("long").alias("_d"), F.lit(1).alias("_k"))
-    if needs is not None:
-        marks = marks.unionByName(needs.select(*keys, SLICE, F.lit(0).cast("long").alias("_d"),
-                                               F.lit(0).alias("_k")))
+    if needs is None:
+        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        return subtotals.select(*keys, SLICE, F.coalesce(F.sum(sub).over(earlier), F.lit(0)).cast("long").alias(out))
+    marks = (subtotals.select(*keys, SLICE, F.col(sub).cast("long").alias("_d"), F.lit(1).alias("_k"))
+             .unionByName(needs.select(*keys, SLICE, F.lit(0).cast("long").alias("_d"), F.lit(0).alias("_k"))))
     # A need sorts before its own slice's subtotal, so it sees earlier slices only.
     earlier = Window.partitionBy(*keys).orderBy(SLICE, "_k").rowsBetween(Window.unboundedPreceding, -1)
-    # A need and a subtotal of the same slice see the same earlier slices.
-    return (marks.select(*keys, SLICE, F.coalesce(F.sum("_d").over(earlier), F.lit(0)).alias(out))
-                 .distinct())
+    return (marks.withColumn(out, F.coalesce(F.sum("_d").over(earlier), F.lit(0)))
+                 .filter(F.col("_k") == 0).select(*keys, SLICE, out))
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str = "seq",
