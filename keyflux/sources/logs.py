@@ -24,11 +24,10 @@ def spread(df: DataFrame, column: str = "seq") -> DataFrame:
     further shuffle.  A large log already has enough partitions and is left
     as it is.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), column)
+    return df.repartition(cores, column)
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:

@@ -28,7 +28,8 @@ def _to_topic(batch: DataFrame) -> DataFrame:
 
 
 def start_colour_counter(stream: DataFrame, counts_path: str, quarantine_path: str,
-                         checkpoint: str, trigger: dict | None = None):
+                         checkpoint: str, trigger: dict | None = None,
+                         state_partitions: int | None = None):
     """Start the counter and its quarantine.
 
     ``counts_path`` receives the counts topic (string key, 8-byte count) in
@@ -37,8 +38,8 @@ def start_colour_counter(stream: DataFrame, counts_path: str, quarantine_path: s
     queries; each has its own checkpoint below ``checkpoint``.
     """
     counts = start_query(colour_counts(stream), "colour_counter", f"{checkpoint}/counts", "update",
-                         BatchFolders(counts_path, _to_topic), trigger)
+                         BatchFolders(counts_path, _to_topic), trigger, state_partitions)
     rejects = stream.filter(F.col("value").isNull()).select("seq", "ts")
     quarantine = start_query(rejects, "colour_rejects", f"{checkpoint}/quarantine", "append",
-                             BatchFolders(quarantine_path), trigger)
+                             BatchFolders(quarantine_path), trigger, state_partitions)
     return counts, quarantine

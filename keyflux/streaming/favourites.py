@@ -78,21 +78,26 @@ def _malformed(stream: DataFrame) -> DataFrame:
     return parsed_choices(stream).filter(F.col("status") == MALFORMED).select("seq", "value")
 
 
+def _to_topic(batch: DataFrame) -> DataFrame:
+    return batch.select("key", encode_long("n").alias("value"))
+
+
 def start_favourite_counter(stream: DataFrame, counts_path: str, quarantine_path: str,
-                            checkpoint: str, trigger: dict | None = None):
+                            checkpoint: str, trigger: dict | None = None,
+                            state_partitions: int | None = None):
     """Start the member counter (counts topic, update mode) and its quarantine."""
     counts = start_query(member_counts(_valid(stream)), "favourite_counter", f"{checkpoint}/counts",
-                         "update", BatchFolders(counts_path, lambda b: b.select(
-                             "key", encode_long("n").alias("value"))), trigger)
+                         "update", BatchFolders(counts_path, _to_topic), trigger, state_partitions)
     quarantine = start_query(_malformed(stream), "choice_rejects", f"{checkpoint}/quarantine", "append",
-                             BatchFolders(quarantine_path), trigger)
+                             BatchFolders(quarantine_path), trigger, state_partitions)
     return counts, quarantine
 
 
-def start_latest_choice(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+def start_latest_choice(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                        state_partitions: int | None = None):
     """Start the latest-choice table: each batch upserts the users it changed."""
     return start_query(latest_choices(_valid(stream)), "latest_choice", checkpoint, "update",
-                       BatchFolders(table_path), trigger)
+                       BatchFolders(table_path), trigger, state_partitions)
 
 
 class _Split:
@@ -111,7 +116,8 @@ class _Split:
 
 
 def start_choice_parse(stream: DataFrame, staging_path: str, quarantine_path: str,
-                       checkpoint: str, trigger: dict | None = None):
+                       checkpoint: str, trigger: dict | None = None,
+                       state_partitions: int | None = None):
     """Start the staging job: parsed pairs and malformed records per batch."""
     return start_query(parsed_choices(stream), "choice_parse", checkpoint, "append",
-                       _Split(staging_path, quarantine_path), trigger)
+                       _Split(staging_path, quarantine_path), trigger, state_partitions)

@@ -37,8 +37,9 @@ class _EnrichBatch:
 
 
 def start_printer(stream: DataFrame, table_log: str, out_path: str, checkpoint: str,
-                  trigger: dict | None = None, broadcast_max_rows: int = BROADCAST_MAX_ROWS):
+                  trigger: dict | None = None, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+                  state_partitions: int | None = None):
     """Start the enrichment: sentences ``(seq, key, value)`` per batch."""
     spark = stream.sparkSession
     return start_query(stream, "favourite_colour_printer", checkpoint, "append",
-                       _EnrichBatch(spark, table_log, out_path, broadcast_max_rows), trigger)
+                       _EnrichBatch(spark, table_log, out_path, broadcast_max_rows), trigger, state_partitions)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -42,10 +43,33 @@ def read_latest(spark: SparkSession, path: str, key: Sequence[str] | str,
     return latest.select(*[F.col("_k")[k].alias(k) for k in keys], *values)
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def start_query(df: DataFrame, name: str, checkpoint: str, mode: str,
-                writer: Callable[[DataFrame, int], None], trigger: dict | None):
-    """Start ``df`` with a checkpoint and a ``foreachBatch`` writer."""
+                writer: Callable[[DataFrame, int], None], trigger: dict | None,
+                state_partitions: int | None = None):
+    """Start ``df`` with a checkpoint and a ``foreachBatch`` writer.
+
+    ``state_partitions`` sets how many partitions the query's state is kept
+    in (its shuffle partitions).  A query takes the session's settings when
+    it starts and records this number in its checkpoint on the first run, so
+    a restart keeps it; by default the session's
+    ``spark.sql.shuffle.partitions`` applies.
+    """
     w = (df.writeStream.queryName(name).outputMode(mode)
            .option("checkpointLocation", checkpoint).foreachBatch(writer))
     w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start()
+    with _shuffle_partitions(df.sparkSession, state_partitions):
+        return w.start()

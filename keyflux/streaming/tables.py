@@ -16,23 +16,25 @@ def latest_values(stream: DataFrame, key: str = "key", order: str = "seq", value
                   .select(key, F.col("_b.v").alias(value), F.col("_b.o").alias(order)))
 
 
-def start_hero_table(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+def start_hero_table(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                     state_partitions: int | None = None):
     """Keep the alias -> name table from its log.  Each batch writes the
     keys it changed; a null value marks a delete (see ``read_table``)."""
     return start_query(latest_values(stream), "hero_table", checkpoint, "update",
-                       BatchFolders(table_path), trigger)
+                       BatchFolders(table_path), trigger, state_partitions)
 
 
 def start_count_topic_totals(stream: DataFrame, table_path: str, quarantine_path: str,
-                             checkpoint: str, trigger: dict | None = None):
+                             checkpoint: str, trigger: dict | None = None,
+                             state_partitions: int | None = None):
     """Keep the current total per key from the counts topic; tombstones mark
     deletes and malformed records go to quarantine as ``(seq, reason)``."""
     rows = classified(stream)
     good = rows.filter(F.col("reason").isNull()).select("seq", "key", F.col("n").alias("value"))
     totals = latest_values(good).withColumnRenamed("value", "n")
     table = start_query(totals, "count_topic_totals", f"{checkpoint}/table", "update",
-                        BatchFolders(table_path), trigger)
+                        BatchFolders(table_path), trigger, state_partitions)
     bad = rows.filter(F.col("reason").isNotNull()).select("seq", "reason")
     quarantine = start_query(bad, "count_topic_rejects", f"{checkpoint}/quarantine", "append",
-                             BatchFolders(quarantine_path), trigger)
+                             BatchFolders(quarantine_path), trigger, state_partitions)
     return table, quarantine

@@ -43,7 +43,7 @@ def test_text_lines_keep_carriage_returns(spark, scratch):
 
 def test_spread_only_small_scans(spark):
     small = spark.range(10).withColumnRenamed("id", "seq").coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     wide = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism).withColumnRenamed("id", "seq")
     assert spread(wide) is wide
 
