@@ -11,7 +11,7 @@ that folder when a batch is retried, so a retry never duplicates an update.
 ``read_latest`` turns such a changelog back into its current table.
 """
 
-from keyflux.streaming.sinks import BatchFolders, read_batches, read_latest
+from keyflux.streaming.sinks import BatchFolders, latest_updates, read_batches, read_latest
 from keyflux.streaming.counters import colour_counts, start_colour_counter
 from keyflux.streaming.favourites import (
     latest_choices, member_counts, start_choice_parse, start_favourite_counter, start_latest_choice,
@@ -20,7 +20,7 @@ from keyflux.streaming.tables import start_count_topic_totals, start_hero_table
 from keyflux.streaming.printer import start_printer
 
 __all__ = [
-    "BatchFolders", "read_batches", "read_latest",
+    "BatchFolders", "latest_updates", "read_batches", "read_latest",
     "colour_counts", "start_colour_counter",
     "latest_choices", "member_counts", "start_choice_parse", "start_favourite_counter", "start_latest_choice",
     "start_count_topic_totals", "start_hero_table", "start_printer",

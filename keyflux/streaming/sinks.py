@@ -30,19 +30,23 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_latest(spark: SparkSession, path: str, key: Sequence[str] | str,
-                values: Sequence[str]) -> DataFrame:
-    """The current table behind a changelog written by ``BatchFolders``: per
+def latest_updates(changelog: DataFrame, key: Sequence[str] | str, values: Sequence[str]) -> DataFrame:
+    """The current table behind a changelog with a ``batch_id`` column: per
     key, the update from the last batch that touched it."""
     keys = [key] if isinstance(key, str) else list(key)
-    df = read_batches(spark, path)
     if len(keys) == 1:
-        return latest_by_key(df, keys[0], BATCH, list(values))
-    packed = df.withColumn("_k", F.struct(*keys))
+        return latest_by_key(changelog, keys[0], BATCH, list(values))
+    packed = changelog.withColumn("_k", F.struct(*keys))
     latest = latest_by_key(packed, "_k", BATCH, list(values))
     return latest.select(*[F.col("_k")[k].alias(k) for k in keys], *values)
 
 
+def read_latest(spark: SparkSession, path: str, key: Sequence[str] | str,
+                values: Sequence[str]) -> DataFrame:
+    """The current table behind a changelog written by ``BatchFolders``."""
+    return latest_updates(read_batches(spark, path), key, values)
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, n: int | None):
     if n is None:

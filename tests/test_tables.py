@@ -49,3 +49,30 @@ def test_landing_checks_the_declared_schema(spark, scratch):
     good.selectExpr("CAST(seq AS string) AS seq", "ts", "key", "value").write.parquet(f"{scratch}/bad")
     with pytest.raises(SchemaMismatch, match="seq"):
         land_log(spark, f"{scratch}/bad", LOG_SCHEMA)
+
+
+def test_roster_load_round_trips_through_the_table_log(spark, scratch):
+    # made-up roster lines for the test
+    lines = ["a:Ann", "b:Bo\r", "c", "d:D1", "d:D2"]
+    path = f"{scratch}/roster.txt"
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    log_path = f"{scratch}/heroes"
+    roster.run_roster_load(spark, path, log_path, f"{scratch}/quarantine")
+    roster.run_roster_load(spark, path, log_path, f"{scratch}/quarantine2")
+    log = spark.read.parquet(log_path)
+    assert sorted(r.seq for r in log.select("seq").distinct().collect()) == [1, 2]
+    assert bag(heroes(log)) == bag([("a", "Ann"), ("b", "Bo\r")])
+    assert bag(spark.read.parquet(f"{scratch}/quarantine")) == bag(
+        [("c", "malformed"), ("d:D1", "conflict"), ("d:D2", "conflict")])
+
+
+def test_changelog_topic_round_trips(spark, data_root, scratch):
+    import os
+    from keyflux.plans import colour_counts
+    from keyflux.sources import read_log
+    log = read_log(spark, os.path.join(data_root, "sf0.001", "colour_events.parquet"))
+    colour_counts.changelog_topic(log).write.parquet(f"{scratch}/topic")
+    topic = spark.read.parquet(f"{scratch}/topic").selectExpr("seq", "CAST(NULL AS timestamp) AS ts", "key", "value")
+    assert bag(count_topic.decoded(topic)) == bag(colour_counts.changelog(log))
+    assert bag(count_topic.totals(topic)) == bag(colour_counts.totals(log))
