@@ -17,11 +17,12 @@ from keyflux.streaming.favourites import (
     latest_choices, member_counts, start_choice_parse, start_favourite_counter, start_latest_choice,
 )
 from keyflux.streaming.tables import start_count_topic_totals, start_hero_table
-from keyflux.streaming.printer import start_printer
+from keyflux.streaming.printer import sentences_with_state, start_printer, start_printer_with_state
 
 __all__ = [
     "BatchFolders", "latest_updates", "read_batches", "read_latest",
     "colour_counts", "start_colour_counter",
     "latest_choices", "member_counts", "start_choice_parse", "start_favourite_counter", "start_latest_choice",
     "start_count_topic_totals", "start_hero_table", "start_printer",
+    "sentences_with_state", "start_printer_with_state",
 ]

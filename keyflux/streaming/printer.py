@@ -1,16 +1,25 @@
 """Live enrichment: a keyed stream joined with a table that keeps following
 its own log.
 
-A stream-static join keeps the file list its static side was created with,
-so updates appended to the table's log would never be seen.  Instead each
-micro-batch re-reads the table log, compacts it to the current table and
-joins the batch against it: table updates reach every later batch without a
-restart.  Freshness is per micro-batch.
+Two forms:
+
+* ``start_printer`` re-reads the table log in every micro-batch, compacts it
+  to the current table and joins the batch against it (a stream-static join
+  would keep the file list it started with and never see new updates).  It
+  needs nothing but the log, but each batch reads the table's whole history.
+* ``start_printer_with_state`` follows the table log as a second stream and
+  keeps each alias's current name as keyed state, so a batch costs work in
+  proportion to the batch alone.
+
+In both, table updates reach every later batch without a restart.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflux.functions import preference_sentence
 from keyflux.operators import current_table, lookup_current
@@ -43,3 +52,54 @@ def start_printer(stream: DataFrame, table_log: str, out_path: str, checkpoint:
     spark = stream.sparkSession
     return start_query(stream, "favourite_colour_printer", checkpoint, "append",
                        _EnrichBatch(spark, table_log, out_path, broadcast_max_rows), trigger, state_partitions)
+
+
+# -- stateful form -------------------------------------------------------------
+
+_NAME_STATE = "name string, seq long"
+_SENTENCE_SCHEMA = "seq long, key string, value string"
+_TABLE_SIDE, _EVENT_SIDE = 0, 1
+
+
+def _enrich_in_order(key: tuple, chunks, state: GroupState):
+    """One alias: apply table rows and answer events in position order (a
+    table row first on equal position), keeping the alias's current name."""
+    batch = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "side"], kind="stable")
+    name, at = state.get if state.exists else (None, None)
+    out_seq, out_text = [], []
+    for seq, side, value in zip(batch["seq"].to_numpy(), batch["side"].to_numpy(), batch["value"].to_numpy()):
+        if side == _TABLE_SIDE:
+            if at is None or seq >= at:
+                name, at = value, int(seq)
+        elif name is not None and value is not None:
+            out_seq.append(int(seq))
+            out_text.append(f"{name} now likes '{value}' the most")
+    if at is not None:
+        state.update((name, at))
+    yield pd.DataFrame({"seq": np.asarray(out_seq, dtype="int64"), "key": [key[0]] * len(out_seq),
+                        "value": out_text})
+
+
+def sentences_with_state(updates: DataFrame, events: DataFrame) -> DataFrame:
+    """Streaming ``(seq, key, value)`` sentences from two streams: the table
+    log (alias -> name, null deletes) and the keyed events.
+
+    Both are grouped by alias; each alias keeps ``(name, seq)`` of its latest
+    table row as state, so every batch costs work in proportion to the batch,
+    however long the table's history.  Within a batch rows are applied in
+    position order, so an event sees the name as it stood at that event.
+    """
+    table = updates.filter(F.col("key").isNotNull()).select(
+        "seq", "key", "value", F.lit(_TABLE_SIDE).alias("side"))
+    stream = events.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+        "seq", "key", "value", F.lit(_EVENT_SIDE).alias("side"))
+    return (table.unionByName(stream).groupBy("key")
+                 .applyInPandasWithState(_enrich_in_order, _SENTENCE_SCHEMA, _NAME_STATE, "append",
+                                         GroupStateTimeout.NoTimeout))
+
+
+def start_printer_with_state(updates: DataFrame, events: DataFrame, out_path: str, checkpoint: str,
+                             trigger: dict | None = None, state_partitions: int | None = None):
+    """Start the stateful enrichment: sentences ``(seq, key, value)`` per batch."""
+    return start_query(sentences_with_state(updates, events), "favourite_colour_printer", checkpoint,
+                       "append", BatchFolders(out_path), trigger, state_partitions)

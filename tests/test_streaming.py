@@ -89,3 +89,31 @@ def test_live_printer_sees_table_updates(spark, scratch):
     append_log(keyed_log(spark, [(4, "a-user-key", "Renamed")]).select("key", "value"), f"{scratch}/heroes", seq=4)
     r.feed(keyed_log(spark, [(5, "a-user-key", "red")]))
     assert bag(r.published("out", decode=False)) == bag([(5, "a-user-key", "Renamed now likes 'red' the most")])
+
+
+def test_stateful_printer_follows_the_table_stream(spark, scratch):
+    from keyflux.streaming import start_printer_with_state
+
+    def start():
+        updates = stream_log(spark, f"{scratch}/heroes", LOG_SCHEMA)
+        events = stream_log(spark, f"{scratch}/in", LOG_SCHEMA)
+        q = start_printer_with_state(updates, events, f"{scratch}/out", f"{scratch}/cp", state_partitions=2)
+        q.awaitTermination()
+
+    def published(after):
+        df = read_batches(spark, f"{scratch}/out").filter(F.col("batch_id") > after).drop("batch_id")
+        return bag(df)
+
+    keyed_log(spark, [(1, "a-user-key", "a-user-value"), (2, "gone", "G")]).write.parquet(f"{scratch}/heroes")
+    keyed_log(spark, [(3, "a-user-key", "yellow"), (4, "nobody", "red"), (5, "gone", "x")]).write.parquet(f"{scratch}/in")
+    start()
+    assert published(-1) == bag([(3, "a-user-key", "a-user-value now likes 'yellow' the most"),
+                                 (5, "gone", "G now likes 'x' the most")])
+    last = read_batches(spark, f"{scratch}/out").agg(F.max("batch_id")).first()[0]
+    # a rename, a delete and new events arrive together; position order decides
+    keyed_log(spark, [(6, "a-user-key", "Renamed"), (8, "gone", None)]).write.mode("append").parquet(f"{scratch}/heroes")
+    keyed_log(spark, [(7, "a-user-key", "red"), (9, "gone", "y"), (5, "a-user-key", "early")]).write.mode(
+        "append").parquet(f"{scratch}/in")
+    start()
+    assert published(last) == bag([(7, "a-user-key", "Renamed now likes 'red' the most"),
+                                   (5, "a-user-key", "a-user-value now likes 'early' the most")])
