@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keyflux.functions import encode_long, fold_case, occurrence_line, utc_date
-from keyflux.operators import drop_copies, running_total
+from keyflux.operators import count_by_key, drop_copies, fold_values, key_by_value, running_total
 from keyflux.sources import read_log, table_path, write_lines, write_table
 
 LOG = "colour_events"
@@ -30,14 +30,14 @@ def changelog(log: DataFrame, width=None) -> DataFrame:
     does not end up in one task.
     """
     recs = drop_copies(_readable(log).select("seq", "value"))
-    keyed = recs.select("seq", fold_case("value").alias("key"))
+    keyed = key_by_value(fold_values(recs)).select("seq", "key")
     return running_total(keyed, ["key"], "seq", out="n", width=width).select("seq", "key", "n")
 
 
 def totals(log: DataFrame) -> DataFrame:
     """Current total per folded key: ``(key, n)``."""
-    recs = drop_copies(_readable(log).select("seq", "value"))
-    return recs.groupBy(fold_case("value").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    recs = key_by_value(fold_values(drop_copies(_readable(log).select("seq", "value"))))
+    return count_by_key(recs, "key", "n")
 
 
 def rejects(log: DataFrame) -> DataFrame:
