@@ -130,7 +130,7 @@ def run_colour_count_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     write_lines(report(_log(spark, data_dir)), f"{out_dir}/report")
 
 
-# Reference SQL (DuckDB) for the jobs above, over the landed tables as views.
+# Check SQL (DuckDB) for the jobs above, over the landed tables as views.
 # DuckDB lower-cases with the simple Unicode mapping; the full mapping Spark
 # applies differs only for U+0130, which becomes 'i' + U+0307, so the SQL
 # spells that one out (word-final sigma, the other difference, is context

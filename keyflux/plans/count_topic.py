@@ -79,7 +79,7 @@ def run_count_topic_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     write_lines(report(_topic(spark, data_dir)).select("line"), f"{out_dir}/report")
 
 
-# Reference SQL (DuckDB) for the jobs above, over the landed tables as views.
+# Check SQL (DuckDB) for the jobs above, over the landed tables as views.
 # A count is rebuilt from its bytes as an unsigned big-endian number, then
 # shifted into the signed range.
 _DECODED = """

@@ -237,7 +237,7 @@ def run_favourite_count_report(spark: SparkSession, data_dir: str, out_dir: str)
     write_lines(report(_log(spark, data_dir)), f"{out_dir}/report")
 
 
-# Reference SQL (DuckDB) for the jobs above, over the landed tables as views.
+# Check SQL (DuckDB) for the jobs above, over the landed tables as views.
 _PARSED = """
 WITH recs AS (SELECT DISTINCT seq, value FROM choice_events),
 parsed AS (

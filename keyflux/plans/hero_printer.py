@@ -159,7 +159,7 @@ def run_choice_payload_export(spark: SparkSession, data_dir: str, out_dir: str)
     out.write.mode("append").parquet(f"{out_dir}/choice_log")
 
 
-# Reference SQL (DuckDB) for the jobs above, over the landed tables as views.
+# Check SQL (DuckDB) for the jobs above, over the landed tables as views.
 _AS_OF = """
 WITH s AS (SELECT seq, key, value FROM hero_colour_events),
 u AS (SELECT seq, key, value,

@@ -51,7 +51,7 @@ def run_log_ingest(spark: SparkSession, log_path: str, out_path: str) -> None:
     write_table(land_log(spark, log_path), out_path)
 
 
-# Reference SQL (DuckDB), over the landed tables as views.
+# Check SQL (DuckDB), over the landed tables as views.
 COLOUR_LOG_INGEST_SQL = "SELECT DISTINCT seq, ts, key, value FROM colour_events"
 CHOICE_LOG_INGEST_SQL = "SELECT DISTINCT seq, ts, key, value FROM choice_events"
 PALETTE_LINES_SQL = "SELECT line FROM palette"

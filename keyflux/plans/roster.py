@@ -100,7 +100,7 @@ def run_roster_load(spark: SparkSession, lines_path: str, log_path: str, quarant
     append_log(entries(lines), log_path)
 
 
-# Reference SQL (DuckDB) for the jobs above, over the landed tables as views.
+# Check SQL (DuckDB) for the jobs above, over the landed tables as views.
 _PARSED = """
 WITH p AS (
   SELECT line, string_split(rtrim(line, ':'), ':') AS f FROM hero_lines

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare
+"""Run check SQL in DuckDB over the same Parquet tables and compare
 results with a Spark DataFrame as multisets of rows."""
 
 from __future__ import annotations

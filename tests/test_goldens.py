@@ -1,5 +1,5 @@
-"""The reference's golden cases and the edge cases of its operators, replayed
-in batch.  Each case feeds records in rounds; in batch the rounds are one log
+"""Golden cases of the three pipelines and the edge cases of their operators,
+replayed in batch.  Each case feeds records in rounds; in batch the rounds are one log
 and the changelog rows of a round are those at its positions."""
 
 from keyflux.plans import colour_counts, favourite_colours, hero_printer

@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL in DuckDB, over the landed tables."""
+"""Every batch job against its check SQL in DuckDB, over the landed tables."""
 
 import os
 
@@ -51,7 +51,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_check_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     job, sql = JOBS[name]
     assert compare(job(spark, data_dir), data_dir, sql) is None

@@ -1,4 +1,4 @@
-"""Laws the jobs obey on the landed tables, checked without reference SQL."""
+"""Laws the jobs obey on the landed tables, checked without check SQL."""
 
 import os
 
