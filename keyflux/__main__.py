@@ -1,9 +1,14 @@
-"""Command line: run a replay job over a folder of landed tables.
+"""Command line: replay jobs over landed tables, and long-running live jobs.
 
     python -m keyflux <job> --data DIR --out DIR [--master local[8]]
+    python -m keyflux live <job> --inbox DIR --out DIR --checkpoint DIR [--table-log DIR]
+                               [--trigger-seconds 5] [--master local[8]]
 
-Jobs write their outputs (counts topic, quarantine, staging, report text)
-below ``--out``.  ``python -m keyflux --list`` names the jobs.
+Replay jobs write their outputs (counts topic, quarantine, staging, report
+text) below ``--out``.  Live jobs follow the log files landing in ``--inbox``,
+publish one update per changed key per trigger interval (5 seconds by
+default) below ``--out``, and resume from ``--checkpoint`` when restarted.
+``python -m keyflux --list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -25,25 +30,72 @@ JOBS = {
     "count_topic_report": count_topic.run_count_topic_report,
 }
 
+LIVE = ["colour_counter", "favourite_colour_counter", "latest_choice", "hero_table",
+        "count_topic_totals", "favourite_colour_printer"]
+
+
+def start_live(spark, job: str, inbox: str, out: str, checkpoint: str, trigger: dict,
+               table_log: str | None = None) -> list:
+    """Start one live job over the log folder ``inbox``; returns its queries."""
+    from keyflux import streaming
+    from keyflux.sources import COUNT_TOPIC_SCHEMA, stream_log
+    if job == "colour_counter":
+        return list(streaming.start_colour_counter(stream_log(spark, inbox), f"{out}/counts_topic",
+                                                   f"{out}/quarantine", checkpoint, trigger))
+    if job == "favourite_colour_counter":
+        return list(streaming.start_favourite_counter(stream_log(spark, inbox), f"{out}/counts_topic",
+                                                      f"{out}/quarantine", checkpoint, trigger))
+    if job == "latest_choice":
+        return [streaming.start_latest_choice(stream_log(spark, inbox), f"{out}/table", checkpoint, trigger)]
+    if job == "hero_table":
+        return [streaming.start_hero_table(stream_log(spark, inbox), f"{out}/table", checkpoint, trigger)]
+    if job == "count_topic_totals":
+        return list(streaming.start_count_topic_totals(stream_log(spark, inbox, COUNT_TOPIC_SCHEMA),
+                                                       f"{out}/table", f"{out}/quarantine", checkpoint, trigger))
+    if job == "favourite_colour_printer":
+        if not table_log:
+            raise ValueError("favourite_colour_printer needs --table-log, the hero table's log folder")
+        return [streaming.start_printer_with_state(stream_log(spark, table_log), stream_log(spark, inbox),
+                                                   f"{out}/sentences", checkpoint, trigger)]
+    raise ValueError(f"unknown live job {job!r}")
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m keyflux", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
-    parser.add_argument("--data", help="folder holding the landed tables")
+    parser.add_argument("job", nargs="*", help="a replay job, or 'live' followed by a live job")
+    parser.add_argument("--data", help="folder holding the landed tables (replay)")
     parser.add_argument("--out", help="folder for the job's outputs")
+    parser.add_argument("--inbox", help="folder the live job follows")
+    parser.add_argument("--checkpoint", help="checkpoint folder of a live job (shared storage)")
+    parser.add_argument("--table-log", help="hero table log folder (live enrichment)")
+    parser.add_argument("--trigger-seconds", type=float, default=5.0, help="live commit interval")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted(JOBS) + [f"live {j}" for j in LIVE]))
         return
+    from keyflux.session import build_session
+    if args.job[0] == "live":
+        if len(args.job) != 2 or args.job[1] not in LIVE:
+            parser.error(f"live takes one of: {', '.join(LIVE)}")
+        if not (args.inbox and args.out and args.checkpoint):
+            parser.error("--inbox, --out and --checkpoint are required")
+        spark = build_session(f"keyflux-live-{args.job[1]}", master=args.master)
+        trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
+        queries = start_live(spark, args.job[1], args.inbox, args.out, args.checkpoint, trigger, args.table_log)
+        spark.streams.awaitAnyTermination()
+        for q in queries:
+            q.stop()
+        return
+    if len(args.job) != 1 or args.job[0] not in JOBS:
+        parser.error(f"unknown job {' '.join(args.job)!r}; see --list")
     if not (args.data and args.out):
         parser.error("--data and --out are required")
-    from keyflux.session import build_session
-    spark = build_session(f"keyflux-{args.job}", master=args.master)
+    spark = build_session(f"keyflux-{args.job[0]}", master=args.master)
     try:
-        JOBS[args.job](spark, args.data, args.out)
+        JOBS[args.job[0]](spark, args.data, args.out)
     finally:
         spark.stop()
 
