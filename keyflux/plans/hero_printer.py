@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflux.functions import alias_line, pair_payload, preference_sentence
-from keyflux.operators import count_by_key, current_members, current_table, latest_by_key, lookup_as_of, lookup_current
+from keyflux.operators import (
+    count_by_key, current_members, current_table, latest_by_key, lookup_as_of, lookup_current, previous_value,
+)
 from keyflux.sources import read_log, table_path, write_lines, write_table
 
 EVENTS = "hero_colour_events"
@@ -61,6 +63,35 @@ def heroes(updates: DataFrame) -> DataFrame:
     return current_table(updates, "key", "seq", "value").select("key", "value")
 
 
+def history(updates: DataFrame, width=None) -> DataFrame:
+    """What each alias went through in the table log:
+    ``(key, versions, inserts, renames, resends, deletes, reinserts, present)``.
+
+    In position order, a row with a name is an ``insert`` when it is the
+    alias's first row, a ``reinsert`` after a delete, a ``resend`` when it
+    repeats the current name exactly and a ``rename`` otherwise (case and
+    padding count); a row without a name is a ``delete``.  ``present`` tells
+    whether the alias has a name after its last row.  Each row's predecessor
+    comes from the sliced ``previous_value``, so a much-edited alias is
+    spread over many tasks.
+    """
+    rows = updates.filter(F.col("key").isNotNull()).select("seq", "key", "value")
+    prev = previous_value(rows, ["key"], "seq", "value", "_before", width=width, found="_had")
+    named, had, before = F.col("value").isNotNull(), F.col("_had"), F.col("_before")
+
+    def count(cond):
+        return F.sum(cond.cast("long")).alias
+
+    return prev.groupBy("key").agg(
+        F.count(F.lit(1)).alias("versions"),
+        count(named & ~had)("inserts"),
+        count(named & had & before.isNotNull() & (before != F.col("value")))("renames"),
+        count(named & had & (before == F.col("value")))("resends"),
+        count(~named)("deletes"),
+        count(named & had & before.isNull())("reinserts"),
+        F.max_by(named, F.col("seq")).alias("present"))
+
+
 def enriched_current(events: DataFrame, updates: DataFrame,
                      broadcast_max_rows: int | None = None) -> DataFrame:
     """Events joined with the hero table's final state: ``(seq, key, value, name)``."""
@@ -136,6 +167,10 @@ def hero_favourite_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return favourite_totals(_events(spark, data_dir))
 
 
+def hero_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history(_updates(spark, data_dir))
+
+
 def choice_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_export(_events(spark, data_dir))
 
@@ -233,3 +268,22 @@ CHOICE_PAYLOAD_EXPORT_SQL = """
 SELECT seq, key || ':' || value AS value FROM hero_colour_events
 WHERE key IS NOT NULL AND value IS NOT NULL
 """
+
+HERO_NAME_HISTORY_SQL = """
+WITH r AS (
+  SELECT key, seq, value,
+         lag(value) OVER (PARTITION BY key ORDER BY seq) AS before,
+         row_number() OVER (PARTITION BY key ORDER BY seq) > 1 AS had,
+         row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1 AS last
+  FROM hero_updates WHERE key IS NOT NULL
+)
+SELECT key, count(*) AS versions,
+       CAST(sum(CASE WHEN value IS NOT NULL AND NOT had THEN 1 ELSE 0 END) AS BIGINT) AS inserts,
+       CAST(sum(CASE WHEN value IS NOT NULL AND had AND before IS NOT NULL AND before <> value
+                THEN 1 ELSE 0 END) AS BIGINT) AS renames,
+       CAST(sum(CASE WHEN value IS NOT NULL AND had AND before = value THEN 1 ELSE 0 END) AS BIGINT) AS resends,
+       CAST(sum(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS deletes,
+       CAST(sum(CASE WHEN value IS NOT NULL AND had AND before IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS reinserts,
+       bool_or(last AND value IS NOT NULL) AS present
+FROM r GROUP BY key
+"""

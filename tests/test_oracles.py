@@ -46,6 +46,7 @@ JOBS = {
     "colour_palette_check": (cc.colour_palette_check, cc.COLOUR_PALETTE_CHECK_SQL),
     "hero_roster_drift": (ro.hero_roster_drift, ro.HERO_ROSTER_DRIFT_SQL),
     "favourite_switches": (fc.favourite_switches, fc.FAVOURITE_SWITCHES_SQL),
+    "hero_name_history": (hp.hero_name_history, hp.HERO_NAME_HISTORY_SQL),
 }
 
 
