@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import argparse
 
-from keyflux.plans import colour_counts, count_topic, favourite_colours, hero_printer
+from keyflux.plans import colour_counts, count_topic, favourite_colours, hero_printer, ingest, roster
 
 JOBS = {
     "colour_counter": colour_counts.run_colour_counter,
@@ -28,6 +28,10 @@ JOBS = {
     "choice_payload_export": hero_printer.run_choice_payload_export,
     "count_topic_decode": count_topic.run_count_topic_decode,
     "count_topic_report": count_topic.run_count_topic_report,
+    "colour_log_ingest": ingest.run_colour_log_ingest,
+    "choice_log_ingest": ingest.run_choice_log_ingest,
+    # --data is the roster text file itself for this one
+    "hero_roster_load": roster.run_hero_roster_load,
 }
 
 LIVE = ["colour_counter", "favourite_colour_counter", "latest_choice", "hero_table",

@@ -51,6 +51,14 @@ def run_log_ingest(spark: SparkSession, log_path: str, out_path: str) -> None:
     write_table(land_log(spark, log_path), out_path)
 
 
+def run_colour_log_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    run_log_ingest(spark, table_path(data_dir, "colour_events"), f"{out_dir}/colour_log")
+
+
+def run_choice_log_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    run_log_ingest(spark, table_path(data_dir, "choice_events"), f"{out_dir}/choice_log")
+
+
 # Check SQL (DuckDB), over the landed tables as views.
 COLOUR_LOG_INGEST_SQL = "SELECT DISTINCT seq, ts, key, value FROM colour_events"
 CHOICE_LOG_INGEST_SQL = "SELECT DISTINCT seq, ts, key, value FROM choice_events"

@@ -100,6 +100,12 @@ def run_roster_load(spark: SparkSession, lines_path: str, log_path: str, quarant
     append_log(entries(lines), log_path)
 
 
+def run_hero_roster_load(spark: SparkSession, lines_path: str, out_dir: str) -> None:
+    """Load a roster text file into ``<out>/hero_table_log`` (appended, one
+    new position) with rejected lines in ``<out>/quarantine``."""
+    run_roster_load(spark, lines_path, f"{out_dir}/hero_table_log", f"{out_dir}/quarantine")
+
+
 # Check SQL (DuckDB) for the jobs above, over the landed tables as views.
 _PARSED = """
 WITH p AS (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -22,6 +25,9 @@ def next_seq(spark: SparkSession, log_path: str | None) -> int:
     """The position after the last record of a log (1 for a new log)."""
     if log_path is None:
         return 1
+    where = urlparse(log_path)
+    if where.scheme in ("", "file") and not os.path.exists(where.path):
+        return 1
     try:
         top = spark.read.parquet(log_path).agg(F.max("seq")).first()[0]
     except AnalysisException as exc:  # a log that does not exist yet starts at 1
