@@ -62,3 +62,16 @@ def test_colour_coalesced_daily_last_equals_totals(spark, data_root):
         assert r.key not in last or r.n > last[r.key]
         last[r.key] = r.n
     assert last == {r.key: r.n for r in colour_counts.totals(log).collect()}
+
+
+def test_coalescing_on_short_intervals(spark, data_root):
+    """A five-second commit interval: per key, totals rise strictly from one
+    interval to the next and end at the key's total."""
+    from pyspark.sql import functions as F
+    log = read_log(spark, os.path.join(data_root, "sf0.001", "colour_events.parquet"))
+    rows = colour_counts.coalesced(log, period=F.window("ts", "5 seconds")).collect()
+    last = {}
+    for r in sorted(rows, key=lambda r: r.period.start):
+        assert r.key not in last or r.n > last[r.key]
+        last[r.key] = r.n
+    assert last == {r.key: r.n for r in colour_counts.totals(log).collect()}
