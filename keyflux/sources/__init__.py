@@ -8,5 +8,5 @@ from keyflux.sources import kafka
 __all__ = [
     "LOG_SCHEMA", "COUNT_TOPIC_SCHEMA", "LINES_SCHEMA", "SchemaMismatch", "check_schema",
     "read_log", "land_log", "read_lines", "read_count_topic", "stream_log", "table_path",
-    "write_table", "write_lines", "append_log", "next_seq",
+    "write_table", "write_lines", "append_log", "next_seq", "kafka",
 ]

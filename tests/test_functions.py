@@ -1,7 +1,6 @@
 import datetime as dt
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from keyflux.functions import decode_long, encode_long, fold_case, occurrence_line, split_fields, utc_date
 
