@@ -66,3 +66,22 @@ def test_previous_value_keeps_null_values_apart_from_first(spark):
     df = spark.createDataFrame([(1, "k", None), (2, "k", "a"), (3, "k", "b")], "seq long, key string, v string")
     got = previous_value(df, ["key"], "seq", "v", "prev", width=1, found="had")
     assert sorted((r.seq, r.prev, r.had) for r in got.collect()) == [(1, None, False), (2, None, True), (3, "a", True)]
+
+
+def test_a_hot_key_is_spread_over_several_tasks(spark):
+    """With 90% of the rows on one key, the sliced window still hands that
+    key to several partitions, one per slice."""
+    from pyspark.sql import functions as F
+    rows = [(i, "hot" if i % 10 else f"k{i}", 1) for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "seq long, key string, a long")
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = running_total(df, ["key"], "seq", width=100).withColumn("pid", F.spark_partition_id())
+        parts = {r.pid for r in out.filter("key = 'hot'").select("pid").distinct().collect()}
+        prev = previous_value(df, ["key"], "seq", "a", "p", width=100).withColumn("pid", F.spark_partition_id())
+        prev_parts = {r.pid for r in prev.filter("key = 'hot'").select("pid").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert len(parts) > 1 and len(prev_parts) > 1
+    assert out.filter("key = 'hot'").agg(F.max("n")).first()[0] == 1800
