@@ -57,27 +57,33 @@ def start_printer(stream: DataFrame, table_log: str, out_path: str, checkpoint:
 # -- stateful form -------------------------------------------------------------
 
 _NAME_STATE = "name string, seq long"
-_SENTENCE_SCHEMA = "seq long, key string, value string"
+_MATCH_SCHEMA = "seq long, key string, name string, value string"
 _TABLE_SIDE, _EVENT_SIDE = 0, 1
 
 
 def _enrich_in_order(key: tuple, chunks, state: GroupState):
     """One alias: apply table rows and answer events in position order (a
-    table row first on equal position), keeping the alias's current name."""
+    table row first on equal position), keeping the alias's current name.
+
+    Vectorised: after sorting, a running maximum over the positions of table
+    rows tells each event which table row it sees; table rows older than
+    the name already held are ignored.
+    """
     batch = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "side"], kind="stable")
-    name, at = state.get if state.exists else (None, None)
-    out_seq, out_text = [], []
-    for seq, side, value in zip(batch["seq"].to_numpy(), batch["side"].to_numpy(), batch["value"].to_numpy()):
-        if side == _TABLE_SIDE:
-            if at is None or seq >= at:
-                name, at = value, int(seq)
-        elif name is not None and value is not None:
-            out_seq.append(int(seq))
-            out_text.append(f"{name} now likes '{value}' the most")
-    if at is not None:
-        state.update((name, at))
-    yield pd.DataFrame({"seq": np.asarray(out_seq, dtype="int64"), "key": [key[0]] * len(out_seq),
-                        "value": out_text})
+    seqs = batch["seq"].to_numpy()
+    values = batch["value"].to_numpy(dtype=object)
+    held_name, held_at = state.get if state.exists else (None, None)
+    table = batch["side"].to_numpy() == _TABLE_SIDE
+    if held_at is not None:
+        table &= seqs >= held_at
+    seen = np.maximum.accumulate(np.where(table, np.arange(len(batch)), -1))
+    names = np.where(seen >= 0, values[np.maximum(seen, 0)], held_name)
+    hit = (~table) & (batch["side"].to_numpy() == _EVENT_SIDE) & pd.notna(names)
+    if table.any():
+        last = int(np.flatnonzero(table)[-1])
+        state.update((values[last], int(seqs[last])))
+    yield pd.DataFrame({"seq": seqs[hit].astype("int64"), "key": [key[0]] * int(hit.sum()),
+                        "name": names[hit], "value": values[hit]})
 
 
 def sentences_with_state(updates: DataFrame, events: DataFrame) -> DataFrame:
@@ -88,14 +94,16 @@ def sentences_with_state(updates: DataFrame, events: DataFrame) -> DataFrame:
     table row as state, so every batch costs work in proportion to the batch,
     however long the table's history.  Within a batch rows are applied in
     position order, so an event sees the name as it stood at that event.
+    The sentence itself is formatted by a JVM expression.
     """
     table = updates.filter(F.col("key").isNotNull()).select(
         "seq", "key", "value", F.lit(_TABLE_SIDE).alias("side"))
     stream = events.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "seq", "key", "value", F.lit(_EVENT_SIDE).alias("side"))
-    return (table.unionByName(stream).groupBy("key")
-                 .applyInPandasWithState(_enrich_in_order, _SENTENCE_SCHEMA, _NAME_STATE, "append",
-                                         GroupStateTimeout.NoTimeout))
+    matches = (table.unionByName(stream).groupBy("key")
+                    .applyInPandasWithState(_enrich_in_order, _MATCH_SCHEMA, _NAME_STATE, "append",
+                                            GroupStateTimeout.NoTimeout))
+    return matches.select("seq", "key", preference_sentence("name", "value").alias("value"))
 
 
 def start_printer_with_state(updates: DataFrame, events: DataFrame, out_path: str, checkpoint: str,

@@ -117,3 +117,32 @@ def test_stateful_printer_follows_the_table_stream(spark, scratch):
     start()
     assert published(last) == bag([(7, "a-user-key", "Renamed now likes 'red' the most"),
                                    (5, "a-user-key", "a-user-value now likes 'early' the most")])
+
+
+class _State:
+    """A stand-in for Spark's per-group state in direct calls."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_enrichment_state_ignores_older_table_rows():
+    import pandas as pd
+    from keyflux.streaming.printer import _enrich_in_order
+    state = _State(("Ann", 10))
+    batch = pd.DataFrame({"seq": [5, 12, 11, 13, 14, 15], "key": ["a"] * 6,
+                          "value": ["Old", "x", "y", None, "z", "Bea"], "side": [0, 1, 1, 0, 1, 0]})
+    out = next(_enrich_in_order(("a",), iter([batch.iloc[:3], batch.iloc[3:]]), state))
+    assert list(zip(out["seq"], out["name"], out["value"])) == [(11, "Ann", "y"), (12, "Ann", "x")]
+    assert state.value == ("Bea", 15)
