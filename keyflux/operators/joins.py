@@ -34,14 +34,17 @@ def lookup_as_of(stream: DataFrame, updates: DataFrame, key: str = "key", order:
     table = (updates.filter(F.col(key).isNotNull())
                     .select(F.col(key), F.col(order), version.alias("_ver"))
                     .withColumn(SLICE, slice_of(order, w)))
-    rows = stream.withColumn(SLICE, slice_of(order, w))
+    # Rows with a null key can match nothing; they bypass the window so that
+    # however many there are, they never gather in one partition.
+    keyless = stream.filter(F.col(key).isNull()).withColumn(out, F.lit(None).cast(updates.schema[value].dataType))
+    rows = stream.filter(F.col(key).isNotNull()).withColumn(SLICE, slice_of(order, w))
 
     # Version in force at the start of each stream slice: the last update of
     # the latest earlier slice that has one.  Tables and stream slices are
     # interleaved by slice with the stream's entry first, so a slice never
     # carries its own updates.
     table_last = table.groupBy(key, SLICE).agg(F.max_by("_ver", F.col(order)).alias("_ver"))
-    stream_slices = rows.filter(F.col(key).isNotNull()).select(key, SLICE).distinct()
+    stream_slices = rows.select(key, SLICE).distinct()
     marks = (table_last.withColumn("_side", F.lit(1))
              .unionByName(stream_slices.withColumn("_ver", F.lit(None).cast(table_last.schema["_ver"].dataType))
                                        .withColumn("_side", F.lit(0))))
@@ -57,10 +60,11 @@ def lookup_as_of(stream: DataFrame, updates: DataFrame, key: str = "key", order:
                 .orderBy(F.col("_side") != _SIDE_CARRY, F.col(order), F.col("_side"))
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     seen = F.last("_ver", ignorenulls=True).over(in_slice)
-    return (everything.withColumn("_seen", seen)
-                      .filter(F.col("_side") == _SIDE_STREAM)
-                      .withColumn(out, F.when(F.col(key).isNotNull(), F.col("_seen")["v"]))
-                      .drop("_seen", "_ver", "_side", SLICE))
+    found = (everything.withColumn("_seen", seen)
+                       .filter(F.col("_side") == _SIDE_STREAM)
+                       .withColumn(out, F.col("_seen")["v"])
+                       .drop("_seen", "_ver", "_side", SLICE))
+    return found.unionByName(keyless)
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
