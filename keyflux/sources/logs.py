@@ -24,8 +24,12 @@ def spread(df: DataFrame, column: str = "seq") -> DataFrame:
     further shuffle.  A large log already has enough partitions and is left
     as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a client session without RDD access: leave the scan as it is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, column)
 
