@@ -76,3 +76,12 @@ def test_changelog_topic_round_trips(spark, data_root, scratch):
     topic = spark.read.parquet(f"{scratch}/topic").selectExpr("seq", "CAST(NULL AS timestamp) AS ts", "key", "value")
     assert bag(count_topic.decoded(topic)) == bag(colour_counts.changelog(log))
     assert bag(count_topic.totals(topic)) == bag(colour_counts.totals(log))
+
+
+def test_roster_drift_reports_each_kind_of_difference(spark):
+    # made-up roster lines and table log for the test
+    lines = spark.createDataFrame([(x,) for x in ["a:Ann", "b:Bo", "c:Cy", "d:D1", "d:D2"]], "line string")
+    updates = keyed_log(spark, [(1, "a", "Ann"), (2, "b", "bo"), (3, "e", "Eve"), (4, "c", "Cy"), (5, "c", None)])
+    assert bag(roster.drift(lines, updates)) == bag([
+        ("b", "Bo", "bo", "renamed"), ("c", "Cy", None, "missing_in_table"),
+        ("e", None, "Eve", "missing_in_roster")])
