@@ -310,3 +310,35 @@ SELECT "user", count(*) AS choices,
 FROM (SELECT "user", colour, lag(colour) OVER (PARTITION BY "user" ORDER BY seq) AS prev FROM pairs)
 GROUP BY "user"
 """
+
+FAVOURITE_COALESCED_DAILY_SQL = """
+WITH recs AS (SELECT DISTINCT seq, ts, value FROM choice_events),
+parsed AS (
+  SELECT seq, ts, value, string_split(rtrim(value, ':'), ':') AS f FROM recs
+),
+pairs AS (
+  SELECT seq, CAST(timezone('UTC', ts) AS DATE) AS period, f[1] AS "user", f[2] AS colour FROM parsed
+  WHERE value IS NOT NULL AND contains(value, ':') AND len(f) >= 2
+),
+last_in_period AS (
+  SELECT "user", period, arg_max(colour, seq) AS colour, max(seq) AS last_seq FROM pairs GROUP BY 1, 2
+),
+holding AS (
+  SELECT "user", period,
+         arg_max(colour, last_seq) OVER (PARTITION BY "user" ORDER BY period
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS now
+  FROM last_in_period
+),
+moves AS (
+  SELECT period, now, lag(now) OVER (PARTITION BY "user" ORDER BY period) AS before FROM holding
+),
+marks AS (
+  SELECT period, now AS key, 1 AS d FROM moves WHERE before IS NULL OR before <> now
+  UNION ALL
+  SELECT period, before, -1 FROM moves WHERE before IS NOT NULL AND before <> now
+  UNION ALL
+  SELECT period, colour, 0 FROM pairs
+),
+per_period AS (SELECT period, key, sum(d) AS d FROM marks GROUP BY 1, 2)
+SELECT period, key, CAST(sum(d) OVER (PARTITION BY key ORDER BY period) AS BIGINT) AS n FROM per_period
+"""

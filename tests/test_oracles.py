@@ -23,6 +23,7 @@ JOBS = {
     "choice_deltas": (fc.choice_deltas, fc.CHOICE_DELTAS_SQL),
     "favourite_count_report": (fc.favourite_count_report, fc.FAVOURITE_COUNT_REPORT_SQL),
     "favourite_changelog_topic": (fc.favourite_changelog_topic, fc.FAVOURITE_CHANGELOG_TOPIC_SQL),
+    "favourite_coalesced_daily": (fc.favourite_coalesced_daily, fc.FAVOURITE_COALESCED_DAILY_SQL),
     "favourite_colour_printer": (hp.favourite_colour_printer, hp.FAVOURITE_COLOUR_PRINTER_SQL),
     "hero_colour_enriched": (hp.hero_colour_enriched, hp.HERO_COLOUR_ENRICHED_SQL),
     "hero_colour_enriched_current": (hp.hero_colour_enriched_current, hp.HERO_COLOUR_ENRICHED_CURRENT_SQL),
