@@ -2,7 +2,7 @@
 
     python -m keyflux <job> --data DIR --out DIR [--master local[8]]
     python -m keyflux live <job> --inbox DIR --out DIR --checkpoint DIR [--table-log DIR]
-                               [--trigger-seconds 5] [--master local[8]]
+                               [--trigger-seconds 5] [--max-files N] [--master local[8]]
 
 Replay jobs write their outputs (counts topic, quarantine, staging, report
 text) below ``--out``.  Live jobs follow the log files landing in ``--inbox``,
@@ -34,15 +34,20 @@ JOBS = {
     "hero_roster_load": roster.run_hero_roster_load,
 }
 
-LIVE = ["colour_counter", "favourite_colour_counter", "latest_choice", "hero_table",
+LIVE = ["colour_counter", "favourite_colour_counter", "latest_choice", "choice_parse", "hero_table",
         "count_topic_totals", "favourite_colour_printer"]
 
 
 def start_live(spark, job: str, inbox: str, out: str, checkpoint: str, trigger: dict,
-               table_log: str | None = None) -> list:
-    """Start one live job over the log folder ``inbox``; returns its queries."""
+               table_log: str | None = None, max_files: int | None = None) -> list:
+    """Start one live job over the log folder ``inbox``; returns its queries.
+    ``max_files`` bounds how many new files one micro-batch takes."""
     from keyflux import streaming
-    from keyflux.sources import COUNT_TOPIC_SCHEMA, stream_log
+    from keyflux.sources import COUNT_TOPIC_SCHEMA, LOG_SCHEMA
+    from keyflux.sources import stream_log as follow
+
+    def stream_log(spark, path, schema=LOG_SCHEMA):
+        return follow(spark, path, schema, max_files_per_trigger=max_files)
     if job == "colour_counter":
         return list(streaming.start_colour_counter(stream_log(spark, inbox), f"{out}/counts_topic",
                                                    f"{out}/quarantine", checkpoint, trigger))
@@ -51,6 +56,9 @@ def start_live(spark, job: str, inbox: str, out: str, checkpoint: str, trigger:
                                                       f"{out}/quarantine", checkpoint, trigger))
     if job == "latest_choice":
         return [streaming.start_latest_choice(stream_log(spark, inbox), f"{out}/table", checkpoint, trigger)]
+    if job == "choice_parse":
+        return [streaming.start_choice_parse(stream_log(spark, inbox), f"{out}/staging", f"{out}/quarantine",
+                                             checkpoint, trigger)]
     if job == "hero_table":
         return [streaming.start_hero_table(stream_log(spark, inbox), f"{out}/table", checkpoint, trigger)]
     if job == "count_topic_totals":
@@ -74,6 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", help="checkpoint folder of a live job (shared storage)")
     parser.add_argument("--table-log", help="hero table log folder (live enrichment)")
     parser.add_argument("--trigger-seconds", type=float, default=5.0, help="live commit interval")
+    parser.add_argument("--max-files", type=int, default=None, help="new files one live micro-batch takes at most")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -88,7 +97,8 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("--inbox, --out and --checkpoint are required")
         spark = build_session(f"keyflux-live-{args.job[1]}", master=args.master)
         trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
-        queries = start_live(spark, args.job[1], args.inbox, args.out, args.checkpoint, trigger, args.table_log)
+        queries = start_live(spark, args.job[1], args.inbox, args.out, args.checkpoint, trigger, args.table_log,
+                             args.max_files)
         spark.streams.awaitAnyTermination()
         for q in queries:
             q.stop()
