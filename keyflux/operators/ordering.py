@@ -165,13 +165,12 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
     carry = carried.select(*keys, SLICE, F.col("_carry").alias("_box"))
     w = _in_slice(keys, order)
     res = (_with_carry_rows(rows.withColumn("_box", boxed), carry)
-           .withColumn("_prev", F.lag("_box").over(w))
-           .withColumn("_prev_order", F.lag(order).over(w))
+           .withColumns({"_prev": F.lag("_box").over(w), "_prev_order": F.lag(order).over(w)})
            .filter(~F.col(_CARRY)))
     if distinct_order:
         res = res.filter(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order)))
-    res = res.withColumn(out, F.col("_prev")["v"])
+    added = {out: F.col("_prev")["v"]}
     if found:
-        res = res.withColumn(found, F.col("_prev").isNotNull())
-    res = res.drop("_box", "_prev", "_prev_order", _CARRY)
+        added[found] = F.col("_prev").isNotNull()
+    res = res.withColumns(added).drop("_box", "_prev", "_prev_order", _CARRY)
     return res if sliced else res.drop(SLICE)

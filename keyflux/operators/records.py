@@ -68,9 +68,12 @@ def parse_pairs(df: DataFrame, value: str = "value", first: str = "user",
              .when(~has_delimiter(value, delimiter), F.lit(NO_DELIMITER))
              .when(~has_delimiter(stripped, delimiter), F.lit(MALFORMED))
              .otherwise(F.lit(VALID)))
-    return (df.withColumn(status, state)
-              .withColumn(first, F.when(F.col(status) == VALID, leading_field(stripped, 0, delimiter)))
-              .withColumn(second, F.when(F.col(status) == VALID, leading_field(stripped, 1, delimiter))))
+    ok = state == VALID
+    return df.withColumns({
+        status: state,
+        first: F.when(ok, leading_field(stripped, 0, delimiter)),
+        second: F.when(ok, leading_field(stripped, 1, delimiter)),
+    })
 
 
 def valid_pairs(parsed: DataFrame, status: str = "status") -> DataFrame:
