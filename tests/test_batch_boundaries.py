@@ -12,6 +12,7 @@ from keyflux.sources import LOG_SCHEMA, stream_log
 from keyflux.streaming import latest_updates, read_batches, start_colour_counter, start_favourite_counter
 from tests.helpers import bag, keyed_log
 
+# made-up users and colours for the test
 USERS = ["Night Warden", "night warden", "Ada", "Ada ", "", "Bo"]
 COLOURS = ["Teal", "teal", "Azure", " Azure", "", "Rosé"]
 

@@ -61,6 +61,7 @@ def test_printer_rounds(spark):
 
 
 def test_printer_edges(spark):
+    # made-up aliases and names for the test
     updates = keyed_log(spark, [(2, "late", "L"), (1, "u", "Ann"), (4, "u", "Anne"), (6, "u", None)])
     events = keyed_log(spark, [(1, "late", "x"), (3, "u", "a"), (5, "u", "b"), (7, "u", "c"),
                                (8, None, "d"), (9, "u", None), (10, "U", "e")])

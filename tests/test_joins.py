@@ -20,6 +20,7 @@ def _brute(stream, updates):
 
 
 def _logs(seed):
+    # made-up aliases and names for the test
     rnd = random.Random(seed)
     keys = ["Night Warden", "night warden", "Ada", "Ada ", "Bo", None]
     positions = rnd.sample(range(1, 3000), 600)

@@ -11,6 +11,7 @@ from tests.helpers import bag, log
 
 def test_kafka_rows_decode_to_a_log(spark):
     ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # made-up Kafka records for the test
     rows = [("Night Warden".encode(), "Teal".encode(), "t", 0, 7, ts), (None, "Türkis".encode(), "t", 0, 8, ts)]
     raw = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     got = from_kafka(raw).collect()

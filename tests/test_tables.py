@@ -7,6 +7,7 @@ from tests.helpers import bag, keyed_log
 
 
 def test_table_applies_deletes_after_choosing_latest(spark):
+    # made-up aliases and names for the test
     updates = keyed_log(spark, [(1, "a", "A"), (2, "a", None), (3, "b", "B"), (4, "b", "B2"),
                                 (5, "c", None), (6, "c", "C"), (7, None, "x")])
     assert bag(heroes(updates)) == bag([("b", "B2"), ("c", "C")])
