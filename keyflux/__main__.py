@@ -68,7 +68,8 @@ def start_live(spark, job: str, inbox: str, out: str, checkpoint: str, trigger:
         if not table_log:
             raise ValueError("favourite_colour_printer needs --table-log, the hero table's log folder")
         return [streaming.start_printer_with_state(stream_log(spark, table_log), stream_log(spark, inbox),
-                                                   f"{out}/sentences", checkpoint, trigger)]
+                                                   f"{out}/sentences", checkpoint, trigger,
+                                                   misses_path=f"{out}/misses")]
     raise ValueError(f"unknown live job {job!r}")
 
 

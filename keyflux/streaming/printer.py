@@ -78,12 +78,27 @@ def _enrich_in_order(key: tuple, chunks, state: GroupState):
         table &= seqs >= held_at
     seen = np.maximum.accumulate(np.where(table, np.arange(len(batch)), -1))
     names = np.where(seen >= 0, values[np.maximum(seen, 0)], held_name)
-    hit = (~table) & (batch["side"].to_numpy() == _EVENT_SIDE) & pd.notna(names)
+    event = batch["side"].to_numpy() == _EVENT_SIDE
     if table.any():
         last = int(np.flatnonzero(table)[-1])
         state.update((values[last], int(seqs[last])))
-    yield pd.DataFrame({"seq": seqs[hit].astype("int64"), "key": [key[0]] * int(hit.sum()),
-                        "name": names[hit], "value": values[hit]})
+    # Every event comes out; a null name means it found no hero.
+    yield pd.DataFrame({"seq": seqs[event].astype("int64"), "key": [key[0]] * int(event.sum()),
+                        "name": np.where(pd.notna(names[event]), names[event], None), "value": values[event]})
+
+
+def _looked_up(updates: DataFrame, events: DataFrame) -> DataFrame:
+    """Every event as ``(seq, key, name, value)``; ``name`` is null when the
+    event finds no hero (including events with a null key or value)."""
+    table = updates.filter(F.col("key").isNotNull()).select(
+        "seq", "key", "value", F.lit(_TABLE_SIDE).alias("side"))
+    complete = F.col("key").isNotNull() & F.col("value").isNotNull()
+    stream = events.filter(complete).select("seq", "key", "value", F.lit(_EVENT_SIDE).alias("side"))
+    matches = (table.unionByName(stream).groupBy("key")
+                    .applyInPandasWithState(_enrich_in_order, _MATCH_SCHEMA, _NAME_STATE, "append",
+                                            GroupStateTimeout.NoTimeout))
+    incomplete = events.filter(~complete).select("seq", "key", F.lit(None).cast("string").alias("name"), "value")
+    return matches.unionByName(incomplete)
 
 
 def sentences_with_state(updates: DataFrame, events: DataFrame) -> DataFrame:
@@ -96,18 +111,44 @@ def sentences_with_state(updates: DataFrame, events: DataFrame) -> DataFrame:
     position order, so an event sees the name as it stood at that event.
     The sentence itself is formatted by a JVM expression.
     """
-    table = updates.filter(F.col("key").isNotNull()).select(
-        "seq", "key", "value", F.lit(_TABLE_SIDE).alias("side"))
-    stream = events.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-        "seq", "key", "value", F.lit(_EVENT_SIDE).alias("side"))
-    matches = (table.unionByName(stream).groupBy("key")
-                    .applyInPandasWithState(_enrich_in_order, _MATCH_SCHEMA, _NAME_STATE, "append",
-                                            GroupStateTimeout.NoTimeout))
-    return matches.select("seq", "key", preference_sentence("name", "value").alias("value"))
+    return _sentences(_looked_up(updates, events))
+
+
+def _sentences(looked: DataFrame) -> DataFrame:
+    return looked.filter(F.col("name").isNotNull()).select(
+        "seq", "key", preference_sentence("name", "value").alias("value"))
+
+
+def _misses(looked: DataFrame) -> DataFrame:
+    reason = (F.when(F.col("key").isNull(), F.lit("null_key"))
+               .when(F.col("value").isNull(), F.lit("null_value"))
+               .otherwise(F.lit("no_hero")))
+    return looked.filter(F.col("name").isNull()).select("seq", reason.alias("reason"))
+
+
+class _SentencesAndMisses:
+    """Write one batch's sentences and, to a side table, its misses."""
+
+    def __init__(self, out: str, misses: str):
+        self.out, self.misses = BatchFolders(out), BatchFolders(misses)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self.out(_sentences(batch), batch_id)
+            self.misses(_misses(batch), batch_id)
+        finally:
+            batch.unpersist()
 
 
 def start_printer_with_state(updates: DataFrame, events: DataFrame, out_path: str, checkpoint: str,
-                             trigger: dict | None = None, state_partitions: int | None = None):
-    """Start the stateful enrichment: sentences ``(seq, key, value)`` per batch."""
-    return start_query(sentences_with_state(updates, events), "favourite_colour_printer", checkpoint,
-                       "append", BatchFolders(out_path), trigger, state_partitions)
+                             trigger: dict | None = None, state_partitions: int | None = None,
+                             misses_path: str | None = None):
+    """Start the stateful enrichment: sentences ``(seq, key, value)`` per
+    batch, and with ``misses_path`` the events that gave none as
+    ``(seq, reason)``: ``null_key``, ``null_value`` or ``no_hero``."""
+    if misses_path is None:
+        return start_query(sentences_with_state(updates, events), "favourite_colour_printer", checkpoint,
+                           "append", BatchFolders(out_path), trigger, state_partitions)
+    return start_query(_looked_up(updates, events), "favourite_colour_printer", checkpoint, "append",
+                       _SentencesAndMisses(out_path, misses_path), trigger, state_partitions)

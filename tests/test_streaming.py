@@ -144,5 +144,20 @@ def test_enrichment_state_ignores_older_table_rows():
     batch = pd.DataFrame({"seq": [5, 12, 11, 13, 14, 15], "key": ["a"] * 6,
                           "value": ["Old", "x", "y", None, "z", "Bea"], "side": [0, 1, 1, 0, 1, 0]})
     out = next(_enrich_in_order(("a",), iter([batch.iloc[:3], batch.iloc[3:]]), state))
-    assert list(zip(out["seq"], out["name"], out["value"])) == [(11, "Ann", "y"), (12, "Ann", "x")]
+    assert list(zip(out["seq"], out["name"], out["value"])) == [(11, "Ann", "y"), (12, "Ann", "x"), (14, None, "z")]
     assert state.value == ("Bea", 15)
+
+
+def test_stateful_printer_writes_misses(spark, scratch):
+    from keyflux.streaming import start_printer_with_state
+    # made-up aliases and names for the test
+    keyed_log(spark, [(1, "a", "Ann"), (4, "a", None)]).write.parquet(f"{scratch}/heroes")
+    keyed_log(spark, [(2, "a", "Teal"), (3, None, "x"), (5, "a", "Jade"), (6, "b", "Red"), (7, "a", None)]) \
+        .write.parquet(f"{scratch}/in")
+    q = start_printer_with_state(stream_log(spark, f"{scratch}/heroes", LOG_SCHEMA),
+                                 stream_log(spark, f"{scratch}/in", LOG_SCHEMA), f"{scratch}/out", f"{scratch}/cp",
+                                 state_partitions=2, misses_path=f"{scratch}/misses")
+    q.awaitTermination()
+    assert bag(read_batches(spark, f"{scratch}/out").drop("batch_id")) == bag([(2, "a", "Ann now likes 'Teal' the most")])
+    assert bag(read_batches(spark, f"{scratch}/misses").drop("batch_id")) == bag(
+        [(3, "null_key"), (5, "no_hero"), (6, "no_hero"), (7, "null_value")])
