@@ -26,6 +26,7 @@ from keyflux.streaming.sinks import BatchFolders, start_query
 
 _STATE_SCHEMA = "colour string, seq long"
 _DELTA_SCHEMA = "key string, delta long"
+_CHOICE_SCHEMA = "user string, colour string, seq long"
 
 
 def parsed_choices(stream: DataFrame) -> DataFrame:
@@ -54,12 +55,24 @@ def _moves(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
     yield pd.DataFrame({"key": keys, "delta": np.asarray(deltas, dtype="int64")})
 
 
+def _combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: per (user, colour) in a chunk, only the highest
+    position matters to the per-user state (the newest choice and the set
+    of colours named), so a prolific user's rows shrink before the shuffle."""
+    for chunk in chunks:
+        if len(chunk):
+            yield chunk.groupby(["user", "colour"], sort=False)["seq"].max().reset_index()
+
+
 def member_counts(choices: DataFrame) -> DataFrame:
-    """Streaming ``(key, n)`` from valid ``(user, colour, seq)`` choices."""
-    deltas = (choices.select("user", "colour", "seq")
-                     .groupBy("user")
-                     .applyInPandasWithState(_moves, _DELTA_SCHEMA, _STATE_SCHEMA, "append",
-                                             GroupStateTimeout.NoTimeout))
+    """Streaming ``(key, n)`` from valid ``(user, colour, seq)`` choices.
+
+    Each input partition is first combined to one row per (user, colour)
+    (a stateless step, allowed before the stateful one), so a user with a
+    large share of a micro-batch arrives as a few rows per partition."""
+    combined = choices.select("user", "colour", "seq").mapInPandas(_combine, _CHOICE_SCHEMA)
+    deltas = combined.groupBy("user").applyInPandasWithState(
+        _moves, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return deltas.groupBy("key").agg(F.sum("delta").cast("long").alias("n"))
 
 
