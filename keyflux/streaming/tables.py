@@ -19,7 +19,7 @@ def latest_values(stream: DataFrame, key: str = "key", order: str = "seq", value
 def start_hero_table(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
                      state_partitions: int | None = None):
     """Keep the alias -> name table from its log.  Each batch writes the
-    keys it changed; a null value marks a delete (see ``read_table``)."""
+    keys it changed; a null value marks a delete (see ``read_latest``)."""
     return start_query(latest_values(stream), "hero_table", checkpoint, "update",
                        BatchFolders(table_path), trigger, state_partitions)
 
