@@ -161,3 +161,30 @@ def test_stateful_printer_writes_misses(spark, scratch):
     assert bag(read_batches(spark, f"{scratch}/out").drop("batch_id")) == bag([(2, "a", "Ann now likes 'Teal' the most")])
     assert bag(read_batches(spark, f"{scratch}/misses").drop("batch_id")) == bag(
         [(3, "null_key"), (5, "no_hero"), (6, "no_hero"), (7, "null_value")])
+
+
+def test_both_live_enrichment_forms_agree(spark, scratch, data_root):
+    """The per-batch re-read and the keyed-state forms give the same
+    sentences when the table log is in place before the events flow."""
+    import os
+    from keyflux.sources import read_log
+    from keyflux.streaming import start_printer, start_printer_with_state
+    data = os.path.join(data_root, "sf0.001")
+    read_log(spark, os.path.join(data, "hero_updates.parquet")).write.parquet(f"{scratch}/heroes")
+    empty = spark.createDataFrame([], LOG_SCHEMA)
+    empty.write.parquet(f"{scratch}/in")
+    # the keyed-state form takes in the whole table log first
+    def with_state(max_files=None):
+        return start_printer_with_state(
+            stream_log(spark, f"{scratch}/heroes", LOG_SCHEMA),
+            stream_log(spark, f"{scratch}/in", LOG_SCHEMA, max_files),
+            f"{scratch}/b", f"{scratch}/cp-b", state_partitions=2)
+    with_state().awaitTermination()
+    events = read_log(spark, os.path.join(data, "hero_colour_events.parquet"))
+    events.repartitionByRange(3, "seq").write.mode("append").parquet(f"{scratch}/in")
+    start_printer(stream_log(spark, f"{scratch}/in", LOG_SCHEMA, 1), f"{scratch}/heroes", f"{scratch}/a",
+                  f"{scratch}/cp-a", state_partitions=2).awaitTermination()
+    with_state(1).awaitTermination()
+    a = read_batches(spark, f"{scratch}/a").drop("batch_id")
+    b = read_batches(spark, f"{scratch}/b").drop("batch_id")
+    assert a.count() > 0 and bag(a) == bag(b)
