@@ -1,9 +1,9 @@
 """Join texts by the Jaccard similarity of their word n-grams, with signature trees.
 
 A text is a set of shingles.  Two sets with a similarity of ``threshold`` differ
-in so few shingles that, if the range of hashes is cut into one part more, some
-part holds the same shingles in both.  Sets that share such a part come into one
-cluster.  In a cluster, sets are the leaves of a tree whose nodes hold the
+in so few shingles that, if the range of hashes is cut into more parts than
+that, some part holds the same shingles in both.  Sets that share such a part, and
+whose signatures allow the similarity, come into one cluster.  In a cluster, sets are the leaves of a tree whose nodes hold the
 combined bitmap of their tokens and the range of their sizes.  The tree is
 compared with itself; a pair of nodes is dropped as soon as the largest overlap
 it allows is too small, or once all its sets are known to be connected.
@@ -18,15 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm.common import cut_lineage, identified, read_table
+from keyflux.llm.common import cut_lineage, identified, read_table, restored, with_key
 from keyflux.llm.components import components
 from keyflux.llm.hashing import Spans, chunks, joined, mix, word_hashes
+from keyflux.llm.passages import groups
 
-SIGNATURE_BITS = 4096
+# Bits enough to keep the tokens of a leaf apart.
+SIGNATURE_BITS = 1 << 18
 # Sets of a cluster that a task compares; larger clusters are compared in pairs
 # of blocks of this size.
 BLOCK = 20_000
-LEAF = 32
+# Keys are short, to save room in the first shuffle, and the ones that several
+# sets share are marked in a bitmap of fixed size (16 MB).  A key marked by
+# mistake costs a little time and changes no result.
+KEY_BITS = 48
+MARKS = 1 << 27
+LEAF = 16
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -64,16 +71,17 @@ def set_names(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
 def part_keys(shingles: np.ndarray, edges: np.ndarray, names: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the parts of each set, and the name of the set that has each.
 
-    Sizes fall into classes so narrow that the sizes of similar sets lie in the
-    same class or the next.  A set takes part in the comparisons of its class, and
-    in those of the class below.
+    Sizes fall into classes so wide that the sizes of similar sets lie in the same
+    class or the next.  A set takes part in the comparisons of its class, and in
+    those of the class below if similar sets may lie there.
     """
-    sizes, found = np.diff(edges), []
-    kind = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(threshold) + 1e-12).astype(np.int64)
-    for level in (kind, kind - 1):
-        use = np.flatnonzero((sizes > 0) & (level >= 0))
-        most = threshold ** -(level[use] + 1.0)  # no set of the class is as large
-        parts = np.floor(most * (1 - threshold) / threshold + 1e-9).astype(np.int64) + 1
+    sizes, found, width = np.diff(edges), [], max(1.5, 1 / threshold)
+    apart = (1 - threshold) / threshold  # differing shingles for each one of the smaller set, at most
+    kind = np.floor(np.log(np.maximum(sizes, 1)) / np.log(width) + 1e-12).astype(np.int64)
+    near_below = (kind > 0) & (sizes * threshold <= width ** kind.astype(float) + 1e-6)
+    for level, use in ((kind, np.flatnonzero(sizes > 0)), (kind - 1, np.flatnonzero(near_below))):
+        most = width ** (level[use] + 1.0)  # no set of the class is as large
+        parts = np.floor(most * apart * 1.15 + 1e-9).astype(np.int64) + 2
         which = np.repeat(np.arange(len(use)), parts)
         part = np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)
         # Shingles are sorted, so those of a part are neighbours.
@@ -82,7 +90,12 @@ def part_keys(shingles: np.ndarray, edges: np.ndarray, names: np.ndarray, thresh
         its_part = ((shingles[at] >> np.uint64(32)) * parts[member].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         counts = np.bincount(np.cumsum(parts)[member] - parts[member] + its_part, minlength=len(which))
         content = _summed(shingles[at], np.append(0, np.cumsum(counts)))
-        found.append((mix(content ^ mix((level[use][which] << 32 | part).astype(np.uint64))), names[use][which]))
+        # Empty parts say little.  They matter only to the few sets with so few
+        # other parts that each of those could differ.
+        filled = np.bincount(which, counts > 0, minlength=len(use))
+        use_part = (counts > 0) | (filled <= np.floor(sizes[use] * apart + 1e-9))[which]
+        key = mix(content ^ mix((level[use][which] << 32 | part).astype(np.uint64)))
+        found.append((key[use_part], names[use][which][use_part]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -101,26 +114,86 @@ def _members(size: int):
     return name
 
 
-def _parts(size: int, threshold: float):
+def _parts(size: int, threshold: float, filled: np.ndarray | None = None):
+    """Rows of key and name; with ``filled``, only of keys marked there, and with signatures."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(0)), 1_000_000):
                 shingles, text = shingle_sets(texts, size)
                 edges = np.searchsorted(text, np.arange(len(texts) + 1))
-                key, name = part_keys(shingles, edges, set_names(shingles, edges), threshold)
-                order = np.lexsort((name, key))
-                key, name = key[order], name[order]
-                new = np.append(True, key[1:] != key[:-1]) if len(key) else np.zeros(0, bool)
-                # One set speaks for all that share a part here; it meets them
-                # under a key of their own, so that no key gathers a whole group.
-                least = name[np.flatnonzero(new)][np.cumsum(new) - 1] if len(key) else name
-                others = np.flatnonzero(~new & (name != least))
-                meet = mix(key[others] ^ mix(least[others].view(np.uint64)))
-                out = (np.concatenate([key[new], meet, meet]), np.concatenate([name[new], name[others], least[others]]))
-                yield pa.record_batch([pa.array(out[0].view(np.int64)), pa.array(out[1])], ["key", "name"])
+                names = set_names(shingles, edges)
+                key, name = part_keys(shingles, edges, names, threshold)
+                key = key >> np.uint64(64 - KEY_BITS)
+                if filled is None:
+                    short = (name & 0x7FFFFFFF).astype(np.int32)
+                    yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(short)], ["key", "name"])
+                    continue
+                mark = key & np.uint64(MARKS - 1)
+                use = filled[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1 > 0
+                key, name = key[use], name[use]
+                by_name = np.argsort(names)
+                which = by_name[np.searchsorted(names[by_name], name)]
+                needed = np.unique(which)
+                signed = [parities(shingles[edges[i]:edges[i + 1]]) for i in needed]
+                yield pa.record_batch(
+                    [pa.array(key.view(np.int64)), pa.array(name), pa.array(np.diff(edges)[which]),
+                     pa.array(signed, pa.binary()).take(pa.array(np.searchsorted(needed, which)))],
+                    ["key", "name", "size", "signature"])
     return keys
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """A bit for each residue of the shingles: whether an odd number of them has it."""
+    width = 1 << max(6, int(len(shingles)).bit_length())
+    counts = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _candidates(threshold: float):
+    """Links between sets with a common part that may be similar by their signatures.
+
+    Where two signatures differ, so do the sets: that bounds their overlap.
+    """
+    limit = (1 - threshold) / (1 + threshold)
+
+    def link(names: list[int], sizes: list[int], signatures: list[bytes]) -> Iterator[tuple[int, int]]:
+        if len(names) == 2:
+            (x, y), total = sorted(signatures, key=len), sum(sizes)
+            if len(x) < len(y):  # a shorter signature is a longer one folded
+                half = len(y) // 2
+                y = (int.from_bytes(y[:half]) ^ int.from_bytes(y[half:])).to_bytes(half)
+            if len(x) < len(y) or (int.from_bytes(x) ^ int.from_bytes(y)).bit_count() <= limit * total + 1e-6:
+                yield names[0], names[1]
+            return
+        width = min(map(len, signatures))
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0) for s in signatures])
+        total, left = np.array(sizes), np.arange(len(names))
+        while len(left):
+            reached, left = [left[0]], left[1:]
+            while reached and len(left):
+                i = reached.pop()
+                apart = np.bitwise_count(bits[left] ^ bits[i]).sum(axis=1)
+                near = apart <= limit * (total[left] + total[i]) + 1e-6
+                yield from ((names[i], names[j]) for j in left[near].tolist())
+                reached += left[near].tolist()
+                left = left[~near]
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, by="key"):
+            keys = table["key"].to_numpy()
+            names, sizes, signatures = (table[c].to_pylist() for c in ("name", "size", "signature"))
+            edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+            found = set()
+            for a, b in zip(edges, edges[1:]):
+                if b - a > 1:
+                    rows = list({names[i]: i for i in range(a, b)}.values())  # equal texts come more than once
+                    if len(rows) > 1:
+                        found.update(link(*([c[i] for i in rows] for c in (names, sizes, signatures))))
+            columns = zip(*found) if found else ([], [])
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+    return candidates
+
+
 def _contents(size: int):
     def content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +213,11 @@ class SignatureTree:
         self.sets = [sets[i] for i in self.order]
         self.root = list(range(len(sets)))
         self.nodes: dict[tuple[int, int], tuple] = {}
-        self._build(0, len(sets))
-        self._compare((0, len(sets)), (0, len(sets)))
+        if len(sets) <= LEAF:
+            self._verify((0, len(sets)), (0, len(sets)))
+        else:
+            self._build(0, len(sets))
+            self._compare((0, len(sets)), (0, len(sets)))
 
     def find(self, i: int) -> int:
         while self.root[i] != i:
@@ -234,20 +310,27 @@ def similar_texts(docs: DataFrame, size: int = 3, threshold: float = 0.9) -> Dat
 
     Texts whose sets of ``size``-word shingles have a Jaccard similarity of at
     least ``threshold`` are linked, A-Z in lower case.  Returns doc_id,
-    n_shingles, component_id (the least doc_id that links reach), and row_id and
-    row_hash as ``common.identified`` makes them.  Texts without words, null ones
+    n_shingles, component_id (the least doc_id that links reach), group (the same
+    for all texts of a component), and row_id and row_hash as
+    ``common.identified`` makes them.  Texts without words, null ones
     too, are linked to nothing.  Repeated rows have equal sets and are linked.
     """
     rows = identified(docs, "doc_id").select(F.col("doc_id").cast("long"), "row_id", "row_hash", "row_text")
     members = cut_lineage(rows.mapInArrow(
         _members(size), "doc_id long, row_id long, row_hash long, name long, n_shingles long"))
 
-    parts = rows.select("row_text").mapInArrow(_parts(size, threshold), "key long, name long")
-    # Most keys have one set or two; only those with more need their other sets.
-    ends = [F.min("name").alias("a"), F.max("name").alias("b"), F.count("*").alias("n")]
-    keys = cut_lineage(parts.groupBy("key").agg(*ends).where("a != b"))
-    more = parts.join(keys.where("n > 2").select("key", "a"), "key").select("a", F.col("name").alias("b"))
-    clusters = components(keys.select("a", "b").unionByName(more))
+    texts = rows.select("row_text")
+    shared = texts.mapInArrow(_parts(size, threshold), "key long, name int").groupBy("key").agg(
+        F.min("name").alias("a"), F.max("name").alias("b")).where("a != b")
+    mark = F.col("key").bitwiseAND(MARKS - 1) + 1  # Spark's bitmaps number their bits from 1
+    marks = shared.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    filled = np.zeros(MARKS // 8, np.uint8)
+    for bucket, bits in marks.collect():
+        filled[(bucket - 1) * len(bits):bucket * len(bits)] |= np.frombuffer(bits, np.uint8)
+    parts = texts.mapInArrow(_parts(size, threshold, filled), "key long, name long, size long, signature binary")
+    clusters = components(parts.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _candidates(threshold), "a long, b long"))
 
     one_row = members.where("name is not null").groupBy("name").agg(F.min(F.struct("row_id", "row_hash")).alias("row"))
     sizes = clusters.groupBy("root").agg(F.count("*").alias("n"))
@@ -265,12 +348,24 @@ def similar_texts(docs: DataFrame, size: int = 3, threshold: float = 0.9) -> Dat
 
     least = members.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("least"))
     least = least.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
-    groups = least.groupBy("root").agg(F.min("least").alias("component_id"))
-    names = cut_lineage(least.join(groups, "root").select("name", "component_id"))
+    of_root = least.groupBy("root").agg(F.min("least").alias("component_id"))
+    names = cut_lineage(least.join(of_root, "root").select("name", "component_id", "root"))
     return members.join(names, "name", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row_id", "row_hash")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("root", F.xxhash64("row_id", "row_hash")).alias("group"), "row_id", "row_hash")
+
+
+def one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each group of similar texts, that with the least doc_id.
+
+    Texts without words stay, but repeated rows become one.
+    """
+    kept = similar_texts(docs, size, threshold).groupBy("group").agg(F.min(F.struct("row_id", "row_hash")).alias("kept"))
+    rows = with_key(docs).join(kept.select("kept.*"), ["row_id", "row_hash"])
+    return restored(rows.dropDuplicates(["row_id", "row_hash"]), docs.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of similar texts in the ``documents`` table."""
-    return similar_texts(read_table(spark, folder, "documents")).drop("row_id", "row_hash")
+    return similar_texts(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", "component_id")

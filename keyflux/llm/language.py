@@ -140,6 +140,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def of_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose language can't be told or is ambiguous.
+
+    The model is trained on the labels in ``docs`` itself.
+    """
+    model = train(docs.where(~held_out(F.col("doc_id"))))
+    return docs.where(~identify(F.col("text"), model)["ambiguous"])
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of each row of ``documents``."""
     docs = read_table(spark, folder, "documents")

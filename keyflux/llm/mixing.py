@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflux.llm.common import WORD, cut_lineage, identified, read_table, uniform
+from keyflux.llm.common import WORD, cut_lineage, identified, read_table, restored, uniform, with_key
 
 # Ranks are first summed over this many slices of the range of ranks; only
 # documents in the slice where a source reaches its target are sorted.
@@ -61,8 +61,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int =
     documents.  An empty table gives an empty result.
     """
     kept = {f"kept_{i}": c for i, c in enumerate(keep)}
-    sized = identified(docs.select("doc_id", "text", "source", *[F.col(c).alias(k) for k, c in kept.items()]),
-                       "source", *kept)
+    sized = identified(docs.select("text", "source", F.xxhash64("doc_id").alias("doc_id"), *[
+        F.col(c).alias(k) for k, c in kept.items()]), "source", *kept)
     sized = cut_lineage(sized.select(
         *kept, "source", "row_id", "row_hash", F.regexp_count("row_text", F.lit(WORD)).cast("long").alias("size"),
         uniform("row_id", "row_hash", seed=seed).alias("u")))
@@ -100,6 +100,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int =
     return sure.unionByName(at_edge).select(*[F.col(k).alias(c) for k, c in kept.items()], *columns[len(kept):], "copies")
 
 
+def in_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3, seed: int = 0) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it; repeated rows count alike."""
+    keyed = identified(docs, "source").select(
+        "source", F.struct("row_id", "row_hash").alias("doc_id"), F.col("row_text").alias("text"))
+    copies = mix(keyed, weights, max_copies, seed).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = copies.where("copies > 0").select("doc_id.*", "copies")
+    rows = with_key(docs).join(taken, ["row_id", "row_hash"])
+    return restored(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))), docs.columns)
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of the ``documents`` table: words taken from each document."""
     mixed = mix(read_table(spark, folder, "documents"))

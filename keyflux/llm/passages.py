@@ -136,7 +136,8 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
     of ``search.length`` units that start at two or more places of the corpus.
     """
     found = docs.select("row_id", "row_hash", "row_text").mapInArrow(search.find_anchors, ANCHORS)
-    common = found.groupBy("core").count().where("count > 1").select("core")
+    # Stored first: only then can the join split the rows of a very common core.
+    common = cut_lineage(found.groupBy("core").count().where("count > 1").select("core"))
     anchors = cut_lineage(found.join(common, "core"))
 
     place = F.min(F.struct("row_id", "row_hash", "at", "before", "windows")).alias("place")
@@ -178,15 +179,15 @@ def merged(spans: list[dict]) -> list[list[int]]:
     return runs
 
 
-def groups(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.Table]:
-    """Tables of about ``rows`` rows that hold all rows of each core; input sorted by core."""
+def groups(batches: Iterator[pa.RecordBatch], rows: int = 20_000, by: str = "core") -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows that hold all rows of each key; input sorted by that key."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
         if sum(b.num_rows for b in held) < rows:
             continue
         table = pa.Table.from_batches(held)
-        cores = table["core"].to_numpy()
+        cores = table[by].to_numpy()
         cut = int(np.searchsorted(cores, cores[-1]))
         if cut:
             yield table.slice(0, cut)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm.common import identified, read_table
+from keyflux.llm.common import identified, read_table, restored, with_key
 from keyflux.llm.passages import Search, byte_units, groups, merged, repeated_spans
 
 
@@ -87,45 +87,52 @@ def _compare(length: int):
     return compare
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for text, spans in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
-            data, kept, at = text.as_buffer().to_pybytes(), [], 0
-            runs = merged(spans or [])
-            for start, end in runs:
-                kept.append(data[at:start])
-                at = end
-            rest = b"".join([*kept, data[at:]])
-            rows.append((len(data), len(data) - len(rest), len(runs), hashlib.sha256(rest).hexdigest(),
-                         rest.decode("utf-8", "ignore")))
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)]
-        yield pa.record_batch([batch.column(0), *columns],
-                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+REMOVED = "struct<n_bytes: long, n_removed: long, n_spans: long, kept_sha256: string, kept_text: string>"
 
 
-REMOVED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
+def _removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = []
+    for text, runs in zip(texts, spans.to_pylist(), strict=True):
+        data, kept, at = text.as_buffer().to_pybytes(), [], 0
+        runs = merged(runs or [])
+        for start, end in runs:
+            kept.append(data[at:start])
+            at = end
+        rest = b"".join([*kept, data[at:]])
+        rows.append((len(data), len(data) - len(rest), len(runs), hashlib.sha256(rest).hexdigest(),
+                     rest.decode("utf-8", "ignore")))
+    names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
+    columns = zip(*rows, strict=True) if rows else [[]] * 5
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes found elsewhere too.
 
     ``docs`` has doc_id and text.  All copies go, the first included; strings are
-    judged on the input, and none crosses from one text to the next.  Returns for
-    each row doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
-    kept_sha256 and kept_text.  In kept_text, characters of which only some bytes
-    are left are dropped too.  A null text counts as empty; repeated rows are
-    separate documents, so each makes the other a repeat.
+    judged on the input, and none crosses from one text to the next.  Returns
+    ``docs`` as ``common.with_key`` splits it, and a struct ``removed`` of n_bytes,
+    n_removed, n_spans (maximal removed runs), kept_sha256 and kept_text.  In
+    kept_text, characters of which only some bytes are left are dropped too.  A
+    null text counts as empty; repeated rows are separate documents, so each makes
+    the other a repeat.
     """
-    rows = identified(docs, "doc_id")
     reach = length * 3 // 4
     search = Search(byte_units, length, reach, min(32, length - reach + 1), _compare(length))
-    spans = repeated_spans(rows, search)
-    joined = rows.join(spans, ["row_id", "row_hash"], "left")
-    return joined.select(F.col("doc_id").cast("long"), "row_text", "spans").mapInArrow(_remove, REMOVED)
+    spans = repeated_spans(identified(docs), search)
+    rows = with_key(docs).join(spans, ["row_id", "row_hash"], "left")
+    removed = F.arrow_udf(_removed, REMOVED)
+    return rows.select("row", "row_id", "row_hash", removed(F.coalesce("row_text", F.lit("")), "spans").alias("removed"))
+
+
+def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """``docs`` with the repeated strings taken out of their texts; every row stays."""
+    rows = remove_repeats(docs, length).withColumn("row_text", F.col("removed.kept_text"))
+    return restored(rows, docs.columns)
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated strings of 400 bytes removed from the ``documents`` table."""
-    return remove_repeats(read_table(spark, folder, "documents")).drop("kept_text")
+    rows = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("row.doc_id", "removed.n_bytes", "removed.n_removed", "removed.n_spans", "removed.kept_sha256")
