@@ -27,7 +27,7 @@ from keyflux.llm.hashing import chunks, joined, word_hashes
 # room, so larger groups waste less and smaller ones need less memory.
 PIECES_PER_GROUP = 200_000
 # Words whose tokens a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 PIECES = "doc_id long, row_hash long, piece int, start long, length long, ids_crc32 long"
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
