@@ -34,6 +34,8 @@ BLOCK = 20_000
 KEY_BITS = 48
 MARKS = 1 << 27
 LEAF = 16
+# Bytes of text that a task turns into arrays at a time.
+CHUNK = 250_000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -103,7 +105,7 @@ def _members(size: int):
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(3)), 1_000_000):
+            for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(3)), CHUNK):
                 shingles, text = shingle_sets(texts, size)
                 edges = np.searchsorted(text, np.arange(len(texts) + 1))
                 names.append(set_names(shingles, edges))
@@ -118,7 +120,7 @@ def _parts(size: int, threshold: float, filled: np.ndarray | None = None):
     """Rows of key and name; with ``filled``, only of keys marked there, and with signatures."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(0)), 1_000_000):
+            for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(0)), CHUNK):
                 shingles, text = shingle_sets(texts, size)
                 edges = np.searchsorted(text, np.arange(len(texts) + 1))
                 names = set_names(shingles, edges)

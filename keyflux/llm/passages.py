@@ -90,7 +90,7 @@ class Search:
     def find_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(2)), 1_000_000):
+            for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(2)), 500_000):
                 text, at, before, windows, core, whole = self.anchors(texts)
                 rows = pa.array(text + done)
                 done += len(texts)
