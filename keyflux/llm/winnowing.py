@@ -90,11 +90,13 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     as -1; repeated rows have the same next document.
     """
     rows = identified(docs, "doc_id")
-    pairs = cut_lineage(next_rows(rows.select("row_id", "row_hash")))
-    keyed = rows.repartition("row_id", "row_hash")
-    following = keyed.dropDuplicates(["row_id", "row_hash"]).select(
+    key = ["row_id", "row_hash"]
+    pairs = cut_lineage(rows.select("doc_id", *key).join(next_rows(rows.select(key)), key))
+    # Both joins read the texts in this form, so that they are shuffled by key once.
+    texts = rows.select(*key, "row_text").repartition(*key).dropDuplicates(key)
+    following = texts.select(
         F.col("row_id").alias("next_id"), F.col("row_hash").alias("next_hash"), F.col("row_text").alias("next_text"))
-    rows = keyed.join(pairs, ["row_id", "row_hash"]).select(
+    rows = pairs.join(texts, key).select(
         "doc_id", "row_text", F.col("next.row_id").alias("next_id"), F.col("next.row_hash").alias("next_hash"))
     rows = rows.join(following, ["next_id", "next_hash"])
     n = F.length("row_text")
