@@ -5,7 +5,7 @@ import pytest
 from keyflux.operators import fold_values, keep_with_delimiter, key_by_value
 from keyflux.sources import read_lines
 from keyflux.sources.kafka import counts_to_kafka, from_kafka, strings_to_kafka
-from keyflux.sources.logs import spread
+from keyflux.sources.logs import read_log
 from tests.helpers import bag, log
 
 
@@ -42,11 +42,9 @@ def test_text_lines_keep_carriage_returns(spark, scratch):
     assert [r.line for r in read_lines(spark, path).collect()] == ["a:Ann\r", "b:Bo", "", "c"]
 
 
-def test_spread_only_small_scans(spark):
-    small = spark.range(10).withColumnRenamed("id", "seq").coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism).withColumnRenamed("id", "seq")
-    assert spread(wide) is wide
+def test_reading_a_log_does_not_shuffle_it(spark, data_root):
+    rows = read_log(spark, f"{data_root}/sf0.001/colour_events.parquet").select("seq")
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_positions_must_be_kept_to_drop_copies(spark):
