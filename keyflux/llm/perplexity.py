@@ -3,6 +3,11 @@
 A modified Kneser-Ney model of symbol n-grams is counted over the whole corpus,
 one for each language.  Documents whose perplexity lies outside the band of
 their language are rejected: above it is noise, below it endless repetition.
+
+The n-grams of the highest order grow in number with the corpus and are never
+in one place.  Documents are put into blocks; a block gets the counts of the
+n-grams that it holds, as sorted arrays, from a join.  The n-grams of the lower
+orders are so few that every task has them all.
 """
 
 from __future__ import annotations
@@ -12,14 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflux.llm.common import cut_lineage, read_table
 from keyflux.llm.hashing import Spans, chunks, joined, mix, word_hashes
 
-ORDER = 4
+ORDER = 6
+LOWER_ORDER = 4
 SYMBOL_BITS = 5
+LOWER_GRAMS = 1 << LOWER_ORDER * SYMBOL_BITS
+# Bytes of text in a block.
+BLOCK = 16_000_000
 
 
 def _symbol(b: int) -> int:
@@ -32,84 +43,86 @@ def _symbol(b: int) -> int:
     return 27 if c.isdigit() else 0 if c.isspace() else 28 if c in ".,;:!?'\"-()" else 29
 
 
-# The alphabet is closed, so a model has at most 2 ** (ORDER * SYMBOL_BITS)
-# n-grams of the highest order, however large the corpus is.
 SYMBOLS = bytes(map(_symbol, range(256)))
 SIGNS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def _codes(data: np.ndarray) -> np.ndarray:
-    """The number of the n-gram that ends at each byte; text before the data is white space."""
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.uint8), np.frombuffer(data.tobytes().translate(SYMBOLS), np.uint8)])
-    code = np.zeros(len(data), np.int32)
+def _codes(symbols: bytes) -> np.ndarray:
+    """The number of the n-gram that ends at each symbol; white space comes before the first."""
+    padded = np.frombuffer(bytes(ORDER - 1) + symbols, np.uint8)
+    code = np.zeros(len(symbols), np.int32)
     for k in range(ORDER):
-        code = code << SYMBOL_BITS | symbols[k:k + len(data)]
+        code = code << SYMBOL_BITS | padded[k:k + len(symbols)]
     return code
 
 
+def discounts(n: list[int]) -> np.ndarray:
+    """What is taken off counts of 1, 2, and 3 or more, if ``n`` n-grams occur 1, 2, 3 and 4 times."""
+    n = [max(1, k) for k in n]
+    y = n[0] / (n[0] + 2 * n[1])
+    return np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, 0.9)
+
+
+def lower_table(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The probability of the last symbol of every possible n-gram of the lower orders.
+
+    ``counts`` says how many different symbols come before each n-gram of ``codes``.
+    """
+    size, levels = 1 << SYMBOL_BITS, [(codes, counts)]
+    for order in range(LOWER_ORDER - 1, 0, -1):
+        levels.insert(0, np.unique(levels[0][0] % size ** order, return_counts=True))
+    table = np.full(1, 1 / size)
+    for order, (codes, counts) in enumerate(levels):
+        taken = discounts([np.count_nonzero(counts == k) for k in (1, 2, 3, 4)])[np.minimum(counts, 3) - 1]
+        contexts = size ** order
+        total = np.bincount(codes // size, counts, contexts)
+        backoff = np.where(total > 0, np.bincount(codes // size, taken, contexts) / np.maximum(total, 1), 1)
+        table = np.repeat(backoff, size) * np.tile(table, contexts * size // len(table))
+        table[codes] += (counts - taken) / total[codes // size]
+    return table.astype(np.float32)
+
+
 @dataclass(frozen=True)
-class KneserNey:
-    """For each order, sorted codes of its n-grams with log probabilities, and back-off weights of contexts."""
-
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-
-    @staticmethod
-    def fit(codes: np.ndarray, counts: np.ndarray) -> KneserNey:
-        size, grams, contexts = 1 << SYMBOL_BITS, [], []
-        levels = [(codes, counts)]
-        for order in range(ORDER - 1, 0, -1):  # below the highest, count distinct symbols before the n-gram
-            below, times = np.unique(levels[0][0] % size ** order, return_counts=True)
-            levels.insert(0, (below, times))
-        lower = np.full(1, 1 / size)
-        for codes, counts in levels:
-            n = [max(1, np.count_nonzero(counts == k)) for k in (1, 2, 3, 4)]
-            y = n[0] / (n[0] + 2 * n[1])
-            discounts = np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, 0.9)
-            taken = discounts[np.minimum(counts, 3) - 1]
-            seen, at = np.unique(codes // size, return_inverse=True)
-            total = np.bincount(at, counts)
-            backoff = np.bincount(at, taken) / total
-            p = (counts - taken) / total[at] + backoff[at] * lower[codes % len(lower)]
-            grams.append((codes.astype(np.int32), np.log(p).astype(np.float32)))
-            contexts.append((seen.astype(np.int32), np.log(backoff).astype(np.float32)))
-            lower = np.exp(KneserNey(grams, contexts).table())
-        return KneserNey(grams, contexts)
-
-    def table(self) -> np.ndarray:
-        """The log probability of the last symbol of every possible n-gram."""
-        size, lower = 1 << SYMBOL_BITS, np.full(1, -np.log(1 << SYMBOL_BITS), np.float32)
-        for k, ((codes, logs), (seen, backoff)) in enumerate(zip(self.grams, self.contexts, strict=True)):
-            weights = np.zeros(size ** k, np.float32)
-            weights[seen] = backoff
-            lower = np.repeat(weights, size) + np.tile(lower, size ** (k + 1) // len(lower))
-            lower[codes] = logs
-        return lower
-
-
-def _texts(column: pa.Array, size: int = 1_000_000) -> Iterator[list[bytes]]:
-    return chunks((t.as_buffer().to_pybytes() for t in column), size)
+class Counts:
+    """N-grams in ascending order, how often each occurs, and how often and before how many symbols its context does."""
+
+    grams: np.ndarray
+    times: np.ndarray
+    context_times: np.ndarray
+    followers: np.ndarray
+
+    def loss(self, symbols: bytes, taken: np.ndarray, lower: np.ndarray) -> float:
+        """The mean negative log probability of a symbol, by the counts of all other texts."""
+        grams, own = np.unique(_codes(symbols), return_counts=True)
+        at = np.searchsorted(self.grams, grams)
+        _, context = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
+        times = self.times[at] - own
+        total = self.context_times[at] - np.bincount(context, own)[context]
+        off = np.where(times > 0, taken[np.clip(times, 1, 3) - 1], 0)
+        backoff = np.minimum(1, self.followers[at] * taken[-1] / np.maximum(total, 1))
+        backoff = np.where(total > 0, backoff, 1)
+        p = (times - off) / np.maximum(total, 1) * (total > 0) + backoff * lower[grams % LOWER_GRAMS]
+        return float(-np.log(np.minimum(p, 1)) @ own / own.sum())
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    """The n-grams of each block and language in a batch."""
     for batch in batches:
-        langs = np.array(batch.column(0).to_pylist(), object)
-        for lang in set(langs):
-            total = counts.setdefault(lang, np.zeros(1 << ORDER * SYMBOL_BITS, np.int64))
-            for texts in _texts(batch.column(1).filter(pa.array(langs == lang))):
-                total += np.bincount(_codes(joined(texts)[0]), minlength=len(total))
-    for lang, total in counts.items():
-        found = np.flatnonzero(total)
-        yield pa.record_batch([pa.array([lang] * len(found)), pa.array(found.astype(np.int32)), pa.array(total[found])],
-                              ["lang", "gram", "n"])
+        for (block, lang), rows in _by_key(batch.column(0), batch.column(1)):
+            own = batch.column(2).take(pa.array(rows))
+            parts = [np.unique(_codes(b"\0".join(part)), return_counts=True)
+                     for part in chunks(t.as_buffer().to_pybytes() for t in own)]
+            grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+            times = np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+            yield pa.record_batch([pa.array([block] * len(grams), pa.int64()), pa.array([lang] * len(grams)),
+                                   pa.array(grams), pa.array(times)], ["block", "lang", "gram", "n"])
 
 
-def train(docs: DataFrame) -> dict[str, KneserNey]:
-    """A model for each value of ``lang``, counted over all of ``docs`` (lang, text)."""
-    counted = docs.mapInArrow(_count, "lang string, gram int, n long").groupBy("lang", "gram").agg(
-        F.sum("n").alias("n")).toPandas().sort_values("gram")
-    return {lang: KneserNey.fit(own["gram"].to_numpy(np.int64), own["n"].to_numpy()) for lang, own in counted.groupby("lang")}
+def _by_key(*columns: pa.Array) -> list[tuple[tuple, list[int]]]:
+    found: dict[tuple, list[int]] = {}
+    for i, key in enumerate(zip(*[c.to_pylist() for c in columns], strict=True)):
+        found.setdefault(key, []).append(i)
+    return list(found.items())
 
 
 def text_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -149,56 +162,89 @@ def text_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
     }
 
 
-RATED = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-         "n_repeat_words long, n_bytes long, log_perplexity double")
+STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_bytes long"
 
 
-def rated(docs: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
-    """Statistics and the mean negative log probability of a symbol for each document.
+def measured(docs: DataFrame) -> DataFrame:
+    """Statistics of ``docs`` (doc_id, lang, text), their symbols, and the block that each is in.
 
     ``n_words`` and ``word_chars`` count words and the characters in them,
     ``n_symbols`` the characters ``# * $ % & | < >``, ``n_dup_lines`` lines with
     a word that repeat an earlier line of the text, and ``n_repeat_words`` words
     in runs of eight that occur twice or more in the text.
     """
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {lang: model.table() for lang, model in models.items()}
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, done = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            langs, at = batch.column(1).to_pylist(), 0
-            found = []
-            for texts in _texts(batch.column(2)):
-                data, begins = joined(texts)
-                codes = _codes(data)
-                loss = [-tables[lang][codes[a:b]].mean(dtype=float)
-                        for a, b, lang in zip(begins, begins[1:], langs[at:at + len(texts)])]
-                at += len(texts)
-                found.append(pa.table(text_statistics(texts) | {"n_bytes": np.diff(begins) - 1, "log_perplexity": loss}))
-            if found:
-                rows = pa.concat_tables(found).add_column(0, "lang", batch.column(1)).add_column(0, "doc_id", batch.column(0))
-                yield from rows.to_batches()
-
-    return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(rate, RATED)
-
-
-def judge(docs: DataFrame, width: float = 6.0) -> DataFrame:
+            at = 0
+            for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(2)), 1_000_000):
+                sizes = np.array([len(t) for t in texts])
+                columns = text_statistics(texts) | {
+                    "n_bytes": sizes, "symbols": pa.array([t.translate(SYMBOLS) + b"\0" for t in texts], pa.binary()),
+                    "block": first + (done + np.cumsum(sizes) - sizes) // BLOCK}
+                ids = batch.slice(at, len(texts))
+                at, done = at + len(texts), done + sizes.sum()
+                yield pa.record_batch([ids.column(0), ids.column(1), *map(pa.array, columns.values())],
+                                      ["doc_id", "lang", *columns])
+
+    return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(
+        measure, f"doc_id long, lang string, {STATISTICS}, symbols binary, block long")
+
+
+def rated(docs: DataFrame) -> DataFrame:
+    """The statistics of ``measured`` and ``log_perplexity``, the mean negative log probability of a symbol.
+
+    A document is rated by what all the others hold, so that noise does not vouch for itself.
+    """
+    rows = cut_lineage(measured(docs))
+    held = rows.select("block", "lang", "symbols").mapInArrow(_count, "block long, lang string, gram int, n long")
+    context = Window.partitionBy("lang", F.shiftright("gram", SYMBOL_BITS))
+    model = cut_lineage(held.groupBy("lang", "gram").agg(F.sum("n").alias("times")).select(
+        "lang", "gram", "times", F.sum("times").over(context).alias("context_times"),
+        F.count("*").over(context).alias("followers")))
+    taken = {r["lang"]: discounts(r[1:]) for r in model.groupBy("lang").agg(
+        *[F.count_if(F.col("times") == k) for k in (1, 2, 3, 4)]).collect()}
+    # At most LOWER_GRAMS rows for each language.
+    lower = model.groupBy("lang", (F.col("gram") % LOWER_GRAMS).alias("gram")).agg(F.count("*").alias("n")).toPandas()
+    lower = {lang: lower_table(own["gram"].to_numpy(np.int64), own["n"].to_numpy()) for lang, own in lower.groupby("lang")}
+    shared = rows.sparkSession.sparkContext.broadcast((taken, lower))
+
+    def rate(texts: pa.Table, grams: pa.Table) -> pa.Table:
+        taken, lower = shared.value
+        grams = grams.sort_by("gram")
+        losses = np.zeros(len(texts))
+        for (lang,), rows in _by_key(texts.column("lang")):
+            own = grams.filter(pa.compute.equal(grams.column("lang"), lang))
+            counts = Counts(*[own.column(c).to_numpy() for c in ("gram", "times", "context_times", "followers")])
+            for i in rows:
+                losses[i] = counts.loss(texts.column("symbols")[i].as_py(), taken[lang], lower[lang])
+        return texts.drop_columns(["symbols", "block"]).append_column("log_perplexity", pa.array(losses))
+
+    asked = held.select("block", "lang", "gram").join(model, ["lang", "gram"])
+    return rows.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+        rate, f"doc_id long, lang string, {STATISTICS}, log_perplexity double")
+
+
+def judge(docs: DataFrame, below: float = 9.0, above: float = 5.0) -> DataFrame:
     """Apply the quality rules to ``docs`` (doc_id, lang, text).
 
     A document fails the base rules with fewer than 20 words or with more than
     30 % of its words in repeated runs.  The others are kept if their perplexity
-    lies in the band of their language: within ``width`` times the usual
-    deviation of the median, where short texts are allowed to deviate more.
-    A null language is one of its own; a null text has no words and fails.
+    lies in the band of their language: at most ``below`` times the usual
+    deviation under the median and ``above`` times over it, where short texts
+    are allowed to deviate more.  A null language is one of its own; a null text
+    has no words and fails.
     """
     docs = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = cut_lineage(rated(docs, train(docs.select("lang", "text"))))
+    rows = cut_lineage(rated(docs))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
     usual = rows.where(~failed).groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
-    off = F.abs(F.col("log_perplexity") - F.col("middle")) / (1 + 10 / F.sqrt(F.col("n_bytes") + 1))
+    off = (F.col("log_perplexity") - F.col("middle")) / (1 + 30 / F.sqrt(F.col("n_bytes") + 1))
     rows = rows.join(usual, "lang", "left").withColumn("off", off)
-    spread = rows.where(~failed).groupBy("lang").agg(F.percentile_approx("off", 0.5, 1000).alias("spread"))
+    spread = rows.where(~failed).groupBy("lang").agg(F.percentile_approx(F.abs("off"), 0.5, 1000).alias("spread"))
     rows = rows.join(spread, "lang", "left")
-    inside = F.coalesce(F.col("off") <= width * F.col("spread"), F.lit(True))
+    inside = F.coalesce(F.col("off").between(-below * F.col("spread"), above * F.col("spread")), F.lit(True))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        (~F.col("base_failed") & inside).alias("kept"), "lang", "log_perplexity", "middle", "spread", "off")
 
