@@ -5,21 +5,23 @@ one for each language.  Documents whose perplexity lies outside the band of
 their language are rejected: above it is noise, below it endless repetition.
 
 The n-grams of the highest order grow in number with the corpus and are never
-in one place.  Documents are put into blocks; a block gets the counts of the
-n-grams that it holds, as sorted arrays, from a join.  The n-grams of the lower
-orders are so few that every task has them all.
+in one place.  They are kept as sorted arrays, in shards by a hash of their
+context.  Documents are put into blocks; a block sends its n-grams to the shards
+and gets their counts back.  The n-grams of the lower orders are so few that
+every task has them all.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflux.llm.common import cut_lineage, read_table
@@ -105,24 +107,68 @@ class Counts:
         return float(-np.log(np.minimum(p, 1)) @ own / own.sum())
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams of each block and language in a batch."""
-    for batch in batches:
-        for (block, lang), rows in _by_key(batch.column(0), batch.column(1)):
-            own = batch.column(2).take(pa.array(rows))
-            parts = [np.unique(_codes(b"\0".join(part)), return_counts=True)
-                     for part in chunks(t.as_buffer().to_pybytes() for t in own)]
-            grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-            times = np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
-            yield pa.record_batch([pa.array([block] * len(grams), pa.int64()), pa.array([lang] * len(grams)),
-                                   pa.array(grams), pa.array(times)], ["block", "lang", "gram", "n"])
+def _stored(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes, ascending ones in the fewest."""
+    steps = np.diff(values.astype(np.int64), prepend=0)
+    return zlib.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _loaded(stored: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(stored), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+
+
+def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All keys in ascending order, their summed times, and where each given key is."""
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(times)).astype(np.int64), at
+
+
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of stored texts in ascending order, and how often each occurs."""
+    parts = [np.unique(_codes(b"".join(part)), return_counts=True) for part in chunks(map(zlib.decompress, texts))]
+    return _summed([g for g, _ in parts], [n for _, n in parts])[:2]
 
 
-def _by_key(*columns: pa.Array) -> list[tuple[tuple, list[int]]]:
-    found: dict[tuple, list[int]] = {}
-    for i, key in enumerate(zip(*[c.to_pylist() for c in columns], strict=True)):
-        found.setdefault(key, []).append(i)
-    return list(found.items())
+def _shards(grams: np.ndarray, n: int) -> list[np.ndarray]:
+    """Where the n-grams of each of ``n`` shards are; those with one context are in one shard."""
+    shard = (mix((grams >> SYMBOL_BITS).astype(np.uint64)) % np.uint64(n)).astype(np.int64)
+    return np.split(np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=n))[:-1])
+
+
+def _by_lang(langs: list[str], texts: list[bytes]) -> dict[str, list[bytes]]:
+    found: dict[str, list[bytes]] = {}
+    for lang, text in zip(langs, texts, strict=True):
+        found.setdefault(lang, []).append(text)
+    return found
+
+
+def _tally(held: pa.Table) -> pa.Table:
+    """Add up the n-grams that blocks sent to a shard, and answer each block.
+
+    The row without a block holds the shard's whole part of the model.
+    """
+    rows = held.to_pylist()
+    sent = [_loaded(r["grams"]) for r in rows]
+    grams, times, at = _summed(sent, [_loaded(r["times"]) for r in rows])
+    _, context, followers = np.unique(grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
+    counts = [times, np.bincount(context, times).astype(np.int64)[context], followers[context]]
+    ends = np.cumsum([len(g) for g in sent])[:-1]
+    answers = [{"block": r["block"], "lang": r["lang"], "shard": r["shard"], "grams": None,
+                "counts": [_stored(c[own]) for c in counts]} for r, own in zip(rows, np.split(at, ends), strict=True)]
+    answers.append(answers[0] | {"block": None, "grams": _stored(grams), "counts": [_stored(times)]})
+    return pa.Table.from_pylist(answers, pa.schema([
+        ("block", pa.int64()), ("lang", pa.string()), ("shard", pa.int32()), ("grams", pa.binary()),
+        ("counts", pa.list_(pa.binary()))]))
+
+
+def _lower_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lower n-grams with the number of symbols before them; -k stands for the n-grams that occur k times."""
+    for batch in batches:
+        for lang, grams, counts in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            times = _loaded(counts[0])
+            found, n = np.unique(np.concatenate([_loaded(grams) % LOWER_GRAMS, -times[times < 5]]), return_counts=True)
+            yield pa.record_batch([pa.array([lang] * len(found)), pa.array(found), pa.array(n)], ["lang", "gram", "n"])
 
 
 def text_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -180,7 +226,7 @@ def measured(docs: DataFrame) -> DataFrame:
             for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(2)), 1_000_000):
                 sizes = np.array([len(t) for t in texts])
                 columns = text_statistics(texts) | {
-                    "n_bytes": sizes, "symbols": pa.array([t.translate(SYMBOLS) + b"\0" for t in texts], pa.binary()),
+                    "n_bytes": sizes, "symbols": pa.array([zlib.compress(t.translate(SYMBOLS) + b"\0", 1) for t in texts], pa.binary()),
                     "block": first + (done + np.cumsum(sizes) - sizes) // BLOCK}
                 ids = batch.slice(at, len(texts))
                 at, done = at + len(texts), done + sizes.sum()
@@ -197,31 +243,48 @@ def rated(docs: DataFrame) -> DataFrame:
     A document is rated by what all the others hold, so that noise does not vouch for itself.
     """
     rows = cut_lineage(measured(docs))
-    held = rows.select("block", "lang", "symbols").mapInArrow(_count, "block long, lang string, gram int, n long")
-    context = Window.partitionBy("lang", F.shiftright("gram", SYMBOL_BITS))
-    model = cut_lineage(held.groupBy("lang", "gram").agg(F.sum("n").alias("times")).select(
-        "lang", "gram", "times", F.sum("times").over(context).alias("context_times"),
-        F.count("*").over(context).alias("followers")))
-    taken = {r["lang"]: discounts(r[1:]) for r in model.groupBy("lang").agg(
-        *[F.count_if(F.col("times") == k) for k in (1, 2, 3, 4)]).collect()}
-    # At most LOWER_GRAMS rows for each language.
-    lower = model.groupBy("lang", (F.col("gram") % LOWER_GRAMS).alias("gram")).agg(F.count("*").alias("n")).toPandas()
-    lower = {lang: lower_table(own["gram"].to_numpy(np.int64), own["n"].to_numpy()) for lang, own in lower.groupby("lang")}
-    shared = rows.sparkSession.sparkContext.broadcast((taken, lower))
-
-    def rate(texts: pa.Table, grams: pa.Table) -> pa.Table:
-        taken, lower = shared.value
-        grams = grams.sort_by("gram")
-        losses = np.zeros(len(texts))
-        for (lang,), rows in _by_key(texts.column("lang")):
-            own = grams.filter(pa.compute.equal(grams.column("lang"), lang))
-            counts = Counts(*[own.column(c).to_numpy() for c in ("gram", "times", "context_times", "followers")])
-            for i in rows:
-                losses[i] = counts.loss(texts.column("symbols")[i].as_py(), taken[lang], lower[lang])
-        return texts.drop_columns(["symbols", "block"]).append_column("log_perplexity", pa.array(losses))
-
-    asked = held.select("block", "lang", "gram").join(model, ["lang", "gram"])
-    return rows.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+    n_shards = (rows.agg(F.sum("n_bytes")).first()[0] or 0) // BLOCK + 16
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
+        for block, own in groupby(texts, lambda row: row[0]):
+            _, langs, symbols = zip(*own, strict=True)
+            for lang, part in _by_lang(langs, symbols).items():
+                grams, times = _grams(part)
+                sent = [(i, _stored(grams[at]), _stored(times[at])) for i, at in enumerate(_shards(grams, n_shards)) if len(at)]
+                shard, grams, times = zip(*sent, strict=True)
+                yield pa.record_batch(
+                    [pa.array([block] * len(shard)), pa.array([lang] * len(shard)), pa.array(shard, pa.int32()),
+                     pa.array(grams), pa.array(times)], ["block", "lang", "shard", "grams", "times"])
+
+    held = rows.select("block", "lang", "symbols").mapInArrow(
+        send, "block long, lang string, shard int, grams binary, times binary")
+    answers = cut_lineage(held.groupBy("lang", "shard").applyInArrow(
+        _tally, "block long, lang string, shard int, grams binary, counts array<binary>"))
+    # At most LOWER_GRAMS + 4 rows for each language.
+    lower = answers.where("block is null").select("lang", "grams", "counts").mapInArrow(
+        _lower_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    models = {}
+    for lang, own in lower.sort_values("gram").groupby("lang"):
+        n = own.set_index("gram")["n"]
+        grams = n[n.index >= 0]
+        models[lang] = discounts([n.get(-k, 0) for k in (1, 2, 3, 4)]), lower_table(grams.index.to_numpy(), grams.to_numpy())
+    shared = rows.sparkSession.sparkContext.broadcast(models)
+
+    def rate(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        langs, symbols = texts.column("lang").to_pylist(), texts.column("symbols").to_pylist()
+        counts = {}
+        for lang, part in _by_lang(langs, symbols).items():
+            grams, _ = _grams(part)
+            places, found = _shards(grams, n_shards), np.zeros((3, len(grams)), np.int64)
+            for answer in answers.to_pylist():
+                if answer["lang"] == lang:
+                    found[:, places[answer["shard"]]] = [_loaded(c) for c in answer["counts"]]
+            counts[lang] = Counts(grams, *found)
+        losses = [counts[lang].loss(zlib.decompress(text), *shared.value[lang]) for lang, text in zip(langs, symbols, strict=True)]
+        return texts.drop_columns(["symbols", "block"]).append_column("log_perplexity", pa.array(losses, pa.float64()))
+
+    return rows.groupBy("block").cogroup(answers.where("block is not null").groupBy("block")).applyInArrow(
         rate, f"doc_id long, lang string, {STATISTICS}, log_perplexity double")
 
 
