@@ -5,9 +5,9 @@
                                [--trigger-seconds 5] [--max-files N] [--master local[8]]
 
 Replay jobs write their outputs (counts topic, quarantine, staging, report
-text) below ``--out``.  Live jobs follow the log files landing in ``--inbox``,
+text) to ``<out>/<job>``; topics and logs there are appended to.  Live jobs follow the log files landing in ``--inbox``,
 publish one update per changed key per trigger interval (5 seconds by
-default) below ``--out``, and resume from ``--checkpoint`` when restarted.
+default) to ``<out>/live_<job>``, and resume from ``--checkpoint`` when restarted.
 ``python -m keyflux --list`` names the jobs.
 """
 
@@ -82,6 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--inbox", help="folder the live job follows")
     parser.add_argument("--checkpoint", help="checkpoint folder of a live job (shared storage)")
     parser.add_argument("--table-log", help="hero table log folder (live enrichment)")
+    parser.add_argument("--sharing", nargs="*", default=[], help="logs that share the hero table's sequence (roster load)")
     parser.add_argument("--trigger-seconds", type=float, default=5.0, help="live commit interval")
     parser.add_argument("--max-files", type=int, default=None, help="new files one live micro-batch takes at most")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
@@ -98,7 +99,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("--inbox, --out and --checkpoint are required")
         spark = build_session(f"keyflux-live-{args.job[1]}", master=args.master)
         trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
-        queries = start_live(spark, args.job[1], args.inbox, args.out, args.checkpoint, trigger, args.table_log,
+        queries = start_live(spark, args.job[1], args.inbox, f"{args.out}/live_{args.job[1]}", args.checkpoint, trigger, args.table_log,
                              args.max_files)
         spark.streams.awaitAnyTermination()
         for q in queries:
@@ -110,7 +111,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--data and --out are required")
     spark = build_session(f"keyflux-{args.job[0]}", master=args.master)
     try:
-        JOBS[args.job[0]](spark, args.data, args.out)
+        more = {"sharing": args.sharing} if args.job[0] == "hero_roster_load" else {}
+        JOBS[args.job[0]](spark, args.data, f"{args.out}/{args.job[0]}", **more)
     finally:
         spark.stop()
 

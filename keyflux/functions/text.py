@@ -18,8 +18,13 @@ def _col(c: ColumnLike) -> Column:
 
 
 def fold_case(c: ColumnLike) -> Column:
-    """Lower case by the Unicode case mapping, independent of any locale."""
-    return F.lower(_col(c))
+    """Lower case by the Unicode case mapping, independent of any locale.
+
+    Under a binary collation the mapping of non-ASCII text follows the JVM's
+    locale, so it is done under the Unicode collation; the result compares
+    byte by byte again.
+    """
+    return F.collate(F.lower(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
 
 
 def has_delimiter(c: ColumnLike, delimiter: str = ":") -> Column:

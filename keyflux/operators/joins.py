@@ -67,22 +67,11 @@ def lookup_as_of(stream: DataFrame, updates: DataFrame, key: str = "key", order:
     return found.unionByName(keyless)
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  The check runs one
-    job and stops reading once it has seen ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_current(stream: DataFrame, table: DataFrame, key: str = "key",
-                   broadcast_max_rows: int | None = None) -> DataFrame:
+def lookup_current(stream: DataFrame, table: DataFrame, key: str = "key") -> DataFrame:
     """Inner equi-join of a stream with a table's current rows on ``key``.
 
-    Stream rows with a null key never match.  With ``broadcast_max_rows``
-    the table is broadcast only after a check that it has at most that many
-    rows; otherwise (and beyond the bound) Spark chooses the strategy, which
-    with adaptive execution means a broadcast when the materialised table is
-    small and a sort-merge join with skewed partitions split when it is not.
+    Stream rows with a null key never match.  Spark chooses the strategy by
+    the table's size in bytes: a broadcast when it is small, otherwise a
+    sort-merge join in which adaptive execution splits skewed partitions.
     """
-    if broadcast_max_rows is not None and fits(table, broadcast_max_rows):
-        table = F.broadcast(table)
     return stream.join(table, key, "inner")

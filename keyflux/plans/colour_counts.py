@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keyflux.functions import encode_long, fold_case, occurrence_line, utc_date
 from keyflux.operators import count_by_key, drop_copies, fold_values, key_by_value, running_total
-from keyflux.sources import read_log, table_path, write_lines, write_table
+from keyflux.sources import append_records, read_log, table_path, write_lines, write_table
 
 LOG = "colour_events"
 
@@ -120,9 +120,9 @@ def colour_palette_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_colour_counter(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Replay the whole log: write the counts topic and the quarantine."""
+    """Replay the whole log: append to the counts topic and write the quarantine."""
     log = _log(spark, data_dir)
-    write_table(changelog_topic(log), f"{out_dir}/counts_topic")
+    append_records(changelog_topic(log), f"{out_dir}/counts_topic")
     write_table(rejects(log), f"{out_dir}/quarantine")
 
 

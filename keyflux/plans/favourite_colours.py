@@ -19,7 +19,7 @@ from keyflux.operators import (
     parse_pairs, previous_value, running_total, valid_pairs,
 )
 from keyflux.operators.ordering import SLICE, add_slice, offsets
-from keyflux.sources import read_log, table_path, write_lines, write_table
+from keyflux.sources import append_records, read_log, table_path, write_lines, write_table
 
 LOG = "choice_events"
 
@@ -220,9 +220,9 @@ def favourite_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_favourite_colour_counter(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Replay the whole log: write the counts topic and the quarantine."""
+    """Replay the whole log: append to the counts topic and write the quarantine."""
     log = _log(spark, data_dir)
-    write_table(changelog_topic(log), f"{out_dir}/counts_topic")
+    append_records(changelog_topic(log), f"{out_dir}/counts_topic")
     write_table(rejects(log), f"{out_dir}/quarantine")
 
 

@@ -16,7 +16,7 @@ from keyflux.functions import alias_line, pair_payload, preference_sentence
 from keyflux.operators import (
     count_by_key, current_members, current_table, latest_by_key, lookup_as_of, lookup_current, previous_value,
 )
-from keyflux.sources import read_log, table_path, write_lines, write_table
+from keyflux.sources import append_records, read_log, table_path, write_lines, write_table
 
 EVENTS = "hero_colour_events"
 UPDATES = "hero_updates"
@@ -92,12 +92,11 @@ def history(updates: DataFrame, width=None) -> DataFrame:
         F.max_by(named, F.col("seq")).alias("present"))
 
 
-def enriched_current(events: DataFrame, updates: DataFrame,
-                     broadcast_max_rows: int | None = None) -> DataFrame:
+def enriched_current(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Events joined with the hero table's final state: ``(seq, key, value, name)``."""
     table = heroes(updates).withColumnRenamed("value", "name")
-    return lookup_current(_complete(events).select("seq", "key", "value"), table, "key",
-                          broadcast_max_rows).select("seq", "key", "value", "name")
+    return lookup_current(_complete(events).select("seq", "key", "value"), table, "key") \
+        .select("seq", "key", "value", "name")
 
 
 def event_counts(events: DataFrame) -> DataFrame:
@@ -176,9 +175,9 @@ def choice_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_favourite_colour_printer(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Replay both logs: write the sentence log and the misses side table."""
+    """Replay both logs: append to the sentence log and write the misses side table."""
     events, updates = _events(spark, data_dir), _updates(spark, data_dir)
-    write_table(sentences(events, updates), f"{out_dir}/sentences")
+    append_records(sentences(events, updates), f"{out_dir}/sentences")
     write_table(misses(events, updates), f"{out_dir}/misses")
 
 

@@ -11,6 +11,8 @@ a conflict.  Identical repeats count once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflux.functions import has_delimiter, leading_field, strip_trailing
@@ -57,14 +59,18 @@ def rejects(lines: DataFrame) -> DataFrame:
 def drift(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """Where the roster file and the current hero table disagree:
     ``(key, roster_name, table_name, status)`` with status
-    ``missing_in_table``, ``missing_in_roster`` or ``renamed`` (names differ
-    exactly, so case and padding count).  Aliases that agree get no row.
+    ``missing_in_table``, ``missing_in_roster``, ``conflict`` (the roster lists
+    several names) or ``renamed`` (names differ exactly, so case and padding
+    count).  Aliases that agree get no row.
     Both sides can grow with the data, so this is a shuffled full outer join
     with no broadcast."""
     from keyflux.operators import current_table
-    roster = entries(lines).withColumnRenamed("value", "roster_name")
+    several = F.col("lo") != F.col("hi")
+    roster = _names_per_key(parsed(lines)).select(
+        "key", F.when(~several, F.col("lo")).alias("roster_name"), several.alias("several"))
     table = current_table(updates).select("key", F.col("value").alias("table_name"))
-    status = (F.when(F.col("table_name").isNull(), F.lit("missing_in_table"))
+    status = (F.when(F.col("several"), F.lit("conflict"))
+               .when(F.col("table_name").isNull(), F.lit("missing_in_table"))
                .when(F.col("roster_name").isNull(), F.lit("missing_in_roster"))
                .when(F.col("roster_name") != F.col("table_name"), F.lit("renamed")))
     return (roster.join(table, "key", "full_outer")
@@ -92,18 +98,19 @@ def hero_roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_roster_load(spark: SparkSession, lines_path: str, log_path: str, quarantine_path: str,
-                    text: bool = True) -> None:
+                    text: bool = True, sharing: Sequence[str] = ()) -> None:
     """Load a roster text file: append its entries to the table log under
-    one new position and write the rejected lines to quarantine."""
+    one new position, above all logs in ``sharing`` as well, and write the
+    rejected lines to quarantine."""
     lines = read_lines(spark, lines_path, text=text)
     write_table(rejects(lines), quarantine_path)
-    append_log(entries(lines), log_path)
+    append_log(entries(lines), log_path, sharing=sharing)
 
 
-def run_hero_roster_load(spark: SparkSession, lines_path: str, out_dir: str) -> None:
+def run_hero_roster_load(spark: SparkSession, lines_path: str, out_dir: str, sharing: Sequence[str] = ()) -> None:
     """Load a roster text file into ``<out>/hero_table_log`` (appended, one
     new position) with rejected lines in ``<out>/quarantine``."""
-    run_roster_load(spark, lines_path, f"{out_dir}/hero_table_log", f"{out_dir}/quarantine")
+    run_roster_load(spark, lines_path, f"{out_dir}/hero_table_log", f"{out_dir}/quarantine", sharing=sharing)
 
 
 # Check SQL (DuckDB) for the jobs above, over the landed tables as views.
@@ -127,7 +134,8 @@ SELECT DISTINCT r.line, 'conflict' FROM r JOIN k ON r.key = k.key WHERE r.ok AND
 """
 
 HERO_ROSTER_DRIFT_SQL = _PARSED + """,
-roster AS (SELECT DISTINCT r.key, r.value FROM r JOIN k ON r.key = k.key WHERE r.ok AND k.names = 1),
+roster AS (SELECT k.key, k.names, CASE WHEN k.names = 1 THEN min(r.value) END AS value
+           FROM r JOIN k ON r.key = k.key WHERE r.ok GROUP BY k.key, k.names),
 heroes AS (
   SELECT key, value FROM (
     SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
@@ -135,9 +143,10 @@ heroes AS (
   WHERE rn = 1 AND value IS NOT NULL
 )
 SELECT coalesce(ro.key, h.key) AS key, ro.value AS roster_name, h.value AS table_name,
-       CASE WHEN h.key IS NULL THEN 'missing_in_table'
+       CASE WHEN ro.names > 1 THEN 'conflict'
+            WHEN h.key IS NULL THEN 'missing_in_table'
             WHEN ro.key IS NULL THEN 'missing_in_roster'
             ELSE 'renamed' END AS status
 FROM roster ro FULL OUTER JOIN heroes h ON ro.key = h.key
-WHERE h.key IS NULL OR ro.key IS NULL OR ro.value <> h.value
+WHERE h.key IS NULL OR ro.key IS NULL OR ro.names > 1 OR ro.value <> h.value
 """

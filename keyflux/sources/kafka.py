@@ -2,11 +2,11 @@
 
 Spark's Kafka source yields ``key`` and ``value`` as bytes plus ``topic``,
 ``partition``, ``offset`` and ``timestamp``.  ``from_kafka`` turns those rows
-into the log schema: the offset becomes the position ``seq`` and the bytes
-are decoded as UTF-8.  An offset orders records only within one partition,
-so a log read this way must come from a single-partition topic, or every key
-whose order matters must stay in one partition (the default when producers
-key records by it).
+into the log schema: offset and partition become the position ``seq`` and the bytes
+are decoded as UTF-8.  Positions are unique across partitions and keep the order
+within each.  Between partitions they follow the offsets, so a key whose order
+matters must stay in one partition (the default when producers key records by
+it).
 
 Running it needs the ``spark-sql-kafka`` package on the classpath.
 """
@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflux.functions import encode_long
 
+# A topic may have 2 ** 16 partitions and 2 ** 47 records in each.
+PARTITION_BITS = 16
+
 
 def read_topic(spark: SparkSession, servers: str, topic: str, streaming: bool = True,
                starting_offsets: str = "earliest") -> DataFrame:
@@ -33,7 +36,7 @@ def read_topic(spark: SparkSession, servers: str, topic: str, streaming: bool =
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka rows -> ``(seq, ts, key, value)`` with string key and value."""
     return records.select(
-        F.col("offset").cast("long").alias("seq"),
+        F.shiftleft(F.col("offset").cast("long"), PARTITION_BITS).bitwiseOR(F.col("partition")).alias("seq"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"))

@@ -7,9 +7,10 @@ the log position ``seq``.  Batch readers replay a log from its first record;
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflux.sources.schemas import COUNT_TOPIC_SCHEMA, LINES_SCHEMA, LOG_SCHEMA, check_schema
+from keyflux.sources.schemas import COUNT_TOPIC_SCHEMA, LINES_SCHEMA, LOG_SCHEMA, SchemaMismatch, check_schema
 from pyspark.sql.types import StructType
 
 
@@ -17,10 +18,17 @@ def read_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) ->
     """Read a landed log and check it against its declared schema.
 
     The columns are taken from the files and compared with ``schema`` (see
-    ``check_schema``) so a producer that changes a type fails the job instead
-    of being cast silently.
+    ``check_schema``) so a producer that changes a type or adds a column fails
+    the job instead of being cast or dropped silently.  Files may lie in
+    folders below ``path``, such as those of a live job's batches.
     """
-    return check_schema(spark.read.parquet(path), schema)
+    reader = spark.read.option("mergeSchema", True).option("recursiveFileLookup", True)
+    try:
+        return check_schema(reader.parquet(path), schema)
+    except PySparkException as exc:
+        if exc.getCondition() and exc.getCondition().startswith("CANNOT_MERGE_SCHEMA"):
+            raise SchemaMismatch(f"the files of {path} differ in their types") from exc
+        raise
 
 
 def land_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:

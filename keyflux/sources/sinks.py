@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
@@ -21,10 +22,17 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "ove
     df.select(F.col(column).cast("string")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
-def next_seq(spark: SparkSession, log_path: str | None) -> int:
-    """The position after the last record of a log (1 for a new log)."""
-    if log_path is None:
-        return 1
+def append_records(df: DataFrame, path: str) -> None:
+    """Append ``(seq, key, value)`` rows to a log, stamped with the time of writing."""
+    df.select("seq", F.current_timestamp().alias("ts"), "key", "value").write.mode("append").parquet(path)
+
+
+def next_seq(spark: SparkSession, *log_paths: str) -> int:
+    """The position after the last record of all given logs (1 if they are new)."""
+    return max((_next_seq(spark, path) for path in log_paths), default=1)
+
+
+def _next_seq(spark: SparkSession, log_path: str) -> int:
     where = urlparse(log_path)
     if where.scheme in ("", "file") and not os.path.exists(where.path):
         return 1
@@ -37,14 +45,16 @@ def next_seq(spark: SparkSession, log_path: str | None) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def append_log(df: DataFrame, path: str, seq: int | None = None) -> None:
+def append_log(df: DataFrame, path: str, seq: int | None = None, sharing: Sequence[str] = ()) -> None:
     """Append ``(key, value)`` rows to a log under one new position.
 
     All rows of one load share ``seq`` (the next free position when None), so
-    a later reader sees the load as a single step of the log.
+    a later reader sees the load as a single step of the log.  ``sharing`` names
+    the other logs of the same sequence; the new position is above theirs too,
+    so that what was joined with this log before stays as it was.
     """
     spark = df.sparkSession
-    pos = next_seq(spark, path) if seq is None else seq
+    pos = next_seq(spark, path, *sharing) if seq is None else seq
     out = df.select(
         F.lit(pos).cast("long").alias("seq"),
         F.current_timestamp().alias("ts"),

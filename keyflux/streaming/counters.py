@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from keyflux.functions import encode_long, fold_case
-from keyflux.streaming.sinks import BatchFolders, start_query
+from keyflux.functions import fold_case
+from keyflux.streaming.sinks import BatchFolders, TopicFolders, start_query
 
 
 def colour_counts(stream: DataFrame) -> DataFrame:
@@ -17,16 +17,11 @@ def colour_counts(stream: DataFrame) -> DataFrame:
     expiry, as the positions of a log never become reusable).  Null values
     are left out here and routed to quarantine by ``start_colour_counter``.
     """
-    recs = stream.select("seq", "value").dropDuplicates(["seq"])
-    return (recs.filter(F.col("value").isNotNull())
-                .groupBy(fold_case("value").alias("key"))
+    recs = stream.select("seq", "value").filter(F.col("value").isNotNull()).dropDuplicates(["seq"])
+    return (recs.groupBy(fold_case("value").alias("key"))
                 .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _to_topic(batch: DataFrame) -> DataFrame:
-    return batch.select("key", encode_long("n").alias("value"))
-
-
 def start_colour_counter(stream: DataFrame, counts_path: str, quarantine_path: str,
                          checkpoint: str, trigger: dict | None = None,
                          state_partitions: int | None = None):
@@ -38,7 +33,7 @@ def start_colour_counter(stream: DataFrame, counts_path: str, quarantine_path: s
     queries; each has its own checkpoint below ``checkpoint``.
     """
     counts = start_query(colour_counts(stream), "colour_counter", f"{checkpoint}/counts", "update",
-                         BatchFolders(counts_path, _to_topic), trigger, state_partitions)
+                         TopicFolders(counts_path), trigger, state_partitions)
     rejects = stream.filter(F.col("value").isNull()).select("seq", "ts")
     quarantine = start_query(rejects, "colour_rejects", f"{checkpoint}/quarantine", "append",
                              BatchFolders(quarantine_path), trigger, state_partitions)

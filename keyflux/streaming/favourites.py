@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflux.functions import encode_long
 from keyflux.operators import MALFORMED, VALID, parse_pairs
-from keyflux.streaming.sinks import BatchFolders, start_query
+from keyflux.streaming.sinks import BatchFolders, TopicFolders, start_query
 
 _STATE_SCHEMA = "colour string, seq long"
 _DELTA_SCHEMA = "key string, delta long"
@@ -91,16 +91,12 @@ def _malformed(stream: DataFrame) -> DataFrame:
     return parsed_choices(stream).filter(F.col("status") == MALFORMED).select("seq", "value")
 
 
-def _to_topic(batch: DataFrame) -> DataFrame:
-    return batch.select("key", encode_long("n").alias("value"))
-
-
 def start_favourite_counter(stream: DataFrame, counts_path: str, quarantine_path: str,
                             checkpoint: str, trigger: dict | None = None,
                             state_partitions: int | None = None):
     """Start the member counter (counts topic, update mode) and its quarantine."""
     counts = start_query(member_counts(_valid(stream)), "favourite_counter", f"{checkpoint}/counts",
-                         "update", BatchFolders(counts_path, _to_topic), trigger, state_partitions)
+                         "update", TopicFolders(counts_path), trigger, state_partitions)
     quarantine = start_query(_malformed(stream), "choice_rejects", f"{checkpoint}/quarantine", "append",
                              BatchFolders(quarantine_path), trigger, state_partitions)
     return counts, quarantine

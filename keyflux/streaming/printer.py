@@ -26,32 +26,25 @@ from keyflux.operators import current_table, lookup_current
 from keyflux.sources import read_log
 from keyflux.streaming.sinks import BatchFolders, start_query
 
-# The table is broadcast to the batch only below this many rows (checked per
-# batch); a larger table is joined by shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 class _EnrichBatch:
-    def __init__(self, spark: SparkSession, table_log: str, out: str, broadcast_max_rows: int):
+    def __init__(self, spark: SparkSession, table_log: str, out: str):
         self.spark, self.table_log = spark, table_log
         self.out = BatchFolders(out)
-        self.broadcast_max_rows = broadcast_max_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         table = current_table(read_log(self.spark, self.table_log)).select(
             "key", F.col("value").alias("name"))
         events = batch.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-        joined = lookup_current(events.select("seq", "key", "value"), table, "key", self.broadcast_max_rows)
+        joined = lookup_current(events.select("seq", "key", "value"), table, "key")
         self.out(joined.select("seq", "key", preference_sentence("name", "value").alias("value")), batch_id)
 
 
 def start_printer(stream: DataFrame, table_log: str, out_path: str, checkpoint: str,
-                  trigger: dict | None = None, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-                  state_partitions: int | None = None):
+                  trigger: dict | None = None, state_partitions: int | None = None):
     """Start the enrichment: sentences ``(seq, key, value)`` per batch."""
     spark = stream.sparkSession
     return start_query(stream, "favourite_colour_printer", checkpoint, "append",
-                       _EnrichBatch(spark, table_log, out_path, broadcast_max_rows), trigger, state_partitions)
+                       _EnrichBatch(spark, table_log, out_path), trigger, state_partitions)
 
 
 # -- stateful form -------------------------------------------------------------

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from keyflux.functions import encode_long
 from keyflux.operators import latest_by_key
 
 BATCH = "batch_id"
@@ -25,6 +26,15 @@ class BatchFolders:
         out.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
 
+class TopicFolders(BatchFolders):
+    """Writes a live counts topic: ``(key, n)`` become records with an 8-byte
+    count, the batch's number as position, and the time of writing."""
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch.select(F.lit(batch_id).cast("long").alias("seq"), F.current_timestamp().alias("ts"),
+                                      "key", encode_long("n").alias("value")), batch_id)
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Everything written by ``BatchFolders``, with the ``batch_id`` column."""
     return spark.read.parquet(path)

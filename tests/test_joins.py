@@ -48,11 +48,10 @@ def test_later_updates_revise_nothing_and_deletes_hide(spark):
     assert got == {0: None, 1: "Ann", 4: "Ann", 5: "Anne", 8: None, 10: "Ann B"}
 
 
-def test_lookup_current_with_checked_broadcast(spark):
+def test_lookup_current(spark):
     updates = keyed_log(spark, [(1, "u", "Ann"), (2, "v", "Vic"), (3, "v", None), (4, None, "x")])
     stream = keyed_log(spark, [(10, "u", "a"), (11, "v", "b"), (12, None, "c")])
     table = current_table(updates).withColumnRenamed("value", "name").drop("seq")
-    for bound in (None, 0, 10):
-        got = lookup_current(stream.select("seq", "key", "value"), table, "key", bound)
-        assert [(r.seq, r.name) for r in got.collect()] == [(10, "Ann")]
-    assert "BroadcastHashJoin" in plan_text(lookup_current(stream, table, "key", 10))
+    got = lookup_current(stream.select("seq", "key", "value"), table, "key")
+    assert [(r.seq, r.name) for r in got.collect()] == [(10, "Ann")]
+    assert "SinglePartition" not in plan_text(lookup_current(stream, table, "key"))

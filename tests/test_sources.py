@@ -15,7 +15,9 @@ def test_kafka_rows_decode_to_a_log(spark):
     rows = [("Night Warden".encode(), "Teal".encode(), "t", 0, 7, ts), (None, "Türkis".encode(), "t", 0, 8, ts)]
     raw = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     got = from_kafka(raw).collect()
-    assert [(r.seq, r.key, r.value) for r in got] == [(7, "Night Warden", "Teal"), (8, None, "Türkis")]
+    assert [(r.seq, r.key, r.value) for r in got] == [(7 << 16, "Night Warden", "Teal"), (8 << 16, None, "Türkis")]
+    several = raw.selectExpr("key", "value", "explode(array(0, 1, 2)) AS partition", "offset", "timestamp")
+    assert from_kafka(several).select("seq").distinct().count() == 6
 
 
 def test_counts_and_strings_encode_for_kafka(spark):

@@ -61,8 +61,10 @@ def test_roster_load_round_trips_through_the_table_log(spark, scratch):
     log_path = f"{scratch}/heroes"
     roster.run_roster_load(spark, path, log_path, f"{scratch}/quarantine")
     roster.run_roster_load(spark, path, log_path, f"{scratch}/quarantine2")
+    keyed_log(spark, [(7, "a", "Teal")]).write.parquet(f"{scratch}/events")
+    roster.run_roster_load(spark, path, log_path, f"{scratch}/quarantine3", sharing=[f"{scratch}/events"])
     log = spark.read.parquet(log_path)
-    assert sorted(r.seq for r in log.select("seq").distinct().collect()) == [1, 2]
+    assert sorted(r.seq for r in log.select("seq").distinct().collect()) == [1, 2, 8]
     assert bag(heroes(log)) == bag([("a", "Ann"), ("b", "Bo\r")])
     assert bag(spark.read.parquet(f"{scratch}/quarantine")) == bag(
         [("c", "malformed"), ("d:D1", "conflict"), ("d:D2", "conflict")])
@@ -85,4 +87,4 @@ def test_roster_drift_reports_each_kind_of_difference(spark):
     updates = keyed_log(spark, [(1, "a", "Ann"), (2, "b", "bo"), (3, "e", "Eve"), (4, "c", "Cy"), (5, "c", None)])
     assert bag(roster.drift(lines, updates)) == bag([
         ("b", "Bo", "bo", "renamed"), ("c", "Cy", None, "missing_in_table"),
-        ("e", None, "Eve", "missing_in_roster")])
+        ("e", None, "Eve", "missing_in_roster"), ("d", None, None, "conflict")])
