@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,25 @@ def test_statistics(docs):
         assert tuple(int(found[k][i]) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
 
 
+def test_lower_orders_are_distributions():
+    grams = np.unique(np.random.default_rng(1).integers(0, perplexity.LOWER_GRAMS, 5000))
+    table = perplexity.lower_table(grams, np.arange(len(grams)) % 7 + 1)
+    assert np.allclose(table.reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
+
+
+def test_loss_leaves_out_the_text_itself():
+    symbols, lower = bytes([1, 2, 3, 4, 5, 6, 7, 0]), np.full(perplexity.LOWER_GRAMS, 1 / 32)
+    grams, own = np.unique(perplexity._codes(symbols), return_counts=True)
+    taken, one = np.array([0.5, 0.6, 0.7]), np.ones(len(grams), int)
+    assert perplexity.Counts(grams, own, own, one).loss(symbols, taken, lower) == pytest.approx(np.log(32))
+    assert perplexity.Counts(grams, own + 1, own + 1, one).loss(symbols, taken, lower) < 1
+
+
+def test_stored_numbers_round_trip():
+    for values in ([], [5], [3, 1 << 40, 0, -7]):
+        assert perplexity._loaded(perplexity._stored(np.array(values, np.int64))).tolist() == values
+
+
 def test_perplexity_rejects_noise(spark):
     draw = random.Random(2)
     common = ["the", "old", "house", "stands", "near", "river", "and", "trees"]
