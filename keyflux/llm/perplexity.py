@@ -13,13 +13,13 @@ every task has them all.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ SYMBOL_BITS = 5
 LOWER_GRAMS = 1 << LOWER_ORDER * SYMBOL_BITS
 # Bytes of text in a block.
 BLOCK = 16_000_000
+# How hard symbols are compressed, from 1 to 22.
+PACKED = 9
 
 
 def _symbol(b: int) -> int:
@@ -108,14 +110,22 @@ class Counts:
 
 
 def _stored(values: np.ndarray) -> bytes:
-    """Whole numbers in few bytes, ascending ones in the fewest."""
-    steps = np.diff(values.astype(np.int64), prepend=0)
-    return zlib.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Whole numbers in few bytes, small ones in the fewest."""
+    return zstandard.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def _loaded(stored: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(stored), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+    planes = np.frombuffer(zstandard.decompress(stored), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def _stored_grams(grams: np.ndarray) -> bytes:
+    """N-grams in ascending order, as the steps between them."""
+    return _stored(np.diff(grams, prepend=0))
+
+
+def _loaded_grams(stored: bytes) -> np.ndarray:
+    return np.cumsum(_loaded(stored))
 
 
 def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,8 +135,8 @@ def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray
 
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of stored texts in ascending order, and how often each occurs."""
-    parts = [np.unique(_codes(b"".join(part)), return_counts=True) for part in chunks(map(zlib.decompress, texts))]
+    """The n-grams of texts in ascending order, and how often each occurs."""
+    parts = [np.unique(_codes(b"".join(part)), return_counts=True) for part in chunks(texts)]
     return _summed([g for g, _ in parts], [n for _, n in parts])[:2]
 
 
@@ -136,6 +146,19 @@ def _shards(grams: np.ndarray, n: int) -> list[np.ndarray]:
     return np.split(np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=n))[:-1])
 
 
+def _unpacked(packs: pa.Table) -> tuple[pa.Table, list[bytes]]:
+    """The documents of packs and their symbols, as ``measured`` packed them."""
+    docs = pa.concat_tables(pa.Table.from_struct_array(c.flatten()) for c in packs.column("docs").chunks)
+    texts, sizes = [], iter(docs.column("n_bytes").to_pylist())
+    for n, symbols in zip(packs.column("docs").combine_chunks().value_lengths().to_pylist(),
+                          packs.column("symbols").to_pylist(), strict=True):
+        data, at = zstandard.decompress(symbols), 0
+        for size in islice(sizes, n):
+            texts.append(data[at:at + size + 1])
+            at += size + 1
+    return docs, texts
+
+
 def _by_lang(langs: list[str], texts: list[bytes]) -> dict[str, list[bytes]]:
     found: dict[str, list[bytes]] = {}
     for lang, text in zip(langs, texts, strict=True):
@@ -146,17 +169,23 @@ def _by_lang(langs: list[str], texts: list[bytes]) -> dict[str, list[bytes]]:
 def _tally(held: pa.Table) -> pa.Table:
     """Add up the n-grams that blocks sent to a shard, and answer each block.
 
+    A block gets the times of its n-grams, and the times and followers of each
+    of their contexts once.
     The row without a block holds the shard's whole part of the model.
     """
     rows = held.to_pylist()
-    sent = [_loaded(r["grams"]) for r in rows]
+    sent = [_loaded_grams(r["grams"]) for r in rows]
     grams, times, at = _summed(sent, [_loaded(r["times"]) for r in rows])
     _, context, followers = np.unique(grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
-    counts = [times, np.bincount(context, times).astype(np.int64)[context], followers[context]]
+    by_context = [np.bincount(context, times).astype(np.int64), followers]
     ends = np.cumsum([len(g) for g in sent])[:-1]
-    answers = [{"block": r["block"], "lang": r["lang"], "shard": r["shard"], "grams": None,
-                "counts": [_stored(c[own]) for c in counts]} for r, own in zip(rows, np.split(at, ends), strict=True)]
-    answers.append(answers[0] | {"block": None, "grams": _stored(grams), "counts": [_stored(times)]})
+    answers = []
+    for r, own in zip(rows, np.split(at, ends), strict=True):
+        contexts = np.unique(context[own])
+        counts = [times[own], *(c[contexts] for c in by_context)]
+        answers.append({"block": r["block"], "lang": r["lang"], "shard": r["shard"], "grams": None,
+                        "counts": [_stored(c) for c in counts]})
+    answers.append(answers[0] | {"block": None, "grams": _stored_grams(grams), "counts": [_stored(times)]})
     return pa.Table.from_pylist(answers, pa.schema([
         ("block", pa.int64()), ("lang", pa.string()), ("shard", pa.int32()), ("grams", pa.binary()),
         ("counts", pa.list_(pa.binary()))]))
@@ -167,7 +196,7 @@ def _lower_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, grams, counts in zip(*[c.to_pylist() for c in batch.columns], strict=True):
             times = _loaded(counts[0])
-            found, n = np.unique(np.concatenate([_loaded(grams) % LOWER_GRAMS, -times[times < 5]]), return_counts=True)
+            found, n = np.unique(np.concatenate([_loaded_grams(grams) % LOWER_GRAMS, -times[times < 5]]), return_counts=True)
             yield pa.record_batch([pa.array([lang] * len(found)), pa.array(found), pa.array(n)], ["lang", "gram", "n"])
 
 
@@ -208,11 +237,15 @@ def text_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
     }
 
 
-STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_bytes long"
+DOCUMENT = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+            "n_repeat_words long, n_bytes long")
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """Statistics of ``docs`` (doc_id, lang, text), their symbols, and the block that each is in.
+    """Statistics of ``docs`` (doc_id, lang, text) and their symbols, in packs of about a megabyte.
+
+    A pack has its documents as an array of structs, their symbols compressed
+    together, with white space after each text, and the block that it is in.
 
     ``n_words`` and ``word_chars`` count words and the characters in them,
     ``n_symbols`` the characters ``# * $ % & | < >``, ``n_dup_lines`` lines with
@@ -225,16 +258,18 @@ def measured(docs: DataFrame) -> DataFrame:
             at = 0
             for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(2)), 1_000_000):
                 sizes = np.array([len(t) for t in texts])
-                columns = text_statistics(texts) | {
-                    "n_bytes": sizes, "symbols": pa.array([zlib.compress(t.translate(SYMBOLS) + b"\0", 1) for t in texts], pa.binary()),
-                    "block": first + (done + np.cumsum(sizes) - sizes) // BLOCK}
                 ids = batch.slice(at, len(texts))
-                at, done = at + len(texts), done + sizes.sum()
-                yield pa.record_batch([ids.column(0), ids.column(1), *map(pa.array, columns.values())],
-                                      ["doc_id", "lang", *columns])
+                columns = {"doc_id": ids.column(0), "lang": ids.column(1), **text_statistics(texts), "n_bytes": sizes}
+                rows = pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns.values()], list(columns))
+                symbols = b"".join(t.translate(SYMBOLS) + b"\0" for t in texts)
+                yield pa.record_batch(
+                    [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), rows),
+                     pa.array([zstandard.compress(symbols, PACKED)], pa.binary()), pa.array([first + done // BLOCK])],
+                    ["docs", "symbols", "block"])
+                at, done = at + len(texts), done + int(sizes.sum())
 
     return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(
-        measure, f"doc_id long, lang string, {STATISTICS}, symbols binary, block long")
+        measure, f"docs array<struct<{DOCUMENT}>>, symbols binary, block long")
 
 
 def rated(docs: DataFrame) -> DataFrame:
@@ -243,21 +278,21 @@ def rated(docs: DataFrame) -> DataFrame:
     A document is rated by what all the others hold, so that noise does not vouch for itself.
     """
     rows = cut_lineage(measured(docs))
-    n_shards = (rows.agg(F.sum("n_bytes")).first()[0] or 0) // BLOCK + 16
+    n_shards = (rows.select(F.explode("docs.n_bytes").alias("n")).agg(F.sum("n")).first()[0] or 0) // BLOCK + 16
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
-        for block, own in groupby(texts, lambda row: row[0]):
-            _, langs, symbols = zip(*own, strict=True)
-            for lang, part in _by_lang(langs, symbols).items():
+        packs = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+        for block, own in groupby(packs, lambda pack: pack.column("block")[0].as_py()):
+            docs, texts = _unpacked(pa.Table.from_batches(own))
+            for lang, part in _by_lang(docs.column("lang").to_pylist(), texts).items():
                 grams, times = _grams(part)
-                sent = [(i, _stored(grams[at]), _stored(times[at])) for i, at in enumerate(_shards(grams, n_shards)) if len(at)]
+                sent = [(i, _stored_grams(grams[at]), _stored(times[at])) for i, at in enumerate(_shards(grams, n_shards)) if len(at)]
                 shard, grams, times = zip(*sent, strict=True)
                 yield pa.record_batch(
                     [pa.array([block] * len(shard)), pa.array([lang] * len(shard)), pa.array(shard, pa.int32()),
                      pa.array(grams), pa.array(times)], ["block", "lang", "shard", "grams", "times"])
 
-    held = rows.select("block", "lang", "symbols").mapInArrow(
+    held = rows.mapInArrow(
         send, "block long, lang string, shard int, grams binary, times binary")
     answers = cut_lineage(held.groupBy("lang", "shard").applyInArrow(
         _tally, "block long, lang string, shard int, grams binary, counts array<binary>"))
@@ -271,21 +306,24 @@ def rated(docs: DataFrame) -> DataFrame:
         models[lang] = discounts([n.get(-k, 0) for k in (1, 2, 3, 4)]), lower_table(grams.index.to_numpy(), grams.to_numpy())
     shared = rows.sparkSession.sparkContext.broadcast(models)
 
-    def rate(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        langs, symbols = texts.column("lang").to_pylist(), texts.column("symbols").to_pylist()
-        counts = {}
-        for lang, part in _by_lang(langs, symbols).items():
+    def rate(packs: pa.Table, answers: pa.Table) -> pa.Table:
+        docs, texts = _unpacked(packs)
+        langs, counts = docs.column("lang").to_pylist(), {}
+        for lang, part in _by_lang(langs, texts).items():
             grams, _ = _grams(part)
             places, found = _shards(grams, n_shards), np.zeros((3, len(grams)), np.int64)
             for answer in answers.to_pylist():
                 if answer["lang"] == lang:
-                    found[:, places[answer["shard"]]] = [_loaded(c) for c in answer["counts"]]
+                    at = places[answer["shard"]]
+                    times, *by_context = map(_loaded, answer["counts"])
+                    _, context = np.unique(grams[at] >> SYMBOL_BITS, return_inverse=True)
+                    found[:, at] = [times, *(c[context] for c in by_context)]
             counts[lang] = Counts(grams, *found)
-        losses = [counts[lang].loss(zlib.decompress(text), *shared.value[lang]) for lang, text in zip(langs, symbols, strict=True)]
-        return texts.drop_columns(["symbols", "block"]).append_column("log_perplexity", pa.array(losses, pa.float64()))
+        losses = [counts[lang].loss(text, *shared.value[lang]) for lang, text in zip(langs, texts, strict=True)]
+        return docs.append_column("log_perplexity", pa.array(losses, pa.float64()))
 
     return rows.groupBy("block").cogroup(answers.where("block is not null").groupBy("block")).applyInArrow(
-        rate, f"doc_id long, lang string, {STATISTICS}, log_perplexity double")
+        rate, f"{DOCUMENT}, log_perplexity double")
 
 
 def judge(docs: DataFrame, below: float = 9.0, above: float = 5.0) -> DataFrame:
