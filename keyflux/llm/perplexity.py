@@ -340,11 +340,12 @@ def judge(docs: DataFrame, below: float = 9.0, above: float = 5.0) -> DataFrame:
     rows = cut_lineage(rated(docs))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
+    # Each language has one row, so both tables are small, and no language has to fit in one task.
     usual = rows.where(~failed).groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
     off = (F.col("log_perplexity") - F.col("middle")) / (1 + 30 / F.sqrt(F.col("n_bytes") + 1))
-    rows = rows.join(usual, "lang", "left").withColumn("off", off)
+    rows = rows.join(F.broadcast(usual), "lang", "left").withColumn("off", off)
     spread = rows.where(~failed).groupBy("lang").agg(F.percentile_approx(F.abs("off"), 0.5, 1000).alias("spread"))
-    rows = rows.join(spread, "lang", "left")
+    rows = rows.join(F.broadcast(spread), "lang", "left")
     inside = F.coalesce(F.col("off").between(-below * F.col("spread"), above * F.col("spread")), F.lit(True))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        (~F.col("base_failed") & inside).alias("kept"), "lang", "log_perplexity", "middle", "spread", "off")
