@@ -16,7 +16,7 @@ contiguous ranges ("slices") and partition by ``(key, slice)`` instead:
    finishes the job.  The big rows are shuffled once and never joined.
 
 Slice boundaries come from the data: ``slice_width`` reads the order
-column's range and count and aims at ``rows_per_slice`` rows per slice over
+column's spread and count and aims at ``rows_per_slice`` rows per slice over
 all keys together.
 
 Key columns must not be null (callers filter or replace null keys first); the
@@ -41,17 +41,20 @@ _CARRY = "_is_carry"
 def slice_width(df: DataFrame, order: str = "seq",
                 rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> int:
     """Width of the order ranges so that a slice holds about
-    ``rows_per_slice`` rows: ``ceil((max - min + 1) / ceil(count / rows_per_slice))``.
+    ``rows_per_slice`` rows.
 
-    Runs one small job over the order column and brings back three numbers.
+    The range is that of the middle 98 % of rows, so that a few far-off
+    positions don't widen the slices of all others.  Runs one small job over
+    the order column and brings back its count and two percentiles.
     """
     if rows_per_slice < 1:
         raise ValueError("rows_per_slice must be positive")
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    ends, n = df.agg(F.percentile_approx(order, [0.01, 0.99]), F.count(order)).first()
     if not n:
         return 1
+    lo, hi = ends
     slices = -(-n // rows_per_slice)
-    return max(1, -(-(int(hi) - int(lo) + 1) // slices))
+    return max(1, -(-(hi - lo + 1) * 100 // (98 * slices)))
 
 
 def slice_of(order: str, width: Column | int) -> Column:

@@ -53,22 +53,31 @@ def latest_updates(changelog: DataFrame, key: Sequence[str] | str, values: Seque
 
 def read_latest(spark: SparkSession, path: str, key: Sequence[str] | str,
                 values: Sequence[str]) -> DataFrame:
-    """The current table behind a changelog written by ``BatchFolders``."""
-    return latest_updates(read_batches(spark, path), key, values)
+    """The current table behind a changelog written by ``BatchFolders``.
+
+    A key whose latest update has null in the first of ``values`` was deleted
+    and is left out.
+    """
+    return latest_updates(read_batches(spark, path), key, values).filter(F.col(values[0]).isNotNull())
+
+
+# Keeps state on the executors' disks; the default store holds all of it on their heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int | None):
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+def _state_settings(spark: SparkSession, partitions: int | None):
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    old = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for key, value in old.items():
+            spark.conf.set(key, value)
 
 
 def start_query(df: DataFrame, name: str, checkpoint: str, mode: str,
@@ -76,6 +85,7 @@ def start_query(df: DataFrame, name: str, checkpoint: str, mode: str,
                 state_partitions: int | None = None):
     """Start ``df`` with a checkpoint and a ``foreachBatch`` writer.
 
+    State is kept in RocksDB, so it may outgrow the executors' memory.
     ``state_partitions`` sets how many partitions the query's state is kept
     in (its shuffle partitions).  A query takes the session's settings when
     it starts and records this number in its checkpoint on the first run, so
@@ -85,5 +95,5 @@ def start_query(df: DataFrame, name: str, checkpoint: str, mode: str,
     w = (df.writeStream.queryName(name).outputMode(mode)
            .option("checkpointLocation", checkpoint).foreachBatch(writer))
     w = w.trigger(**(trigger or {"availableNow": True}))
-    with _shuffle_partitions(df.sparkSession, state_partitions):
+    with _state_settings(df.sparkSession, state_partitions):
         return w.start()

@@ -50,6 +50,13 @@ def test_running_count_with_data_driven_width(spark):
     assert sorted((r.seq, r.key, r.n) for r in got.collect()) == expected
 
 
+def test_far_off_position_does_not_widen_slices(spark):
+    near = spark.range(100_000).withColumnRenamed("id", "seq")
+    far = near.unionByName(near.limit(1).selectExpr("1L << 61 AS seq"))
+    assert 900 <= slice_width(near, rows_per_slice=1000) <= 1100
+    assert 900 <= slice_width(far, rows_per_slice=1000) <= 1100
+
+
 @pytest.mark.parametrize("width", [1, 13, 10**9])
 def test_previous_value_matches_direct(spark, width):
     rows = _rows(4)

@@ -76,7 +76,7 @@ def test_live_hero_table_applies_deletes(spark, scratch):
     r = Rounds(spark, scratch, lambda s: [start_hero_table(s, f"{scratch}/t", f"{scratch}/cp")])
     r.feed(keyed_log(spark, [(1, "a", "A"), (2, "b", "B")]))
     r.feed(keyed_log(spark, [(3, "a", None), (4, "b", "B2")]))
-    table = read_latest(spark, f"{scratch}/t", "key", ["value"]).filter("value IS NOT NULL")
+    table = read_latest(spark, f"{scratch}/t", "key", ["value"])
     assert bag(table) == bag([("b", "B2")])
 
 
