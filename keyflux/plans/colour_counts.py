@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keyflux.functions import encode_long, fold_case, occurrence_line, utc_date
-from keyflux.operators import count_by_key, drop_copies, fold_values, key_by_value, running_total
+from keyflux.operators import count_by_key, drop_copies, fold_values, key_by_value, running_total, slice_width
 from keyflux.sources import append_records, read_log, table_path, write_lines, write_table
 
 LOG = "colour_events"
@@ -29,6 +29,8 @@ def changelog(log: DataFrame, width=None) -> DataFrame:
     ``keyflux.operators.ordering``), so a value with a large share of the log
     does not end up in one task.
     """
+    if width is None:
+        width = slice_width(log, "seq")  # from the log itself, before copies are shuffled out
     recs = drop_copies(_readable(log).select("seq", "value"))
     keyed = key_by_value(fold_values(recs)).select("seq", "key")
     return running_total(keyed, ["key"], "seq", out="n", width=width).select("seq", "key", "n")
