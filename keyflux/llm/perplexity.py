@@ -1,20 +1,22 @@
 """Quality rules: text statistics and bands of n-gram perplexity.
 
-A modified Kneser-Ney model of symbol n-grams is counted over the whole corpus,
-one for each language.  Documents whose perplexity lies outside the band of
-their language are rejected: above it is noise, below it endless repetition.
-
-The n-grams of the highest order grow in number with the corpus and are never
-in one place.  They are kept as sorted arrays, in shards by a hash of their
-context.  Documents are put into blocks; a block sends its n-grams to the shards
-and gets their counts back.  The n-grams of the lower orders are so few that
-every task has them all.
+A modified Kneser-Ney model of words is counted over the whole corpus, one for
+each language.  Words that no other text has are spelled out by a second model,
+of the characters of words.  Documents are rejected if their words come in an
+order that is too unlikely for their language, or if their spelling is outside
+its band: above it is noise, below it are signs that repeat without end.
+
+The n-grams grow in number with the corpus and are never in one place.  They are
+kept as sorted arrays, in shards by a hash of their context.  Documents are put
+into blocks; a block sends its n-grams of every order to the shards and gets
+their counts back.  From the highest order down, the shards of one order tell
+those of the next how many different units come before each shorter n-gram.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, islice
 
 import numpy as np
@@ -27,86 +29,122 @@ from pyspark.sql import functions as F
 from keyflux.llm.common import cut_lineage, read_table
 from keyflux.llm.hashing import Spans, chunks, joined, mix, word_hashes
 
-ORDER = 6
-LOWER_ORDER = 4
-SYMBOL_BITS = 5
-LOWER_GRAMS = 1 << LOWER_ORDER * SYMBOL_BITS
-# Bytes of text in a block.
-BLOCK = 16_000_000
-# How hard symbols are compressed, from 1 to 22.
+# The highest order of n-grams of each kind of unit.
+ORDERS = {"word": 3, "character": 5}
+# Bytes of text in a block, and for each shard.
+BLOCK = 8_000_000
+SHARD = 16_000_000
+# How hard texts are compressed, from 1 to 22.
 PACKED = 9
+# An n-gram is 32 bits of its context's hash, then 32 of its last unit's.
+UNIT_BITS = np.uint64(32)
+UNIT = np.uint64((1 << 32) - 1)
+# Of a context's hash, the upper 32 bits tell contexts apart and the lower 16 choose the shard.
+CONTEXT = ~np.uint64(0xFFFF0000)
+SPACES = [9, 10, 11, 12, 13, 32]
+# Scripts without spaces between words: Thai to Myanmar, Khmer, and the East Asian ones.
+UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA4D0, 0xF900, 0xFB00, 0x20000, 0x40000])
+CHARACTERS = 0x110000
 
+SIGNS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
-def _symbol(b: int) -> int:
-    """White space, 26 letters, digits, two kinds of signs, and bytes of other letters."""
-    c = chr(b)
-    if b >= 128:
-        return 30 + b % 2
-    if c.isalpha():
-        return ord(c.lower()) - 96
-    return 27 if c.isdigit() else 0 if c.isspace() else 28 if c in ".,;:!?'\"-()" else 29
 
+def _ngrams(units: np.ndarray, before: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each unit and the hash of its context, for every order from 1.
+
+    ``before`` says how many units of the same text or word come before each.
+    """
+    context, found = np.zeros(len(units), np.uint64), []
+    for k in range(order):
+        if k:
+            earlier = np.where(before >= k, np.roll(units, k), np.uint64(0))
+            context = mix(context + mix(earlier + np.uint64(k))) & CONTEXT
+        found.append((context & ~UNIT | units >> UNIT_BITS, context))
+    return found
 
-SYMBOLS = bytes(map(_symbol, range(256)))
-SIGNS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in ascending order, a place of each, and for every given key which one it is."""
+    by_key = np.argsort(keys)
+    found = keys[by_key]
+    new = np.append(True, found[1:] != found[:-1])[:len(keys)]
+    which = np.empty(len(keys), np.int64)
+    which[by_key] = np.cumsum(new) - 1
+    return found[new], by_key[new], which
 
-def _codes(symbols: bytes) -> np.ndarray:
-    """The number of the n-gram that ends at each symbol; white space comes before the first."""
-    padded = np.frombuffer(bytes(ORDER - 1) + symbols, np.uint8)
-    code = np.zeros(len(symbols), np.int32)
-    for k in range(ORDER):
-        code = code << SYMBOL_BITS | padded[k:k + len(symbols)]
-    return code
+
+class Sequences:
+    """The words of texts, and the characters of all different words.
+
+    In scripts without spaces every character is a word.  ``of`` has the text of
+    each word and the word of each character, ``ngrams`` what ``_ngrams`` finds;
+    ``word`` says for each word which spelling is its own, and ``spelled`` where
+    spellings start.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        decoded = [t.decode("utf-8", "replace") + "\n" for t in texts]
+        points = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
+        begins = np.cumsum([0, *map(len, decoded)])
+        space = np.isin(points, SPACES)
+        alone = np.searchsorted(UNSPACED, points, "right") % 2 == 1
+        new = ~space & (np.append(True, space[:-1]) | alone | np.append(False, alone[:-1]))
+        starts = np.flatnonzero(new)
+        ends = np.flatnonzero(~space & np.append(new[1:] | space[1:], True)) + 1
+        values = mix(points.astype(np.uint64) + np.uint64(1))
+        words = Spans(values).hash(starts, ends)
+        text = np.searchsorted(begins, starts, "right") - 1
+        before = np.arange(len(starts)) - np.searchsorted(starts, begins)[text]
+
+        _, first, self.word = _groups(words)
+        sizes = ends[first] - starts[first] + 1
+        self.spelled = np.cumsum(sizes) - sizes
+        inside = np.arange(sizes.sum()) - np.repeat(self.spelled, sizes)
+        letters = values[np.minimum(np.repeat(starts[first], sizes) + inside, len(values) - 1)]
+        letters[self.spelled + sizes - 1] = 0  # the end of the word
+        self.sizes = np.bincount(text, ends - starts + 1, len(texts))
+        self.of = {"word": text, "character": np.repeat(np.arange(len(first)), sizes)}
+        self.ngrams = {"word": _ngrams(words, before, ORDERS["word"]),
+                       "character": _ngrams(letters, inside, ORDERS["character"])}
 
 
 def discounts(n: list[int]) -> np.ndarray:
-    """What is taken off counts of 1, 2, and 3 or more, if ``n`` n-grams occur 1, 2, 3 and 4 times."""
+    """What is taken off counts of 0, 1, 2, and 3 or more, if ``n`` n-grams occur 1, 2, 3 and 4 times."""
     n = [max(1, k) for k in n]
     y = n[0] / (n[0] + 2 * n[1])
-    return np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, 0.9)
+    return np.append(0, np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, 0.9))
 
 
-def lower_table(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The probability of the last symbol of every possible n-gram of the lower orders.
+def log_chances(ngrams: list[np.ndarray], text: np.ndarray, counts: list[np.ndarray], taken: list[np.ndarray],
+                unseen: np.ndarray | float) -> np.ndarray:
+    """The log probability of each unit by the counts of all texts, or words, but its own.
 
-    ``counts`` says how many different symbols come before each n-gram of ``codes``.
+    For every order from 1, ``ngrams`` has the n-gram that ends at each unit and
+    ``counts`` five numbers for it: how often it occurs, how often its context
+    does, and how many n-grams with this context occur once, twice and more.
+    Below the highest order, an n-gram occurs as often as there are different
+    units before it.  ``unseen`` is the log probability where no order knows more.
     """
-    size, levels = 1 << SYMBOL_BITS, [(codes, counts)]
-    for order in range(LOWER_ORDER - 1, 0, -1):
-        levels.insert(0, np.unique(levels[0][0] % size ** order, return_counts=True))
-    table = np.full(1, 1 / size)
-    for order, (codes, counts) in enumerate(levels):
-        taken = discounts([np.count_nonzero(counts == k) for k in (1, 2, 3, 4)])[np.minimum(counts, 3) - 1]
-        contexts = size ** order
-        total = np.bincount(codes // size, counts, contexts)
-        backoff = np.where(total > 0, np.bincount(codes // size, taken, contexts) / np.maximum(total, 1), 1)
-        table = np.repeat(backoff, size) * np.tile(table, contexts * size // len(table))
-        table[codes] += (counts - taken) / total[codes // size]
-    return table.astype(np.float32)
-
-
-@dataclass(frozen=True)
-class Counts:
-    """N-grams in ascending order, how often each occurs, and how often and before how many symbols its context does."""
-
-    grams: np.ndarray
-    times: np.ndarray
-    context_times: np.ndarray
-    followers: np.ndarray
-
-    def loss(self, symbols: bytes, taken: np.ndarray, lower: np.ndarray) -> float:
-        """The mean negative log probability of a symbol, by the counts of all other texts."""
-        grams, own = np.unique(_codes(symbols), return_counts=True)
-        at = np.searchsorted(self.grams, grams)
-        _, context = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
-        times = self.times[at] - own
-        total = self.context_times[at] - np.bincount(context, own)[context]
-        off = np.where(times > 0, taken[np.clip(times, 1, 3) - 1], 0)
-        backoff = np.minimum(1, self.followers[at] * taken[-1] / np.maximum(total, 1))
-        backoff = np.where(total > 0, backoff, 1)
-        p = (times - off) / np.maximum(total, 1) * (total > 0) + backoff * lower[grams % LOWER_GRAMS]
-        return float(-np.log(np.minimum(p, 1)) @ own / own.sum())
+    own_text, adds = mix(text.astype(np.uint64) + np.uint64(1)), np.ones(len(text))
+    seen, left = np.zeros(len(text)), np.ones(len(text))
+    for grams, (times, total, *followers), off in zip(reversed(ngrams), reversed(counts), reversed(taken), strict=True):
+        # In ascending order, the n-grams of one text and context follow each other.
+        found, first, which = _groups(mix(grams >> UNIT_BITS ^ own_text) & ~UNIT | grams & UNIT)
+        _, context = _contexts(found)
+        own = np.bincount(which, adds)
+        others = np.maximum(0, times[first] - own).astype(np.int64)
+        off_others = off[np.minimum(others, 3)]
+        less = np.bincount(context, off[np.minimum(times[first], 3)] - off_others)
+        total, context = total - np.bincount(context, own)[context][which], context[which]
+        known = total > 0
+        total = np.maximum(total, 1)
+        seen += left * known * (others - off_others)[which] / total
+        left *= np.where(known, (off[1:] @ followers - less[context]) / total, 1)
+        # Only this text has these n-grams, so the next shorter ones owe it one unit before them.
+        adds = np.zeros(len(text))
+        adds[first[others == 0]] = 1
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(seen), np.log(np.maximum(left, 1e-12)) + unseen)
 
 
 def _stored(values: np.ndarray) -> bytes:
@@ -121,83 +159,135 @@ def _loaded(stored: bytes) -> np.ndarray:
 
 def _stored_grams(grams: np.ndarray) -> bytes:
     """N-grams in ascending order, as the steps between them."""
-    return _stored(np.diff(grams, prepend=0))
+    return _stored(np.diff(grams, prepend=np.uint64(0)))
 
 
 def _loaded_grams(stored: bytes) -> np.ndarray:
-    return np.cumsum(_loaded(stored))
+    return np.cumsum(_loaded(stored).view(np.uint64))
 
 
-def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys in ascending order, their summed times, and where each given key is."""
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(at, np.concatenate(times)).astype(np.int64), at
+def _contexts(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of n-grams in ascending order, the first with each context, and the number of each one's context."""
+    new = np.diff(grams >> UNIT_BITS, prepend=~grams[:1] >> UNIT_BITS) != 0
+    return np.flatnonzero(new), np.cumsum(new) - 1
 
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of texts in ascending order, and how often each occurs."""
-    parts = [np.unique(_codes(b"".join(part)), return_counts=True) for part in chunks(texts)]
-    return _summed([g for g, _ in parts], [n for _, n in parts])[:2]
+def _shards(grams: np.ndarray, context: np.ndarray, order: int, n: int) -> list[np.ndarray]:
+    """Where the n-grams of each of ``n`` shards are; those with one context are in one shard, but single units are spread."""
+    shard = ((mix(grams) if order == 1 else context & np.uint64(0xFFFF)) % np.uint64(n)).astype(np.int64)
+    return np.split(np.argsort(shard.astype(np.uint16), kind="stable"), np.cumsum(np.bincount(shard, minlength=n))[:-1])
 
 
-def _shards(grams: np.ndarray, n: int) -> list[np.ndarray]:
-    """Where the n-grams of each of ``n`` shards are; those with one context are in one shard."""
-    shard = (mix((grams >> SYMBOL_BITS).astype(np.uint64)) % np.uint64(n)).astype(np.int64)
-    return np.split(np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=n))[:-1])
+def _n_shards(kind: str, n: int) -> int:
+    """Characters have far fewer n-grams than words."""
+    return n if kind == "word" else n // 16 + 1
+
+
+class Block:
+    """The n-grams of texts of one language, and which of them end at each unit.
+
+    ``grams`` has, by kind and order, all n-grams in ascending order and the unit
+    where each is found first; ``which`` the number of the n-gram at each unit.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        self.found, self.grams, self.which = Sequences(texts), {}, {}
+        for kind, ngrams in self.found.ngrams.items():
+            for order, (grams, _) in enumerate(ngrams, 1):
+                found, first, self.which[kind, order] = _groups(grams)
+                self.grams[kind, order] = found, first
+
+    def shards(self, n: int) -> Iterator[tuple[str, int, int, np.ndarray]]:
+        """Kind, order and shard, and which n-grams are there."""
+        for (kind, order), (grams, first) in self.grams.items():
+            context = self.found.ngrams[kind][order - 1][1][first]
+            for shard, at in enumerate(_shards(grams, context, order, _n_shards(kind, n))):
+                if len(at):
+                    yield kind, order, shard, at
 
 
 def _unpacked(packs: pa.Table) -> tuple[pa.Table, list[bytes]]:
-    """The documents of packs and their symbols, as ``measured`` packed them."""
+    """The documents of packs and their texts, as ``measured`` packed them."""
     docs = pa.concat_tables(pa.Table.from_struct_array(c.flatten()) for c in packs.column("docs").chunks)
     texts, sizes = [], iter(docs.column("n_bytes").to_pylist())
-    for n, symbols in zip(packs.column("docs").combine_chunks().value_lengths().to_pylist(),
-                          packs.column("symbols").to_pylist(), strict=True):
-        data, at = zstandard.decompress(symbols), 0
+    for n, packed in zip(packs.column("docs").combine_chunks().value_lengths().to_pylist(),
+                         packs.column("texts").to_pylist(), strict=True):
+        data, at = zstandard.decompress(packed), 0
         for size in islice(sizes, n):
-            texts.append(data[at:at + size + 1])
-            at += size + 1
+            texts.append(data[at:at + size])
+            at += size
     return docs, texts
 
 
-def _by_lang(langs: list[str], texts: list[bytes]) -> dict[str, list[bytes]]:
-    found: dict[str, list[bytes]] = {}
-    for lang, text in zip(langs, texts, strict=True):
-        found.setdefault(lang, []).append(text)
+def _by_lang(langs: list[str]) -> dict[str, list[int]]:
+    found: dict[str, list[int]] = {}
+    for i, lang in enumerate(langs):
+        found.setdefault(lang, []).append(i)
     return found
 
 
-def _tally(held: pa.Table) -> pa.Table:
-    """Add up the n-grams that blocks sent to a shard, and answer each block.
+SENT = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("kind", pa.string()), ("ngram_order", pa.int32()),
+                  ("shard", pa.int32()), ("grams", pa.binary()), ("times", pa.binary()), ("shorter", pa.binary())])
+SENT_COLUMNS = "block long, lang string, kind string, ngram_order int, shard int, grams binary, times binary, shorter binary"
+TALLIED = pa.schema([*SENT, ("counts", pa.list_(pa.binary())), ("sums", pa.list_(pa.int64()))])
+TALLIED_COLUMNS = f"{SENT_COLUMNS}, counts array<binary>, sums array<long>"
+
 
-    A block gets the times of its n-grams, and the times and followers of each
-    of their contexts once.
-    The row without a block holds the shard's whole part of the model.
+def _requests(block: Block, number: int, lang: str, n_shards: int) -> list[dict]:
+    """What a block sends to the shards; lower orders get their times from the order above."""
+    rows = []
+    for kind, order, shard, at in block.shards(n_shards):
+        grams, first = (x[at] for x in block.grams[kind, order])
+        shorter = block.found.ngrams[kind][max(0, order - 2)][1][first[_contexts(grams)[0]]]
+        times = _stored(np.bincount(block.which[kind, order])[at]) if order == ORDERS[kind] else None
+        rows.append({"block": number, "lang": lang, "kind": kind, "ngram_order": order, "shard": shard,
+                     "grams": _stored_grams(grams), "times": times, "shorter": _stored(shorter)})
+    return rows
+
+
+def _tally(held: pa.Table, n_shards: int) -> pa.Table:
+    """Add up the n-grams that a shard was sent, answer each block, and tell the shards of the next lower order.
+
+    A block gets the times of its n-grams, and once for each of their contexts
+    its times and how many n-grams with it occur once, twice and more.  The row
+    with ``sums`` has how many n-grams occur once to four times, and the sums of
+    the numbers for contexts.
     """
     rows = held.to_pylist()
     sent = [_loaded_grams(r["grams"]) for r in rows]
-    grams, times, at = _summed(sent, [_loaded(r["times"]) for r in rows])
-    _, context, followers = np.unique(grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
-    by_context = [np.bincount(context, times).astype(np.int64), followers]
-    ends = np.cumsum([len(g) for g in sent])[:-1]
-    answers = []
-    for r, own in zip(rows, np.split(at, ends), strict=True):
-        contexts = np.unique(context[own])
-        counts = [times[own], *(c[contexts] for c in by_context)]
-        answers.append({"block": r["block"], "lang": r["lang"], "shard": r["shard"], "grams": None,
-                        "counts": [_stored(c) for c in counts]})
-    answers.append(answers[0] | {"block": None, "grams": _stored_grams(grams), "counts": [_stored(times)]})
-    return pa.Table.from_pylist(answers, pa.schema([
-        ("block", pa.int64()), ("lang", pa.string()), ("shard", pa.int32()), ("grams", pa.binary()),
-        ("counts", pa.list_(pa.binary()))]))
-
-
-def _lower_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lower n-grams with the number of symbols before them; -k stands for the n-grams that occur k times."""
-    for batch in batches:
-        for lang, grams, counts in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            times = _loaded(counts[0])
-            found, n = np.unique(np.concatenate([_loaded_grams(grams) % LOWER_GRAMS, -times[times < 5]]), return_counts=True)
-            yield pa.record_batch([pa.array([lang] * len(found)), pa.array(found), pa.array(n)], ["lang", "gram", "n"])
+    grams, _, at = _groups(np.concatenate(sent))
+    given = [_loaded(r["times"]) if r["times"] else np.zeros(len(g), np.int64) for r, g in zip(rows, sent, strict=True)]
+    times = np.bincount(at, np.concatenate(given)).astype(np.int64)
+    found, context = _contexts(grams)
+    by_context = [np.bincount(context, x, len(found)).astype(np.int64) for x in (times, times == 1, times == 2, times > 2)]
+    shorter, answers = np.zeros(len(found), np.uint64), []
+    key = {k: rows[0][k] for k in ("lang", "kind", "ngram_order", "shard")}
+    for r, own in zip(rows, np.split(at, np.cumsum([len(g) for g in sent])[:-1]), strict=True):
+        if r["block"] is not None:
+            contexts = context[own[_contexts(grams[own])[0]]]
+            shorter[contexts] = _loaded(r["shorter"]).view(np.uint64)
+            answers.append(key | {"block": r["block"], "counts": [_stored(c) for c in (times[own], *(c[contexts] for c in by_context))]})
+    answers.append(key | {"sums": [*(int((times == k).sum()) for k in (1, 2, 3, 4)), *(int(c.sum()) for c in by_context)]})
+    if (order := key["ngram_order"] - 1):
+        lower, first, which = _groups(shorter[context] & ~UNIT | grams & UNIT)
+        before = np.bincount(which)
+        for shard, to in enumerate(_shards(lower, shorter[context[first]], order, _n_shards(key["kind"], n_shards))):
+            if len(to):
+                answers.append(key | {"ngram_order": order, "shard": shard, "grams": _stored_grams(lower[to]), "times": _stored(before[to])})
+    return pa.Table.from_pylist(answers, TALLIED)
+
+
+def _losses(block: Block, n: int, counts: dict[tuple[str, int], np.ndarray], taken: dict[tuple[str, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean negative log probability of a character in each of ``n`` texts: as part of its word's, and as spelled."""
+    found = block.found
+
+    def of(kind: str, unseen: np.ndarray | float) -> np.ndarray:
+        keys = [(kind, order) for order in range(1, ORDERS[kind] + 1)]
+        return log_chances([grams for grams, _ in found.ngrams[kind]], found.of[kind],
+                           [counts[k][:, block.which[k]] for k in keys], [taken[k] for k in keys], unseen)
+
+    spelled = np.add.reduceat(of("character", -np.log(CHARACTERS)), found.spelled)[found.word]
+    return tuple(-np.bincount(found.of["word"], x, n) / np.maximum(found.sizes, 1) for x in (of("word", spelled), spelled))
 
 
 def text_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -242,10 +332,10 @@ DOCUMENT = ("doc_id long, lang string, n_words long, word_chars long, n_symbols
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """Statistics of ``docs`` (doc_id, lang, text) and their symbols, in packs of about a megabyte.
+    """Statistics of ``docs`` (doc_id, lang, text) and the texts, in packs of about a megabyte.
 
-    A pack has its documents as an array of structs, their symbols compressed
-    together, with white space after each text, and the block that it is in.
+    A pack has its documents as an array of structs, their texts compressed
+    together, and the block that it is in.
 
     ``n_words`` and ``word_chars`` count words and the characters in them,
     ``n_symbols`` the characters ``# * $ % & | < >``, ``n_dup_lines`` lines with
@@ -261,94 +351,102 @@ def measured(docs: DataFrame) -> DataFrame:
                 ids = batch.slice(at, len(texts))
                 columns = {"doc_id": ids.column(0), "lang": ids.column(1), **text_statistics(texts), "n_bytes": sizes}
                 rows = pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns.values()], list(columns))
-                symbols = b"".join(t.translate(SYMBOLS) + b"\0" for t in texts)
                 yield pa.record_batch(
                     [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), rows),
-                     pa.array([zstandard.compress(symbols, PACKED)], pa.binary()), pa.array([first + done // BLOCK])],
-                    ["docs", "symbols", "block"])
+                     pa.array([zstandard.compress(b"".join(texts), PACKED)], pa.binary()), pa.array([first + done // BLOCK])],
+                    ["docs", "texts", "block"])
                 at, done = at + len(texts), done + int(sizes.sum())
 
     return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(
-        measure, f"docs array<struct<{DOCUMENT}>>, symbols binary, block long")
+        measure, f"docs array<struct<{DOCUMENT}>>, texts binary, block long")
 
 
 def rated(docs: DataFrame) -> DataFrame:
-    """The statistics of ``measured`` and ``log_perplexity``, the mean negative log probability of a symbol.
+    """The statistics of ``measured``, ``log_perplexity`` and ``log_spelling``.
+
+    These are mean negative log probabilities of a character: as part of a word
+    after the words before it, and as part of a word that stands alone.
 
     A document is rated by what all the others hold, so that noise does not vouch for itself.
     """
     rows = cut_lineage(measured(docs))
-    n_shards = (rows.select(F.explode("docs.n_bytes").alias("n")).agg(F.sum("n")).first()[0] or 0) // BLOCK + 16
+    n_shards = (rows.select(F.explode("docs.n_bytes").alias("n")).agg(F.sum("n")).first()[0] or 0) // SHARD + 16
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packs = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
         for block, own in groupby(packs, lambda pack: pack.column("block")[0].as_py()):
             docs, texts = _unpacked(pa.Table.from_batches(own))
-            for lang, part in _by_lang(docs.column("lang").to_pylist(), texts).items():
-                grams, times = _grams(part)
-                sent = [(i, _stored_grams(grams[at]), _stored(times[at])) for i, at in enumerate(_shards(grams, n_shards)) if len(at)]
-                shard, grams, times = zip(*sent, strict=True)
-                yield pa.record_batch(
-                    [pa.array([block] * len(shard)), pa.array([lang] * len(shard)), pa.array(shard, pa.int32()),
-                     pa.array(grams), pa.array(times)], ["block", "lang", "shard", "grams", "times"])
-
-    held = rows.mapInArrow(
-        send, "block long, lang string, shard int, grams binary, times binary")
-    answers = cut_lineage(held.groupBy("lang", "shard").applyInArrow(
-        _tally, "block long, lang string, shard int, grams binary, counts array<binary>"))
-    # At most LOWER_GRAMS + 4 rows for each language.
-    lower = answers.where("block is null").select("lang", "grams", "counts").mapInArrow(
-        _lower_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    models = {}
-    for lang, own in lower.sort_values("gram").groupby("lang"):
-        n = own.set_index("gram")["n"]
-        grams = n[n.index >= 0]
-        models[lang] = discounts([n.get(-k, 0) for k in (1, 2, 3, 4)]), lower_table(grams.index.to_numpy(), grams.to_numpy())
-    shared = rows.sparkSession.sparkContext.broadcast(models)
+            for lang, which in _by_lang(docs.column("lang").to_pylist()).items():
+                yield from pa.Table.from_pylist(_requests(Block([texts[i] for i in which]), block, lang, n_shards), SENT).to_batches()
+
+    sent = cut_lineage(rows.mapInArrow(send, SENT_COLUMNS))
+    tallied: list[DataFrame] = []
+    for step in range(max(ORDERS.values())):
+        now = reduce(lambda a, b: a | b, [(F.col("kind") == kind) & (F.col("ngram_order") == n - step) for kind, n in ORDERS.items()])
+        held = sent.where(now)
+        if tallied:
+            held = held.unionByName(tallied[-1].where("grams is not null").select(*sent.columns))
+        tallied.append(cut_lineage(held.groupBy("lang", "kind", "ngram_order", "shard").applyInArrow(
+            lambda table: _tally(table, n_shards), TALLIED_COLUMNS)))
+    answers = reduce(DataFrame.unionByName, tallied)
+    # One row for each language, kind and order.
+    sums = answers.where("sums is not null").groupBy("lang", "kind", "ngram_order").agg(
+        F.array(*[F.sum(F.col("sums")[i]) for i in range(8)]).alias("sums")).collect()
+    shared = rows.sparkSession.sparkContext.broadcast({(r[0], r[1], r[2]): r[3] for r in sums})
 
     def rate(packs: pa.Table, answers: pa.Table) -> pa.Table:
         docs, texts = _unpacked(packs)
-        langs, counts = docs.column("lang").to_pylist(), {}
-        for lang, part in _by_lang(langs, texts).items():
-            grams, _ = _grams(part)
-            places, found = _shards(grams, n_shards), np.zeros((3, len(grams)), np.int64)
-            for answer in answers.to_pylist():
-                if answer["lang"] == lang:
-                    at = places[answer["shard"]]
-                    times, *by_context = map(_loaded, answer["counts"])
-                    _, context = np.unique(grams[at] >> SYMBOL_BITS, return_inverse=True)
-                    found[:, at] = [times, *(c[context] for c in by_context)]
-            counts[lang] = Counts(grams, *found)
-        losses = [counts[lang].loss(text, *shared.value[lang]) for lang, text in zip(langs, texts, strict=True)]
-        return docs.append_column("log_perplexity", pa.array(losses, pa.float64()))
-
-    return rows.groupBy("block").cogroup(answers.where("block is not null").groupBy("block")).applyInArrow(
-        rate, f"{DOCUMENT}, log_perplexity double")
+        losses = np.zeros((2, len(texts)))
+        places = {key: i for i, key in enumerate(zip(*(answers.column(c).to_pylist() for c in ("lang", "kind", "ngram_order", "shard")), strict=True))}
+        for lang, which in _by_lang(docs.column("lang").to_pylist()).items():
+            block, counts = Block([texts[i] for i in which]), {}
+            for kind, order, shard, at in block.shards(n_shards):
+                times, *by_context = map(_loaded, answers.column("counts")[places[lang, kind, order, shard]].as_py())
+                _, context = _contexts(block.grams[kind, order][0][at])
+                if order == 1:  # all shards have the one empty context
+                    by_context = [np.array([n]) for n in shared.value[lang, kind, 1][4:]]
+                own = counts.setdefault((kind, order), np.zeros((5, len(block.grams[kind, order][0])), np.int64))
+                own[:, at] = [times, *(c[context] for c in by_context)]
+            taken = {key: discounts(shared.value[lang, *key][:4]) for key in counts}
+            if counts:
+                losses[:, which] = _losses(block, len(which), counts, taken)
+        return docs.append_column("log_perplexity", pa.array(losses[0])).append_column("log_spelling", pa.array(losses[1]))
+
+    return rows.groupBy("block").cogroup(answers.where("block is not null").select(
+        "block", "lang", "kind", "ngram_order", "shard", "counts").groupBy("block")).applyInArrow(
+        rate, f"{DOCUMENT}, log_perplexity double, log_spelling double")
 
 
 def judge(docs: DataFrame, below: float = 9.0, above: float = 5.0) -> DataFrame:
     """Apply the quality rules to ``docs`` (doc_id, lang, text).
 
     A document fails the base rules with fewer than 20 words or with more than
-    30 % of its words in repeated runs.  The others are kept if their perplexity
+    30 % of its words in repeated runs.  The others are kept if their spelling
     lies in the band of their language: at most ``below`` times the usual
     deviation under the median and ``above`` times over it, where short texts
-    are allowed to deviate more.  A null language is one of its own; a null text
-    has no words and fails.
+    are allowed to deviate more.  Their perplexity has the same upper bound but
+    no lower one: others that quote a text make its words easy to foretell, which
+    says nothing against it.  A null language is one of its own; a null text has
+    no words and fails.
     """
     docs = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     rows = cut_lineage(rated(docs))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
+    median = lambda of, name: F.percentile_approx(of, 0.5, 1000).alias(name)
     # Each language has one row, so both tables are small, and no language has to fit in one task.
-    usual = rows.where(~failed).groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
-    off = (F.col("log_perplexity") - F.col("middle")) / (1 + 30 / F.sqrt(F.col("n_bytes") + 1))
-    rows = rows.join(F.broadcast(usual), "lang", "left").withColumn("off", off)
-    spread = rows.where(~failed).groupBy("lang").agg(F.percentile_approx(F.abs("off"), 0.5, 1000).alias("spread"))
+    usual = rows.where(~failed).groupBy("lang").agg(median("log_perplexity", "middle"), median("log_spelling", "spelling_middle"))
+    allowed = 1 + 30 / F.sqrt(F.col("n_bytes") + 1)
+    rows = rows.join(F.broadcast(usual), "lang", "left").withColumns({
+        "off": (F.col("log_perplexity") - F.col("middle")) / allowed,
+        "spelling_off": (F.col("log_spelling") - F.col("spelling_middle")) / allowed})
+    spread = rows.where(~failed).groupBy("lang").agg(median(F.abs("off"), "spread"), median(F.abs("spelling_off"), "spelling_spread"))
     rows = rows.join(F.broadcast(spread), "lang", "left")
-    inside = F.coalesce(F.col("off").between(-below * F.col("spread"), above * F.col("spread")), F.lit(True))
+    inside = (F.col("off") <= above * F.col("spread")) & F.col("spelling_off").between(
+        -below * F.col("spelling_spread"), above * F.col("spelling_spread"))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                       (~F.col("base_failed") & inside).alias("kept"), "lang", "log_perplexity", "middle", "spread", "off")
+                       (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "lang", "log_perplexity", "middle",
+                       "spread", "off", "log_spelling", "spelling_middle", "spelling_spread", "spelling_off")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,18 +147,15 @@ def test_statistics(docs):
         assert tuple(int(found[k][i]) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
 
 
-def test_lower_orders_are_distributions():
-    grams = np.unique(np.random.default_rng(1).integers(0, perplexity.LOWER_GRAMS, 5000))
-    table = perplexity.lower_table(grams, np.arange(len(grams)) % 7 + 1)
-    assert np.allclose(table.reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
-
-
-def test_loss_leaves_out_the_text_itself():
-    symbols, lower = bytes([1, 2, 3, 4, 5, 6, 7, 0]), np.full(perplexity.LOWER_GRAMS, 1 / 32)
-    grams, own = np.unique(perplexity._codes(symbols), return_counts=True)
-    taken, one = np.array([0.5, 0.6, 0.7]), np.ones(len(grams), int)
-    assert perplexity.Counts(grams, own, own, one).loss(symbols, taken, lower) == pytest.approx(np.log(32))
-    assert perplexity.Counts(grams, own + 1, own + 1, one).loss(symbols, taken, lower) < 1
+def test_chances_are_distributions_without_the_text_itself():
+    grams, text = np.arange(1, 5, dtype=np.uint64), np.arange(4)
+    taken = [perplexity.discounts([4, 2, 1, 1])]
+    # Others have four units 1, 2, 3 and 6 times; each text adds one of its own, which moves it to the next count.
+    counts = np.array([[2, 3, 4, 7], [13] * 4, [0, 1, 1, 1], [2, 0, 1, 1], [2, 3, 2, 2]])
+    chances = np.exp(perplexity.log_chances([grams], text, [counts], taken, -np.log(4)))
+    assert chances.sum() == pytest.approx(1)
+    alone = [np.array([[1], [1], [1], [0], [0]])]
+    assert perplexity.log_chances([grams[:1]], text[:1], alone, taken, -3.0) == pytest.approx(-3)
 
 
 def test_stored_numbers_round_trip():
@@ -175,6 +172,31 @@ def test_perplexity_rejects_noise(spark):
     assert not judged.set_index("doc_id")["kept"][999] and judged["kept"].sum() >= 195
 
 
+def sentences(draw, n, words):
+    """Invented prose: each word is followed by one of two others."""
+    at, found = draw.randrange(len(words)), []
+    for _ in range(n):
+        found.append(words[at])
+        at = (2 * at + draw.randint(0, 1)) % len(words)
+    return found
+
+
+def kept_of(spark, texts):
+    rows = [(i, t, "x") for i, t in enumerate(texts)]
+    judged = perplexity.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).toPandas()
+    return judged.set_index("doc_id")["kept"].sort_index().tolist()
+
+
+def test_perplexity_rejects_words_in_a_wrong_order(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abdeiklmnorstu", k=draw.randint(3, 8))) for _ in range(150)]
+    prose = [sentences(draw, 150, words) for _ in range(200)]
+    # Corrupted on purpose for the test: the same words, shuffled.
+    shuffled = [" ".join(draw.sample(p, len(p))) for p in prose[:3]]
+    kept = kept_of(spark, [" ".join(p) for p in prose] + shuffled)
+    assert sum(kept[:200]) >= 195 and not any(kept[200:])
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     found = language.document_languages(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
