@@ -27,6 +27,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 UNSEEN = set("head title script style template noscript svg iframe object select option textarea button".split())
 # Elements that end where the next one of the same kind starts.
 SELF_ENDING = set("p li dt dd tr td th option".split())
+# What can stand in a head.  Anything else ends it, as </head> may be left out.
+HEAD = set("html head title base link meta noframes noscript script style template".split())
 
 
 @dataclass
@@ -53,7 +55,12 @@ class Blocks(HTMLParser):
         self.close()
         self.blocks = [b for b in self.blocks if b.text]
 
+    def end_head(self) -> None:
+        self.open = self.open[:next((i for i, (tag, _, _) in enumerate(self.open) if tag == "head"), None)]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.fresh = True
             if tag in SELF_ENDING:
@@ -80,6 +87,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if any(tag in UNSEEN for tag, _, _ in self.open):
             return
         if self.fresh:

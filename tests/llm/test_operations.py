@@ -236,6 +236,12 @@ def test_main_text_of_unseen_layouts():
     assert model.main_text("<article><p>a &amp;\n b<br>c<script>x</script><p>d</article>") == "a & b c\nd"
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<body>", "", "<noscript>unseen<body>", "</head><body>"])
+def test_pages_may_leave_out_the_end_of_the_head(start):
+    page = f"<html><head><meta charset=utf-8><title>unseen</title><style>unseen</style>{start}The article.<p>More."
+    assert [b.text for b in html_text.Blocks(page).blocks] == ["The article.", "More."]
+
+
 def test_empty_tables(nothing):
     assert suffix_dedup.without_repeats(nothing).count() == 0
     assert window_dedup.remove_repeated_windows(nothing).count() == 0
