@@ -190,12 +190,14 @@ class Block:
     where each is found first; ``which`` the number of the n-gram at each unit.
     """
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], below: int | None = None):
+        """All orders, or only the one that is ``below`` the highest of each kind by so much."""
         self.found, self.grams, self.which = Sequences(texts), {}, {}
         for kind, ngrams in self.found.ngrams.items():
             for order, (grams, _) in enumerate(ngrams, 1):
-                found, first, self.which[kind, order] = _groups(grams)
-                self.grams[kind, order] = found, first
+                if below in (None, ORDERS[kind] - order):
+                    found, first, self.which[kind, order] = _groups(grams)
+                    self.grams[kind, order] = found, first
 
     def shards(self, n: int) -> Iterator[tuple[str, int, int, np.ndarray]]:
         """Kind, order and shard, and which n-grams are there."""
@@ -372,20 +374,23 @@ def rated(docs: DataFrame) -> DataFrame:
     rows = cut_lineage(measured(docs))
     n_shards = (rows.select(F.explode("docs.n_bytes").alias("n")).agg(F.sum("n")).first()[0] or 0) // SHARD + 16
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packs = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
-        for block, own in groupby(packs, lambda pack: pack.column("block")[0].as_py()):
-            docs, texts = _unpacked(pa.Table.from_batches(own))
-            for lang, which in _by_lang(docs.column("lang").to_pylist()).items():
-                yield from pa.Table.from_pylist(_requests(Block([texts[i] for i in which]), block, lang, n_shards), SENT).to_batches()
+    def sent(below: int) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            packs = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+            for block, own in groupby(packs, lambda pack: pack.column("block")[0].as_py()):
+                docs, texts = _unpacked(pa.Table.from_batches(own))
+                for lang, which in _by_lang(docs.column("lang").to_pylist()).items():
+                    requests = _requests(Block([texts[i] for i in which], below), block, lang, n_shards)
+                    yield from pa.Table.from_pylist(requests, SENT).to_batches()
+
+        return rows.mapInArrow(send, SENT_COLUMNS)
 
-    sent = cut_lineage(rows.mapInArrow(send, SENT_COLUMNS))
     tallied: list[DataFrame] = []
-    for step in range(max(ORDERS.values())):
-        now = reduce(lambda a, b: a | b, [(F.col("kind") == kind) & (F.col("ngram_order") == n - step) for kind, n in ORDERS.items()])
-        held = sent.where(now)
+    for below in range(max(ORDERS.values())):
+        # Reading the texts again for each order takes less than storing all n-grams.
+        held = sent(below)
         if tallied:
-            held = held.unionByName(tallied[-1].where("grams is not null").select(*sent.columns))
+            held = held.unionByName(tallied[-1].where("grams is not null").select(*held.columns))
         tallied.append(cut_lineage(held.groupBy("lang", "kind", "ngram_order", "shard").applyInArrow(
             lambda table: _tally(table, n_shards), TALLIED_COLUMNS)))
     answers = reduce(DataFrame.unionByName, tallied)

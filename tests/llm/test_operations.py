@@ -189,7 +189,8 @@ def kept_of(spark, texts):
 
 def test_perplexity_rejects_words_in_a_wrong_order(spark):
     draw = random.Random(3)
-    words = ["".join(draw.choices("abdeiklmnorstu", k=draw.randint(3, 8))) for _ in range(150)]
+    # All words begin and end alike, so a few characters around a space don't show their order.
+    words = ["pre" + "".join(draw.choices("abdeiklmnorstu", k=draw.randint(3, 8))) + "ingly" for _ in range(150)]
     prose = [sentences(draw, 150, words) for _ in range(200)]
     # Corrupted on purpose for the test: the same words, shuffled.
     shuffled = [" ".join(draw.sample(p, len(p))) for p in prose[:3]]
@@ -197,6 +198,17 @@ def test_perplexity_rejects_words_in_a_wrong_order(spark):
     assert sum(kept[:200]) >= 195 and not any(kept[200:])
 
 
+def test_perplexity_tells_letters_of_all_scripts_and_cases_apart(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("абвгдежз", k=draw.randint(3, 8))) for _ in range(150)]
+    prose = [" ".join(sentences(draw, 150, words)) for _ in range(200)]
+    # Corrupted on purpose for the test: other letters, whose last bytes are odd and even in the same places, and capitals.
+    other = str.maketrans("абвгдежз", "ийклмноп")
+    noise = [p.translate(other) for p in prose[:3]] + [p.upper() for p in prose[3:5]]
+    kept = kept_of(spark, prose + noise)
+    assert sum(kept[:200]) >= 195 and not any(kept[200:])
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     found = language.document_languages(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
