@@ -3,91 +3,153 @@
 Only terms in enough documents of a language count.  They are found by iceberg
 prefix refinement: documents are first counted for short byte prefixes of their
 terms, and only prefixes in enough documents are extended, level by level, until
-complete terms remain.  The long tail of rare terms falls away on the first
-levels and never reaches the counts of whole terms.
+complete terms remain.  Rare terms fall away with their prefixes, before their
+occurrences in each source are counted.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflux.llm.common import cut_lineage, read_table
+from keyflux.llm.common import read_table, stored
 
 # Letters A to Z in lower case; all other bytes below 128 but a to z separate terms.
 TERM_BYTES = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
-SCALE = 1_000_000_000
-TALLIES = "lang string, source string, level int, term binary, documents long, times long"
+TALLIES = "lang string, level int, term binary, documents long, sources array<string>, times array<int>"
+COMPARED = "lang string, source string, part string, item string, value long"
 
 
 def _tally(levels: tuple[int, ...], most: int):
-    """Count documents and occurrences of terms, and documents of their prefixes, over many texts at once."""
-    def rows(counts: dict[tuple, list[Counter]]) -> pa.RecordBatch:
-        columns: list[list] = [[] for _ in range(6)]
-        for (lang, source, level), (documents, times) in counts.items():
-            columns[3] += documents
-            columns[4] += documents.values()
-            columns[5] += [times[t] for t in documents]
-            for column, value in zip(columns, (lang, source, level)):
-                column += [value] * len(documents)
-        types = [pa.string(), pa.string(), pa.int32(), pa.binary(), pa.int64(), pa.int64()]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in TALLIES.split(", ")])
+    """Count documents of terms and of their prefixes, and occurrences by source, over many texts at once.
+
+    Counts are passed on when the texts had ``most`` different terms in all.
+    """
+    def batch(lang: str, level: int, counts: Counter, sources: pa.Array, times: pa.Array) -> pa.RecordBatch:
+        same = [pa.array([value] * len(counts), kind) for value, kind in ((lang, pa.string()), (level, pa.int32()))]
+        counted = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
+        return pa.record_batch([*same, *counted, sources, times], [c.split()[0] for c in TALLIES.split(", ")])
+
+    def rows(langs: dict) -> Iterator[pa.RecordBatch]:
+        for lang, (documents, prefixes, sources) in langs.items():
+            numbers = {term: n for n, term in enumerate(documents)}
+            which = np.concatenate([np.fromiter(map(numbers.__getitem__, c), np.int64, len(c)) for c in sources.values()])
+            times = np.concatenate([np.fromiter(c.values(), np.int32, len(c)) for c in sources.values()])
+            names = np.repeat(np.arange(len(sources)), [len(c) for c in sources.values()])
+            order = np.argsort(which, kind="stable")
+            offsets = pa.array(np.append(0, np.cumsum(np.bincount(which))), pa.int32())
+            yield batch(lang, 0, documents, pa.ListArray.from_arrays(offsets, pa.array(list(sources)).take(pa.array(names[order]))),
+                        pa.ListArray.from_arrays(offsets, pa.array(times[order])))
+            for level, counts in prefixes.items():
+                yield batch(lang, level, counts, pa.nulls(len(counts), pa.list_(pa.string())), pa.nulls(len(counts), pa.list_(pa.int32())))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple, list[Counter]] = {}
+        langs: dict = {}
         held = 0
-        for batch in batches:
-            for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                times = Counter(text.as_buffer().to_pybytes().translate(TERM_BYTES).split())
-                whole = counts.setdefault((lang, source, 0), [Counter(), Counter()])
-                held -= len(whole[0])
-                whole[0].update(times.keys())
-                whole[1].update(times)
-                held += len(whole[0])
-                for level in levels:
-                    counts.setdefault((lang, None, level), [Counter(), Counter()])[0].update({t[:level] for t in times})
+        for texts in batches:
+            for lang, source, text in zip(texts.column(0).to_pylist(), texts.column(1).to_pylist(), texts.column(2)):
+                terms = text.as_buffer().to_pybytes().translate(TERM_BYTES).split()
+                if not terms:
+                    continue
+                documents, prefixes, sources = langs.setdefault(
+                    lang, (Counter(), {level: Counter() for level in levels}, defaultdict(Counter)))
+                different = set(terms)
+                documents.update(different)
+                sources[source].update(terms)
+                for level, counts in prefixes.items():
+                    counts.update({t[:level] for t in different})
+                held += len(different)
                 if held > most:
-                    yield rows(counts)
-                    counts, held = {}, 0
-        yield rows(counts)
+                    yield from rows(langs)
+                    langs, held = {}, 0
+        yield from rows(langs)
     return tally
 
 
 def frequent_terms(tallies: DataFrame, least: int, levels: tuple[int, ...]) -> DataFrame:
-    """(lang, term) of the terms in at least ``least`` documents of a language."""
+    """The terms in at least ``least`` documents of a language: (lang, term, used), with occurrences by source in ``used``."""
+    tallies = tallies.withColumnRenamed("term", "whole")
+    prefix = lambda level: F.substring("whole", 1, level).alias("prefix")
     kept = None
-    for level, shorter in zip((*levels, 0), (0, *levels)):
+    for level, shorter in zip(levels, (0, *levels)):
         counted = tallies.where(F.col("level") == level)
         if kept is not None:
-            counted = counted.withColumn("prefix", F.substring("term", 1, shorter)).join(
-                kept.withColumnRenamed("term", "prefix"), ["lang", "prefix"], "left_semi")
-        kept = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(
-            F.col("documents") >= least).select("lang", "term")
-    return kept
-
-
-def _share(times: str | int) -> Column:
-    """A term's share of the ``total`` occurrences of ``terms`` terms, smoothed by one, in billionths."""
-    return F.expr(f"1 + cast({SCALE} as decimal(10)) * cast({times} + 1 as decimal(20)) div cast(total + terms as decimal(20))")
-
-
-def _distance(p: str, q: str) -> Column:
-    return F.expr(f"({p} - {q}) * ({p} - {q}) div {q}")
-
-
-def audit_sources(docs: DataFrame, least: int = 3, top: int = 200, levels: tuple[int, ...] = (2, 4, 8, 16)) -> DataFrame:
+            counted = counted.select("*", prefix(shorter)).join(kept, ["lang", "prefix"], "left_semi").drop("prefix")
+        kept = counted.groupBy("lang", F.col("whole").alias("prefix")).agg(F.sum("documents").alias("documents")).where(
+            F.col("documents") >= least).select("lang", "prefix")
+    counted = tallies.where("level = 0").select("*", prefix(levels[-1])).join(kept, ["lang", "prefix"], "left_semi")
+    # Grouping by the prefix too keeps the rows where the join has put them.
+    by_source = counted.select("lang", "prefix", "whole", "documents", F.posexplode(F.arrays_zip("sources", "times"))).groupBy(
+        "lang", "prefix", "whole", F.col("col.sources").alias("source")).agg(
+        F.sum("col.times").alias("times"), F.sum(F.when(F.col("pos") == 0, F.col("documents"))).alias("documents"))
+    terms = by_source.groupBy("lang", "prefix", "whole").agg(
+        F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "times")).alias("used"))
+    return terms.where(F.col("documents") >= least).select("lang", F.col("whole").alias("term"), "used")
+
+
+def shares(times: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """One plus each smoothed share of the totals, in whole billionths, by long division so that nothing overflows."""
+    rest, share = times + 1, np.zeros_like(times)
+    for _ in range(3):
+        digit, rest = np.divmod(rest * 1000, totals)
+        share = share * 1000 + digit
+    return share + 1
+
+
+def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // q
+
+
+def _compare(part: str):
+    """Distances of sources from each other, summed over many terms, or those of single terms from the language."""
+    def rows(lang: str, names: list[str], source: np.ndarray, items: pa.Array, item: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        same = [pa.array([value] * len(source), pa.string()) for value in (lang, part)]
+        named = [pa.array(names, pa.string()).take(pa.array(source)), items.take(pa.array(item))]
+        return pa.record_batch([same[0], named[0], same[1], named[1], pa.array(values[source, item])],
+                               [c.split()[0] for c in COMPARED.split(", ")])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch["lang"].to_pylist()
+            for lang in dict.fromkeys(langs):
+                terms = batch.filter(pa.array([own == lang for own in langs]))
+                names, totals, kept = terms["sources"][0].as_py(), np.array(terms["totals"][0].as_py()), terms["terms"][0].as_py()
+                whole = totals.sum() - (len(names) - 1) * kept
+                step = max(1, 500_000 // len(names))
+                for block in (terms.slice(begin, step) for begin in range(0, terms.num_rows, step)):
+                    used = block["used"]
+                    entries = used.flatten()
+                    times = np.zeros((len(used), len(names)), np.int64)
+                    source = pc.index_in(pc.struct_field(entries, "source"), pa.array(names)).to_numpy()
+                    times[np.repeat(np.arange(len(used)), pc.list_value_length(used)), source] = pc.struct_field(entries, "times")
+                    p = shares(times, totals)
+                    if part == "pair":
+                        sums = np.array([distance(p[:, [s]], p).sum(0) for s in range(len(names))])
+                        source, item = np.nonzero(~np.eye(len(names), dtype=bool))
+                        yield rows(lang, names, source, pa.array(names), item, sums)
+                    else:
+                        q = shares(times.sum(1, keepdims=True), whole)
+                        item, source = np.nonzero((times > 0) & (p > q))
+                        yield rows(lang, names, source, block["term"].cast(pa.string()), item, distance(p, q).T)
+    return compare
+
+
+def audit_sources(docs: DataFrame, least: int = 3, top: int = 200, levels: tuple[int, ...] = (4, 8)) -> DataFrame:
     """How far each source of a language diverges from the others, and by which terms.
 
     ``docs`` has text, lang and source; null counts as an empty string.  Terms are
     runs of ASCII letters and non-ASCII characters, with A to Z in lower case; a
-    language keeps those in at least ``least`` of its rows.  ``p`` is one plus a
-    term's smoothed share of a source's kept terms, in whole billionths.  Returns
-    lang, source, part, item, value and rank:
+    language keeps those in at least ``least`` of its rows.  ``levels`` are the
+    lengths of the prefixes in bytes.  ``p`` is one plus a term's smoothed share of
+    a source's kept terms, in whole billionths.  Returns lang, source, part, item,
+    value and rank:
 
     * part ``pair``: for each other source of the language, the sum over all kept
       terms of (p - q)^2 / q, rounded down for each term, with q from the other
@@ -97,58 +159,27 @@ def audit_sources(docs: DataFrame, least: int = 3, top: int = 200, levels: tuple
 
     Ranks start at 1, by descending value, then by the bytes of the item.
     """
-    blank = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    docs = docs.select(*blank)
-    tallies = cut_lineage(docs.mapInArrow(_tally(levels, 400_000), TALLIES))
-    kept = frequent_terms(tallies, least, levels)
-    counts = cut_lineage(tallies.where("level = 0").join(kept, ["lang", "term"], "left_semi").groupBy(
-        "lang", "source", "term").agg(F.sum("times").alias("times")))
-
-    by_lang = cut_lineage(counts.groupBy("lang", "term").agg(F.sum("times").alias("times")))
-    langs = by_lang.groupBy("lang").agg(F.sum("times").alias("total"), F.count("*").alias("terms"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("times").alias("total"))
-    sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(
-        langs.select("lang", "terms"), "lang", "left").fillna(0, ["total", "terms"])
-    # What a source gives to each term that it doesn't have.
-    sources = cut_lineage(sources.withColumn("absent", F.when(F.col("terms") > 0, _share(0)).otherwise(1)))
-
-    own = counts.join(sources, ["lang", "source"]).select("lang", "source", "term", "times", "absent", _share("times").alias("p"))
-    whole = by_lang.join(langs, "lang").select("lang", "term", _share("times").alias("q"))
-    typical = own.join(whole, ["lang", "term"]).where("p > q").select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), _distance("p", "q").alias("value"))
-
-    ranked = Window.partitionBy("lang", "source", "part").orderBy(F.col("value").desc(), "item")
-    terms = typical.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= top)
-    pairs = _pairs(own, sources).withColumn("rank", F.row_number().over(ranked))
-    return pairs.unionByName(terms)
-
-
-def _pairs(own: DataFrame, sources: DataFrame) -> DataFrame:
-    """The distance of each source from every other one of its language.
-
-    Most terms are absent from most sources.  So the sum starts as if all terms
-    were absent from both, and is corrected for the terms that one of them has,
-    and again for those that both have.
-    """
-    other = sources.select("lang", F.col("source").alias("item"), F.col("absent").alias("other_absent"))
-    base = sources.join(other, "lang").where("source != item").select(
-        "lang", "source", "item", (F.col("terms") * _distance("absent", "other_absent")).alias("part_value"))
-
-    # Terms with the same count have the same share, and are corrected together.
-    alike = cut_lineage(own.groupBy("lang", "source", "absent", "p").agg(F.count("*").alias("terms")))
-    single = alike.join(other, "lang").where("source != item")
-    as_p = single.select("lang", "source", "item", (F.col("terms") * (
-        _distance("p", "other_absent") - _distance("absent", "other_absent"))).alias("part_value"))
-    as_q = single.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), (F.col("terms") * (
-        _distance("other_absent", "p") - _distance("other_absent", "absent"))).alias("part_value"))
-
-    theirs = own.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("absent").alias("other_absent"))
-    both = own.join(theirs, ["lang", "term"]).where("source != item").select("lang", "source", "item", (
-        _distance("p", "q") - _distance("p", "other_absent") - _distance("absent", "q")
-        + _distance("absent", "other_absent")).alias("part_value"))
-    parts = base.unionByName(as_p).unionByName(as_q).unionByName(both)
-    return parts.groupBy("lang", "source", "item").agg(F.sum("part_value").alias("value")).select(
-        "lang", "source", F.lit("pair").alias("part"), "item", "value")
+    docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    tallies = stored(docs.mapInArrow(_tally(levels, 2_000_000), TALLIES))
+    terms = stored(frequent_terms(tallies, least, levels))
+
+    # Smoothing adds one to each kept term, so totals grow by their number.
+    kept = terms.groupBy("lang").agg(F.count("*").alias("terms"))
+    used = terms.select("lang", F.inline("used")).groupBy("lang", "source").agg(F.sum("times").alias("total"))
+    sources = stored(docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(kept, "lang", "left").select(
+        "lang", "source", F.coalesce("terms", F.lit(0)).alias("terms"), (F.coalesce("total", F.lit(0)) + F.col("terms")).alias("total")))
+    listed = stored(sources.where("terms > 0").groupBy("lang", "terms").agg(
+        F.sort_array(F.collect_list(F.struct("source", "total"))).alias("all")).select(
+        "lang", "terms", F.col("all.source").alias("sources"), F.col("all.total").alias("totals")))
+
+    terms = terms.join(listed, "lang")
+    pairs = terms.mapInArrow(_compare("pair"), COMPARED).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    silent = sources.where("terms = 0").select("lang", "source")
+    silent = silent.join(silent.select("lang", F.col("source").alias("item")), "lang").where("source != item").select(
+        "lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value"))
+    ranked = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.col("value").desc(), "item"))
+    typical = terms.mapInArrow(_compare("term"), COMPARED).withColumn("rank", ranked).where(F.col("rank") <= top)
+    return pairs.unionByName(silent).withColumn("rank", ranked).unionByName(typical)
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
