@@ -9,6 +9,7 @@ occurrences in each source are counted.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -27,49 +28,61 @@ TALLIES = "lang string, level int, term binary, documents long, sources array<st
 COMPARED = "lang string, source string, part string, item string, value long"
 
 
-def _tally(levels: tuple[int, ...], most: int):
-    """Count documents of terms and of their prefixes, and occurrences by source, over many texts at once.
+class Tally:
+    """Terms of many texts of one language: in how many texts each is, and how often it occurs in each source."""
+
+    def __init__(self) -> None:
+        self.numbers: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)
+        self.sources: defaultdict[str, int] = defaultdict(itertools.count().__next__)
+        self.texts: list[tuple[int, np.ndarray, np.ndarray]] = []
+
+    def add(self, source: str, terms: list[bytes]) -> None:
+        times = Counter(terms)
+        self.texts.append((self.sources[source], np.fromiter(map(self.numbers.__getitem__, times), np.int64, len(times)),
+                           np.fromiter(times.values(), np.int32, len(times))))
+
+    def rows(self, lang: str, levels: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+        sources, terms, times = zip(*self.texts)
+        sizes, term, times = [len(t) for t in terms], np.concatenate(terms), np.concatenate(times)
+        key = term * len(self.sources) + np.repeat(sources, sizes)
+        order = np.argsort(key)
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        used, source = np.divmod(key[order][first], len(self.sources))
+        offsets = pa.array(np.append(0, np.cumsum(np.bincount(used))), pa.int32())
+        yield self._batch(lang, 0, list(self.numbers), np.bincount(term),
+                          pa.ListArray.from_arrays(offsets, pa.array(list(self.sources)).take(pa.array(source))),
+                          pa.ListArray.from_arrays(offsets, pa.array(np.add.reduceat(times[order], first), pa.int32())))
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        for level in levels:
+            prefixes: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)
+            prefix = np.array([prefixes[t[:level]] for t in self.numbers])
+            pairs = np.sort(text * len(prefixes) + prefix[term])
+            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+            nothing = [pa.nulls(len(prefixes), pa.list_(kind)) for kind in (pa.string(), pa.int32())]
+            yield self._batch(lang, level, list(prefixes), np.bincount(pairs % len(prefixes)), *nothing)
+
+    def _batch(self, lang: str, level: int, terms: list[bytes], documents: np.ndarray, sources: pa.Array, times: pa.Array) -> pa.RecordBatch:
+        same = [pa.array([value] * len(terms), kind) for value, kind in ((lang, pa.string()), (level, pa.int32()))]
+        return pa.record_batch([*same, pa.array(terms, pa.binary()), pa.array(documents), sources, times],
+                               [c.split()[0] for c in TALLIES.split(", ")])
 
-    Counts are passed on when the texts had ``most`` different terms in all.
-    """
-    def batch(lang: str, level: int, counts: Counter, sources: pa.Array, times: pa.Array) -> pa.RecordBatch:
-        same = [pa.array([value] * len(counts), kind) for value, kind in ((lang, pa.string()), (level, pa.int32()))]
-        counted = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-        return pa.record_batch([*same, *counted, sources, times], [c.split()[0] for c in TALLIES.split(", ")])
-
-    def rows(langs: dict) -> Iterator[pa.RecordBatch]:
-        for lang, (documents, prefixes, sources) in langs.items():
-            numbers = {term: n for n, term in enumerate(documents)}
-            which = np.concatenate([np.fromiter(map(numbers.__getitem__, c), np.int64, len(c)) for c in sources.values()])
-            times = np.concatenate([np.fromiter(c.values(), np.int32, len(c)) for c in sources.values()])
-            names = np.repeat(np.arange(len(sources)), [len(c) for c in sources.values()])
-            order = np.argsort(which, kind="stable")
-            offsets = pa.array(np.append(0, np.cumsum(np.bincount(which))), pa.int32())
-            yield batch(lang, 0, documents, pa.ListArray.from_arrays(offsets, pa.array(list(sources)).take(pa.array(names[order]))),
-                        pa.ListArray.from_arrays(offsets, pa.array(times[order])))
-            for level, counts in prefixes.items():
-                yield batch(lang, level, counts, pa.nulls(len(counts), pa.list_(pa.string())), pa.nulls(len(counts), pa.list_(pa.int32())))
 
+def _tally(levels: tuple[int, ...], most: int):
+    """Tallies of terms and of their prefixes; they are passed on when the texts had ``most`` different terms in all."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs: dict = {}
+        langs: defaultdict[str, Tally] = defaultdict(Tally)
         held = 0
         for texts in batches:
             for lang, source, text in zip(texts.column(0).to_pylist(), texts.column(1).to_pylist(), texts.column(2)):
                 terms = text.as_buffer().to_pybytes().translate(TERM_BYTES).split()
-                if not terms:
-                    continue
-                documents, prefixes, sources = langs.setdefault(
-                    lang, (Counter(), {level: Counter() for level in levels}, defaultdict(Counter)))
-                different = set(terms)
-                documents.update(different)
-                sources[source].update(terms)
-                for level, counts in prefixes.items():
-                    counts.update({t[:level] for t in different})
-                held += len(different)
+                if terms:
+                    langs[lang].add(source, terms)
+                    held += len(langs[lang].texts[-1][1])
                 if held > most:
-                    yield from rows(langs)
-                    langs, held = {}, 0
-        yield from rows(langs)
+                    yield from itertools.chain(*(tally.rows(lang, levels) for lang, tally in langs.items()))
+                    langs.clear()
+                    held = 0
+        yield from itertools.chain(*(tally.rows(lang, levels) for lang, tally in langs.items()))
     return tally
 
 
