@@ -2,6 +2,7 @@
 
     python -m keyflux <job> --data DIR --out DIR [--master local[8]]
     python -m keyflux live <job> --inbox DIR --out DIR --checkpoint DIR [--table-log DIR]
+                               [--servers HOST:PORT] [--topic NAME]
                                [--trigger-seconds 5] [--max-files N] [--master local[8]]
 
 Replay jobs write their outputs (counts topic, quarantine, staging, report
@@ -39,37 +40,45 @@ LIVE = ["colour_counter", "favourite_colour_counter", "latest_choice", "choice_p
 
 
 def start_live(spark, job: str, inbox: str, out: str, checkpoint: str, trigger: dict,
-               table_log: str | None = None, max_files: int | None = None) -> list:
-    """Start one live job over the log folder ``inbox``; returns its queries.
-    ``max_files`` bounds how many new files one micro-batch takes."""
+               table_log: str | None = None, max_files: int | None = None,
+               servers: str | None = None, topic: str | None = None) -> list:
+    """Start one live job; returns its queries.
+
+    It follows the log folder ``inbox``, of which one micro-batch takes up to
+    ``max_files`` new files.  With ``servers``, ``inbox`` and ``table_log`` name
+    topics instead.  Counts and sentences go to ``topic`` if it is given.
+    """
     from keyflux import streaming
-    from keyflux.sources import COUNT_TOPIC_SCHEMA, LOG_SCHEMA
-    from keyflux.sources import stream_log as follow
+    from keyflux.sources import COUNT_TOPIC_SCHEMA, LOG_SCHEMA, stream_log
+    from keyflux.sources.kafka import read_topic, topic_writer
+
+    def follow(name, schema=LOG_SCHEMA):
+        return read_topic(spark, servers, name, binary=schema is COUNT_TOPIC_SCHEMA) if servers else stream_log(spark, name, schema, max_files)
+
+    def published(folder):
+        return topic_writer(servers, topic) if topic else f"{out}/{folder}"
 
-    def stream_log(spark, path, schema=LOG_SCHEMA):
-        return follow(spark, path, schema, max_files_per_trigger=max_files)
+    if topic and not servers:
+        raise ValueError("a topic needs the addresses of its servers")
     if job == "colour_counter":
-        return list(streaming.start_colour_counter(stream_log(spark, inbox), f"{out}/counts_topic",
-                                                   f"{out}/quarantine", checkpoint, trigger))
+        return list(streaming.start_colour_counter(follow(inbox), published("counts_topic"), f"{out}/quarantine", checkpoint, trigger))
     if job == "favourite_colour_counter":
-        return list(streaming.start_favourite_counter(stream_log(spark, inbox), f"{out}/counts_topic",
-                                                      f"{out}/quarantine", checkpoint, trigger))
+        return list(streaming.start_favourite_counter(follow(inbox), published("counts_topic"), f"{out}/quarantine", checkpoint,
+                                                      trigger, order="arrived" if servers else "seq"))
     if job == "latest_choice":
-        return [streaming.start_latest_choice(stream_log(spark, inbox), f"{out}/table", checkpoint, trigger)]
+        return [streaming.start_latest_choice(follow(inbox), f"{out}/table", checkpoint, trigger)]
     if job == "choice_parse":
-        return [streaming.start_choice_parse(stream_log(spark, inbox), f"{out}/staging", f"{out}/quarantine",
-                                             checkpoint, trigger)]
+        return [streaming.start_choice_parse(follow(inbox), f"{out}/staging", f"{out}/quarantine", checkpoint, trigger)]
     if job == "hero_table":
-        return [streaming.start_hero_table(stream_log(spark, inbox), f"{out}/table", checkpoint, trigger)]
+        return [streaming.start_hero_table(follow(inbox), f"{out}/table", checkpoint, trigger)]
     if job == "count_topic_totals":
-        return list(streaming.start_count_topic_totals(stream_log(spark, inbox, COUNT_TOPIC_SCHEMA),
-                                                       f"{out}/table", f"{out}/quarantine", checkpoint, trigger))
+        return list(streaming.start_count_topic_totals(follow(inbox, COUNT_TOPIC_SCHEMA), f"{out}/table", f"{out}/quarantine",
+                                                       checkpoint, trigger))
     if job == "favourite_colour_printer":
         if not table_log:
-            raise ValueError("favourite_colour_printer needs --table-log, the hero table's log folder")
-        return [streaming.start_printer_with_state(stream_log(spark, table_log), stream_log(spark, inbox),
-                                                   f"{out}/sentences", checkpoint, trigger,
-                                                   misses_path=f"{out}/misses")]
+            raise ValueError("favourite_colour_printer needs --table-log, the hero table's log")
+        return [streaming.start_printer(follow(table_log), follow(inbox), published("sentences"), checkpoint, trigger,
+                                        misses=f"{out}/misses")]
     raise ValueError(f"unknown live job {job!r}")
 
 
@@ -83,6 +92,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", help="checkpoint folder of a live job (shared storage)")
     parser.add_argument("--table-log", help="hero table log folder (live enrichment)")
     parser.add_argument("--sharing", nargs="*", default=[], help="logs that share the hero table's sequence (roster load)")
+    parser.add_argument("--servers", help="message servers; --inbox and --table-log then name topics (live)")
+    parser.add_argument("--topic", help="topic for a live job's counts or sentences")
     parser.add_argument("--trigger-seconds", type=float, default=5.0, help="live commit interval")
     parser.add_argument("--max-files", type=int, default=None, help="new files one live micro-batch takes at most")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
@@ -99,8 +110,8 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("--inbox, --out and --checkpoint are required")
         spark = build_session(f"keyflux-live-{args.job[1]}", master=args.master)
         trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
-        queries = start_live(spark, args.job[1], args.inbox, f"{args.out}/live_{args.job[1]}", args.checkpoint, trigger, args.table_log,
-                             args.max_files)
+        queries = start_live(spark, args.job[1], args.inbox, f"{args.out}/live_{args.job[1]}", args.checkpoint, trigger,
+                             args.table_log, args.max_files, args.servers, args.topic)
         spark.streams.awaitAnyTermination()
         for q in queries:
             q.stop()

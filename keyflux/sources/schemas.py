@@ -21,6 +21,15 @@ COUNT_TOPIC_SCHEMA = StructType([
     StructField("value", BinaryType()),
 ])
 
+# A topic with several partitions, as its records land.
+TOPIC_SCHEMA = StructType([
+    StructField("offset", LongType()),
+    StructField("partition", LongType()),
+    StructField("ts", TimestampType()),
+    StructField("key", StringType()),
+    StructField("value", StringType()),
+])
+
 # A text file, one row per line.
 LINES_SCHEMA = StructType([StructField("line", StringType())])
 

@@ -1,132 +1,94 @@
 """Live current-choice counter, latest-choice table and parse staging.
 
-Two streaming aggregates cannot be chained, and the first would never
-retract a user's old colour anyway.  The member counter therefore keeps one
-state entry per user, ``(colour, seq)`` of the highest-position choice seen,
-and emits signed deltas: +1 for the colour a user moves to, -1 for the one
-left, and 0 for every other colour named in the batch.  A streaming sum per
-colour turns the deltas into counts, and update mode publishes exactly the
-colours a batch touched, zeros included.  Because the highest position wins,
-a late or repeated record changes nothing, so the result does not depend on
-batch boundaries and no per-record state is needed.
+The member counter keeps a table of each user's latest choice.  A batch's newest
+choices are joined with it, which gives signed changes: +1 for the colour a user
+moves to, -1 for the one left, and 0 for every other colour named in the batch.
+Their sums update the counts, and exactly the colours that a batch touched are
+published, zeros included.  Because the latest choice wins, a late or repeated
+record changes nothing, so the result does not depend on batch boundaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from keyflux.functions import encode_long
-from keyflux.operators import MALFORMED, VALID, parse_pairs
-from keyflux.streaming.sinks import BatchFolders, TopicFolders, start_query
 
-_STATE_SCHEMA = "colour string, seq long"
-_DELTA_SCHEMA = "key string, delta long"
-_CHOICE_SCHEMA = "user string, colour string, seq long"
+from keyflux.operators import MALFORMED, VALID, latest_by_key, parse_pairs
+from keyflux.streaming.live_table import LiveTable
+from keyflux.streaming.sinks import Writer, count_records, start_query, writer
 
 
 def parsed_choices(stream: DataFrame) -> DataFrame:
-    return parse_pairs(stream.select("seq", "ts", "value"), "value", "user", "colour")
-
-
-def _moves(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    held_colour, held_seq = state.get if state.exists else (None, None)
-    best_colour, best_seq = held_colour, held_seq
-    named: set = set()
-    for chunk in chunks:
-        seqs = chunk["seq"].to_numpy()
-        colours = chunk["colour"].to_numpy()
-        top = int(seqs.argmax())
-        if best_seq is None or int(seqs[top]) > best_seq:
-            best_seq, best_colour = int(seqs[top]), colours[top]
-        named.update(colours)
-    keys, deltas = list(named), [0] * len(named)
-    if best_seq != held_seq:
-        keys.append(best_colour)
-        deltas.append(1)
-        if held_seq is not None:
-            keys.append(held_colour)
-            deltas.append(-1)
-        state.update((best_colour, best_seq))
-    yield pd.DataFrame({"key": keys, "delta": np.asarray(deltas, dtype="int64")})
-
-
-def _combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: per (user, colour) in a chunk, only the highest
-    position matters to the per-user state (the newest choice and the set
-    of colours named), so a prolific user's rows shrink before the shuffle."""
-    for chunk in chunks:
-        if len(chunk):
-            yield chunk.groupby(["user", "colour"], sort=False)["seq"].max().reset_index()
-
-
-def member_counts(choices: DataFrame) -> DataFrame:
-    """Streaming ``(key, n)`` from valid ``(user, colour, seq)`` choices.
-
-    Each input partition is first combined to one row per (user, colour)
-    (a stateless step, allowed before the stateful one), so a user with a
-    large share of a micro-batch arrives as a few rows per partition."""
-    combined = choices.select("user", "colour", "seq").mapInPandas(_combine, _CHOICE_SCHEMA)
-    deltas = combined.groupBy("user").applyInPandasWithState(
-        _moves, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return deltas.groupBy("key").agg(F.sum("delta").cast("long").alias("n"))
+    return parse_pairs(stream, "value", "user", "colour")
 
 
-def latest_choices(choices: DataFrame) -> DataFrame:
-    """Streaming ``(user, colour, seq)``: each user's highest-position choice."""
-    best = F.max_by(F.struct("colour", "seq"), F.col("seq"))
-    return (choices.groupBy("user").agg(best.alias("_c"))
-                   .select("user", F.col("_c.colour").alias("colour"), F.col("_c.seq").alias("seq")))
+class CountMembers:
+    """Apply each batch of ``(user, colour, <order>)`` and publish the members of the colours it touched."""
 
+    def __init__(self, state: str, counts: Writer, order: str = "seq", order_type: str = "long"):
+        self.choices = LiveTable(f"{state}/choices", f"user string, colour string, {order} {order_type}")
+        self.members = LiveTable(f"{state}/members", "key string, n long, version long")
+        self.counts, self.order = counts, order
 
-def _valid(stream: DataFrame) -> DataFrame:
-    return parsed_choices(stream).filter(F.col("status") == VALID).drop("status")
-
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, order = batch.sparkSession, F.col(self.order)
+        # The last choice of each user and colour is all that matters; a prolific user shrinks to a few rows.
+        last = batch.groupBy("user", "colour").agg(F.max(order).alias(self.order)).persist()
+        held = self.choices.before(spark, batch_id).select("user", F.col("colour").alias("left"), order.alias("since"))
+        newest = latest_by_key(last, "user", self.order, ["colour"], order_out=self.order)
+        moves = newest.join(held, "user", "left").filter(F.col("since").isNull() | (order > F.col("since"))).persist()
+        try:
+            delta = lambda rows, colour, n: rows.select(F.col(colour).alias("key"), F.lit(n).alias("delta"))
+            changes = delta(last, "colour", 0).unionByName(delta(moves, "colour", 1)).unionByName(
+                delta(moves.filter(F.col("since").isNotNull()), "left", -1))
+            members = changes.groupBy("key").agg(F.sum("delta").alias("delta")).join(
+                self.members.before(spark, batch_id), "key", "left").select(
+                "key", (F.coalesce("n", F.lit(0)) + F.col("delta")).alias("n"))
+            self.counts(count_records(members, batch_id), batch_id)
+            self.members.upsert(members, batch_id)
+            self.choices.upsert(moves, batch_id)
+        finally:
+            moves.unpersist()
+            last.unpersist()
 
-def _malformed(stream: DataFrame) -> DataFrame:
-    return parsed_choices(stream).filter(F.col("status") == MALFORMED).select("seq", "value")
 
+def start_favourite_counter(stream: DataFrame, counts: str | Writer, quarantine: str | Writer,
+                            checkpoint: str, trigger: dict | None = None, order: str = "seq"):
+    """Start the member counter and its quarantine.
 
-def start_favourite_counter(stream: DataFrame, counts_path: str, quarantine_path: str,
-                            checkpoint: str, trigger: dict | None = None,
-                            state_partitions: int | None = None):
-    """Start the member counter (counts topic, update mode) and its quarantine."""
-    counts = start_query(member_counts(_valid(stream)), "favourite_counter", f"{checkpoint}/counts",
-                         "update", TopicFolders(counts_path), trigger, state_partitions)
-    quarantine = start_query(_malformed(stream), "choice_rejects", f"{checkpoint}/quarantine", "append",
-                             BatchFolders(quarantine_path), trigger, state_partitions)
-    return counts, quarantine
+    ``counts`` receives records of the counts topic for the colours that a batch
+    touched; ``quarantine`` the malformed records as ``(<order>, value)``.  Both
+    may be folders or writers.  ``order`` names the column by which the last
+    choice of a user is told, a number or a struct of them.
+    """
+    kind = stream.schema[order].dataType.simpleString()
+    parsed = parsed_choices(stream.select(order, "value"))
+    valid = parsed.filter(F.col("status") == VALID).select("user", "colour", order)
+    malformed = parsed.filter(F.col("status") == MALFORMED).select(order, "value")
+    counter = CountMembers(f"{checkpoint}/state", writer(counts), order, kind)
+    return (start_query(valid, "favourite_counter", f"{checkpoint}/counts", counter, trigger),
+            start_query(malformed, "choice_rejects", f"{checkpoint}/quarantine", writer(quarantine), trigger))
 
 
-def start_latest_choice(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
-                        state_partitions: int | None = None):
-    """Start the latest-choice table: each batch upserts the users it changed."""
-    return start_query(latest_choices(_valid(stream)), "latest_choice", checkpoint, "update",
-                       BatchFolders(table_path), trigger, state_partitions)
+def start_latest_choice(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Keep the live table ``(user, colour, seq)`` of each user's latest choice."""
+    table = LiveTable(table_path, "user string, colour string, seq long")
+    choices = parsed_choices(stream).filter(F.col("status") == VALID)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(latest_by_key(batch, "user", "seq", ["colour"], order_out="seq"), batch_id)
+    return start_query(choices, "latest_choice", checkpoint, upsert, trigger)
 
-class _Split:
-    """Write one batch's valid pairs to staging and malformed ones to quarantine."""
 
-    def __init__(self, staging: str, quarantine: str):
-        self.staging, self.quarantine = BatchFolders(staging), BatchFolders(quarantine)
+def start_choice_parse(stream: DataFrame, staging: str | Writer, quarantine: str | Writer,
+                       checkpoint: str, trigger: dict | None = None):
+    """Start the staging job: parsed pairs and malformed records per batch."""
+    stage, reject = writer(staging), writer(quarantine)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            self.staging(batch.filter(F.col("status") == VALID).select("seq", "user", "colour"), batch_id)
-            self.quarantine(batch.filter(F.col("status") == MALFORMED).select("seq", "value"), batch_id)
+            stage(batch.filter(F.col("status") == VALID).select("seq", "user", "colour"), batch_id)
+            reject(batch.filter(F.col("status") == MALFORMED).select("seq", "value"), batch_id)
         finally:
             batch.unpersist()
-
-
-def start_choice_parse(stream: DataFrame, staging_path: str, quarantine_path: str,
-                       checkpoint: str, trigger: dict | None = None,
-                       state_partitions: int | None = None):
-    """Start the staging job: parsed pairs and malformed records per batch."""
-    return start_query(parsed_choices(stream), "choice_parse", checkpoint, "append",
-                       _Split(staging_path, quarantine_path), trigger, state_partitions)
+    return start_query(parsed_choices(stream), "choice_parse", checkpoint, split, trigger)

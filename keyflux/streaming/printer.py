@@ -1,147 +1,74 @@
 """Live enrichment: a keyed stream joined with a table that keeps following
 its own log.
 
-Two forms:
-
-* ``start_printer`` re-reads the table log in every micro-batch, compacts it
-  to the current table and joins the batch against it (a stream-static join
-  would keep the file list it started with and never see new updates).  It
-  needs nothing but the log, but each batch reads the table's whole history.
-* ``start_printer_with_state`` follows the table log as a second stream and
-  keeps each alias's current name as keyed state, so a batch costs work in
-  proportion to the batch alone.
-
-In both, table updates reach every later batch without a restart.
+One query follows both logs.  It keeps the table's current names as a live table
+and joins each batch of events with it.  Updates that arrive in the same batch
+are applied in the order of positions, so an event sees the name as it stood
+then.  All of it is joins and windows, and a popular alias is spread over tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, functions as F
 
 from keyflux.functions import preference_sentence
-from keyflux.operators import current_table, lookup_current
-from keyflux.sources import read_log
-from keyflux.streaming.sinks import BatchFolders, start_query
-
-class _EnrichBatch:
-    def __init__(self, spark: SparkSession, table_log: str, out: str):
-        self.spark, self.table_log = spark, table_log
-        self.out = BatchFolders(out)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        table = current_table(read_log(self.spark, self.table_log)).select(
-            "key", F.col("value").alias("name"))
-        events = batch.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-        joined = lookup_current(events.select("seq", "key", "value"), table, "key")
-        self.out(joined.select("seq", "key", preference_sentence("name", "value").alias("value")), batch_id)
-
-
-def start_printer(stream: DataFrame, table_log: str, out_path: str, checkpoint: str,
-                  trigger: dict | None = None, state_partitions: int | None = None):
-    """Start the enrichment: sentences ``(seq, key, value)`` per batch."""
-    spark = stream.sparkSession
-    return start_query(stream, "favourite_colour_printer", checkpoint, "append",
-                       _EnrichBatch(spark, table_log, out_path), trigger, state_partitions)
+from keyflux.operators import lookup_as_of
+from keyflux.streaming.live_table import LiveTable
+from keyflux.streaming.sinks import Writer, start_query, writer
+from keyflux.streaming.tables import HEROES, newest
 
 
-# -- stateful form -------------------------------------------------------------
+def named_events(events: DataFrame, updates: DataFrame | None, heroes: DataFrame) -> DataFrame:
+    """Every event as ``(seq, key, value, name)``; the name is null if it finds no hero.
 
-_NAME_STATE = "name string, seq long"
-_MATCH_SCHEMA = "seq long, key string, name string, value string"
-_TABLE_SIDE, _EVENT_SIDE = 0, 1
-
-
-def _enrich_in_order(key: tuple, chunks, state: GroupState):
-    """One alias: apply table rows and answer events in position order (a
-    table row first on equal position), keeping the alias's current name.
-
-    Vectorised: after sorting, a running maximum over the positions of table
-    rows tells each event which table row it sees; table rows older than
-    the name already held are ignored.
+    ``heroes`` is the table before the batch and ``updates`` are the batch's own
+    table rows, or None if it has none.  Updates older than the row that the
+    table holds change nothing.
     """
-    batch = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "side"], kind="stable")
-    seqs = batch["seq"].to_numpy()
-    values = batch["value"].to_numpy(dtype=object)
-    held_name, held_at = state.get if state.exists else (None, None)
-    table = batch["side"].to_numpy() == _TABLE_SIDE
-    if held_at is not None:
-        table &= seqs >= held_at
-    seen = np.maximum.accumulate(np.where(table, np.arange(len(batch)), -1))
-    names = np.where(seen >= 0, values[np.maximum(seen, 0)], held_name)
-    event = batch["side"].to_numpy() == _EVENT_SIDE
-    if table.any():
-        last = int(np.flatnonzero(table)[-1])
-        state.update((values[last], int(seqs[last])))
-    # Every event comes out; a null name means it found no hero.
-    yield pd.DataFrame({"seq": seqs[event].astype("int64"), "key": [key[0]] * int(event.sum()),
-                        "name": np.where(pd.notna(names[event]), names[event], None), "value": values[event]})
-
-
-def _looked_up(updates: DataFrame, events: DataFrame) -> DataFrame:
-    """Every event as ``(seq, key, name, value)``; ``name`` is null when the
-    event finds no hero (including events with a null key or value)."""
-    table = updates.filter(F.col("key").isNotNull()).select(
-        "seq", "key", "value", F.lit(_TABLE_SIDE).alias("side"))
+    held = heroes.select("key", F.col("value").alias("_held"), F.col("seq").alias("_since"))
     complete = F.col("key").isNotNull() & F.col("value").isNotNull()
-    stream = events.filter(complete).select("seq", "key", "value", F.lit(_EVENT_SIDE).alias("side"))
-    matches = (table.unionByName(stream).groupBy("key")
-                    .applyInPandasWithState(_enrich_in_order, _MATCH_SCHEMA, _NAME_STATE, "append",
-                                            GroupStateTimeout.NoTimeout))
-    incomplete = events.filter(~complete).select("seq", "key", F.lit(None).cast("string").alias("name"), "value")
-    return matches.unionByName(incomplete)
-
-
-def sentences_with_state(updates: DataFrame, events: DataFrame) -> DataFrame:
-    """Streaming ``(seq, key, value)`` sentences from two streams: the table
-    log (alias -> name, null deletes) and the keyed events.
-
-    Both are grouped by alias; each alias keeps ``(name, seq)`` of its latest
-    table row as state, so every batch costs work in proportion to the batch,
-    however long the table's history.  Within a batch rows are applied in
-    position order, so an event sees the name as it stood at that event.
-    The sentence itself is formatted by a JVM expression.
+    looked = events.filter(complete).join(held, "key", "left").drop("_since")
+    name = F.col("_held")
+    if updates is not None:
+        newer = updates.filter(F.col("key").isNotNull()).join(held, "key", "left").filter(
+            F.col("_since").isNull() | (F.col("seq") >= F.col("_since")))
+        newer = newer.select("key", "seq", F.struct(F.col("value").alias("name")).alias("value"))
+        looked = lookup_as_of(looked, newer, out="_found")
+        name = F.when(F.col("_found").isNotNull(), F.col("_found.name")).otherwise(name)
+    incomplete = events.filter(~complete).select("seq", "key", "value", F.lit(None).cast("string").alias("name"))
+    return looked.select("seq", "key", "value", name.alias("name")).unionByName(incomplete)
+
+
+def start_printer(updates: DataFrame, events: DataFrame, out: str | Writer, checkpoint: str,
+                  trigger: dict | None = None, misses: str | Writer | None = None, table_path: str | None = None):
+    """Start the enrichment: sentences ``(seq, key, value)`` go to ``out``.
+
+    Events that give no sentence go to ``misses`` as ``(seq, reason)``:
+    ``null_key``, ``null_value`` or ``no_hero``.  The live table of names lies in
+    ``table_path``, by default below the checkpoint.
     """
-    return _sentences(_looked_up(updates, events))
-
-
-def _sentences(looked: DataFrame) -> DataFrame:
-    return looked.filter(F.col("name").isNotNull()).select(
-        "seq", "key", preference_sentence("name", "value").alias("value"))
-
-
-def _misses(looked: DataFrame) -> DataFrame:
-    reason = (F.when(F.col("key").isNull(), F.lit("null_key"))
-               .when(F.col("value").isNull(), F.lit("null_value"))
-               .otherwise(F.lit("no_hero")))
-    return looked.filter(F.col("name").isNull()).select("seq", reason.alias("reason"))
+    table = LiveTable(table_path or f"{checkpoint}/heroes", HEROES)
+    write, miss = writer(out), None if misses is None else writer(misses)
+    columns = ["seq", "key", "value"]
+    both = updates.select(*columns, F.lit(True).alias("update")).unionByName(
+        events.select(*columns, F.lit(False).alias("update")))
 
-
-class _SentencesAndMisses:
-    """Write one batch's sentences and, to a side table, its misses."""
-
-    def __init__(self, out: str, misses: str):
-        self.out, self.misses = BatchFolders(out), BatchFolders(misses)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def enrich(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        changes = batch.filter("update").drop("update")
+        changed = not changes.isEmpty()
+        looked = named_events(batch.filter("NOT update").drop("update"), changes if changed else None,
+                              table.before(batch.sparkSession, batch_id)).persist()
         try:
-            self.out(_sentences(batch), batch_id)
-            self.misses(_misses(batch), batch_id)
+            write(looked.filter(F.col("name").isNotNull()).select(
+                "seq", "key", preference_sentence("name", "value").alias("value")), batch_id)
+            if miss:
+                reason = (F.when(F.col("key").isNull(), F.lit("null_key"))
+                           .when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("no_hero")))
+                miss(looked.filter(F.col("name").isNull()).select("seq", reason.alias("reason")), batch_id)
+            if changed:
+                table.upsert(newest(changes), batch_id)
         finally:
+            looked.unpersist()
             batch.unpersist()
-
-
-def start_printer_with_state(updates: DataFrame, events: DataFrame, out_path: str, checkpoint: str,
-                             trigger: dict | None = None, state_partitions: int | None = None,
-                             misses_path: str | None = None):
-    """Start the stateful enrichment: sentences ``(seq, key, value)`` per
-    batch, and with ``misses_path`` the events that gave none as
-    ``(seq, reason)``: ``null_key``, ``null_value`` or ``no_hero``."""
-    if misses_path is None:
-        return start_query(sentences_with_state(updates, events), "favourite_colour_printer", checkpoint,
-                           "append", BatchFolders(out_path), trigger, state_partitions)
-    return start_query(_looked_up(updates, events), "favourite_colour_printer", checkpoint, "append",
-                       _SentencesAndMisses(out_path, misses_path), trigger, state_partitions)
+    return start_query(both, "favourite_colour_printer", f"{checkpoint}/sentences", enrich, trigger)

@@ -1,9 +1,12 @@
-"""Micro-batch sinks that are safe to retry, and their readers."""
+"""Writers for micro-batches that are safe to repeat, and their readers.
+
+A writer is any function of a batch's rows and its number; a batch that is
+repeated after a failure comes with the same number again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -12,27 +15,29 @@ from keyflux.operators import latest_by_key
 
 BATCH = "batch_id"
 
+Writer = Callable[[DataFrame, int], None]
+
 
 class BatchFolders:
-    """``foreachBatch`` writer: each micro-batch's rows replace the folder
-    ``<path>/batch_id=<n>``.  ``transform`` may reshape the batch first."""
+    """Each micro-batch's rows replace the folder ``<path>/batch_id=<n>``."""
 
-    def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.transform = transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = self.transform(batch) if self.transform else batch
-        out.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
 
-class TopicFolders(BatchFolders):
-    """Writes a live counts topic: ``(key, n)`` become records with an 8-byte
-    count, the batch's number as position, and the time of writing."""
+def writer(target: str | Writer) -> Writer:
+    """The writer itself, or ``BatchFolders`` for a folder."""
+    return BatchFolders(target) if isinstance(target, str) else target
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        super().__call__(batch.select(F.lit(batch_id).cast("long").alias("seq"), F.current_timestamp().alias("ts"),
-                                      "key", encode_long("n").alias("value")), batch_id)
+
+def count_records(counts: DataFrame, batch_id: int) -> DataFrame:
+    """``(key, n)`` as records of a counts topic: the batch's number as
+    position, the time of writing, and an 8-byte count."""
+    return counts.select(F.lit(batch_id).cast("long").alias("seq"), F.current_timestamp().alias("ts"),
+                         "key", encode_long("n").alias("value"))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -40,60 +45,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_updates(changelog: DataFrame, key: Sequence[str] | str, values: Sequence[str]) -> DataFrame:
+def latest_updates(changelog: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """The current table behind a changelog with a ``batch_id`` column: per
     key, the update from the last batch that touched it."""
-    keys = [key] if isinstance(key, str) else list(key)
-    if len(keys) == 1:
-        return latest_by_key(changelog, keys[0], BATCH, list(values))
-    packed = changelog.withColumn("_k", F.struct(*keys))
-    latest = latest_by_key(packed, "_k", BATCH, list(values))
-    return latest.select(*[F.col("_k")[k].alias(k) for k in keys], *values)
-
-
-def read_latest(spark: SparkSession, path: str, key: Sequence[str] | str,
-                values: Sequence[str]) -> DataFrame:
-    """The current table behind a changelog written by ``BatchFolders``.
-
-    A key whose latest update has null in the first of ``values`` was deleted
-    and is left out.
-    """
-    return latest_updates(read_batches(spark, path), key, values).filter(F.col(values[0]).isNotNull())
-
-
-# Keeps state on the executors' disks; the default store holds all of it on their heap.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None):
-    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
-    if partitions is not None:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    old = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in old.items():
-            spark.conf.set(key, value)
-
-
-def start_query(df: DataFrame, name: str, checkpoint: str, mode: str,
-                writer: Callable[[DataFrame, int], None], trigger: dict | None,
-                state_partitions: int | None = None):
-    """Start ``df`` with a checkpoint and a ``foreachBatch`` writer.
-
-    State is kept in RocksDB, so it may outgrow the executors' memory.
-    ``state_partitions`` sets how many partitions the query's state is kept
-    in (its shuffle partitions).  A query takes the session's settings when
-    it starts and records this number in its checkpoint on the first run, so
-    a restart keeps it; by default the session's
-    ``spark.sql.shuffle.partitions`` applies.
-    """
-    w = (df.writeStream.queryName(name).outputMode(mode)
-           .option("checkpointLocation", checkpoint).foreachBatch(writer))
-    w = w.trigger(**(trigger or {"availableNow": True}))
-    with _state_settings(df.sparkSession, state_partitions):
-        return w.start()
+    return latest_by_key(changelog, key, BATCH, list(values))
+
+
+def start_query(df: DataFrame, name: str, checkpoint: str, write: Writer, trigger: dict | None):
+    """Start ``df`` with a checkpoint and a ``foreachBatch`` writer."""
+    w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return w.trigger(**(trigger or {"availableNow": True})).start()

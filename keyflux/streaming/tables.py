@@ -4,37 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from keyflux.operators import latest_by_key
 from keyflux.plans.count_topic import classified
-from keyflux.streaming.sinks import BatchFolders, start_query
+from keyflux.streaming.live_table import LiveTable
+from keyflux.streaming.sinks import Writer, start_query, writer
 
+HEROES = "key string, value string, seq long"
 
-def latest_values(stream: DataFrame, key: str = "key", order: str = "seq", value: str = "value") -> DataFrame:
-    """Streaming ``(key, value, seq)``: per key, the highest-position row so
-    far.  A null value (a delete) is kept, so the reader can remove the key."""
-    best = F.max_by(F.struct(F.col(value).alias("v"), F.col(order).alias("o")), F.col(order))
-    return (stream.filter(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_b"))
-                  .select(key, F.col("_b.v").alias(value), F.col("_b.o").alias(order)))
 
+def newest(rows: DataFrame, value: str = "value") -> DataFrame:
+    """Per non-null key, the row with the highest position; a null value is a delete."""
+    return latest_by_key(rows.filter(F.col("key").isNotNull()), "key", "seq", [value], order_out="seq")
 
-def start_hero_table(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
-                     state_partitions: int | None = None):
-    """Keep the alias -> name table from its log.  Each batch writes the
-    keys it changed; a null value marks a delete (see ``read_latest``)."""
-    return start_query(latest_values(stream), "hero_table", checkpoint, "update",
-                       BatchFolders(table_path), trigger, state_partitions)
 
+def start_hero_table(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Keep the live table of aliases and names from its log; a null name deletes the alias."""
+    table = LiveTable(table_path, HEROES)
+    return start_query(stream, "hero_table", checkpoint, lambda batch, n: table.upsert(newest(batch), n), trigger)
 
-def start_count_topic_totals(stream: DataFrame, table_path: str, quarantine_path: str,
-                             checkpoint: str, trigger: dict | None = None,
-                             state_partitions: int | None = None):
-    """Keep the current total per key from the counts topic; tombstones mark
-    deletes and malformed records go to quarantine as ``(seq, reason)``."""
+
+def start_count_topic_totals(stream: DataFrame, table_path: str, quarantine: str | Writer,
+                             checkpoint: str, trigger: dict | None = None):
+    """Keep the live table ``(key, n, seq)`` of current totals from the counts
+    topic; tombstones delete keys and malformed records go to quarantine as
+    ``(seq, reason)``."""
+    table = LiveTable(table_path, "key string, n long, seq long")
     rows = classified(stream)
-    good = rows.filter(F.col("reason").isNull()).select("seq", "key", F.col("n").alias("value"))
-    totals = latest_values(good).withColumnRenamed("value", "n")
-    table = start_query(totals, "count_topic_totals", f"{checkpoint}/table", "update",
-                        BatchFolders(table_path), trigger, state_partitions)
+    good = rows.filter(F.col("reason").isNull()).select("seq", "key", "n")
     bad = rows.filter(F.col("reason").isNotNull()).select("seq", "reason")
-    quarantine = start_query(bad, "count_topic_rejects", f"{checkpoint}/quarantine", "append",
-                             BatchFolders(quarantine_path), trigger, state_partitions)
-    return table, quarantine
+    return (start_query(good, "count_topic_totals", f"{checkpoint}/table",
+                        lambda batch, n: table.upsert(newest(batch, "n"), n), trigger),
+            start_query(bad, "count_topic_rejects", f"{checkpoint}/quarantine", writer(quarantine), trigger))

@@ -49,7 +49,7 @@ def _run(spark, scratch, rows, batches, start):
 def test_live_member_counts_equal_replay(spark, scratch, seed, batches):
     rows = _choices(random.Random(seed))
     got = _run(spark, scratch, rows, batches, lambda s: list(
-        start_favourite_counter(s, f"{scratch}/topic", f"{scratch}/q", f"{scratch}/cp", state_partitions=2)))
+        start_favourite_counter(s, f"{scratch}/topic", f"{scratch}/q", f"{scratch}/cp")))
     assert bag(got) == bag(favourite_colours.totals(keyed_log(spark, rows)))
     assert all(r.n >= 0 for r in got.collect())
 
@@ -60,7 +60,7 @@ def test_live_occurrence_counts_equal_replay(spark, scratch, seed, batches):
     rows = [(s, None, c) for s, _, c in _choices(rnd)]
     rows = [(s, k, None if v is None else v.split(":")[-1]) for s, k, v in rows]
     got = _run(spark, scratch, rows, batches, lambda s: list(
-        start_colour_counter(s, f"{scratch}/topic", f"{scratch}/q", f"{scratch}/cp", state_partitions=2)))
+        start_colour_counter(s, f"{scratch}/topic", f"{scratch}/q", f"{scratch}/cp")))
     assert bag(got) == bag(colour_counts.totals(keyed_log(spark, rows)))
     assert read_batches(spark, f"{scratch}/q").select("seq").distinct().count() == \
         keyed_log(spark, rows).filter(F.col("value").isNull()).select("seq").distinct().count()

@@ -16,6 +16,8 @@ def test_kafka_rows_decode_to_a_log(spark):
     raw = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     got = from_kafka(raw).collect()
     assert [(r.seq, r.key, r.value) for r in got] == [(7 << 16, "Night Warden", "Teal"), (8 << 16, None, "Türkis")]
+    assert got[0].arrived == (got[0].ts, 0, 7)
+    assert bytes(from_kafka(raw, binary=True).first().value) == b"Teal"
     several = raw.selectExpr("key", "value", "explode(array(0, 1, 2)) AS partition", "offset", "timestamp")
     assert from_kafka(several).select("seq").distinct().count() == 6
 

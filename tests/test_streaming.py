@@ -2,15 +2,23 @@
 lands one file and runs the query to the end of its input on the same
 checkpoint; the round's output is what its batches published."""
 
+import datetime as dt
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from keyflux.functions import decode_long
-from keyflux.sources import LOG_SCHEMA, append_log, stream_log
+from keyflux.functions import decode_long, preference_sentence
+from keyflux.plans import hero_printer
+from keyflux.sources import LOG_SCHEMA, TOPIC_SCHEMA, append_log, read_log, stream_log
+from keyflux.sources.kafka import in_arrival_order
 from keyflux.streaming import (
-    read_batches, read_latest, start_colour_counter, start_favourite_counter, start_hero_table,
+    BatchFolders, LiveTable, latest_updates, read_batches, read_live_table, start_colour_counter, start_favourite_counter, start_hero_table,
     start_latest_choice, start_printer,
 )
-from tests.helpers import bag, keyed_log, log
+from keyflux.streaming.live_table import _versions
+from keyflux.streaming.printer import named_events
+from tests.helpers import T0, bag, keyed_log, log
 
 
 class Rounds:
@@ -68,7 +76,7 @@ def test_live_latest_choice_keeps_highest_position(spark, scratch):
     r = Rounds(spark, scratch, lambda s: [start_latest_choice(s, f"{scratch}/t", f"{scratch}/cp")])
     r.feed(log(spark, ["u:red", "v:blue"], start=5))
     r.feed(log(spark, ["u:green"], start=1))
-    assert bag(read_latest(spark, f"{scratch}/t", "user", ["colour", "seq"])) == bag(
+    assert bag(read_live_table(spark, f"{scratch}/t")) == bag(
         [("u", "red", 5), ("v", "blue", 6)])
 
 
@@ -76,115 +84,126 @@ def test_live_hero_table_applies_deletes(spark, scratch):
     r = Rounds(spark, scratch, lambda s: [start_hero_table(s, f"{scratch}/t", f"{scratch}/cp")])
     r.feed(keyed_log(spark, [(1, "a", "A"), (2, "b", "B")]))
     r.feed(keyed_log(spark, [(3, "a", None), (4, "b", "B2")]))
-    table = read_latest(spark, f"{scratch}/t", "key", ["value"])
+    table = read_live_table(spark, f"{scratch}/t").select("key", "value")
     assert bag(table) == bag([("b", "B2")])
 
 
-def test_live_printer_sees_table_updates(spark, scratch):
-    append_log(keyed_log(spark, [(1, "a-user-key", "a-user-value")]).select("key", "value"),
-               f"{scratch}/heroes", seq=1)
-    r = Rounds(spark, scratch, lambda s: [start_printer(s, f"{scratch}/heroes", f"{scratch}/out", f"{scratch}/cp")])
-    r.feed(keyed_log(spark, [(2, "a-user-key", "yellow"), (3, "nobody", "red")]))
-    assert bag(r.published("out", decode=False)) == bag([(2, "a-user-key", "a-user-value now likes 'yellow' the most")])
-    append_log(keyed_log(spark, [(4, "a-user-key", "Renamed")]).select("key", "value"), f"{scratch}/heroes", seq=4)
-    r.feed(keyed_log(spark, [(5, "a-user-key", "red")]))
-    assert bag(r.published("out", decode=False)) == bag([(5, "a-user-key", "Renamed now likes 'red' the most")])
-
-
-def test_stateful_printer_follows_the_table_stream(spark, scratch):
-    from keyflux.streaming import start_printer_with_state
+def _printer(spark, scratch, **more):
+    return start_printer(stream_log(spark, f"{scratch}/heroes", LOG_SCHEMA), stream_log(spark, f"{scratch}/in", LOG_SCHEMA),
+                         f"{scratch}/out", f"{scratch}/cp", **more)
 
-    def start():
-        updates = stream_log(spark, f"{scratch}/heroes", LOG_SCHEMA)
-        events = stream_log(spark, f"{scratch}/in", LOG_SCHEMA)
-        q = start_printer_with_state(updates, events, f"{scratch}/out", f"{scratch}/cp", state_partitions=2)
-        q.awaitTermination()
 
+def test_live_printer_follows_the_table_log(spark, scratch):
     def published(after):
-        df = read_batches(spark, f"{scratch}/out").filter(F.col("batch_id") > after).drop("batch_id")
-        return bag(df)
+        _printer(spark, scratch).awaitTermination()
+        return bag(read_batches(spark, f"{scratch}/out").filter(F.col("batch_id") > after).drop("batch_id"))
 
-    keyed_log(spark, [(1, "a-user-key", "a-user-value"), (2, "gone", "G")]).write.parquet(f"{scratch}/heroes")
+    append_log(keyed_log(spark, [(1, "a-user-key", "a-user-value"), (2, "gone", "G")]).select("key", "value"), f"{scratch}/heroes", seq=2)
     keyed_log(spark, [(3, "a-user-key", "yellow"), (4, "nobody", "red"), (5, "gone", "x")]).write.parquet(f"{scratch}/in")
-    start()
     assert published(-1) == bag([(3, "a-user-key", "a-user-value now likes 'yellow' the most"),
                                  (5, "gone", "G now likes 'x' the most")])
     last = read_batches(spark, f"{scratch}/out").agg(F.max("batch_id")).first()[0]
-    # a rename, a delete and new events arrive together; position order decides
-    keyed_log(spark, [(6, "a-user-key", "Renamed"), (8, "gone", None)]).write.mode("append").parquet(f"{scratch}/heroes")
+    # a rename, a delete, an outdated name and new events arrive together; position order decides
+    keyed_log(spark, [(6, "a-user-key", "Renamed"), (8, "gone", None), (1, "gone", "Old")]).write.mode("append").parquet(f"{scratch}/heroes")
     keyed_log(spark, [(7, "a-user-key", "red"), (9, "gone", "y"), (5, "a-user-key", "early")]).write.mode(
         "append").parquet(f"{scratch}/in")
-    start()
     assert published(last) == bag([(7, "a-user-key", "Renamed now likes 'red' the most"),
                                    (5, "a-user-key", "a-user-value now likes 'early' the most")])
+    last += 1
+    keyed_log(spark, [(4, "a-user-key", "late"), (10, "gone", "z")]).write.mode("append").parquet(f"{scratch}/in")
+    assert published(last) == bag([(4, "a-user-key", "Renamed now likes 'late' the most")])
 
 
-class _State:
-    """A stand-in for Spark's per-group state in direct calls."""
-
-    def __init__(self, value=None):
-        self.value = value
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def test_enrichment_state_ignores_older_table_rows():
-    import pandas as pd
-    from keyflux.streaming.printer import _enrich_in_order
-    state = _State(("Ann", 10))
-    batch = pd.DataFrame({"seq": [5, 12, 11, 13, 14, 15], "key": ["a"] * 6,
-                          "value": ["Old", "x", "y", None, "z", "Bea"], "side": [0, 1, 1, 0, 1, 0]})
-    out = next(_enrich_in_order(("a",), iter([batch.iloc[:3], batch.iloc[3:]]), state))
-    assert list(zip(out["seq"], out["name"], out["value"])) == [(11, "Ann", "y"), (12, "Ann", "x"), (14, None, "z")]
-    assert state.value == ("Bea", 15)
-
-
-def test_stateful_printer_writes_misses(spark, scratch):
-    from keyflux.streaming import start_printer_with_state
+def test_live_printer_writes_misses(spark, scratch):
     # made-up aliases and names for the test
     keyed_log(spark, [(1, "a", "Ann"), (4, "a", None)]).write.parquet(f"{scratch}/heroes")
     keyed_log(spark, [(2, "a", "Teal"), (3, None, "x"), (5, "a", "Jade"), (6, "b", "Red"), (7, "a", None)]) \
         .write.parquet(f"{scratch}/in")
-    q = start_printer_with_state(stream_log(spark, f"{scratch}/heroes", LOG_SCHEMA),
-                                 stream_log(spark, f"{scratch}/in", LOG_SCHEMA), f"{scratch}/out", f"{scratch}/cp",
-                                 state_partitions=2, misses_path=f"{scratch}/misses")
-    q.awaitTermination()
+    _printer(spark, scratch, misses=f"{scratch}/misses").awaitTermination()
     assert bag(read_batches(spark, f"{scratch}/out").drop("batch_id")) == bag([(2, "a", "Ann now likes 'Teal' the most")])
     assert bag(read_batches(spark, f"{scratch}/misses").drop("batch_id")) == bag(
         [(3, "null_key"), (5, "no_hero"), (6, "no_hero"), (7, "null_value")])
 
 
-def test_both_live_enrichment_forms_agree(spark, scratch, data_root):
-    """The per-batch re-read and the keyed-state forms give the same
-    sentences when the table log is in place before the events flow."""
-    import os
-    from keyflux.sources import read_log
-    from keyflux.streaming import start_printer, start_printer_with_state
-    data = os.path.join(data_root, "sf0.001")
-    read_log(spark, os.path.join(data, "hero_updates.parquet")).write.parquet(f"{scratch}/heroes")
-    empty = spark.createDataFrame([], LOG_SCHEMA)
-    empty.write.parquet(f"{scratch}/in")
-    # the keyed-state form takes in the whole table log first
-    def with_state(max_files=None):
-        return start_printer_with_state(
-            stream_log(spark, f"{scratch}/heroes", LOG_SCHEMA),
-            stream_log(spark, f"{scratch}/in", LOG_SCHEMA, max_files),
-            f"{scratch}/b", f"{scratch}/cp-b", state_partitions=2)
-    with_state().awaitTermination()
-    events = read_log(spark, os.path.join(data, "hero_colour_events.parquet"))
-    events.repartitionByRange(3, "seq").write.mode("append").parquet(f"{scratch}/in")
-    start_printer(stream_log(spark, f"{scratch}/in", LOG_SCHEMA, 1), f"{scratch}/heroes", f"{scratch}/a",
-                  f"{scratch}/cp-a", state_partitions=2).awaitTermination()
-    with_state(1).awaitTermination()
-    a = read_batches(spark, f"{scratch}/a").drop("batch_id")
-    b = read_batches(spark, f"{scratch}/b").drop("batch_id")
-    assert a.count() > 0 and bag(a) == bag(b)
+def test_live_printer_runs_no_python_per_alias(spark):
+    events = keyed_log(spark, [(1, "a", "x")])
+    plan = named_events(events, events, events)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "CartesianProduct" not in plan
+
+
+def test_live_printer_agrees_with_a_join(spark, scratch, data_root):
+    updates = read_log(spark, f"{data_root}/sf0.001/hero_updates.parquet")
+    events = read_log(spark, f"{data_root}/sf0.001/hero_colour_events.parquet")
+    updates.write.parquet(f"{scratch}/heroes")
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{scratch}/in")
+    _printer(spark, scratch).awaitTermination()  # the table is there before the events flow
+    for part in ("seq % 2 = 0", "seq % 2 = 1"):
+        events.filter(part).write.mode("append").parquet(f"{scratch}/in")
+        _printer(spark, scratch).awaitTermination()
+    got = read_batches(spark, f"{scratch}/out").select("seq", "key", "value")
+    want = hero_printer.enriched_current(events, updates).select("seq", "key", preference_sentence("name", "value"))
+    assert want.count() > 0 and bag(got) == bag(want)
+
+
+def test_live_table_stays_compact_and_keeps_the_latest(spark, scratch):
+    table = LiveTable(scratch, "key string, value string, seq long", merge_after=3)
+    rows = lambda *r: spark.createDataFrame(r, table.columns)
+    for i in range(9):
+        table.upsert(rows(("a", f"v{i}", i), (f"k{i}", "x", i)), i)
+        assert len(_versions(spark, scratch)[0].parts) <= 4
+    table.upsert(rows(("a", "late", 3), ("k1", None, 20)), 9)
+    table.upsert(rows(("k1", "older than the delete", 10)), 10)
+    want = bag([("a", "v8", 8), *((f"k{i}", "x", i) for i in range(9) if i != 1)])
+    assert bag(read_live_table(spark, scratch)) == want
+    # A repeated batch finds the table as it was and leaves the same rows, also in a new run.
+    for again in (table, LiveTable(scratch, table.columns, merge_after=3)):
+        assert again.before(spark, 10).filter("key = 'k1'").first().seq == 20
+        again.upsert(rows(("k1", "older than the delete", 10)), 10)
+        assert bag(read_live_table(spark, scratch)) == want
+
+
+@pytest.mark.parametrize("start, values, want", [
+    (start_colour_counter, ["Red", "red", "Teal", "RED"], [("red", 3), ("teal", 1)]),
+    (start_favourite_counter, ["u:red", "v:red", "u:teal", "w:red"], [("red", 2), ("teal", 1)])])
+@pytest.mark.parametrize("failing", range(3))
+def test_a_batch_that_fails_part_way_counts_once(spark, scratch, monkeypatch, start, values, want, failing):
+    """The second batch fails after its counts were published or a table was updated, and runs again."""
+    calls = iter(range(100))
+    upsert = LiveTable.upsert
+
+    def stop(batch_id):
+        if batch_id == 1 and next(calls) == failing:
+            raise RuntimeError("stopped by the test")
+
+    def upsert_and_stop(table, changes, batch_id):
+        upsert(table, changes, batch_id)
+        stop(batch_id)
+
+    def publish(batch, batch_id):
+        BatchFolders(f"{scratch}/topic")(batch, batch_id)
+        stop(batch_id)
+
+    monkeypatch.setattr(LiveTable, "upsert", upsert_and_stop)
+    for i in (0, 2):
+        log(spark, values[i:i + 2], start=i).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    run = lambda: start(stream_log(spark, f"{scratch}/in", LOG_SCHEMA, 1), publish, f"{scratch}/q", f"{scratch}/cp")
+    counts, quarantine = run()
+    with pytest.raises(StreamingQueryException):
+        counts.awaitTermination()
+    quarantine.awaitTermination()
+    for query in run():
+        query.awaitTermination()
+    topic = read_batches(spark, f"{scratch}/topic").select("batch_id", "key", decode_long("value").alias("n"))
+    assert bag(latest_updates(topic, "key", ["n"])) == bag(want)
+
+
+def test_live_choices_of_several_partitions(spark, scratch):
+    """Offsets of different partitions don't compare; the time at which the topic took a record does."""
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    for rows in ([(2, 1, at(20), None, "u:blue"), (5, 0, at(5), None, "v:red")], [(9, 0, at(10), None, "u:red"), (3, 1, at(5), None, "v:teal")]):
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.mode("append").parquet(f"{scratch}/in")
+        for query in start_favourite_counter(in_arrival_order(stream_log(spark, f"{scratch}/in", TOPIC_SCHEMA)), f"{scratch}/topic",
+                                             f"{scratch}/q", f"{scratch}/cp", order="arrived"):
+            query.awaitTermination()
+    topic = read_batches(spark, f"{scratch}/topic").select("batch_id", "key", decode_long("value").alias("n"))
+    assert bag(latest_updates(topic, "key", ["n"])) == bag([("blue", 1), ("red", 0), ("teal", 1)])
