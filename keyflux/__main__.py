@@ -26,6 +26,7 @@ JOBS = {
     "favourite_count_report": favourite_colours.run_favourite_count_report,
     "favourite_colour_printer": hero_printer.run_favourite_colour_printer,
     "printer_report": hero_printer.run_printer_report,
+    "sentence_topic_report": hero_printer.run_sentence_topic_report,
     "choice_payload_export": hero_printer.run_choice_payload_export,
     "count_topic_decode": count_topic.run_count_topic_decode,
     "count_topic_report": count_topic.run_count_topic_report,

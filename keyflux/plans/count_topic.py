@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflux.functions import decode_long, is_long_width, occurrence_line
 from keyflux.operators import current_table
+from keyflux.plans.colour_counts import COLOUR_TOTALS_SQL, colour_totals
 from keyflux.sources import read_count_topic, table_path, write_lines, write_table
 
 TOPIC = "count_topic"
@@ -47,6 +48,14 @@ def report(topic: DataFrame) -> DataFrame:
         .select("seq", occurrence_line("key", "n").alias("line"))
 
 
+def audit(topic: DataFrame, recount: DataFrame) -> DataFrame:
+    """The topic's totals next to a recount ``(key, n)`` of the log:
+    ``(key, log_n, topic_n, agrees)``, also for keys that only one side has."""
+    sides = recount.select("key", F.col("n").alias("log_n")).join(
+        totals(topic).select("key", F.col("n").alias("topic_n")), "key", "full")
+    return sides.select("key", "log_n", "topic_n", F.coalesce(F.col("log_n") == F.col("topic_n"), F.lit(False)).alias("agrees"))
+
+
 # -- jobs over a data folder -------------------------------------------------
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +78,10 @@ def count_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(_topic(spark, data_dir))
 
 
+def colour_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit(_topic(spark, data_dir), colour_totals(spark, data_dir))
+
+
 def run_count_topic_decode(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     topic = _topic(spark, data_dir)
     write_table(decoded(topic), f"{out_dir}/decoded")
@@ -113,3 +126,9 @@ SELECT seq, CASE WHEN key IS NULL THEN 'null_key' ELSE 'bad_width' END AS reason
 FROM count_topic
 WHERE key IS NULL OR (value IS NOT NULL AND octet_length(value) <> 8)
 """
+
+COLOUR_COUNTS_AUDIT_SQL = f"""
+WITH log AS ({COLOUR_TOTALS_SQL}), topic AS ({COUNT_TOPIC_TOTALS_SQL})
+SELECT coalesce(log.key, topic.key) AS key, log.n AS log_n, topic.n AS topic_n, coalesce(log.n = topic.n, false) AS agrees
+FROM log FULL JOIN topic ON log.key = topic.key
+"""

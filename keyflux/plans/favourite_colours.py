@@ -131,6 +131,18 @@ def switches(log: DataFrame, width=None) -> DataFrame:
     return prev.groupBy("user").agg(F.count(F.lit(1)).alias("choices"), F.sum(moved).alias("switches"))
 
 
+def migration(log: DataFrame, width=None) -> DataFrame:
+    """Where colours win and lose users: ``(from_colour, to_colour, moves, users)``.
+
+    A move is a choice of another colour than the user's choice before.  Moves
+    are first summed per user, so ``users`` needs no second look at the log.
+    """
+    prev = previous_value(_sliced(log, width), ["user"], "seq", "colour", "_before", distinct_order=True)
+    moves = prev.filter(F.col("_before") != F.col("colour")).groupBy(
+        F.col("_before").alias("from_colour"), F.col("colour").alias("to_colour"), "user").agg(F.count("*").alias("moves"))
+    return moves.groupBy("from_colour", "to_colour").agg(F.sum("moves").alias("moves"), F.count("*").alias("users"))
+
+
 def changelog_topic(log: DataFrame, width=None) -> DataFrame:
     """The changelog in the counts topic's format ``(seq, key, value)``."""
     return changelog(log, width).select("seq", "key", encode_long("n").alias("value"))
@@ -219,6 +231,10 @@ def favourite_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return switches(_log(spark, data_dir))
 
 
+def colour_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return migration(_log(spark, data_dir))
+
+
 def run_favourite_colour_counter(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Replay the whole log: append to the counts topic and write the quarantine."""
     log = _log(spark, data_dir)
@@ -342,3 +358,9 @@ marks AS (
 per_period AS (SELECT period, key, sum(d) AS d FROM marks GROUP BY 1, 2)
 SELECT period, key, CAST(sum(d) OVER (PARTITION BY key ORDER BY period) AS BIGINT) AS n FROM per_period
 """
+
+COLOUR_MIGRATION_SQL = _PARSED + """
+SELECT prev AS from_colour, colour AS to_colour, count(*) AS moves, count(DISTINCT "user") AS users
+FROM (SELECT "user", colour, lag(colour) OVER (PARTITION BY "user" ORDER BY seq) AS prev FROM pairs)
+WHERE prev <> colour GROUP BY 1, 2
+"""

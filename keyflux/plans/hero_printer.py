@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflux.functions import alias_line, pair_payload, preference_sentence
 from keyflux.operators import (
-    count_by_key, current_members, current_table, latest_by_key, lookup_as_of, lookup_current, previous_value,
+    count_by_key, current_members, current_table, drop_copies, latest_by_key, lookup_as_of, lookup_current, previous_value,
 )
+from keyflux.plans.favourite_colours import LATEST_CHOICE_SQL, latest_choice
 from keyflux.sources import append_records, read_log, table_path, write_lines, write_table
 
 EVENTS = "hero_colour_events"
@@ -46,6 +47,12 @@ def report(events: DataFrame, updates: DataFrame, width=None) -> DataFrame:
     return sentences(events, updates, width).select("seq", alias_line("key", "value").alias("line"))
 
 
+def published_report(log: DataFrame) -> DataFrame:
+    """``(seq, line)`` for every record of a sentence log that was published
+    earlier; nothing is computed again, and a record delivered twice counts once."""
+    return drop_copies(log.select("seq", "key", "value")).select("seq", alias_line("key", "value").alias("line"))
+
+
 def misses(events: DataFrame, updates: DataFrame, width=None) -> DataFrame:
     """Events that produce no sentence, with the first reason that applies:
     ``null_key``, ``null_value`` or ``no_hero`` (no hero at that event,
@@ -92,6 +99,41 @@ def history(updates: DataFrame, width=None) -> DataFrame:
         F.max_by(named, F.col("seq")).alias("present"))
 
 
+def timeline(events: DataFrame, updates: DataFrame, width=None) -> DataFrame:
+    """Who liked which colour under which name, and for how long:
+    ``(key, from_seq, to_seq, name, colour)``.
+
+    A row is the longest stretch of positions in which a hero has both a name
+    and a colour and neither changes.  ``to_seq`` is the first position after
+    it, null while it lasts.
+    """
+    names, colours = (log.filter(F.col("key").isNotNull()).select("key", "seq", "value") for log in (updates, events))
+    # At each change of one side, the other side is as it stood then.
+    named = lookup_as_of(colours.withColumnRenamed("value", "colour"), names, out="name", width=width)
+    coloured = lookup_as_of(names.withColumnRenamed("value", "name"), colours, out="colour", width=width)
+    both = named.select("key", "seq", "name", "colour").unionByName(coloured.select("key", "seq", "name", "colour")).distinct()
+    state = F.when(F.col("name").isNotNull() & F.col("colour").isNotNull(), F.struct("name", "colour"))
+    states = both.select("key", "seq", state.alias("state"))
+    starts = previous_value(states, ["key"], "seq", "state", "_before", width=width).filter(
+        ~F.col("state").eqNullSafe(F.col("_before"))).select("key", "seq", "state")
+    # The next change ends a stretch: the previous one, seen from the end.
+    ends = previous_value(starts.withColumn("_back", -F.col("seq")), ["key"], "_back", "seq", "to_seq", width=width)
+    return ends.filter(F.col("state").isNotNull()).select(
+        "key", F.col("seq").alias("from_seq"), "to_seq", "state.name", "state.colour")
+
+
+def profiles(events: DataFrame, updates: DataFrame, choices: DataFrame) -> DataFrame:
+    """One row per hero that any log knows: ``(alias, name, choice_colour, stream_colour)``.
+
+    ``choices`` has ``(user, colour)``, the latest choice of each user.
+    """
+    columns = ["name", "choice_colour", "stream_colour"]
+    parts = [heroes(updates).toDF("alias", "name"), choices.select("user", "colour").toDF("alias", "choice_colour"),
+             latest_colour(events).select("key", "value").toDF("alias", "stream_colour")]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return rows.groupBy("alias").agg(*[F.max(c).alias(c) for c in columns])
+
+
 def enriched_current(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Events joined with the hero table's final state: ``(seq, key, value, name)``."""
     table = heroes(updates).withColumnRenamed("value", "name")
@@ -150,10 +192,22 @@ def printer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(_events(spark, data_dir), _updates(spark, data_dir))
 
 
+def sentence_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return published_report(read_log(spark, table_path(data_dir, "sentence_topic")))
+
+
 def hero_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return heroes(_updates(spark, data_dir))
 
 
+def hero_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline(_events(spark, data_dir), _updates(spark, data_dir))
+
+
+def hero_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles(_events(spark, data_dir), _updates(spark, data_dir), latest_choice(spark, data_dir))
+
+
 def hero_colour_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_counts(_events(spark, data_dir))
 
@@ -185,12 +239,15 @@ def run_printer_report(spark: SparkSession, data_dir: str, out_dir: str) -> None
     write_lines(report(_events(spark, data_dir), _updates(spark, data_dir)), f"{out_dir}/report")
 
 
+def run_sentence_topic_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    write_lines(sentence_topic_report(spark, data_dir).select("line"), f"{out_dir}/report")
+
+
 def run_choice_payload_export(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Append the payloads to a log in the choice log's schema."""
-    out = _events(spark, data_dir).filter(F.col("key").isNotNull() & F.col("value").isNotNull()) \
-        .select("seq", "ts", F.lit(None).cast("string").alias("key"),
-                pair_payload("key", "value").alias("value"))
-    out.write.mode("append").parquet(f"{out_dir}/choice_log")
+    payloads = _complete(_events(spark, data_dir)).select(
+        "seq", "ts", F.lit(None).cast("string").alias("key"), pair_payload("key", "value").alias("value"))
+    append_records(payloads, f"{out_dir}/choice_log")
 
 
 # Check SQL (DuckDB) for the jobs above, over the landed tables as views.
@@ -286,3 +343,32 @@ SELECT key, count(*) AS versions,
        bool_or(last AND value IS NOT NULL) AS present
 FROM r GROUP BY key
 """
+
+SENTENCE_TOPIC_REPORT_SQL = """
+SELECT DISTINCT seq, key || ' alias ' || value AS line FROM sentence_topic
+"""
+
+HERO_TIMELINE_SQL = """
+WITH points AS (SELECT key, seq FROM hero_updates WHERE key IS NOT NULL
+                UNION SELECT key, seq FROM hero_colour_events WHERE key IS NOT NULL),
+states AS (
+  SELECT p.key, p.seq, CASE WHEN n.value IS NOT NULL AND c.value IS NOT NULL
+                            THEN {'name': n.value, 'colour': c.value} END AS state
+  FROM points p ASOF LEFT JOIN hero_updates n ON p.key = n.key AND p.seq >= n.seq
+                ASOF LEFT JOIN hero_colour_events c ON p.key = c.key AND p.seq >= c.seq
+),
+starts AS (
+  SELECT * FROM states
+  QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY key ORDER BY seq)
+),
+stretches AS (SELECT *, lead(seq) OVER (PARTITION BY key ORDER BY seq) AS to_seq FROM starts)
+SELECT key, seq AS from_seq, to_seq, state.name AS name, state.colour AS colour FROM stretches WHERE state IS NOT NULL
+"""
+
+HERO_PROFILE_SQL = f"""
+WITH names AS ({HERO_TABLE_SQL}),
+choices AS ({LATEST_CHOICE_SQL}),
+colours AS ({HERO_LATEST_COLOUR_SQL})
+SELECT coalesce(n.key, c."user", s.key) AS alias, n.value AS name, c.colour AS choice_colour, s.value AS stream_colour
+FROM names n FULL JOIN choices c ON n.key = c."user" FULL JOIN colours s ON s.key = coalesce(n.key, c."user")
+"""

@@ -7,11 +7,13 @@ the log position ``seq``.  Batch readers replay a log from its first record;
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType, TimestampType
 
 from keyflux.sources.schemas import COUNT_TOPIC_SCHEMA, LINES_SCHEMA, LOG_SCHEMA, SchemaMismatch, check_schema
-from pyspark.sql.types import StructType
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
@@ -36,9 +38,29 @@ def land_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) ->
 
     A record delivered twice appears twice in the files, equal in every
     column; it is kept once.  Nothing else is changed: nulls, case, padding
-    and junk values stay.
+    and junk values stay.  Every file must have all declared columns, which
+    other readers take for granted: they would see nulls in a column that a
+    file lacks.
     """
-    return read_log(spark, path, schema).distinct()
+    read_log(spark, path, schema)
+    # A lacking column reads as its default, and no record holds this one.
+    absent = {f.name: _unused(f.dataType) for f in schema.fields}
+    columns = StructType([StructField(f.name, f.dataType, True, dict.fromkeys(("CURRENT_DEFAULT", "EXISTS_DEFAULT"), absent[f.name]))
+                          for f in schema.fields])
+    log = spark.read.schema(columns).option("recursiveFileLookup", True).parquet(path)
+    checked = [F.when(F.col(name) == F.expr(value), F.raise_error(F.lit(f"a file of {path} lacks the column {name!r}")))
+                .otherwise(F.col(name)).cast(schema[name].dataType).alias(name) for name, value in absent.items()]
+    return log.select(*checked).distinct()
+
+
+def _unused(kind: DataType) -> str:
+    """A random value of a type, as SQL."""
+    number = secrets.randbits(62)
+    if isinstance(kind, StringType):
+        return f"'{secrets.token_hex(16)}'"
+    if isinstance(kind, BinaryType):
+        return f"X'{secrets.token_hex(16)}'"
+    return f"timestamp_micros({number >> 3})" if isinstance(kind, TimestampType) else f"-{number}L"
 
 
 def read_count_topic(spark: SparkSession, path: str) -> DataFrame:

@@ -23,8 +23,16 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "ove
 
 
 def append_records(df: DataFrame, path: str) -> None:
-    """Append ``(seq, key, value)`` rows to a log, stamped with the time of writing."""
-    df.select("seq", F.current_timestamp().alias("ts"), "key", "value").write.mode("append").parquet(path)
+    """Append ``(seq, key, value)`` rows to a log, stamped with their ``ts`` or else the time of writing.
+
+    Records whose position and key the log already has are left out, so a
+    replay that runs again adds only what is new.
+    """
+    records = df.select("seq", "ts" if "ts" in df.columns else F.current_timestamp().alias("ts"), "key", "value")
+    if next_seq(df.sparkSession, path) > 1:
+        there = df.sparkSession.read.parquet(path).select(F.col("seq").alias("_seq"), F.col("key").alias("_key"))
+        records = records.join(there, (F.col("seq") == F.col("_seq")) & F.col("key").eqNullSafe(F.col("_key")), "left_anti")
+    records.write.mode("append").parquet(path)
 
 
 def next_seq(spark: SparkSession, *log_paths: str) -> int:

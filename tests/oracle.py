@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["colour_events", "choice_events", "hero_updates", "hero_colour_events",
-          "hero_lines", "palette", "count_topic"]
+          "hero_lines", "palette", "count_topic", "choice_topic", "sentence_topic"]
 
 
 def duck(data_dir: str, sql: str):

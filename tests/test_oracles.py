@@ -47,6 +47,11 @@ JOBS = {
     "colour_palette_check": (cc.colour_palette_check, cc.COLOUR_PALETTE_CHECK_SQL),
     "hero_roster_drift": (ro.hero_roster_drift, ro.HERO_ROSTER_DRIFT_SQL),
     "favourite_switches": (fc.favourite_switches, fc.FAVOURITE_SWITCHES_SQL),
+    "sentence_topic_report": (hp.sentence_topic_report, hp.SENTENCE_TOPIC_REPORT_SQL),
+    "hero_timeline": (hp.hero_timeline, hp.HERO_TIMELINE_SQL),
+    "hero_profile": (hp.hero_profile, hp.HERO_PROFILE_SQL),
+    "colour_migration": (fc.colour_migration, fc.COLOUR_MIGRATION_SQL),
+    "colour_counts_audit": (ct.colour_counts_audit, ct.COLOUR_COUNTS_AUDIT_SQL),
     "hero_name_history": (hp.hero_name_history, hp.HERO_NAME_HISTORY_SQL),
 }
 

@@ -1,10 +1,11 @@
 """Topics that the jobs write are read back with the library's own readers."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from keyflux.__main__ import start_live
 from keyflux.plans import colour_counts, count_topic, favourite_colours
-from keyflux.sources import LOG_SCHEMA, read_count_topic, read_log
+from keyflux.sources import LOG_SCHEMA, append_records, land_log, read_count_topic, read_log
 from keyflux.sources.schemas import SchemaMismatch
 from tests.helpers import bag, keyed_log
 
@@ -18,7 +19,7 @@ def test_replayed_topic(spark, scratch, job, table, values, want):
     once = read_count_topic(spark, f"{scratch}/out/counts_topic").count()
     job(spark, scratch, f"{scratch}/out")
     topic = read_count_topic(spark, f"{scratch}/out/counts_topic")
-    assert topic.count() == 2 * once
+    assert topic.count() == once
     assert bag(count_topic.totals(topic)) == bag(want)
 
 
@@ -36,3 +37,21 @@ def test_every_file_is_checked(spark, scratch):
     log.selectExpr("*", "1 AS extra").write.mode("append").parquet(f"{scratch}/log")
     with pytest.raises(SchemaMismatch, match="extra"):
         read_log(spark, f"{scratch}/log", LOG_SCHEMA)
+
+
+def test_every_landed_file_has_all_columns(spark, scratch):
+    log = keyed_log(spark, [(1, "a", "b"), (2, None, None)])
+    log.write.parquet(f"{scratch}/log")
+    assert bag(land_log(spark, f"{scratch}/log")) == bag(log)
+    for name in log.columns:
+        log.write.parquet(f"{scratch}/{name}")
+        log.drop(name).write.mode("append").parquet(f"{scratch}/{name}")
+        with pytest.raises(PySparkException, match=f"lacks the column '{name}'"):
+            land_log(spark, f"{scratch}/{name}").collect()
+
+
+def test_a_second_replay_adds_only_new_records(spark, scratch):
+    append_records(keyed_log(spark, [(1, "a", "x"), (1, "b", "y"), (2, None, "z")]), f"{scratch}/log")
+    append_records(keyed_log(spark, [(1, "a", "x"), (1, "c", "new"), (2, None, "z"), (3, None, "new")]), f"{scratch}/log")
+    assert bag(read_log(spark, f"{scratch}/log").select("seq", "key", "value")) == bag(
+        [(1, "a", "x"), (1, "b", "y"), (2, None, "z"), (1, "c", "new"), (3, None, "new")])
