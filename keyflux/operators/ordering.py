@@ -2,22 +2,17 @@
 
 A running total or a "previous value" per key is naturally a window
 partitioned by key.  When one key holds a large share of the log, that window
-puts the share into a single task.  These operators cut the order column into
-contiguous ranges ("slices") and partition by ``(key, slice)`` instead:
-
-1. a small aggregate per ``(key, slice)`` says what each slice hands on to
-   the next one (a subtotal, or the last value); it combines partially before
-   its shuffle, so a hot key costs one row per task and slice;
-2. a window over that aggregate, partitioned by key alone, carries the
-   hand-on across slices.  It holds one row per non-empty slice, so even the
-   hottest key's partition is bounded by the number of slices;
-3. the carried value enters each ``(key, slice)`` as one extra row that sorts
-   before the slice's own rows, and a single window over ``(key, slice)``
-   finishes the job.  The big rows are shuffled once and never joined.
-
-Slice boundaries come from the data: ``slice_width`` reads the order
-column's spread and count and aims at ``rows_per_slice`` rows per slice over
-all keys together.
+puts the share into a single task.  So the rows of such heavy keys are cut into
+ranges of positions ("slices"), and the window is partitioned by key and slice:
+
+1. ``heavy_keys`` finds the keys with too many rows for one task and how wide
+   the slices of each must be, from the key's own rows;
+2. a small aggregate per heavy key and slice says what each slice hands on to
+   the next one (a subtotal, or the last value);
+3. that value enters each slice as one extra row that sorts before the slice's
+   own rows.  The big rows are never joined with a result.
+
+All other keys have one slice, marked by null, and no extra rows or aggregates.
 
 Key columns must not be null (callers filter or replace null keys first); the
 order column must not be null either.
@@ -25,148 +20,98 @@ order column must not be null either.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-# Target rows per slice, summed over all keys.  The hottest key's share of a
-# slice is what one task handles, so this bounds a task's input by
-# rows_per_slice x (hot key's share of the log).
-DEFAULT_ROWS_PER_SLICE = 4_000_000
+# Rows of one key that a task can well sort.
+ROWS_PER_SLICE = 4_000_000
+# A key with less than this part of a large log is no burden among so many tasks.
+SMALL_SHARE = 10_000
 
 SLICE = "_slice"
 _CARRY = "_is_carry"
 
 
-def slice_width(df: DataFrame, order: str = "seq",
-                rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> int:
-    """Width of the order ranges so that a slice holds about
-    ``rows_per_slice`` rows.
+def heavy_keys(df: DataFrame, key: str, order: str = "seq", rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame | None:
+    """The keys with more than ``rows_per_slice`` rows, as ``(key, _width)``; None if there are none.
 
-    The range is that of the middle 98 % of rows, so that a few far-off
-    positions don't widen the slices of all others.  Runs one small job over
-    the order column and brings back its count and two percentiles.
+    Slices that are ``_width`` positions wide hold about ``rows_per_slice`` of the
+    key's rows.  The width follows from the middle 98 % of them, so a few far-off
+    positions don't matter.  A log that is small as a whole is only counted.
+    There are never more than ``SMALL_SHARE`` such keys.
     """
     if rows_per_slice < 1:
         raise ValueError("rows_per_slice must be positive")
-    ends, n = df.agg(F.percentile_approx(order, [0.01, 0.99]), F.count(order)).first()
-    if not n:
-        return 1
-    lo, hi = ends
-    slices = -(-n // rows_per_slice)
-    return max(1, -(-(hi - lo + 1) * 100 // (98 * slices)))
-
-
-def slice_of(order: str, width: Column | int) -> Column:
-    """Slice number of an order value: ``floor(order / width)``, monotone in order."""
-    w = F.lit(width) if isinstance(width, int) else width
-    return F.floor(F.col(order) / w)
-
+    n = df.count()
+    most = max(rows_per_slice, n // SMALL_SHARE)
+    if n <= most:
+        return None
+    heavy = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n")).filter(F.col("_n") > most)
+    ends = df.join(F.broadcast(heavy), key).groupBy(key, "_n").agg(F.percentile_approx(order, [0.01, 0.99]).alias("_ends"))
+    width = F.ceil((F.col("_ends")[1] - F.col("_ends")[0] + 1) / (0.98 * F.ceil(F.col("_n") / most)))
+    found = ends.select(key, F.greatest(width, F.lit(1)).cast("long").alias("_width")).collect()
+    return df.sparkSession.createDataFrame(found, f"`{key}` {df.schema[key].dataType.simpleString()}, _width long") if found else None
 
-def add_slice(df: DataFrame, order: str, width: Column | int | None) -> DataFrame:
-    """``df`` with its slice number in column ``SLICE``."""
-    w = slice_width(df, order) if width is None else width
-    return df.withColumn(SLICE, slice_of(order, w))
 
+def add_slice(df: DataFrame, key: str, order: str, heavy: DataFrame | None) -> DataFrame:
+    """``df`` with the slice of each row in column ``SLICE``: null if its key has only one."""
+    if heavy is None:
+        return df.withColumn(SLICE, F.lit(None).cast("long"))
+    widths = F.broadcast(heavy.withColumnRenamed(heavy.columns[0], "_heavy"))  # at most SMALL_SHARE rows
+    return df.join(widths, F.col(key) == F.col("_heavy"), "left").withColumn(
+        SLICE, F.floor(F.col(order) / F.col("_width"))).drop("_heavy", "_width")
 
-def _with_carry_rows(rows: DataFrame, carry: DataFrame) -> DataFrame:
-    return (rows.withColumn(_CARRY, F.lit(False))
-                .unionByName(carry.withColumn(_CARRY, F.lit(True)), allowMissingColumns=True))
 
+def _with_carry_rows(rows: DataFrame, carry: DataFrame | None) -> DataFrame:
+    rows = rows.withColumn(_CARRY, F.lit(False))
+    return rows if carry is None else rows.unionByName(carry.withColumn(_CARRY, F.lit(True)), allowMissingColumns=True)
 
-def _in_slice(keys: list[str], order: str):
-    """Rows of one (key, slice), the carry row first, then by order."""
-    return Window.partitionBy(*keys, SLICE).orderBy(F.col(_CARRY).desc(), F.col(order))
 
+def _in_slice(key: str, order: str):
+    """Rows of one key and slice, the carry row first, then by order."""
+    return Window.partitionBy(key, SLICE).orderBy(F.col(_CARRY).desc(), F.col(order))
 
-def offsets(subtotals: DataFrame, keys: Sequence[str], needs: DataFrame | None = None,
-            sub: str = "_sub", out: str = "_offset") -> DataFrame:
-    """The sum of ``sub`` over the same keys' earlier slices, for every
-    ``(keys, slice)`` that needs it.
 
-    Without ``needs`` those are the pairs in ``subtotals``.  ``needs`` lists
-    distinct ``(keys, slice)`` pairs that have rows, including pairs that
-    have no subtotal entry of their own; it must cover every pair that has
-    rows.
-    """
-    keys = list(keys)
-    if needs is None:
-        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        return subtotals.select(*keys, SLICE, F.coalesce(F.sum(sub).over(earlier), F.lit(0)).cast("long").alias(out))
-    marks = (subtotals.select(*keys, SLICE, F.col(sub).cast("long").alias("_d"), F.lit(1).alias("_k"))
-             .unionByName(needs.select(*keys, SLICE, F.lit(0).cast("long").alias("_d"), F.lit(0).alias("_k"))))
-    # A need sorts before its own slice's subtotal, so it sees earlier slices only.
-    earlier = Window.partitionBy(*keys).orderBy(SLICE, "_k").rowsBetween(Window.unboundedPreceding, -1)
-    return (marks.withColumn(out, F.coalesce(F.sum("_d").over(earlier), F.lit(0)))
-                 .filter(F.col("_k") == 0).select(*keys, SLICE, out))
-
-
-def running_total(df: DataFrame, keys: Sequence[str], order: str = "seq",
-                  amount: str | None = None, out: str = "n",
-                  width: Column | int | None = None,
-                  distinct_order: bool = False,
-                  carried: DataFrame | None = None) -> DataFrame:
+def running_total(df: DataFrame, key: str, order: str = "seq", amount: str | None = None, out: str = "n",
+                  heavy: DataFrame | None = None, distinct_order: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``amount`` (1 per row when None) over the rows
-    with the same ``keys`` and an order at most this row's.
+    with the same ``key`` and an order at most this row's.
 
-    With ``distinct_order`` rows that share ``keys`` and ``order`` are copies
-    of one record and count once.  ``carried`` may supply the per-slice
-    offsets (see ``offsets``) when ``df`` already has ``SLICE`` and the
-    offsets are cheaper to derive elsewhere than by a second pass over
-    ``df``.
+    With ``distinct_order`` rows that share ``key`` and ``order`` are copies
+    of one record and count once.  ``heavy`` comes from ``heavy_keys``.
     """
-    keys = list(keys)
     if distinct_order:
-        df = df.dropDuplicates(keys + [order])
-    rows = df if SLICE in df.columns else add_slice(df, order, width)
+        df = df.dropDuplicates([key, order])
     amt = F.lit(1).cast("long") if amount is None else F.col(amount).cast("long")
-    rows = rows.withColumn("_amt", amt)
-    if carried is None:
-        carried = offsets(rows.groupBy(*keys, SLICE).agg(F.sum("_amt").alias("_sub")), keys)
-    carry = carried.select(*keys, SLICE, F.col("_offset").alias("_amt"))
-    upto = _in_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows, carry = add_slice(df, key, order, heavy).withColumn("_amt", amt), None
+    if heavy is not None:
+        subtotals = rows.filter(F.col(SLICE).isNotNull()).groupBy(key, SLICE).agg(F.sum("_amt").alias("_sub"))
+        earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carry = subtotals.select(key, SLICE, F.sum("_sub").over(earlier).alias("_amt"))
+    upto = _in_slice(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (_with_carry_rows(rows, carry)
             .withColumn(out, F.sum("_amt").over(upto).cast("long"))
             .filter(~F.col(_CARRY))
             .drop("_amt", _CARRY, SLICE))
 
 
-def last_per_slice(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
-    """``(keys, slice, _last)``: the boxed value of each slice's last row."""
-    boxed = F.struct(F.col(value).alias("v"))
-    return df.groupBy(*keys, SLICE).agg(F.max_by(boxed, F.col(order)).alias("_last"))
-
-
-def carry_previous(last: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys, slice, _carry)``: the last boxed value of the latest earlier
-    slice, null for a key's first slice."""
-    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-    return last.select(*keys, SLICE, F.lag("_last").over(by_slice).alias("_carry"))
-
-
-def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                   out: str, width: Column | int | None = None,
-                   distinct_order: bool = False, found: str | None = None,
-                   carried: DataFrame | None = None) -> DataFrame:
-    """Add ``out``: ``value`` of the row with the same ``keys`` that comes
+def previous_value(df: DataFrame, key: str, order: str, value: str, out: str, heavy: DataFrame | None = None,
+                   distinct_order: bool = False, found: str | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the row with the same ``key`` that comes
     just before this one in ``order`` (null for the first row).
 
     ``found`` names an optional boolean column that tells a first row (no
     previous row) apart from a previous row whose value is null.  With
-    ``distinct_order`` rows sharing keys and order are copies: one is kept.
-    Copies always fall in the same ``(key, slice)`` and sort next to each
-    other, so they are dropped inside the same window at no extra shuffle.
-    ``carried`` may supply ``carry_previous`` output computed elsewhere.
-    A ``SLICE`` column present on input is kept on output.
+    ``distinct_order`` rows sharing key and order are copies: one is kept.
+    Copies always fall in the same slice and sort next to each other, so they
+    are dropped inside the same window at no extra shuffle.  ``heavy`` comes
+    from ``heavy_keys``.
     """
-    keys = list(keys)
-    sliced = SLICE in df.columns
-    rows = df if sliced else add_slice(df, order, width)
-    if carried is None:
-        carried = carry_previous(last_per_slice(rows, keys, order, value), keys)
     boxed = F.struct(F.col(value).alias("v"))
-    carry = carried.select(*keys, SLICE, F.col("_carry").alias("_box"))
-    w = _in_slice(keys, order)
+    rows, carry = add_slice(df, key, order, heavy), None
+    if heavy is not None:
+        last = rows.filter(F.col(SLICE).isNotNull()).groupBy(key, SLICE).agg(F.max_by(boxed, F.col(order)).alias("_last"))
+        carry = last.select(key, SLICE, F.lag("_last").over(Window.partitionBy(key).orderBy(SLICE)).alias("_box"))
+    w = _in_slice(key, order)
     res = (_with_carry_rows(rows.withColumn("_box", boxed), carry)
            .withColumns({"_prev": F.lag("_box").over(w), "_prev_order": F.lag(order).over(w)})
            .filter(~F.col(_CARRY)))
@@ -175,5 +120,4 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
     added = {out: F.col("_prev")["v"]}
     if found:
         added[found] = F.col("_prev").isNotNull()
-    res = res.withColumns(added).drop("_box", "_prev", "_prev_order", _CARRY)
-    return res if sliced else res.drop(SLICE)
+    return res.withColumns(added).drop("_box", "_prev", "_prev_order", _CARRY, SLICE)

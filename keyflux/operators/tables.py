@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from keyflux.operators.ordering import SLICE, previous_value
+from keyflux.operators.ordering import previous_value
 
 
 def count_by_key(df: DataFrame, key: str = "key", out: str = "n") -> DataFrame:
@@ -71,9 +71,8 @@ def current_members(df: DataFrame, member: str, group: str, order: str = "seq",
 
 
 def membership_deltas(df: DataFrame, member: str, group: str, order: str = "seq",
-                      key_out: str = "key", delta: str = "delta",
-                      width=None, distinct_order: bool = False,
-                      net: bool = False, carried: DataFrame | None = None) -> DataFrame:
+                      key_out: str = "key", delta: str = "delta", heavy: DataFrame | None = None,
+                      distinct_order: bool = False, net: bool = False) -> DataFrame:
     """Regroup a member-to-group table by group as signed changes.
 
     Each row enters its group (+1) and, when the member had an earlier row,
@@ -82,14 +81,12 @@ def membership_deltas(df: DataFrame, member: str, group: str, order: str = "seq"
     re-choice of the same group yields a single row with delta 0 instead of
     a +1/-1 pair, which is the shape a changelog of counts needs.
 
-    Returns ``order``, ``key_out`` (the group) and ``delta``, plus ``SLICE``
-    when ``df`` came with it.  The previous group comes from
-    ``previous_value``, which stays parallel when one member owns a large part
-    of the log; ``carried`` is passed through to it.
+    Returns ``order``, ``key_out`` (the group) and ``delta``.  The previous
+    group comes from ``previous_value``, which stays parallel when one member
+    owns a large part of the log; ``heavy`` is passed on to it.
     """
-    keep_slice = SLICE in df.columns
-    prev = previous_value(df, [member], order, group, "_prev_group", width=width,
-                          distinct_order=distinct_order, found="_had_prev", carried=carried)
+    prev = previous_value(df, member, order, group, "_prev_group", heavy=heavy,
+                          distinct_order=distinct_order, found="_had_prev")
     new_g, old_g = F.col(group), F.col("_prev_group")
     had = F.col("_had_prev")
 
@@ -102,6 +99,5 @@ def membership_deltas(df: DataFrame, member: str, group: str, order: str = "seq"
                     .otherwise(F.array(entry(new_g, 1), entry(old_g, -1))))
     else:
         entries = F.when(~had, F.array(entry(new_g, 1))).otherwise(F.array(entry(new_g, 1), entry(old_g, -1)))
-    extra = [SLICE] if keep_slice else []
-    return (prev.select(F.col(order), *extra, F.explode(entries).alias("_e"))
-                .select(F.col(order), F.col("_e.g").alias(key_out), F.col("_e.d").cast("long").alias(delta), *extra))
+    return (prev.select(F.col(order), F.explode(entries).alias("_e"))
+                .select(F.col(order), F.col("_e.g").alias(key_out), F.col("_e.d").cast("long").alias(delta)))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keyflux.functions import encode_long, fold_case, occurrence_line, utc_date
-from keyflux.operators import count_by_key, drop_copies, fold_values, key_by_value, running_total, slice_width
+from keyflux.operators import count_by_key, drop_copies, fold_values, key_by_value, heavy_keys, running_total
+from keyflux.operators.ordering import ROWS_PER_SLICE
 from keyflux.sources import append_records, read_log, table_path, write_lines, write_table
 
 LOG = "colour_events"
@@ -21,19 +22,17 @@ def _readable(log: DataFrame) -> DataFrame:
     return log.filter(F.col("value").isNotNull())
 
 
-def changelog(log: DataFrame, width=None) -> DataFrame:
+def changelog(log: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Every record's new running total: ``(seq, key, n)``.
 
     ``n`` counts the records with the same folded key up to and including
-    this one in log order.  The running count is sliced by position (see
-    ``keyflux.operators.ordering``), so a value with a large share of the log
-    does not end up in one task.
+    this one in log order.  The rows of a value with a large share of the log
+    are spread over several tasks (see ``keyflux.operators.ordering``).
     """
-    if width is None:
-        width = slice_width(log, "seq")  # from the log itself, before copies are shuffled out
+    heavy = heavy_keys(key_by_value(fold_values(_readable(log))), "key", rows_per_slice=rows_per_slice)
     recs = drop_copies(_readable(log).select("seq", "value"))
     keyed = key_by_value(fold_values(recs)).select("seq", "key")
-    return running_total(keyed, ["key"], "seq", out="n", width=width).select("seq", "key", "n")
+    return running_total(keyed, "key", "seq", out="n", heavy=heavy).select("seq", "key", "n")
 
 
 def totals(log: DataFrame) -> DataFrame:
@@ -80,10 +79,10 @@ def palette_check(log: DataFrame, palette: DataFrame) -> DataFrame:
                        .select("key", "n", F.coalesce("on_palette", F.lit(False)).alias("on_palette")))
 
 
-def changelog_topic(log: DataFrame, width=None) -> DataFrame:
+def changelog_topic(log: DataFrame) -> DataFrame:
     """The changelog in the counts topic's format: ``(seq, key, value)`` with
     ``value`` the 8-byte big-endian count."""
-    return changelog(log, width).select("seq", "key", encode_long("n").alias("value"))
+    return changelog(log).select("seq", "key", encode_long("n").alias("value"))
 
 
 # -- jobs over a data folder -------------------------------------------------

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keyflux.functions import encode_long, occurrence_line, utc_date
 from keyflux.operators import (
-    current_members, drop_copies, latest_by_key, malformed_pairs, membership_deltas,
+    current_members, drop_copies, heavy_keys, latest_by_key, malformed_pairs, membership_deltas,
     parse_pairs, previous_value, running_total, valid_pairs,
 )
-from keyflux.operators.ordering import SLICE, add_slice, offsets
+from keyflux.operators.ordering import ROWS_PER_SLICE
 from keyflux.sources import append_records, read_log, table_path, write_lines, write_table
 
 LOG = "choice_events"
@@ -51,34 +51,12 @@ def latest(log: DataFrame) -> DataFrame:
         .select("user", "colour", "seq")
 
 
-def _sliced(log: DataFrame, width):
-    valid = choices(log).select("seq", "user", "colour")
-    return add_slice(valid, "seq", width)
-
-
-def _per_user_slice(sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Small aggregates that carry state across slices.
-
-    ``seen``: the last position per (user, colour, slice), which shrinks
-    copies and prolific users to one row per colour they named in a slice.
-    ``held``: per (user, slice), the colour held at the end of the slice
-    (``_last``) and at the end of the user's previous active slice
-    (``_carry``, boxed; null before the user's first slice).
-    """
-    seen = sliced.groupBy("user", "colour", SLICE).agg(F.max("seq").alias("_at"))
-    last = seen.groupBy("user", SLICE).agg(
-        F.max_by(F.struct(F.col("colour").alias("v")), F.col("_at")).alias("_last"))
-    by_slice = Window.partitionBy("user").orderBy(SLICE)
-    return seen, last.withColumn("_carry", F.lag("_last").over(by_slice))
-
-
-def deltas(log: DataFrame, width=None) -> DataFrame:
+def deltas(log: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Signed membership changes ``(seq, key, delta)``: +1 into the chosen
     colour and, after the user's first choice, -1 out of the previous one."""
-    sliced = _sliced(log, width)
-    _, held = _per_user_slice(sliced)
-    return membership_deltas(sliced, "user", "colour", "seq", distinct_order=True,
-                             carried=held.select("user", SLICE, "_carry")).drop(SLICE)
+    valid = choices(log).select("seq", "user", "colour")
+    heavy = heavy_keys(valid, "user", rows_per_slice=rows_per_slice)
+    return membership_deltas(valid, "user", "colour", "seq", distinct_order=True, heavy=heavy)
 
 
 def totals(log: DataFrame) -> DataFrame:
@@ -86,66 +64,51 @@ def totals(log: DataFrame) -> DataFrame:
     return current_members(choices(log), "user", "colour", "seq")
 
 
-def changelog(log: DataFrame, width=None) -> DataFrame:
+def changelog(log: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The count changelog ``(seq, key, n)``: after each record, the new count
     of its colour and, when the user moved, of the colour left behind.  A
     re-choice of the same colour gives one row with the unchanged count.
 
-    Two big shuffles, as the problem needs: by (user, slice) to find each
-    record's previous colour, and by (colour, slice) for the running counts.
-    What each slice hands on comes from the small per-(user, slice)
-    aggregate: within a slice a user's net changes telescope to "+1 for the
-    colour held at its end, -1 for the colour held before it", so a colour's
-    count at the start of a slice is the sum of those changes over earlier
-    slices, and the windowed rows are read only once.
+    Two big shuffles, as the problem needs: by user to find each record's
+    previous colour, and by colour for the running counts.  Only users and
+    colours with more than ``rows_per_slice`` records are cut into slices.
     """
-    sliced = _sliced(log, width)
-    seen, held = _per_user_slice(sliced)
-    net = membership_deltas(sliced, "user", "colour", "seq", distinct_order=True, net=True,
-                            carried=held.select("user", SLICE, "_carry"))
-    now, before = F.col("_last.v"), F.col("_carry.v")
-    moved = held.filter(F.col("_carry").isNull() | (before != now))
-    change = (moved.select(now.alias("key"), SLICE, F.lit(1).alias("_sub"))
-              .unionByName(moved.filter(F.col("_carry").isNotNull())
-                                .select(before.alias("key"), SLICE, F.lit(-1).alias("_sub")))
-              .groupBy("key", SLICE).agg(F.sum("_sub").alias("_sub")))
-    needs = (seen.select(F.col("colour").alias("key"), SLICE)
-             .unionByName(held.filter(F.col("_carry").isNotNull()).select(before.alias("key"), SLICE))
-             .distinct())
-    carried = offsets(change, ["key"], needs)
-    return running_total(net, ["key"], "seq", amount="delta", out="n", carried=carried) \
-        .select("seq", "key", "n")
-
-
-def switches(log: DataFrame, width=None) -> DataFrame:
+    valid = choices(log).select("seq", "user", "colour")
+    users, colours = (heavy_keys(valid, key, rows_per_slice=rows_per_slice) for key in ("user", "colour"))
+    net = membership_deltas(valid, "user", "colour", "seq", distinct_order=True, net=True, heavy=users)
+    return running_total(net, "key", "seq", amount="delta", out="n", heavy=colours).select("seq", "key", "n")
+
+
+def _with_previous(log: DataFrame, found: str | None = None) -> DataFrame:
+    """Valid records with the colour that their user held before in ``_before``."""
+    valid = choices(log).select("seq", "user", "colour")
+    return previous_value(valid, "user", "seq", "colour", "_before", heavy=heavy_keys(valid, "user"), distinct_order=True, found=found)
+
+
+def switches(log: DataFrame) -> DataFrame:
     """How restless each user is: ``(user, choices, switches)``.
 
     ``choices`` counts the user's distinct valid records and ``switches``
-    those that moved them to a different colour than the one they held.  The
-    previous colour comes from the sliced ``previous_value``, so a user with a
-    large share of the log is still spread over many tasks.
+    those that moved them to a different colour than the one they held.
     """
-    sliced = _sliced(log, width)
-    prev = previous_value(sliced, ["user"], "seq", "colour", "_before", distinct_order=True, found="_had")
     moved = (F.col("_had") & (F.col("_before") != F.col("colour"))).cast("long")
-    return prev.groupBy("user").agg(F.count(F.lit(1)).alias("choices"), F.sum(moved).alias("switches"))
+    return _with_previous(log, "_had").groupBy("user").agg(F.count(F.lit(1)).alias("choices"), F.sum(moved).alias("switches"))
 
 
-def migration(log: DataFrame, width=None) -> DataFrame:
+def migration(log: DataFrame) -> DataFrame:
     """Where colours win and lose users: ``(from_colour, to_colour, moves, users)``.
 
     A move is a choice of another colour than the user's choice before.  Moves
     are first summed per user, so ``users`` needs no second look at the log.
     """
-    prev = previous_value(_sliced(log, width), ["user"], "seq", "colour", "_before", distinct_order=True)
-    moves = prev.filter(F.col("_before") != F.col("colour")).groupBy(
+    moves = _with_previous(log).filter(F.col("_before") != F.col("colour")).groupBy(
         F.col("_before").alias("from_colour"), F.col("colour").alias("to_colour"), "user").agg(F.count("*").alias("moves"))
     return moves.groupBy("from_colour", "to_colour").agg(F.sum("moves").alias("moves"), F.count("*").alias("users"))
 
 
-def changelog_topic(log: DataFrame, width=None) -> DataFrame:
+def changelog_topic(log: DataFrame) -> DataFrame:
     """The changelog in the counts topic's format ``(seq, key, value)``."""
-    return changelog(log, width).select("seq", "key", encode_long("n").alias("value"))
+    return changelog(log).select("seq", "key", encode_long("n").alias("value"))
 
 
 def report(log: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflux.functions import alias_line, pair_payload, preference_sentence
 from keyflux.operators import (
-    count_by_key, current_members, current_table, drop_copies, latest_by_key, lookup_as_of, lookup_current, previous_value,
+    count_by_key, current_members, current_table, drop_copies, heavy_keys, latest_by_key, lookup_as_of, lookup_current, previous_value,
 )
 from keyflux.plans.favourite_colours import LATEST_CHOICE_SQL, latest_choice
 from keyflux.sources import append_records, read_log, table_path, write_lines, write_table
@@ -27,24 +27,27 @@ def _complete(events: DataFrame) -> DataFrame:
     return events.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
 
 
-def enriched(events: DataFrame, updates: DataFrame, width=None) -> DataFrame:
+def _looked_up(events: DataFrame, updates: DataFrame, out: str = "name") -> DataFrame:
+    return lookup_as_of(events, updates, out=out, heavy=heavy_keys(events, "key"))
+
+
+def enriched(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Events with the hero's name at that point: ``(seq, key, value, name)``.
     Events with a null key or value, or without a hero then, give nothing."""
-    looked = lookup_as_of(_complete(events).select("seq", "key", "value"), updates,
-                          "key", "seq", "value", out="name", width=width)
+    looked = _looked_up(_complete(events).select("seq", "key", "value"), updates)
     return looked.filter(F.col("name").isNotNull()).select("seq", "key", "value", "name")
 
 
-def sentences(events: DataFrame, updates: DataFrame, width=None) -> DataFrame:
+def sentences(events: DataFrame, updates: DataFrame) -> DataFrame:
     """The output log keyed by alias: ``(seq, key, value)`` with value
     ``<name> now likes '<colour>' the most``."""
-    return enriched(events, updates, width).select(
+    return enriched(events, updates).select(
         "seq", "key", preference_sentence("name", "value").alias("value"))
 
 
-def report(events: DataFrame, updates: DataFrame, width=None) -> DataFrame:
+def report(events: DataFrame, updates: DataFrame) -> DataFrame:
     """``(seq, line)`` with line ``<alias> alias <sentence>``."""
-    return sentences(events, updates, width).select("seq", alias_line("key", "value").alias("line"))
+    return sentences(events, updates).select("seq", alias_line("key", "value").alias("line"))
 
 
 def published_report(log: DataFrame) -> DataFrame:
@@ -53,12 +56,11 @@ def published_report(log: DataFrame) -> DataFrame:
     return drop_copies(log.select("seq", "key", "value")).select("seq", alias_line("key", "value").alias("line"))
 
 
-def misses(events: DataFrame, updates: DataFrame, width=None) -> DataFrame:
+def misses(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Events that produce no sentence, with the first reason that applies:
     ``null_key``, ``null_value`` or ``no_hero`` (no hero at that event,
     including deleted ones and keys that differ only by case or space)."""
-    looked = lookup_as_of(events.select("seq", "key", "value"), updates,
-                          "key", "seq", "value", out="name", width=width)
+    looked = _looked_up(events.select("seq", "key", "value"), updates)
     reason = (F.when(F.col("key").isNull(), F.lit("null_key"))
                .when(F.col("value").isNull(), F.lit("null_value"))
                .when(F.col("name").isNull(), F.lit("no_hero")))
@@ -70,7 +72,7 @@ def heroes(updates: DataFrame) -> DataFrame:
     return current_table(updates, "key", "seq", "value").select("key", "value")
 
 
-def history(updates: DataFrame, width=None) -> DataFrame:
+def history(updates: DataFrame) -> DataFrame:
     """What each alias went through in the table log:
     ``(key, versions, inserts, renames, resends, deletes, reinserts, present)``.
 
@@ -78,12 +80,10 @@ def history(updates: DataFrame, width=None) -> DataFrame:
     alias's first row, a ``reinsert`` after a delete, a ``resend`` when it
     repeats the current name exactly and a ``rename`` otherwise (case and
     padding count); a row without a name is a ``delete``.  ``present`` tells
-    whether the alias has a name after its last row.  Each row's predecessor
-    comes from the sliced ``previous_value``, so a much-edited alias is
-    spread over many tasks.
+    whether the alias has a name after its last row.
     """
     rows = updates.filter(F.col("key").isNotNull()).select("seq", "key", "value")
-    prev = previous_value(rows, ["key"], "seq", "value", "_before", width=width, found="_had")
+    prev = previous_value(rows, "key", "seq", "value", "_before", heavy=heavy_keys(rows, "key"), found="_had")
     named, had, before = F.col("value").isNotNull(), F.col("_had"), F.col("_before")
 
     def count(cond):
@@ -99,7 +99,7 @@ def history(updates: DataFrame, width=None) -> DataFrame:
         F.max_by(named, F.col("seq")).alias("present"))
 
 
-def timeline(events: DataFrame, updates: DataFrame, width=None) -> DataFrame:
+def timeline(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Who liked which colour under which name, and for how long:
     ``(key, from_seq, to_seq, name, colour)``.
 
@@ -109,15 +109,16 @@ def timeline(events: DataFrame, updates: DataFrame, width=None) -> DataFrame:
     """
     names, colours = (log.filter(F.col("key").isNotNull()).select("key", "seq", "value") for log in (updates, events))
     # At each change of one side, the other side is as it stood then.
-    named = lookup_as_of(colours.withColumnRenamed("value", "colour"), names, out="name", width=width)
-    coloured = lookup_as_of(names.withColumnRenamed("value", "name"), colours, out="colour", width=width)
+    named = _looked_up(colours.withColumnRenamed("value", "colour"), names)
+    coloured = _looked_up(names.withColumnRenamed("value", "name"), colours, "colour")
     both = named.select("key", "seq", "name", "colour").unionByName(coloured.select("key", "seq", "name", "colour")).distinct()
     state = F.when(F.col("name").isNotNull() & F.col("colour").isNotNull(), F.struct("name", "colour"))
     states = both.select("key", "seq", state.alias("state"))
-    starts = previous_value(states, ["key"], "seq", "state", "_before", width=width).filter(
+    heavy = heavy_keys(names.unionByName(colours), "key")
+    starts = previous_value(states, "key", "seq", "state", "_before", heavy=heavy).filter(
         ~F.col("state").eqNullSafe(F.col("_before"))).select("key", "seq", "state")
     # The next change ends a stretch: the previous one, seen from the end.
-    ends = previous_value(starts.withColumn("_back", -F.col("seq")), ["key"], "_back", "seq", "to_seq", width=width)
+    ends = previous_value(starts.withColumn("_back", -F.col("seq")), "key", "_back", "seq", "to_seq", heavy=heavy)
     return ends.filter(F.col("state").isNotNull()).select(
         "key", F.col("seq").alias("from_seq"), "to_seq", "state.name", "state.colour")
 

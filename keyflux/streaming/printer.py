@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from keyflux.functions import preference_sentence
-from keyflux.operators import lookup_as_of
+from keyflux.operators import heavy_keys, lookup_as_of
 from keyflux.streaming.live_table import LiveTable
 from keyflux.streaming.sinks import Writer, start_query, writer
 from keyflux.streaming.tables import HEROES, newest
@@ -33,7 +33,7 @@ def named_events(events: DataFrame, updates: DataFrame | None, heroes: DataFrame
         newer = updates.filter(F.col("key").isNotNull()).join(held, "key", "left").filter(
             F.col("_since").isNull() | (F.col("seq") >= F.col("_since")))
         newer = newer.select("key", "seq", F.struct(F.col("value").alias("name")).alias("value"))
-        looked = lookup_as_of(looked, newer, out="_found")
+        looked = lookup_as_of(looked, newer, out="_found", heavy=heavy_keys(looked, "key"))
         name = F.when(F.col("_found").isNotNull(), F.col("_found.name")).otherwise(name)
     incomplete = events.filter(~complete).select("seq", "key", "value", F.lit(None).cast("string").alias("name"))
     return looked.select("seq", "key", "value", name.alias("name")).unionByName(incomplete)

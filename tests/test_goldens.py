@@ -30,7 +30,7 @@ def test_occurrence_copies_count_once(spark):
 def test_favourite_counter_rounds(spark):
     # round 1: user1:green, user2:yellow; round 2: user1:red, user3:yellow
     df = log(spark, ["user1:green", "user2:yellow", "user1:red", "user3:yellow"], key="a-key")
-    rows = bag(favourite_colours.changelog(df, width=1))
+    rows = bag(favourite_colours.changelog(df, rows_per_slice=1))
     assert rows == bag([(1, "green", 1), (2, "yellow", 1),
                         (3, "red", 1), (3, "green", 0), (4, "yellow", 2)])
     assert bag(favourite_colours.totals(df)) == bag([("green", 0), ("red", 1), ("yellow", 2)])

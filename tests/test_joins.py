@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from keyflux.operators import lookup_as_of, lookup_current, current_table
+from keyflux.operators import heavy_keys, lookup_as_of, lookup_current, current_table
 from tests.helpers import keyed_log, plan_text
 
 
@@ -32,19 +32,19 @@ def _logs(seed):
     return stream, updates
 
 
-@pytest.mark.parametrize("width", [1, 50, 10**9])
+@pytest.mark.parametrize("rows_per_slice", [1, 20, 10**9])
 @pytest.mark.parametrize("seed", [5, 6])
-def test_lookup_as_of_matches_direct(spark, width, seed):
+def test_lookup_as_of_matches_direct(spark, rows_per_slice, seed):
     stream, updates = _logs(seed)
-    got = lookup_as_of(keyed_log(spark, stream).select("seq", "key", "value"), keyed_log(spark, updates),
-                       width=width)
+    events = keyed_log(spark, stream).select("seq", "key", "value")
+    got = lookup_as_of(events, keyed_log(spark, updates), heavy=heavy_keys(events, "key", rows_per_slice=rows_per_slice))
     assert sorted(((r.seq, r.key, r.value, r.name) for r in got.collect()), key=lambda r: r[0]) == _brute(stream, updates)
 
 
 def test_later_updates_revise_nothing_and_deletes_hide(spark):
     updates = keyed_log(spark, [(1, "u", "Ann"), (5, "u", "Anne"), (8, "u", None), (9, "u", "Ann B")])
     stream = keyed_log(spark, [(0, "u", "a"), (1, "u", "b"), (4, "u", "c"), (5, "u", "d"), (8, "u", "e"), (10, "u", "f")])
-    got = {r.seq: r.name for r in lookup_as_of(stream, updates, width=3).collect()}
+    got = {r.seq: r.name for r in lookup_as_of(stream, updates, heavy=heavy_keys(stream, "key", rows_per_slice=1)).collect()}
     assert got == {0: None, 1: "Ann", 4: "Ann", 5: "Anne", 8: None, 10: "Ann B"}
 
 

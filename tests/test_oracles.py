@@ -68,7 +68,7 @@ def test_sliced_replay_equals_one_slice(spark, data_root):
     """Results do not depend on how the positions are sliced."""
     from keyflux.sources import read_log
     log = read_log(spark, os.path.join(data_root, "sf0.001", "choice_events.parquet"))
-    whole = sorted(fc.changelog(log, width=2**62).collect())
-    assert sorted(fc.changelog(log, width=10**9).collect()) == whole
+    whole = sorted(fc.changelog(log, rows_per_slice=2**62).collect())
+    assert sorted(fc.changelog(log, rows_per_slice=50).collect()) == whole
     colours = read_log(spark, os.path.join(data_root, "sf0.001", "colour_events.parquet"))
-    assert sorted(cc.changelog(colours, width=10**9).collect()) == sorted(cc.changelog(colours, width=2**62).collect())
+    assert sorted(cc.changelog(colours, rows_per_slice=50).collect()) == sorted(cc.changelog(colours, rows_per_slice=2**62).collect())

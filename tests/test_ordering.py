@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from keyflux.operators import previous_value, running_total, slice_width
+from keyflux.operators import heavy_keys, previous_value, running_total
+from keyflux.operators.ordering import SLICE, add_slice
 
 
 def _rows(seed, n=400, hot_share=0.4):
@@ -32,36 +34,38 @@ def _brute_running(rows, distinct):
     return sorted(out)
 
 
-@pytest.mark.parametrize("width", [1, 7, 100, 10**9])
+@pytest.mark.parametrize("rows_per_slice", [1, 7, 100, 10**9])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_running_total_matches_direct(spark, width, seed):
+def test_running_total_matches_direct(spark, rows_per_slice, seed):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "seq long, key string, v string, a long")
-    got = running_total(df, ["key"], "seq", amount="a", width=width, distinct_order=True)
+    got = running_total(df, "key", "seq", amount="a", heavy=heavy_keys(df, "key", rows_per_slice=rows_per_slice), distinct_order=True)
     assert sorted((r.seq, r.key, r.n) for r in got.collect()) == _brute_running(rows, True)
 
 
-def test_running_count_with_data_driven_width(spark):
-    rows = _rows(3)
-    df = spark.createDataFrame(rows, "seq long, key string, v string, a long")
-    w = slice_width(df, "seq", rows_per_slice=37)
-    got = running_total(df, ["key"], "seq", width=w, distinct_order=True)
-    expected = _brute_running([(s, k, v, 1) for s, k, v, _ in rows], True)
-    assert sorted((r.seq, r.key, r.n) for r in got.collect()) == expected
+def test_only_heavy_keys_are_cut(spark):
+    """Slices follow from a key's own rows; other keys have none, and no extra rows."""
+    rows = [(i * 10, "hot") for i in range(1000)] + [(i, "warm") for i in range(300)] + [(i, f"k{i}") for i in range(500)]
+    df = spark.createDataFrame(rows, "seq long, key string")
+    heavy = heavy_keys(df, "key", rows_per_slice=100)
+    assert {r.key: round(r._width, -2) for r in heavy.collect()} == {"hot": 1000, "warm": 100}
+    sliced = add_slice(df, "key", "seq", heavy)
+    slices = {r.key: r.n for r in sliced.filter(f"{SLICE} IS NOT NULL").groupBy("key").agg(F.countDistinct(SLICE).alias("n")).collect()}
+    assert 10 <= slices.pop("hot") <= 11 and 3 <= slices.pop("warm") <= 4 and not slices
+    assert heavy_keys(df, "key", rows_per_slice=1000) is None
 
 
 def test_far_off_position_does_not_widen_slices(spark):
-    near = spark.range(100_000).withColumnRenamed("id", "seq")
-    far = near.unionByName(near.limit(1).selectExpr("1L << 61 AS seq"))
-    assert 900 <= slice_width(near, rows_per_slice=1000) <= 1100
-    assert 900 <= slice_width(far, rows_per_slice=1000) <= 1100
+    near = spark.range(100_000).selectExpr("id AS seq", "'k' AS key")
+    far = near.unionByName(near.limit(1).selectExpr("1L << 61 AS seq", "key"))
+    assert all(900 <= heavy_keys(df, "key", rows_per_slice=1000).first()._width <= 1100 for df in (near, far))
 
 
-@pytest.mark.parametrize("width", [1, 13, 10**9])
-def test_previous_value_matches_direct(spark, width):
+@pytest.mark.parametrize("rows_per_slice", [1, 13, 10**9])
+def test_previous_value_matches_direct(spark, rows_per_slice):
     rows = _rows(4)
     df = spark.createDataFrame(rows, "seq long, key string, v string, a long")
-    got = previous_value(df, ["key"], "seq", "v", "prev", width=width, distinct_order=True, found="had")
+    got = previous_value(df, "key", "seq", "v", "prev", heavy=heavy_keys(df, "key", rows_per_slice=rows_per_slice), distinct_order=True, found="had")
     last, expected = {}, []
     for s, k, v, _ in sorted(set(rows)):
         expected.append((s, k, last.get(k), k in last))
@@ -71,22 +75,22 @@ def test_previous_value_matches_direct(spark, width):
 
 def test_previous_value_keeps_null_values_apart_from_first(spark):
     df = spark.createDataFrame([(1, "k", None), (2, "k", "a"), (3, "k", "b")], "seq long, key string, v string")
-    got = previous_value(df, ["key"], "seq", "v", "prev", width=1, found="had")
+    got = previous_value(df, "key", "seq", "v", "prev", heavy=heavy_keys(df, "key", rows_per_slice=1), found="had")
     assert sorted((r.seq, r.prev, r.had) for r in got.collect()) == [(1, None, False), (2, None, True), (3, "a", True)]
 
 
 def test_a_hot_key_is_spread_over_several_tasks(spark):
     """With 90% of the rows on one key, the sliced window still hands that
     key to several partitions, one per slice."""
-    from pyspark.sql import functions as F
     rows = [(i, "hot" if i % 10 else f"k{i}", 1) for i in range(1, 2001)]
     df = spark.createDataFrame(rows, "seq long, key string, a long")
     old = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        out = running_total(df, ["key"], "seq", width=100).withColumn("pid", F.spark_partition_id())
+        heavy = heavy_keys(df, "key", rows_per_slice=100)
+        out = running_total(df, "key", "seq", heavy=heavy).withColumn("pid", F.spark_partition_id())
         parts = {r.pid for r in out.filter("key = 'hot'").select("pid").distinct().collect()}
-        prev = previous_value(df, ["key"], "seq", "a", "p", width=100).withColumn("pid", F.spark_partition_id())
+        prev = previous_value(df, "key", "seq", "a", "p", heavy=heavy).withColumn("pid", F.spark_partition_id())
         prev_parts = {r.pid for r in prev.filter("key = 'hot'").select("pid").distinct().collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", old)
