@@ -75,13 +75,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared folder and go on from there."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Store ``df`` in the shared folder and go on from there.
 
-
-def stored(df: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, but as Parquet: compressed, and Spark knows its size when it plans joins."""
+    It is stored as Parquet: compressed, and Spark knows its size when it plans
+    joins.
+    """
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4()}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

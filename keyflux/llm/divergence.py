@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflux.llm.common import read_table, stored
+from keyflux.llm.common import cut_lineage, read_table
 
 # Letters A to Z in lower case; all other bytes below 128 but a to z separate terms.
 TERM_BYTES = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -173,15 +173,15 @@ def audit_sources(docs: DataFrame, least: int = 3, top: int = 200, levels: tuple
     Ranks start at 1, by descending value, then by the bytes of the item.
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    tallies = stored(docs.mapInArrow(_tally(levels, 2_000_000), TALLIES))
-    terms = stored(frequent_terms(tallies, least, levels))
+    tallies = cut_lineage(docs.mapInArrow(_tally(levels, 2_000_000), TALLIES))
+    terms = cut_lineage(frequent_terms(tallies, least, levels))
 
     # Smoothing adds one to each kept term, so totals grow by their number.
     kept = terms.groupBy("lang").agg(F.count("*").alias("terms"))
     used = terms.select("lang", F.inline("used")).groupBy("lang", "source").agg(F.sum("times").alias("total"))
-    sources = stored(docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(kept, "lang", "left").select(
+    sources = cut_lineage(docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(kept, "lang", "left").select(
         "lang", "source", F.coalesce("terms", F.lit(0)).alias("terms"), (F.coalesce("total", F.lit(0)) + F.col("terms")).alias("total")))
-    listed = stored(sources.where("terms > 0").groupBy("lang", "terms").agg(
+    listed = cut_lineage(sources.where("terms > 0").groupBy("lang", "terms").agg(
         F.sort_array(F.collect_list(F.struct("source", "total"))).alias("all")).select(
         "lang", "terms", F.col("all.source").alias("sources"), F.col("all.total").alias("totals")))
 

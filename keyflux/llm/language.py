@@ -51,14 +51,20 @@ def codewords(n: int, seed: int = 0) -> np.ndarray:
     """A matrix of -1 and 1 with a row for each of ``n`` languages.
 
     Up to seven languages get the exhaustive code, in which all rows differ in
-    more than half of the bits.  More get the best of several random codes.
+    more than half of the bits.  More get the best of several random codes.  No
+    bit is the same for all languages, and no two bits split them alike.
     """
     if n <= 7:
         rest = [bits for bits in product((-1, 1), repeat=n - 1) if any(b < 0 for b in bits)]
         return np.array([(1, *bits) for bits in rest], np.float32).reshape(-1, n).T
     width, draw = int(np.ceil(10 * np.log2(n))), np.random.default_rng(seed)
-    tries = [draw.choice(np.array([-1, 1], np.float32), (n, width)) for _ in range(50)]
-    return max(tries, key=lambda m: width - np.max(m @ m.T - 2 * width * np.eye(n)))
+
+    def code() -> np.ndarray:
+        # The first language has 1 in every bit, so opposite splits are equal columns.
+        columns = draw.choice(np.array([-1, 1], np.float32), (8 * width, n))
+        columns = np.unique(columns * columns[:, :1], axis=0)
+        return draw.permutation(columns[(columns < 0).any(axis=1)])[:width].T
+    return max((code() for _ in range(50)), key=lambda m: width - np.max(m @ m.T - 2 * width * np.eye(n)))
 
 
 @dataclass(frozen=True)

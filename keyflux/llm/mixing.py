@@ -1,8 +1,9 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words.  A source below its target repeats
-every document a whole number of times; what is left of the target is sampled.
-For the sample, documents are ranked by the odds of a random number divided by
+Each source gets a target number of words.  How many copies of a document the mix
+should have on average grows with the square root of its length, since longer
+texts have more context to learn from.  The whole part of that number is certain;
+the rest is the document's chance to get one more.  For this sample, documents are ranked by the odds of a random number divided by
 the odds of their inclusion, and the lowest ranks are taken until the words
 reach the target.  Random numbers are hashes of the documents, so a rerun takes
 the same ones.
@@ -50,6 +51,32 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_c
     return sources.select("source", "source_size", target.alias("target"))
 
 
+def expected_copies(sized: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """How often documents are taken on average: (of, class, whole, part, rest, source_size, target).
+
+    Documents of a class have sizes between the same powers of two.  Within a
+    source, copies are in proportion to the square root of that size, but never
+    more than ``max_copies``, and add up to the target.  ``whole`` copies are
+    certain and ``part`` is the chance of another; ``rest`` are the words of a
+    source that the chances stand for.
+    """
+    classes = sized.groupBy("source", "class").agg(F.sum("size").alias("words")).withColumn("weight", F.pow(F.lit(2.0), F.col("class") / 2))
+    classes = classes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    # The longest documents reach the limit first; the others share what is left.
+    by_length = Window.partitionBy("of").orderBy(F.col("class").desc())
+    full = F.coalesce(F.sum("words").over(by_length.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * max_copies
+    open_words = F.sum(F.col("words") * F.col("weight")).over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    classes = classes.withColumn("unit", F.when(open_words > 0, (F.col("target") - full) / open_words))
+    fits = F.when(F.col("unit") * F.col("weight") <= max_copies * (1 + 1e-9), F.struct(-F.col("class"), "unit"))
+    unit = F.min(fits).over(Window.partitionBy("of"))["unit"]
+    copies = F.when(F.col("target") > 0, F.least(F.lit(float(max_copies)), unit * F.col("weight"))).otherwise(0.0)
+    # A number a rounding error below a whole one counts as that.
+    whole = F.floor(copies + 1e-9)
+    classes = classes.withColumn("whole", whole).withColumn("part", F.greatest(copies - whole, F.lit(0.0)))
+    return classes.select("of", "class", "whole", "part", F.sum(F.col("part") * F.col("words")).over(Window.partitionBy("of")).alias("rest"),
+                          "source_size", "target")
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3, seed: int = 0,
         keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """How often the mix takes each document.
@@ -67,13 +94,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int =
         *kept, "source", "row_id", "row_hash", F.regexp_count("row_text", F.lit(WORD)).cast("long").alias("size"),
         uniform("row_id", "row_hash", seed=seed).alias("u")))
 
-    targets = cut_lineage(source_targets(sized, weights, max_copies)).withColumnRenamed("source", "of")
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # A ratio a rounding error below a whole number counts as that number.
-    targets = targets.withColumn("whole", F.floor(ratio + 1e-9)).withColumn(
-        "part", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
-    targets = targets.withColumn("rest", F.col("part") * F.col("source_size"))
-    ranked = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    sized = sized.withColumn("class", F.floor(F.log2(F.greatest("size", F.lit(1)) + 0.5)).cast("int"))
+    copies = cut_lineage(expected_copies(sized, source_targets(sized, weights, max_copies), max_copies)).withColumnRenamed("class", "its_class")
+    ranked = sized.join(copies, F.col("source").eqNullSafe(F.col("of")) & (F.col("class") == F.col("its_class"))).drop("of", "its_class")
     odds = F.col("u") / (1 - F.col("u"))
     inclusion = F.greatest(F.col("part"), F.lit(1e-12))
     ranked = ranked.withColumn("rank", odds / (inclusion / (1 - inclusion)))

@@ -6,10 +6,9 @@ in its first part where a hash of the next few units is least.  Equal windows
 have equal anchors, and one anchor serves many consecutive windows.  So only the
 surroundings of anchors that occur more than once need a closer look:
 
-* Surroundings that occur twice as a whole are repeated passages; counts of
-  their hashes show that, and one copy stands for all in what follows.
-* Different surroundings of the same anchor go to one task, which compares them
-  by the method that the caller chooses.
+* Equal surroundings are sent once, marked as copied if there are several.
+* The surroundings of an anchor go to one task, which finds the repeated passages
+  among them by the method that the caller chooses.
 * Anchors with too many different surroundings for one task have their windows
   counted one by one across the cluster.
 
@@ -34,8 +33,8 @@ TOGETHER = 50_000
 
 PLACE_BITS = np.uint64((1 << 28) - 1)
 ANCHORS = "row_id long, row_hash long, at int, before int, windows int, core long, whole long"
-CONTEXTS = "core long, whole long, before binary, after binary"
-WINDOWS = "core long, whole long, before int, content long"
+CONTEXTS = "core long, whole long, copied boolean, before binary, after binary"
+WINDOWS = "core long, whole long, copied boolean, before int, content long"
 COVERED = "core long, whole long, before int, after int"
 
 
@@ -59,7 +58,8 @@ class Search:
 
     A window of ``length`` units has its anchor among its first ``reach`` units;
     the hash there covers ``gram`` units.  ``compare`` gets contexts sorted by
-    core, whole and returns the repeated part around the anchor of each.
+    core and returns the repeated part around the anchor of each; a copied
+    context stands for two or more.
     """
 
     units: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -71,6 +71,8 @@ class Search:
     def anchors(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
         """Text, place, units before, windows, core and whole hash of each anchor."""
         values, begins, ends = self.units(texts)
+        if len(values) > PLACE_BITS:
+            raise ValueError(f"a text has more than {PLACE_BITS} units")
         spans, n = Spans(values), len(values) - self.length + 1
         if n <= 0:
             return (np.zeros(0, np.int64),) * 6
@@ -103,10 +105,10 @@ class Search:
         for row, values in self._listed(batches):
             size = values.itemsize
             data = values.tobytes()
-            rows = [(a["core"], a["whole"], data[(a["at"] - a["before"]) * size:a["at"] * size],
+            rows = [(a["core"], a["whole"], a["copied"], data[(a["at"] - a["before"]) * size:a["at"] * size],
                      data[a["at"] * size:(a["at"] - a["before"] + a["windows"] - 1 + self.length) * size]) for a in row]
-            types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["core", "whole", "before", "after"])
+            types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["core", "whole", "copied", "before", "after"])
 
     def single_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The hash of every window of each listed anchor."""
@@ -118,8 +120,9 @@ class Search:
             starts = np.array([a["at"] for a in row])[which] - before
             content = Spans(values).hash(starts, starts + self.length).view(np.int64)
             keys = [pa.array(np.array([a[k] for a in row], np.int64)[which]) for k in ("core", "whole")]
-            yield pa.record_batch([*keys, pa.array(before.astype(np.int32)), pa.array(content)],
-                                  ["core", "whole", "before", "content"])
+            copied = pa.array(np.array([a["copied"] for a in row], bool)[which])
+            yield pa.record_batch([*keys, copied, pa.array(before.astype(np.int32)), pa.array(content)],
+                                  ["core", "whole", "copied", "before", "content"])
 
     def _listed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.ndarray]]:
         for batch in batches:
@@ -131,7 +134,8 @@ class Search:
 def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
     """Where texts repeat: (row_id, row_hash, spans), for texts that do.
 
-    ``docs`` comes from ``common.identified``.  ``spans`` lists pairs of start
+    ``docs`` comes from ``common.identified``; a text of more than 268 million units
+    is an error.  ``spans`` lists pairs of start
     and end in units; they may overlap.  Together they cover exactly the windows
     of ``search.length`` units that start at two or more places of the corpus.
     """
@@ -141,24 +145,21 @@ def repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
     anchors = cut_lineage(found.join(common, "core"))
 
     place = F.min(F.struct("row_id", "row_hash", "at", "before", "windows")).alias("place")
-    wholes = anchors.groupBy("core", "whole").agg(F.count("*").alias("times"), place)
-    kinds = wholes.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wholes = cut_lineage(wholes.join(kinds, "core", "left").select("core", "whole", "times", "kinds", "place.*"))
-    twice = wholes.where("times > 1").select(
-        "core", "whole", "before", (F.col("windows") - 1 + search.length - F.col("before")).alias("after"))
+    wholes = anchors.groupBy("core", "whole").agg((F.count("*") > 1).alias("copied"), place)
+    kinds = wholes.groupBy("core").agg(F.count("*").alias("kinds"))
+    wholes = cut_lineage(wholes.join(kinds, "core").select("core", "whole", "copied", "kinds", "place.*"))
 
     def with_text(of: DataFrame) -> DataFrame:
         lists = of.groupBy("row_id", "row_hash").agg(
-            F.collect_list(F.struct("core", "whole", "at", "before", "windows")).alias("anchors"))
+            F.collect_list(F.struct("core", "whole", "copied", "at", "before", "windows")).alias("anchors"))
         return docs.join(lists, ["row_id", "row_hash"]).select("anchors", "row_text")
 
     contexts = with_text(wholes.where(F.col("kinds") <= TOGETHER)).mapInArrow(search.contexts, CONTEXTS)
-    compared = contexts.repartition("core").sortWithinPartitions("core", "after", "whole").mapInArrow(search.compare, COVERED)
-    covered = twice.unionByName(compared)
+    covered = contexts.repartition("core").sortWithinPartitions("core", "after", "whole").mapInArrow(search.compare, COVERED)
     crowded = wholes.where(F.col("kinds") > TOGETHER)
     if not crowded.isEmpty():
         single = cut_lineage(with_text(crowded).mapInArrow(search.single_windows, WINDOWS).distinct())
-        again = single.groupBy("core", "before", "content").count().where("count > 1").drop("count")
+        again = single.groupBy("core", "before", "content").agg(F.count("*").alias("n"), F.max("copied").alias("any")).where("n > 1 OR any")
         covered = covered.unionByName(single.join(again, ["core", "before", "content"]).select(
             "core", "whole", "before", (search.length - F.col("before")).alias("after")))
 

@@ -68,12 +68,14 @@ def _compare(length: int):
         for table in groups(batches):
             cores, wholes = table["core"].to_numpy(), table["whole"].to_numpy()
             before = [b[::-1] for b in table["before"].to_pylist()]
-            after = table["after"].to_pylist()
+            after, copied = table["after"].to_pylist(), table["copied"].to_pylist()
             covered = []
             edges = [0, *(np.flatnonzero(np.diff(cores)) + 1).tolist(), len(cores)]
             for begin, end in zip(edges, edges[1:]):
                 # Repeated rows of a table bring the same surroundings again.
                 rows = list({int(wholes[i]): i for i in range(begin, end)}.values())
+                # Copied surroundings are two equal suffixes.
+                rows = [i for i in rows for _ in range(2 if copied[i] else 1)]
                 best: dict[int, list[int]] = {}
                 for members, back, ahead in repeat_groups([before[i] for i in rows], [after[i] for i in rows], length):
                     for m in members:

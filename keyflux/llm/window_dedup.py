@@ -107,6 +107,8 @@ def _compare(length: int):
             cores, wholes = table["core"].to_numpy(), table["whole"].to_numpy()
             # Repeated rows of a table bring the same surroundings again.
             pairs = np.unique(np.stack([cores, wholes]), axis=1, return_index=True)[1]
+            # Copied surroundings are indexed twice.
+            pairs = np.repeat(pairs, table["copied"].to_numpy().astype(np.int64)[pairs] + 1)
             cores, wholes, shard = cores[pairs], wholes[pairs], table.take(pairs)
             parts = [b + a for b, a in zip(shard["before"].to_pylist(), shard["after"].to_pylist())]
             ends = np.cumsum([len(p) // 8 + 1 for p in parts]) - 1

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,15 @@ def test_repeated_words(docs, together, monkeypatch):
     assert collections.Counter(held(found, "*")) == collections.Counter((n, gone, " ".join(rest)) for n, gone, rest in want)
 
 
+@pytest.mark.parametrize("module, job, column", [
+    (suffix_dedup, suffix_dedup.remove_repeats, "removed.n_removed"), (window_dedup, window_dedup.remove_repeated_windows, "n_removed")])
+def test_only_the_index_finds_repeats(docs, monkeypatch, module, job, column):
+    assert job(docs).agg(F.sum(column)).first()[0] > 0
+    nothing = pa.record_batch([pa.array([], kind) for kind in (pa.int64(), pa.int64(), pa.int32(), pa.int32())], ["core", "whole", "before", "after"])
+    monkeypatch.setattr(module, "_compare", lambda length: lambda batches: (nothing for _ in batches))
+    assert job(docs).agg(F.sum(column)).first()[0] == 0
+
+
 @pytest.mark.parametrize(("size", "threshold"), [(3, 0.9), (5, 0.8), (1, 0.6)])
 def test_similar_texts(docs, size, threshold):
     rows = held(docs, "doc_id", "text")
@@ -263,3 +273,39 @@ def test_empty_tables(nothing):
     assert perplexity.judge(nothing).count() == 0
     assert language.of_known_language(nothing).count() == 0
     assert winnowing.compare_with_next(nothing).count() == 0
+
+
+def test_longer_documents_have_better_chances(spark):
+    """Over many seeds, documents are taken as often as intended."""
+    rows = [(i, "w " * (20 if i % 2 else 320), None, "ab"[i % 4 == 3], 0, "") for i in range(240)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(2)
+    sized = docs.select("source", F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("size"),
+                        F.when(F.col("doc_id") % 2 == 1, 4).otherwise(8).alias("class"))
+    want = {(r.of, r["class"]): r.whole + r.part for r in mixing.expected_copies(
+        sized, mixing.source_targets(sized), 3).collect()}
+    assert want["a", 8] == pytest.approx(4 * want["a", 4])
+    taken = collections.Counter()
+    for seed in range(12):
+        taken.update((r.source, 4 if r.doc_id % 2 else 8) for r in mixing.mix(docs, seed=seed, keep=("doc_id",)).join(
+            docs.select("doc_id", "source"), "doc_id").select("doc_id", docs.source, F.explode(F.expr("array_repeat(0, int(copies))"))).collect())
+    counts = collections.Counter(("ab"[i % 4 == 3], 4 if i % 2 else 8) for i in range(240))
+    for group, copies in want.items():
+        assert taken[group] / 12 / counts[group] == pytest.approx(copies, abs=0.07)  # four standard deviations
+
+
+@pytest.mark.parametrize("n", range(1, 41))
+def test_codewords_tell_all_languages_apart(n):
+    code = language.codewords(n)
+    assert code.shape[0] == n and len({tuple(row) for row in code.tolist()}) == n or n == 1
+    splits = {tuple(column * column[0]) for column in code.T}
+    assert len(splits) == code.shape[1] and all(min(split) < 0 for split in splits)
+
+
+def test_eight_languages(spark):
+    """Languages made up for the test, each with its own letters."""
+    draw = random.Random(8)
+    text = lambda n: " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz"[n * 3:n * 3 + 5], k=5)) for _ in range(40))
+    rows = [(i, text(i % 8), f"l{i % 8}", None, 0, "") for i in range(160)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = docs.select("lang", language.identify(F.col("text"), language.train(docs))["lang"].alias("is"))
+    assert found.where("lang = is").count() == 160
