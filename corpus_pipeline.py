@@ -27,8 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut strings of 400 bytes and more that occur more than once."""
-    return suffix_dedup.without_repeats(docs)
+    """Cut strings of 200 bytes and more, some 35 words, that occur more than once."""
+    return suffix_dedup.without_repeats(docs, 200)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
