@@ -174,8 +174,9 @@ def _contexts(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _shards(grams: np.ndarray, context: np.ndarray, order: int, n: int) -> list[np.ndarray]:
     """Where the n-grams of each of ``n`` shards are; those with one context are in one shard, but single units are spread."""
-    shard = ((mix(grams) if order == 1 else context & np.uint64(0xFFFF)) % np.uint64(n)).astype(np.int64)
-    return np.split(np.argsort(shard.astype(np.uint16), kind="stable"), np.cumsum(np.bincount(shard, minlength=n))[:-1])
+    shard = (mix(grams if order == 1 else context) % np.uint64(n)).astype(np.int64)
+    narrow = shard.astype(np.uint16) if n <= 1 << 16 else shard  # sorts faster
+    return np.split(np.argsort(narrow, kind="stable"), np.cumsum(np.bincount(shard, minlength=n))[:-1])
 
 
 def _n_shards(kind: str, n: int) -> int:

@@ -11,12 +11,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# The host ends where browsers end it, also at a backslash.  An IPv6 address stands in brackets.
+HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*:[/\\]{2}(?:[^/\\?#]*@)?(\[[^\]/\\?#\s]+\]|[^/\\?#:\s\[]+?)\.?(?:[:/\\?#\s]|$)"
+
+# Listed domains are marked in a bitmap of this many bits, 16 MB at most.
+MARKS = 1 << 27
+
+
 def host(url: Column) -> Column:
     """The host of a URL in lower case, without user, port and final dot; null if there is none."""
-    found = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:\s]+?)\.?(?:[:/?#\s]|$)", 1)
+    found = F.regexp_extract(url, HOST, 1)
     return F.when(found != "", F.lower(found))
 
 
+def maybe_listed(asked: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``asked`` whose domain may be in ``listed``; few others stay.
+
+    Most rows have domains such as ``com`` that no list has.  They go before any
+    shuffle.
+    """
+    mark = F.pmod(F.xxhash64("domain"), F.lit(MARKS)) + 1  # Spark's bitmaps number their bits from 1
+    marks = listed.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    bit = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return asked.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "bucket").where(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).select(*asked.columns)
+
+
 def listed_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated entries (domain, at, listed) into intervals (domain, since, until).
 
@@ -45,7 +67,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     asked = asked.select("host", "at", F.explode(parents).alias("domain"))
     in_force = (F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
-    found = asked.join(listed_intervals(entries), "domain").where(in_force).groupBy("host", "at").agg(
+    intervals = listed_intervals(entries)
+    found = maybe_listed(asked, intervals).join(intervals, "domain").where(in_force).groupBy("host", "at").agg(
         F.max(F.struct(F.length("domain").alias("n"), "domain", "since")).alias("match"))
     return rows.join(found, ["host", "at"], "left").select(
         "capture", F.col("match").isNotNull().alias("blocked"), F.col("match.domain").alias("matched_domain"),

@@ -25,7 +25,8 @@ PLACES = (1 << 24) - 1
 def fingerprint(text: Column, gram: int = 3, window: int = 8) -> Column:
     """The kept hashes with their positions, in order; none for a text without words.
 
-    A text of fewer than ``gram`` words is one run.
+    A text of fewer than ``gram`` words is one run.  More than 16.7 million words
+    are an error, as their positions don't fit.
     """
     def once(value: Column, use) -> Column:
         """``use(value)``, with the value worked out once and not for every element."""
@@ -37,14 +38,15 @@ def fingerprint(text: Column, gram: int = 3, window: int = 8) -> Column:
     def hashes(words: Column) -> Column:
         run = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(gram)])
         return F.transform(up_to(F.size(words) - gram), lambda i: run(i).bitwiseAND(~PLACES).bitwiseOR(
-            F.greatest(PLACES - i, F.lit(0)).cast("long")))
+            (PLACES - i).cast("long")))
 
     def minima(found: Column) -> Column:
         return F.array_distinct(F.transform(
             up_to(F.size(found) - window), lambda i: F.array_min(F.slice(found, i + 1, F.lit(window)))))
 
     def kept(words: Column) -> Column:
-        return F.when(F.size(words) > 0, once(hashes(words), minima)).otherwise(F.array().cast("array<long>"))
+        too_long = F.raise_error(F.lit(f"a text has more than {PLACES} words")).cast("array<long>")
+        return F.when(F.size(words) > PLACES, too_long).when(F.size(words) > 0, once(hashes(words), minima)).otherwise(F.array().cast("array<long>"))
 
     return once(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), kept)
 

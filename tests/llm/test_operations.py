@@ -309,3 +309,44 @@ def test_eight_languages(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     found = docs.select("lang", language.identify(F.col("text"), language.train(docs))["lang"].alias("is"))
     assert found.where("lang = is").count() == 160
+
+
+def test_shards_beyond_16_bits():
+    draw = np.random.default_rng(1)
+    grams = np.unique(draw.integers(0, 1 << 63, 200_000, np.uint64))
+    for order, context in ((1, grams), (3, grams & perplexity.CONTEXT)):
+        shards = perplexity._shards(grams, context, order, 70_000)
+        assert len(shards) == 70_000 and sorted(np.concatenate(shards)) == list(range(len(grams)))
+        of = {int(context[i]): n for n, at in enumerate(shards) for i in at}
+        assert all(of[int(context[i])] == n for n, at in enumerate(shards) for i in at) and max(of.values()) > 65_536
+
+
+@pytest.mark.parametrize("url, host", [
+    ("http://[::1]/x", "[::1]"), ("https://u:p@x@[2001:DB8::2]:8080", "[2001:db8::2]"), (r"http://bad.example\x", "bad.example"),
+    ("HTTP://A.b.:80/", "a.b"), ("http:///x", None), ("no url", None), ("", None), (None, None), (" ftp://h?q@z", "h")])
+def test_hosts(spark, url, host):
+    row = spark.createDataFrame([(url,)], "url string").select(url_filter.host(F.col("url"))).first()
+    assert row[0] == host
+
+
+@pytest.mark.parametrize("n_entries", [0, 1, 60])
+def test_url_filter_equals_a_look_at_all_entries(spark, n_entries):
+    draw = random.Random(n_entries)
+    day = lambda: datetime.datetime(2026, 1, draw.randint(1, 9))
+    names = ["com", "a.com", "b.a.com", "org", "x.org", "[::1]", "A.com"]
+    entries = [(draw.choice([*names, None]), day(), draw.random() < 0.6) for _ in range(n_entries)]
+    captures = [(f"http://{draw.choice(['', 'w.'])}{draw.choice(names)}/" if draw.random() < 0.9 else None, day() if draw.random() < 0.9 else None)
+                for _ in range(200)]
+    made = spark.createDataFrame(entries, "domain string, at timestamp, listed boolean")
+    found = url_filter.filter_captures(spark.createDataFrame(captures, "url string, fetched_at timestamp"), made)
+    for row in found.collect():
+        url, at = row.capture
+        labels = url[7:-1].lower().split(".") if url and at else []
+        match = None
+        for i in range(len(labels)):
+            domain = ".".join(labels[i:])
+            past = [(when, listed) for name, when, listed in entries if name and name.lower() == domain and when <= at]
+            if past and max(past)[1]:
+                match = domain
+                break
+        assert (row.blocked, row.matched_domain) == (match is not None, match)
