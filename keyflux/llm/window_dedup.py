@@ -38,8 +38,11 @@ class PackedBits:
 class FmIndex:
     """An index of a sequence of small numbers that counts occurrences of any pattern."""
 
-    def __init__(self, symbols: np.ndarray, depth: int):
-        """``depth`` is the length of the longest pattern; suffixes are sorted that far."""
+    def __init__(self, symbols: np.ndarray, depth: int, weights: np.ndarray):
+        """``depth`` is the length of the longest pattern; suffixes are sorted that far.
+
+        ``weights`` tells for how many occurrences what starts at a symbol stands.
+        """
         n = len(symbols)
         rank, reach = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
         while True:
@@ -51,6 +54,7 @@ class FmIndex:
                 break
             rank[order] = np.cumsum(np.append(0, np.diff(key[order]) != 0))
             reach *= 2
+        self.weight = np.append(0, np.cumsum(weights[order]))
         transform = symbols[order - 1]
         self.levels = max(1, int(symbols.max()).bit_length())
         self.first = np.append(0, np.cumsum(np.bincount(symbols, minlength=1 << self.levels)))
@@ -74,22 +78,42 @@ class FmIndex:
         start = self.first[symbols] - self.origin[symbols]
         return start + self._descend(symbols, low), start + self._descend(symbols, high)
 
+    def times(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """How often the text has what an interval matched."""
+        return self.weight[high] - self.weight[low]
+
+
+def repeated_wholes(index: FmIndex, text: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the stretches of ``text`` between ``begins`` and ``ends`` the index has twice or more as a whole."""
+    found, left, at = np.zeros(len(begins), bool), np.flatnonzero(ends > begins), ends.copy()
+    low, high = np.zeros(len(begins), np.int64), np.full(len(begins), len(text), np.int64)
+    while len(left):
+        at[left] -= 1
+        low[left], high[left] = index.extend(text[at[left]], low[left], high[left])
+        left = left[index.times(low[left], high[left]) > 1]
+        found[left[at[left] == begins[left]]] = True
+        left = left[at[left] > begins[left]]
+    return found
+
 
 def repeated_windows(index: FmIndex, text: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Starts of the windows of ``text`` between ``begins`` and ``ends`` that the index has twice or more.
 
-    All stretches are searched side by side.  A match that ends early, at some
+    Stretches that are repeated as a whole need one search each, and the others
+    one for each window.  All are searched side by side.  A match that ends early, at some
     word, rules out every window that contains that word and the end.
     """
-    found = [np.zeros(0, np.int64)]
-    window, last = begins.copy(), ends - length
-    window, last = window[window <= last], last[begins <= last]
+    begins, ends = begins[ends - begins >= length], ends[ends - begins >= length]
+    whole = repeated_wholes(index, text, begins, ends)
+    n = (ends - begins - length + 1)[whole]
+    found = [np.repeat(begins[whole] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+    window, last = begins[~whole], (ends - length)[~whole]
     at = window + length
     low, high = np.zeros(len(at), np.int64), np.full(len(at), len(text), np.int64)
     while len(window):
         at = at - 1
         low, high = index.extend(text[at], low, high)
-        missed = high - low < 2
+        missed = index.times(low, high) < 2
         matched = ~missed & (at == window)
         found.append(window[matched])
         over = missed | matched
@@ -107,8 +131,6 @@ def _compare(length: int):
             cores, wholes = table["core"].to_numpy(), table["whole"].to_numpy()
             # Repeated rows of a table bring the same surroundings again.
             pairs = np.unique(np.stack([cores, wholes]), axis=1, return_index=True)[1]
-            # Copied surroundings are indexed twice.
-            pairs = np.repeat(pairs, table["copied"].to_numpy().astype(np.int64)[pairs] + 1)
             cores, wholes, shard = cores[pairs], wholes[pairs], table.take(pairs)
             parts = [b + a for b, a in zip(shard["before"].to_pylist(), shard["after"].to_pylist())]
             ends = np.cumsum([len(p) // 8 + 1 for p in parts]) - 1
@@ -116,7 +138,10 @@ def _compare(length: int):
             hashes = np.frombuffer(b"\0\0\0\0\0\0\0\0".join([*parts, b""]), np.uint64)
             symbols = np.unique(hashes, return_inverse=True)[1] + 1
             symbols[ends] = 0
-            starts = np.sort(repeated_windows(FmIndex(symbols, length), symbols, begins, ends, length))
+            # Copied surroundings are indexed once and count as two.
+            weights = np.repeat(shard["copied"].to_numpy().astype(np.int64) + 1, ends - begins + 1)
+            index = FmIndex(symbols, int((ends - begins).max()), weights)
+            starts = np.sort(repeated_windows(index, symbols, begins, ends, length))
             if len(starts):
                 which = np.searchsorted(begins, starts, "right") - 1
                 new = np.flatnonzero((np.diff(starts, prepend=-2) > 1) | (np.diff(which, prepend=-1) > 0))
