@@ -25,9 +25,13 @@ from keyflux.llm.passages import groups
 
 # Bits enough to keep the tokens of a leaf apart.
 SIGNATURE_BITS = 1 << 18
-# Sets of a cluster that a task compares; larger clusters are compared in pairs
-# of blocks of this size.
-BLOCK = 20_000
+# Shingles of a cluster that a task compares, where every set counts as some more
+# for its share of the tree; larger clusters are compared in pairs of blocks of this size.
+BLOCK = 10_000_000
+SET = 500
+# Sets that share a key and are compared by their signatures.  A key with more of
+# them is spread over tasks, and all its sets come into one cluster.
+TOGETHER = 50_000
 # Keys are short, to save room in the first shuffle, and the ones that several
 # sets share are marked in a bitmap of fixed size (16 MB).  A key marked by
 # mistake costs a little time and changes no result.
@@ -116,14 +120,22 @@ def _members(size: int):
     return name
 
 
-def _parts(size: int, threshold: float, filled: np.ndarray | None = None):
-    """Rows of key and name; with ``filled``, only of keys marked there, and with signatures."""
+def _parts(size: int, threshold: float, filled: np.ndarray | None = None, hot: np.ndarray | None = None):
+    """Rows of key and name, once for equal sets of a task.
+
+    With ``filled``, only those of keys marked there, and with signatures.  The
+    marks in ``hot`` are of keys that very many sets share: these need none.
+    """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(0)), CHUNK):
                 shingles, text = shingle_sets(texts, size)
                 edges = np.searchsorted(text, np.arange(len(texts) + 1))
                 names = set_names(shingles, edges)
+                new = np.array([not (n in seen or seen.add(n)) for n in names.tolist()], bool)
+                sizes = np.diff(edges)
+                shingles, names, edges = shingles[np.repeat(new, sizes)], names[new], np.append(0, np.cumsum(sizes[new]))
                 key, name = part_keys(shingles, edges, names, threshold)
                 key = key >> np.uint64(64 - KEY_BITS)
                 if filled is None:
@@ -132,14 +144,14 @@ def _parts(size: int, threshold: float, filled: np.ndarray | None = None):
                     continue
                 mark = key & np.uint64(MARKS - 1)
                 use = filled[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1 > 0
-                key, name = key[use], name[use]
+                key, name, many = key[use], name[use], np.isin(mark[use], hot)
                 by_name = np.argsort(names)
                 which = by_name[np.searchsorted(names[by_name], name)]
-                needed = np.unique(which)
+                needed = np.unique(which[~many])
                 signed = [parities(shingles[edges[i]:edges[i + 1]]) for i in needed]
                 yield pa.record_batch(
                     [pa.array(key.view(np.int64)), pa.array(name), pa.array(np.diff(edges)[which]),
-                     pa.array(signed, pa.binary()).take(pa.array(np.searchsorted(needed, which)))],
+                     pa.array(signed, pa.binary()).take(pa.array(np.searchsorted(needed, which), mask=many))],
                     ["key", "name", "size", "signature"])
     return keys
 
@@ -154,7 +166,8 @@ def parities(shingles: np.ndarray) -> bytes:
 def _candidates(threshold: float):
     """Links between sets with a common part that may be similar by their signatures.
 
-    Where two signatures differ, so do the sets: that bounds their overlap.
+    Where two signatures differ, so do the sets: that bounds their overlap.  Sets
+    without signatures are linked to their key.
     """
     limit = (1 - threshold) / (1 + threshold)
 
@@ -187,7 +200,9 @@ def _candidates(threshold: float):
             edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
             found = set()
             for a, b in zip(edges, edges[1:]):
-                if b - a > 1:
+                if signatures[a] is None:
+                    found.update((name, int(keys[a])) for name in names[a:b])
+                elif b - a > 1:
                     rows = list({names[i]: i for i in range(a, b)}.values())  # equal texts come more than once
                     if len(rows) > 1:
                         found.update(link(*([c[i] for i in rows] for c in (names, sizes, signatures))))
@@ -323,19 +338,23 @@ def similar_texts(docs: DataFrame, size: int = 3, threshold: float = 0.9) -> Dat
 
     texts = rows.select("row_text")
     shared = texts.mapInArrow(_parts(size, threshold), "key long, name int").groupBy("key").agg(
-        F.min("name").alias("a"), F.max("name").alias("b")).where("a != b")
+        F.min("name").alias("a"), F.max("name").alias("b"), F.count("*").alias("n")).where("a != b")
     mark = F.col("key").bitwiseAND(MARKS - 1) + 1  # Spark's bitmaps number their bits from 1
     marks = shared.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
-    filled = np.zeros(MARKS // 8, np.uint8)
-    for bucket, bits in marks.collect():
+        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"),
+        F.collect_set(F.when(F.col("n") > TOGETHER, mark - 1)).alias("hot"))
+    filled, hot = np.zeros(MARKS // 8, np.uint8), []
+    for bucket, bits, many in marks.collect():
         filled[(bucket - 1) * len(bits):bucket * len(bits)] |= np.frombuffer(bits, np.uint8)
-    parts = texts.mapInArrow(_parts(size, threshold, filled), "key long, name long, size long, signature binary")
-    clusters = components(parts.repartition("key").sortWithinPartitions("key").mapInArrow(
+        hot += many
+    parts = texts.mapInArrow(_parts(size, threshold, filled, np.array(hot, np.uint64)), "key long, name long, size long, signature binary")
+    clusters = components(parts.repartition("key", F.when(F.col("signature").isNull(), F.col("name"))).sortWithinPartitions("key").mapInArrow(
         _candidates(threshold), "a long, b long"))
 
-    one_row = members.where("name is not null").groupBy("name").agg(F.min(F.struct("row_id", "row_hash")).alias("row"))
-    sizes = clusters.groupBy("root").agg(F.count("*").alias("n"))
+    one_row = members.where("name is not null").groupBy("name").agg(
+        F.min(F.struct("row_id", "row_hash")).alias("row"), F.max("n_shingles").alias("n_shingles"))
+    sizes = one_row.join(clusters.withColumnRenamed("node", "name"), "name").groupBy("root").agg(
+        F.sum(F.col("n_shingles") + SET).alias("n"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("name"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))

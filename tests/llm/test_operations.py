@@ -81,7 +81,10 @@ def test_only_the_index_finds_repeats(docs, monkeypatch, module, job, column):
 
 
 @pytest.mark.parametrize(("size", "threshold"), [(3, 0.9), (5, 0.8), (1, 0.6)])
-def test_similar_texts(docs, size, threshold):
+@pytest.mark.parametrize(("together", "block"), [(jaccard.TOGETHER, jaccard.BLOCK), (1, 2000)])
+def test_similar_texts(docs, size, threshold, together, block, monkeypatch):
+    monkeypatch.setattr(jaccard, "TOGETHER", together)
+    monkeypatch.setattr(jaccard, "BLOCK", block)
     rows = held(docs, "doc_id", "text")
     sets = []
     for _, text in rows:
