@@ -11,26 +11,46 @@ import secrets
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from keyflux.sources.schemas import COUNT_TOPIC_SCHEMA, LINES_SCHEMA, LOG_SCHEMA, SchemaMismatch, check_schema
 
 
+# What a column reads as in a file that lacks it: values that no record holds.
+_TEXT, _NUMBER = secrets.token_hex(16), secrets.randbits(59)
+ABSENT = {StringType(): f"'{_TEXT}'", BinaryType(): f"X'{_TEXT}'", LongType(): f"-{_NUMBER}L",
+          TimestampType(): f"timestamp_micros({_NUMBER})"}
+
+
+def _with_defaults(schema: StructType) -> StructType:
+    defaults = {f.name: dict.fromkeys(("CURRENT_DEFAULT", "EXISTS_DEFAULT"), ABSENT[f.dataType]) for f in schema.fields}
+    return StructType([StructField(f.name, f.dataType, True, defaults[f.name]) for f in schema.fields])
+
+
+def _complete(log: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """A log read with ``_with_defaults``; fails at a file that lacks a column in use."""
+    return log.select(*[
+        F.when(F.col(f.name) == F.expr(ABSENT[f.dataType]), F.raise_error(F.lit(f"a file of {path} lacks the column {f.name!r}")))
+         .otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
     """Read a landed log and check it against its declared schema.
 
     The columns are taken from the files and compared with ``schema`` (see
     ``check_schema``) so a producer that changes a type or adds a column fails
-    the job instead of being cast or dropped silently.  Files may lie in
-    folders below ``path``, such as those of a live job's batches.
+    the job instead of being cast or dropped silently.  So does a file that
+    lacks a column which the job uses.  Files may lie in folders below ``path``,
+    such as those of a live job's batches.
     """
-    reader = spark.read.option("mergeSchema", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("recursiveFileLookup", True)
     try:
-        return check_schema(reader.parquet(path), schema)
+        check_schema(reader.option("mergeSchema", True).parquet(path), schema)
     except PySparkException as exc:
         if exc.getCondition() and exc.getCondition().startswith("CANNOT_MERGE_SCHEMA"):
             raise SchemaMismatch(f"the files of {path} differ in their types") from exc
         raise
+    return _complete(reader.schema(_with_defaults(schema)).parquet(path), path, schema)
 
 
 def land_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
@@ -38,29 +58,9 @@ def land_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) ->
 
     A record delivered twice appears twice in the files, equal in every
     column; it is kept once.  Nothing else is changed: nulls, case, padding
-    and junk values stay.  Every file must have all declared columns, which
-    other readers take for granted: they would see nulls in a column that a
-    file lacks.
+    and junk values stay.
     """
-    read_log(spark, path, schema)
-    # A lacking column reads as its default, and no record holds this one.
-    absent = {f.name: _unused(f.dataType) for f in schema.fields}
-    columns = StructType([StructField(f.name, f.dataType, True, dict.fromkeys(("CURRENT_DEFAULT", "EXISTS_DEFAULT"), absent[f.name]))
-                          for f in schema.fields])
-    log = spark.read.schema(columns).option("recursiveFileLookup", True).parquet(path)
-    checked = [F.when(F.col(name) == F.expr(value), F.raise_error(F.lit(f"a file of {path} lacks the column {name!r}")))
-                .otherwise(F.col(name)).cast(schema[name].dataType).alias(name) for name, value in absent.items()]
-    return log.select(*checked).distinct()
-
-
-def _unused(kind: DataType) -> str:
-    """A random value of a type, as SQL."""
-    number = secrets.randbits(62)
-    if isinstance(kind, StringType):
-        return f"'{secrets.token_hex(16)}'"
-    if isinstance(kind, BinaryType):
-        return f"X'{secrets.token_hex(16)}'"
-    return f"timestamp_micros({number >> 3})" if isinstance(kind, TimestampType) else f"-{number}L"
+    return read_log(spark, path, schema).distinct()
 
 
 def read_count_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -84,11 +84,14 @@ def read_lines(spark: SparkSession, path: str, text: bool = True) -> DataFrame:
 
 def stream_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow a folder of landed log files as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    """Follow a folder of landed log files as a stream, oldest file first.
+
+    The stream fails at a file that lacks a column which the job uses.
+    """
+    reader = spark.readStream.schema(_with_defaults(schema)).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return _complete(reader.parquet(path), path, schema)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from keyflux.__main__ import start_live
 from keyflux.plans import colour_counts, count_topic, favourite_colours
-from keyflux.sources import LOG_SCHEMA, append_records, land_log, read_count_topic, read_log
+from keyflux.sources import LOG_SCHEMA, append_records, land_log, read_count_topic, read_log, stream_log
 from keyflux.sources.schemas import SchemaMismatch
 from tests.helpers import bag, keyed_log
 
@@ -39,7 +39,7 @@ def test_every_file_is_checked(spark, scratch):
         read_log(spark, f"{scratch}/log", LOG_SCHEMA)
 
 
-def test_every_landed_file_has_all_columns(spark, scratch):
+def test_every_file_has_all_columns(spark, scratch):
     log = keyed_log(spark, [(1, "a", "b"), (2, None, None)])
     log.write.parquet(f"{scratch}/log")
     assert bag(land_log(spark, f"{scratch}/log")) == bag(log)
@@ -47,7 +47,12 @@ def test_every_landed_file_has_all_columns(spark, scratch):
         log.write.parquet(f"{scratch}/{name}")
         log.drop(name).write.mode("append").parquet(f"{scratch}/{name}")
         with pytest.raises(PySparkException, match=f"lacks the column '{name}'"):
-            land_log(spark, f"{scratch}/{name}").collect()
+            read_log(spark, f"{scratch}/{name}").collect()
+        with pytest.raises(PySparkException, match=f"lacks the column '{name}'"):
+            follow = stream_log(spark, f"{scratch}/{name}").writeStream.format("noop").option("checkpointLocation", f"{scratch}/cp_{name}")
+            follow.trigger(availableNow=True).start().awaitTermination()
+    # a job that doesn't use the column goes on
+    assert read_log(spark, f"{scratch}/key").select("value").count() == 4
 
 
 def test_a_second_replay_adds_only_new_records(spark, scratch):
