@@ -1,9 +1,9 @@
 """Tables that live jobs keep up to date.
 
 A table lies in a folder as a few parts.  Each micro-batch adds a part with the
-rows it changed; after ``merge_after`` of them the next part holds the whole
-table again.  So reading it never takes more parts than that, however long the
-job has run.  A small version file names the current parts and is written last:
+rows it changed.  Four parts of one size become one of the next size, and so on:
+a million batches leave at most thirty parts, and a row is written again ten
+times in all, however large the table is.  A small version file names the current parts and is written last:
 readers see a batch's changes as a whole or not at all.
 
 The first column is the key and the last one orders the versions of a row: the
@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from keyflux.operators import latest_by_key
 
+# Merges of one size after which the folder of a part is used again.
+KEPT = 16
 VERSION = "number long, query string, batch long, columns string, parts array<long>"
 
 
@@ -37,12 +39,13 @@ class Version(NamedTuple):
 class LiveTable:
     """The table in the folder ``path``; ``columns`` are its names and types.
 
-    One job at a time may write it.  A part is replaced after three more merges,
-    which is how long a reader can take.
+    One job at a time may write it; ``fan`` parts are merged into one.  A part
+    that is merged stays for twelve more batches at least, which is how long a
+    reader can take.
     """
 
-    def __init__(self, path: str, columns: str, merge_after: int = 16):
-        self.path, self.columns, self.merge_after = path.rstrip("/"), columns, merge_after
+    def __init__(self, path: str, columns: str, fan: int = 4):
+        self.path, self.columns, self.fan = path.rstrip("/"), columns, fan
         self._known: list[Version] | None = None
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -64,9 +67,15 @@ class LiveTable:
         number = last.number + 1
         if names[-1] not in changes.columns:
             changes = changes.withColumn(names[-1], F.lit(number).cast("long"))
-        part, parts, rows = number % (4 * self.merge_after), last.parts, changes.select(*names)
-        if len(parts) >= self.merge_after:
-            rows, parts = _latest(self.before(spark, batch_id).unionByName(rows)), ()
+        size = 0  # as a power of ``fan``, in batches
+        while number % self.fan ** (size + 1) == 0:
+            size += 1
+        # Of each smaller size there are fan - 1 parts by now, and they are the latest.
+        kept = max(0, len(last.parts) - size * (self.fan - 1))
+        parts, merged, rows = last.parts[:kept], last.parts[kept:], changes.select(*names)
+        if merged:
+            rows = _latest(_stored(spark, self.path, last._replace(columns=self.columns, parts=merged)).unionByName(rows))
+        part = size * KEPT + number // self.fan ** size % KEPT
         rows.write.mode("overwrite").parquet(f"{self.path}/part={part}")
         version = Version(number, _query(spark), batch_id, self.columns, (*parts, part))
         fields = [F.array(*map(F.lit, v)) if isinstance(v, tuple) else F.lit(v) for v in version]
@@ -108,12 +117,17 @@ def _versions(spark: SparkSession, path: str) -> list[Version]:
     return sorted((Version(*row[:4], tuple(row.parts)) for row in found), reverse=True)
 
 
-def _rows(spark: SparkSession, path: str, version: Version) -> DataFrame:
+def _stored(spark: SparkSession, path: str, version: Version) -> DataFrame:
+    """The rows of all parts, with several versions of a key."""
     schema = StructType.fromDDL(version.columns)
     if not version.parts:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*[f"{path}/part={part}" for part in version.parts])
-    return rows if len(version.parts) == 1 else _latest(rows)
+    return spark.read.schema(schema).parquet(*[f"{path}/part={part}" for part in version.parts])
+
+
+def _rows(spark: SparkSession, path: str, version: Version) -> DataFrame:
+    rows = _stored(spark, path, version)
+    return rows if len(version.parts) < 2 else _latest(rows)
 
 
 def _latest(rows: DataFrame) -> DataFrame:

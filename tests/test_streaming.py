@@ -146,17 +146,18 @@ def test_live_printer_agrees_with_a_join(spark, scratch, data_root):
 
 
 def test_live_table_stays_compact_and_keeps_the_latest(spark, scratch):
-    table = LiveTable(scratch, "key string, value string, seq long", merge_after=3)
+    table = LiveTable(scratch, "key string, value string, seq long", fan=2)
     rows = lambda *r: spark.createDataFrame(r, table.columns)
     for i in range(9):
         table.upsert(rows(("a", f"v{i}", i), (f"k{i}", "x", i)), i)
-        assert len(_versions(spark, scratch)[0].parts) <= 4
+        # parts of 1, 2, 4 and 8 batches
+        assert len(_versions(spark, scratch)[0].parts) == (i + 1).bit_count()
     table.upsert(rows(("a", "late", 3), ("k1", None, 20)), 9)
     table.upsert(rows(("k1", "older than the delete", 10)), 10)
     want = bag([("a", "v8", 8), *((f"k{i}", "x", i) for i in range(9) if i != 1)])
     assert bag(read_live_table(spark, scratch)) == want
     # A repeated batch finds the table as it was and leaves the same rows, also in a new run.
-    for again in (table, LiveTable(scratch, table.columns, merge_after=3)):
+    for again in (table, LiveTable(scratch, table.columns, fan=2)):
         assert again.before(spark, 10).filter("key = 'k1'").first().seq == 20
         again.upsert(rows(("k1", "older than the delete", 10)), 10)
         assert bag(read_live_table(spark, scratch)) == want
