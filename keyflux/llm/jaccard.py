@@ -74,6 +74,13 @@ def set_names(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mix(_summed(shingles, edges) + np.diff(edges).astype(np.uint64)).view(np.int64)
 
 
+def _named_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of all texts, where those of each start, and the names of the sets."""
+    shingles, text = shingle_sets(texts, size)
+    edges = np.searchsorted(text, np.arange(len(texts) + 1))
+    return shingles, edges, set_names(shingles, edges)
+
+
 def part_keys(shingles: np.ndarray, edges: np.ndarray, names: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the parts of each set, and the name of the set that has each.
 
@@ -110,9 +117,8 @@ def _members(size: int):
         for batch in batches:
             names, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(3)), CHUNK):
-                shingles, text = shingle_sets(texts, size)
-                edges = np.searchsorted(text, np.arange(len(texts) + 1))
-                names.append(set_names(shingles, edges))
+                _, edges, found = _named_sets(texts, size)
+                names.append(found)
                 sizes.append(np.diff(edges))
             sizes = np.concatenate(sizes)
             yield pa.record_batch([*batch.columns[:3], pa.array(np.concatenate(names), mask=sizes == 0), pa.array(sizes)],
@@ -130,9 +136,7 @@ def _parts(size: int, threshold: float, filled: np.ndarray | None = None, hot: n
         seen: set[int] = set()
         for batch in batches:
             for texts in chunks((t.as_buffer().to_pybytes() for t in batch.column(0)), CHUNK):
-                shingles, text = shingle_sets(texts, size)
-                edges = np.searchsorted(text, np.arange(len(texts) + 1))
-                names = set_names(shingles, edges)
+                shingles, edges, names = _named_sets(texts, size)
                 new = np.array([not (n in seen or seen.add(n)) for n in names.tolist()], bool)
                 sizes = np.diff(edges)
                 shingles, names, edges = shingles[np.repeat(new, sizes)], names[new], np.append(0, np.cumsum(sizes[new]))
@@ -340,14 +344,17 @@ def similar_texts(docs: DataFrame, size: int = 3, threshold: float = 0.9) -> Dat
     shared = texts.mapInArrow(_parts(size, threshold), "key long, name int").groupBy("key").agg(
         F.min("name").alias("a"), F.max("name").alias("b"), F.count("*").alias("n")).where("a != b")
     mark = F.col("key").bitwiseAND(MARKS - 1) + 1  # Spark's bitmaps number their bits from 1
+    place, many = F.bitmap_bit_position(mark), F.col("n") > TOGETHER
     marks = shared.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"),
-        F.collect_set(F.when(F.col("n") > TOGETHER, mark - 1)).alias("hot"))
-    filled, hot = np.zeros(MARKS // 8, np.uint8), []
-    for bucket, bits, many in marks.collect():
+        F.bitmap_construct_agg(place).alias("bits"),
+        F.when(F.bool_or(many), F.bitmap_construct_agg(F.when(many, place))).alias("hot"))
+    filled, hot = np.zeros(MARKS // 8, np.uint8), [np.zeros(0, np.uint64)]
+    for bucket, bits, hot_bits in marks.collect():
         filled[(bucket - 1) * len(bits):bucket * len(bits)] |= np.frombuffer(bits, np.uint8)
-        hot += many
-    parts = texts.mapInArrow(_parts(size, threshold, filled, np.array(hot, np.uint64)), "key long, name long, size long, signature binary")
+        if hot_bits:
+            its = np.flatnonzero(np.unpackbits(np.frombuffer(hot_bits, np.uint8), bitorder="little"))
+            hot.append((its + (bucket - 1) * len(bits) * 8).astype(np.uint64))
+    parts = texts.mapInArrow(_parts(size, threshold, filled, np.concatenate(hot)), "key long, name long, size long, signature binary")
     clusters = components(parts.repartition("key", F.when(F.col("signature").isNull(), F.col("name"))).sortWithinPartitions("key").mapInArrow(
         _candidates(threshold), "a long, b long"))
 
