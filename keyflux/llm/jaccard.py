@@ -30,7 +30,7 @@ SIGNATURE_BITS = 1 << 18
 BLOCK = 10_000_000
 SET = 500
 # Sets that share a key and are compared by their signatures.  A key with more of
-# them is spread over tasks, and all its sets come into one cluster.
+# them, about, is spread over tasks, and all its sets come into one cluster.
 TOGETHER = 50_000
 # Keys are short, to save room in the first shuffle, and the ones that several
 # sets share are marked in a bitmap of fixed size (16 MB).  A key marked by
@@ -40,6 +40,8 @@ MARKS = 1 << 27
 LEAF = 16
 # Bytes of text that a task turns into arrays at a time.
 CHUNK = 250_000
+# Bytes of signatures that a task sends at a time: long texts have many keys and long signatures.
+SENT = 4_000_000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -153,10 +155,13 @@ def _parts(size: int, threshold: float, filled: np.ndarray | None = None, hot: n
                 which = by_name[np.searchsorted(names[by_name], name)]
                 needed = np.unique(which[~many])
                 signed = [parities(shingles[edges[i]:edges[i + 1]]) for i in needed]
-                yield pa.record_batch(
-                    [pa.array(key.view(np.int64)), pa.array(name), pa.array(np.diff(edges)[which]),
-                     pa.array(signed, pa.binary()).take(pa.array(np.searchsorted(needed, which), mask=many))],
-                    ["key", "name", "size", "signature"])
+                step = SENT // max(map(len, signed), default=1) + 1
+                signed, of, sizes = pa.array(signed, pa.binary()), np.searchsorted(needed, which), np.diff(edges)[which]
+                for rows in (slice(i, i + step) for i in range(0, len(key), step)):
+                    yield pa.record_batch(
+                        [pa.array(key[rows].view(np.int64)), pa.array(name[rows]), pa.array(sizes[rows]),
+                         signed.take(pa.array(of[rows], mask=many[rows]))],
+                        ["key", "name", "size", "signature"])
     return keys
 
 
@@ -342,9 +347,10 @@ def similar_texts(docs: DataFrame, size: int = 3, threshold: float = 0.9) -> Dat
 
     texts = rows.select("row_text")
     shared = texts.mapInArrow(_parts(size, threshold), "key long, name int").groupBy("key").agg(
-        F.min("name").alias("a"), F.max("name").alias("b"), F.count("*").alias("n")).where("a != b")
+        F.min("name").alias("a"), F.max("name").alias("b")).where("a != b")
     mark = F.col("key").bitwiseAND(MARKS - 1) + 1  # Spark's bitmaps number their bits from 1
-    place, many = F.bitmap_bit_position(mark), F.col("n") > TOGETHER
+    # Names are spread evenly over 31 bits: the more sets, the closer the least and the greatest are to the ends.
+    place, many = F.bitmap_bit_position(mark), F.lit(1 << 31) - F.col("b") + F.col("a") < (1 << 32) // TOGETHER
     marks = shared.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
         F.bitmap_construct_agg(place).alias("bits"),
         F.when(F.bool_or(many), F.bitmap_construct_agg(F.when(many, place))).alias("hot"))
