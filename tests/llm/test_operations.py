@@ -185,6 +185,20 @@ def test_perplexity_rejects_noise(spark):
     assert not judged.set_index("doc_id")["kept"][999] and judged["kept"].sum() >= 195
 
 
+def test_a_language_gets_shards_for_its_own_texts_only(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "SHARD", 1000)
+    docs = spark.createDataFrame([(1, "en", "word " * 1000), (2, "fr", "mot")], "doc_id long, lang string, text string")
+    assert perplexity.shards_by_lang(perplexity.measured(docs)) == {"en": 6, "fr": 1}
+
+
+def test_a_vocabulary_has_the_n_grams_of_the_words_it_lists():
+    # The last bytes are no valid text, on purpose for the test.
+    texts_ = ["to be or not to be".encode(), "\u0e01\u0e02 be\n\tor \xff".encode() + b"\xff"]
+    whole = perplexity.Block(texts_, 2)
+    listed = perplexity.Block([perplexity.vocabulary(texts_)], 2)
+    assert {k: g.tolist() for k, (g, _) in whole.grams.items()} == {k: g.tolist() for k, (g, _) in listed.grams.items()}
+
+
 def sentences(draw, n, words):
     """Invented prose: each word is followed by one of two others."""
     at, found = draw.randrange(len(words)), []
