@@ -87,8 +87,8 @@ def changelog_topic(log: DataFrame) -> DataFrame:
 
 # -- jobs over a data folder -------------------------------------------------
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(spark, table_path(data_dir, LOG))
+def _log(spark: SparkSession, data_dir: str, *present: str) -> DataFrame:
+    return read_log(spark, table_path(data_dir, LOG), present=present)
 
 
 def colour_counter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def colour_counter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def colour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals(_log(spark, data_dir))
+    return totals(_log(spark, data_dir, "value"))
 
 
 def colour_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,8 +165,8 @@ def payload_export(events: DataFrame) -> DataFrame:
 
 # -- jobs over a data folder -------------------------------------------------
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(spark, table_path(data_dir, EVENTS))
+def _events(spark: SparkSession, data_dir: str, *present: str) -> DataFrame:
+    return read_log(spark, table_path(data_dir, EVENTS), present=present)
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def hero_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hero_colour_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_counts(_events(spark, data_dir))
+    return event_counts(_events(spark, data_dir, "key", "value"))
 
 
 def hero_latest_colour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ the log position ``seq``.  Batch readers replay a log from its first record;
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -34,14 +35,15 @@ def _complete(log: DataFrame, path: str, schema: StructType) -> DataFrame:
          .otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA, present: Sequence[str] = ()) -> DataFrame:
     """Read a landed log and check it against its declared schema.
 
     The columns are taken from the files and compared with ``schema`` (see
     ``check_schema``) so a producer that changes a type or adds a column fails
     the job instead of being cast or dropped silently.  So does a file that
     lacks a column which the job uses.  Files may lie in folders below ``path``,
-    such as those of a live job's batches.
+    such as those of a live job's batches.  Records with a null in a column of
+    ``present`` are left out, by the scan itself where the files allow it.
     """
     reader = spark.read.option("recursiveFileLookup", True)
     try:
@@ -50,7 +52,10 @@ def read_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) ->
         if exc.getCondition() and exc.getCondition().startswith("CANNOT_MERGE_SCHEMA"):
             raise SchemaMismatch(f"the files of {path} differ in their types") from exc
         raise
-    return _complete(reader.schema(_with_defaults(schema)).parquet(path), path, schema)
+    log = reader.schema(_with_defaults(schema)).parquet(path)
+    for name in present:
+        log = log.filter(F.col(name).isNotNull())
+    return _complete(log, path, schema)
 
 
 def land_log(spark: SparkSession, path: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
