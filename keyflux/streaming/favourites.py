@@ -36,17 +36,19 @@ class CountMembers:
         held = self.choices.before(spark, batch_id).select("user", F.col("colour").alias("left"), order.alias("since"))
         newest = latest_by_key(last, "user", self.order, ["colour"], order_out=self.order)
         moves = newest.join(held, "user", "left").filter(F.col("since").isNull() | (order > F.col("since"))).persist()
+        delta = lambda rows, colour, n: rows.select(F.col(colour).alias("key"), F.lit(n).alias("delta"))
+        changes = delta(last, "colour", 0).unionByName(delta(moves, "colour", 1)).unionByName(
+            delta(moves.filter(F.col("since").isNotNull()), "left", -1))
+        # Published and stored: the whole batch is summed up once for both.
+        members = changes.groupBy("key").agg(F.sum("delta").alias("delta")).join(
+            self.members.before(spark, batch_id), "key", "left").select(
+            "key", (F.coalesce("n", F.lit(0)) + F.col("delta")).alias("n")).persist()
         try:
-            delta = lambda rows, colour, n: rows.select(F.col(colour).alias("key"), F.lit(n).alias("delta"))
-            changes = delta(last, "colour", 0).unionByName(delta(moves, "colour", 1)).unionByName(
-                delta(moves.filter(F.col("since").isNotNull()), "left", -1))
-            members = changes.groupBy("key").agg(F.sum("delta").alias("delta")).join(
-                self.members.before(spark, batch_id), "key", "left").select(
-                "key", (F.coalesce("n", F.lit(0)) + F.col("delta")).alias("n"))
             self.counts(count_records(members, batch_id), batch_id)
             self.members.upsert(members, batch_id)
             self.choices.upsert(moves, batch_id)
         finally:
+            members.unpersist()
             moves.unpersist()
             last.unpersist()
 

@@ -16,9 +16,10 @@ from keyflux.streaming import (
     BatchFolders, LiveTable, latest_updates, read_batches, read_live_table, start_colour_counter, start_favourite_counter, start_hero_table,
     start_latest_choice, start_printer,
 )
+from keyflux.streaming.favourites import CountMembers
 from keyflux.streaming.live_table import _versions
 from keyflux.streaming.printer import named_events
-from tests.helpers import T0, bag, keyed_log, log
+from tests.helpers import T0, bag, keyed_log, log, plan_text
 
 
 class Rounds:
@@ -72,6 +73,15 @@ def test_live_member_counter_rounds_and_zeros(spark, scratch):
     assert [row.value for row in read_batches(spark, f"{scratch}/q").collect()] == ["u:"]
 
 
+def test_member_counts_are_summed_up_once_for_all_writers(spark, scratch):
+    plans = []
+    publish = lambda counts, batch_id: plans.append(plan_text(counts, "simple"))
+    batch = spark.createDataFrame([("u", "red", 1), ("u", "blue", 2), ("v", "blue", 3)], "user string, colour string, seq long")
+    CountMembers(scratch, publish)(batch, 0)
+    assert "Aggregate" not in plans[0].split("InMemoryRelation")[0]
+    assert bag(read_live_table(spark, f"{scratch}/members").select("key", "n")) == bag([("red", 0), ("blue", 2)])
+
+
 def test_live_latest_choice_keeps_highest_position(spark, scratch):
     r = Rounds(spark, scratch, lambda s: [start_latest_choice(s, f"{scratch}/t", f"{scratch}/cp")])
     r.feed(log(spark, ["u:red", "v:blue"], start=5))
