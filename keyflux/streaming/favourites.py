@@ -10,7 +10,7 @@ record changes nothing, so the result does not depend on batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from keyflux.operators import MALFORMED, VALID, latest_by_key, parse_pairs
 from keyflux.streaming.live_table import LiveTable
@@ -27,30 +27,30 @@ class CountMembers:
     def __init__(self, state: str, counts: Writer, order: str = "seq", order_type: str = "long"):
         self.choices = LiveTable(f"{state}/choices", f"user string, colour string, {order} {order_type}")
         self.members = LiveTable(f"{state}/members", "key string, n long, version long")
+        self.named = f"{state}/named"
         self.counts, self.order = counts, order
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, order = batch.sparkSession, F.col(self.order)
         # The last choice of each user and colour is all that matters; a prolific user shrinks to a few rows.
-        last = batch.groupBy("user", "colour").agg(F.max(order).alias(self.order)).persist()
-        held = self.choices.before(spark, batch_id).select("user", F.col("colour").alias("left"), order.alias("since"))
-        newest = latest_by_key(last, "user", self.order, ["colour"], order_out=self.order)
-        moves = newest.join(held, "user", "left").filter(F.col("since").isNull() | (order > F.col("since"))).persist()
-        delta = lambda rows, colour, n: rows.select(F.col(colour).alias("key"), F.lit(n).alias("delta"))
-        changes = delta(last, "colour", 0).unionByName(delta(moves, "colour", 1)).unionByName(
-            delta(moves.filter(F.col("since").isNotNull()), "left", -1))
-        # Published and stored: the whole batch is summed up once for both.
+        last = batch.groupBy("user", "colour").agg(F.max(order).alias(self.order))
+        newest = F.lead(order).over(Window.partitionBy("user").orderBy(order)).isNull()
+        held = self.choices.before(spark, batch_id).select(F.col("user").alias("holder"), F.col("colour").alias("left"), order.alias("since"))
+        moved = F.col("newest") & (F.col("since").isNull() | (order > F.col("since")))
+        named = last.withColumn("newest", newest).join(held, F.col("newest") & (F.col("user") == F.col("holder")), "left").select(
+            "colour", F.when(moved, F.struct("user", self.order, "left")).alias("move"))
+        # Stored and not cached: Spark fits the number of tasks to the rows of a file, but not to those of a cache.
+        named.write.mode("overwrite").parquet(self.named)
+        named = spark.read.schema(named.schema).parquet(self.named)
+        change = lambda colour, n: F.struct(F.col(colour).alias("key"), n.alias("delta"))
+        changes = named.select(F.inline(F.array(
+            change("colour", F.col("move").isNotNull().cast("int")), change("move.left", F.lit(-1))))).filter(F.col("key").isNotNull())
         members = changes.groupBy("key").agg(F.sum("delta").alias("delta")).join(
             self.members.before(spark, batch_id), "key", "left").select(
-            "key", (F.coalesce("n", F.lit(0)) + F.col("delta")).alias("n")).persist()
-        try:
-            self.counts(count_records(members, batch_id), batch_id)
-            self.members.upsert(members, batch_id)
-            self.choices.upsert(moves, batch_id)
-        finally:
-            members.unpersist()
-            moves.unpersist()
-            last.unpersist()
+            "key", (F.coalesce("n", F.lit(0)) + F.col("delta")).alias("n"))
+        self.members.upsert(members, batch_id)
+        self.counts(count_records(self.members.changed(spark), batch_id), batch_id)
+        self.choices.upsert(named.filter(F.col("move").isNotNull()).select("move.user", "colour", f"move.{self.order}"), batch_id)
 
 
 def start_favourite_counter(stream: DataFrame, counts: str | Writer, quarantine: str | Writer,

@@ -85,6 +85,12 @@ class LiveTable:
         row.write.mode("overwrite").parquet(f"{self.path}/version/{number % 2}")
         self._known = [version, last]
 
+    def changed(self, spark: SparkSession) -> DataFrame:
+        """The rows of the last ``upsert``, for tables whose last column is the version's number."""
+        version = self._known[0]
+        rows = _stored(spark, self.path, version._replace(parts=version.parts[-1:]))
+        return rows.filter(F.col(rows.columns[-1]) == version.number)
+
     def _before(self, spark: SparkSession, batch_id: int) -> Version:
         if self._known is None:
             self._known = _versions(spark, self.path)

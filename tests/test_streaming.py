@@ -82,6 +82,27 @@ def test_member_counts_are_summed_up_once_for_all_writers(spark, scratch):
     assert bag(read_live_table(spark, f"{scratch}/members").select("key", "n")) == bag([("red", 0), ("blue", 2)])
 
 
+def test_small_batches_of_choices_are_stored_in_few_files(spark, scratch):
+    batch = spark.range(200).selectExpr("concat('u', id) AS user", "'red' AS colour", "id AS seq")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        CountMembers(scratch, BatchFolders(f"{scratch}/topic"))(batch, 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(read_live_table(spark, f"{scratch}/choices").inputFiles()) < 10
+    assert read_batches(spark, f"{scratch}/topic").select(decode_long("value")).first()[0] == 200
+
+
+def test_late_choices_publish_only_the_colours_they_name(spark, scratch):
+    counter = CountMembers(scratch, BatchFolders(f"{scratch}/topic"))
+    batches = [[("u", "red", 5), ("v", "red", 6)], [("u", "blue", 2), ("u", "teal", 3), ("v", "grey", 8), ("v", "teal", 7)]]
+    for batch_id in (0, 1, 1):  # the last one is repeated
+        counter(spark.createDataFrame(batches[batch_id], "user string, colour string, seq long"), batch_id)
+    published = read_batches(spark, f"{scratch}/topic").select("batch_id", "key", decode_long("value").alias("n"))
+    assert bag(published) == bag([(0, "red", 2), (1, "blue", 0), (1, "teal", 0), (1, "grey", 1), (1, "red", 1)])
+
+
 def test_live_latest_choice_keeps_highest_position(spark, scratch):
     r = Rounds(spark, scratch, lambda s: [start_latest_choice(s, f"{scratch}/t", f"{scratch}/cp")])
     r.feed(log(spark, ["u:red", "v:blue"], start=5))
