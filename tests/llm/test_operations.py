@@ -3,8 +3,10 @@
 import collections
 import datetime
 import hashlib
+import pathlib
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -176,6 +178,27 @@ def test_stored_numbers_round_trip():
         assert perplexity._loaded(perplexity._stored(np.array(values, np.int64))).tolist() == values
 
 
+def test_stored_n_grams_round_trip_in_few_bytes():
+    draw = np.random.default_rng(6)
+    words = [b"%x" % n for n in draw.integers(0, 1 << 40, 2000)]
+    block = perplexity.Block([b" ".join(words[i] for i in draw.integers(0, 2000, 100_000))], 0)
+    grams = block.grams["word", 3][0]
+    requests = [r for r in perplexity._requests(block, 0, "x", 1) if r["kind"] == "word"]
+    assert [perplexity._loaded_grams(r["grams"]).tolist() for r in requests] == [grams.tolist()]
+    assert sum(len(b) for r in requests for b in [*r["grams"], *r["shorter"]]) < 8 * len(grams)
+    assert perplexity._loaded_grams(perplexity._stored_grams(grams[:0])).tolist() == []
+
+
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    local = pathlib.Path(spark.sparkContext._temp_dir).parents[1]
+    before = set(local.glob("blockmgr-*/*/shuffle_*"))
+    perplexity.stored_step(spark.range(1000).repartition(3, "id"))
+    until = time.monotonic() + 20  # Spark removes them in the background
+    while (left := set(local.glob("blockmgr-*/*/shuffle_*")) - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left and spark.conf.get(perplexity.REMOVE_SHUFFLES, None) is None
+
+
 def test_perplexity_rejects_noise(spark):
     draw = random.Random(2)
     common = ["the", "old", "house", "stands", "near", "river", "and", "trees"]
